@@ -1,0 +1,144 @@
+"""Fold models that are fitted from one aggregation instead of many passes.
+
+An additive model predicts a number, or the probability of each category, as a mean plus one effect per
+level of each other feature. Its ridge least-squares fit depends on the rows only through their moments:
+how often each pair of levels occurs together, and the sum of each number per level. Moments add up over
+any split of the rows, so one scan gives those of all folds, and their size depends on the binning alone.
+
+Rows are held as vectors with one entry per feature: the level of a category, or a number as it is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.matrices import from_matrix, to_matrix
+from foldwise.learning.binning import MISSING_LEVEL, Binning
+
+# Each effect is shrunk as if this many more rows of its level had shown none.
+RIDGE_ROWS = 2.0
+
+
+@dataclass(frozen=True)
+class Design:
+    """Gives each level of each feature a slot. Moments have a column per slot and one per feature."""
+
+    starts: np.ndarray
+    edges: dict[int, np.ndarray]
+
+    @staticmethod
+    def of(binning: Binning) -> Design:
+        starts = np.cumsum([0, *map(binning.n_levels, binning.features)])
+        numeric = {place: name for place, name in enumerate(binning.features) if name in binning.edges}
+        return Design(starts, {place: np.array(binning.edges[name]) for place, name in numeric.items()})
+
+    @property
+    def n_features(self) -> int:
+        return len(self.starts) - 1
+
+    @property
+    def n_slots(self) -> int:
+        return int(self.starts[-1])
+
+    def no_moments(self, n_folds: int) -> np.ndarray:
+        """Return zeros with one line per fold and slot."""
+        return np.zeros((n_folds * self.n_slots, self.n_slots + self.n_features))
+
+    def slots_of(self, place: int) -> np.ndarray:
+        return np.arange(self.starts[place], self.starts[place + 1])
+
+    def slots(self, vectors: np.ndarray) -> np.ndarray:
+        """Return the slot of every cell, with one row per feature."""
+        levels = vectors.T.copy()
+        for place, edges in self.edges.items():
+            numbers = levels[place]
+            levels[place] = np.where(np.isnan(numbers), MISSING_LEVEL, np.searchsorted(edges, numbers) + 1)
+        return levels.astype(np.intp) + self.starts[:-1, None]
+
+    def add_moments(self, lines: np.ndarray, vectors: np.ndarray, folds: np.ndarray) -> None:
+        slots = self.slots(vectors)
+        for line in folds * self.n_slots + slots:
+            pairs = np.bincount((line * self.n_slots + slots).ravel(), minlength=len(lines) * self.n_slots)
+            lines[:, : self.n_slots] += pairs.reshape(len(lines), -1)
+            for place in self.edges:
+                lines[:, self.n_slots + place] += np.bincount(line, vectors[:, place], len(lines))
+
+
+def sum_moments(rows: DataFrame, design: Design, n_folds: int) -> np.ndarray:
+    """Return the moments of each fold of ``rows``, which have a ``fold`` and a ``vector``."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = design.no_moments(n_folds)
+        for batch in batches:
+            design.add_moments(lines, to_matrix(batch["vector"]), batch["fold"].to_numpy())
+        used = np.flatnonzero(lines.any(axis=1))
+        yield pa.record_batch({"line": used, "sums": from_matrix(lines[used])})
+
+    partial = rows.select("fold", "vector").mapInArrow(per_task, "line bigint, sums array<double>")
+    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    totals = partial.groupBy("line").agg(added.alias("sums")).toArrow()
+    moments = design.no_moments(n_folds)
+    if len(totals):
+        moments[totals["line"].to_numpy()] = to_matrix(totals["sums"].combine_chunks())
+    return moments.reshape(n_folds, design.n_slots, -1)
+
+
+@dataclass(frozen=True)
+class AdditiveModels:
+    """The fold models of the feature at ``place``.
+
+    ``means`` are indexed by model and output, ``effects`` by slot, model and output. A number has one
+    output; a category has one per level.
+    """
+
+    place: int
+    means: np.ndarray
+    effects: np.ndarray
+
+    @staticmethod
+    def fit(design: Design, place: int, moments: np.ndarray) -> AdditiveModels:
+        """Fit one model without each fold, from the moments of rows in which the feature is known."""
+        own = design.slots_of(place)
+        inputs = np.setdiff1d(np.arange(design.n_slots), own)
+        outputs = [design.n_slots + place] if place in design.edges else own
+        means, effects = [], []
+        for fold in range(len(moments)):
+            seen = np.delete(moments, fold, axis=0).sum(axis=0)
+            counts = seen.diagonal()
+            if not counts.any():
+                continue
+            mean = seen[np.ix_(own, outputs)].sum(axis=0) / counts[own].sum()
+            gram = seen[np.ix_(inputs, inputs)] + RIDGE_ROWS * np.eye(len(inputs))
+            effect = np.zeros((design.n_slots, len(outputs)))
+            effect[inputs] = np.linalg.solve(gram, seen[np.ix_(inputs, outputs)] - np.outer(counts[inputs], mean))
+            means.append(mean)
+            effects.append(effect)
+        return AdditiveModels(place, np.stack(means), np.stack(effects, axis=1))
+
+    def predict(self, design: Design, vectors: np.ndarray) -> np.ndarray:
+        """Return the models' mean for a number, or the level with the highest mean probability."""
+        outputs = self.means + sum(self.effects[slots] for slots in design.slots(vectors))
+        if self.place in design.edges:
+            # Rounding hides the last digits, which depend on the order in which the moments were added.
+            return outputs.mean(axis=(1, 2)).round(6)
+        scores = outputs.clip(min=0)
+        probabilities = (scores / scores.sum(axis=2, keepdims=True)).mean(axis=1)
+        # Neither null nor the level that rare categories share is a value that could be filled in.
+        return probabilities[:, 1:-1].argmax(axis=1) + 1
+
+
+def refill(design: Design, steps: Sequence[AdditiveModels], vectors: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """Predict the ``missing`` cells of one feature after another, later ones seeing the earlier fills."""
+    vectors = vectors.copy()
+    for models in steps:
+        rows = np.flatnonzero(missing[:, models.place])
+        vectors[rows, models.place] = models.predict(design, vectors[rows])
+    return vectors
