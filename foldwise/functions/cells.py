@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -46,6 +46,10 @@ def row_sum(terms: Sequence[str | Column]) -> Column:
     return reduce(operator.add, (F.col(term) if isinstance(term, str) else term for term in terms))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def left_closed_bins(column: str, lower_bounds: Mapping[str, float]) -> Column:
     """Name the bin with the highest lower bound that the value reaches; null below the lowest."""
     highest_first = sorted(lower_bounds, key=lower_bounds.get, reverse=True)
@@ -62,6 +66,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """Return an array literal, built in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

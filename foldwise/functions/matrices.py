@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ import foldwise
 # Tasks carry the functions they call, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(foldwise)
 
+RowFunction = Callable[[np.ndarray], np.ndarray]
+
 
 def as_vector(columns: Sequence[str | Column]) -> Column:
     """Pack numeric or boolean columns into an array of doubles."""
@@ -31,11 +33,19 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], vectors: Column) -> Column:
+def map_matrix(function: RowFunction, vectors: Column) -> Column:
     """Apply a row-wise function from matrix to matrix to a column of arrays, one batch at a time."""
+    return map_matrix_prepared(lambda: function, vectors)
+
+
+def map_matrix_prepared(prepare: Callable[[], RowFunction], vectors: Column) -> Column:
+    """Like ``map_matrix``, for a function that each task first builds, such as from lookup tables."""
 
     @F.arrow_udf("array<double>")
-    def apply(batch: pa.Array) -> pa.Array:
-        return from_matrix(function(to_matrix(batch)))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = None
+        for batch in batches:
+            function = function or prepare()
+            yield from_matrix(function(to_matrix(batch)))
 
     return apply(vectors)

@@ -10,7 +10,7 @@ Rows are held as vectors with one entry per feature: the level of a category, or
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from foldwise.functions.matrices import from_matrix, to_matrix
 from foldwise.learning.binning import MISSING_LEVEL, Binning
 
 # Each effect is shrunk as if this many more rows of its level had shown none.
 RIDGE_ROWS = 2.0
+# The moments of up to this many tasks are collected as they are; more are first added up in a shuffle.
+MAX_COLLECTED_TASKS = 16
+_LINES = StructType().add("line", LongType()).add("sums", ArrayType(DoubleType()))
 
 
 @dataclass(frozen=True)
@@ -48,10 +52,6 @@ class Design:
     def n_slots(self) -> int:
         return int(self.starts[-1])
 
-    def no_moments(self, n_folds: int) -> np.ndarray:
-        """Return zeros with one line per fold and slot."""
-        return np.zeros((n_folds * self.n_slots, self.n_slots + self.n_features))
-
     def slots_of(self, place: int) -> np.ndarray:
         return np.arange(self.starts[place], self.starts[place + 1])
 
@@ -63,32 +63,38 @@ class Design:
             levels[place] = np.where(np.isnan(numbers), MISSING_LEVEL, np.searchsorted(edges, numbers) + 1)
         return levels.astype(np.intp) + self.starts[:-1, None]
 
-    def add_moments(self, lines: np.ndarray, vectors: np.ndarray, folds: np.ndarray) -> None:
+    def no_moments(self, n_groups: int) -> np.ndarray:
+        """Return zeros with one line per group of rows and slot."""
+        return np.zeros((n_groups * self.n_slots, self.n_slots + self.n_features))
+
+    def add_moments(self, lines: np.ndarray, vectors: np.ndarray, groups: np.ndarray) -> None:
         slots = self.slots(vectors)
-        for line in folds * self.n_slots + slots:
+        for line in groups * self.n_slots + slots:
             pairs = np.bincount((line * self.n_slots + slots).ravel(), minlength=len(lines) * self.n_slots)
             lines[:, : self.n_slots] += pairs.reshape(len(lines), -1)
             for place in self.edges:
                 lines[:, self.n_slots + place] += np.bincount(line, vectors[:, place], len(lines))
 
 
-def sum_moments(rows: DataFrame, design: Design, n_folds: int) -> np.ndarray:
-    """Return the moments of each fold of ``rows``, which have a ``fold`` and a ``vector``."""
+def sum_moments(
+    rows: DataFrame, design: Design, n_groups: int, read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """Return the moments of each group in a scan. ``read`` gives a batch's vectors and their groups."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = design.no_moments(n_folds)
+        lines = design.no_moments(n_groups)
         for batch in batches:
-            design.add_moments(lines, to_matrix(batch["vector"]), batch["fold"].to_numpy())
+            design.add_moments(lines, *read(batch))
         used = np.flatnonzero(lines.any(axis=1))
         yield pa.record_batch({"line": used, "sums": from_matrix(lines[used])})
 
-    partial = rows.select("fold", "vector").mapInArrow(per_task, "line bigint, sums array<double>")
-    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-    totals = partial.groupBy("line").agg(added.alias("sums")).toArrow()
-    moments = design.no_moments(n_folds)
-    if len(totals):
-        moments[totals["line"].to_numpy()] = to_matrix(totals["sums"].combine_chunks())
-    return moments.reshape(n_folds, design.n_slots, -1)
+    sums = rows.mapInArrow(per_task, _LINES)
+    if rows.rdd.getNumPartitions() > MAX_COLLECTED_TASKS:
+        sums = sums.groupBy("line").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+    moments = design.no_moments(n_groups)
+    for batch in sums.toArrow().to_batches():
+        np.add.at(moments, batch["line"].to_numpy(), to_matrix(batch["sums"]))
+    return moments.reshape(n_groups, design.n_slots, -1)
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from foldwise.learning.binning import Binning
 from foldwise.learning.fold_models import FoldModels, model_path
 from foldwise.learning.learners import BOOSTED_TREES, DECISION_TREE
 from foldwise.learning.training_set import FoldedTable
-from foldwise.sources.workspace import scratch_path
+from foldwise.sources.workspace import temporary_folder
 
 # For each tested feature's place: the levels that follow the path, and the share of rows that did.
 _Conditions = Mapping[int, tuple[np.ndarray, float]]
@@ -54,22 +54,22 @@ def explain_levels(models: FoldModels, levels: DataFrame) -> DataFrame:
     ]
     shared_leaves = spark.sparkContext.broadcast(leaves)
 
-    def attribute(rows: np.ndarray) -> np.ndarray:
+    def explain(rows: np.ndarray) -> np.ndarray:
         folds, row_levels = rows[:, 0].astype(np.intp), rows[:, 1:].astype(np.intp)
-        values = np.empty(row_levels.shape)
+        explained = np.empty(rows.shape)
         for fold in np.unique(folds):
-            values[folds == fold] = _shapley_values(shared_leaves.value[fold], row_levels[folds == fold])
-        return values
+            explained[folds == fold] = _explain_rows(shared_leaves.value[fold], row_levels[folds == fold])
+        return explained
 
-    probability = F.col("probability")
-    log_odds = F.log(probability) - F.log1p(-probability)
-    return models.score_held_out(levels).withColumns(
-        {
-            "model_output": log_odds if models.learner.name == BOOSTED_TREES else probability,
-            "base_value": constant_array(base_values, "double")[F.col("fold")],
-            "attributions": map_matrix(attribute, as_vector(["fold", *models.binning.features])),
-        }
-    )
+    output = F.col("_explained")[0]
+    columns = {
+        "probability": 1 / (1 + F.exp(-output)) if models.learner.name == BOOSTED_TREES else output,
+        "model_output": output,
+        "base_value": constant_array(base_values, "double")[F.col("fold")],
+        "attributions": F.slice("_explained", 2, len(models.binning.features)),
+    }
+    explained = levels.withColumn("_explained", map_matrix(explain, as_vector(["fold", *models.binning.features])))
+    return explained.withColumns(columns).drop("_explained")
 
 
 def by_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -80,14 +80,14 @@ def by_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str
 
 def read_trees(spark: SparkSession, models: FoldModels) -> dict[tuple[int, int], dict[int, Row]]:
     """Return the nodes of each fold and tree by id. Spark ML shows them only in the tables that it saves."""
-    folder = scratch_path(spark)
-    models.save(spark, folder)
-    saved = spark.read.parquet(*(f"{model_path(folder, fold)}/data" for fold in range(len(models.models))))
-    fold = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int").alias("fold")
     columns = [F.lit(0).alias("treeID"), "*"] if models.learner.name == DECISION_TREE else ["treeID", "nodeData.*"]
+    fold_of_file = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int")
     trees = defaultdict(dict)
-    for node in saved.select(fold, *columns).collect():
-        trees[node.fold, node.treeID][node.id] = node
+    with temporary_folder(spark) as folder:
+        models.save(spark, folder)
+        saved = spark.read.parquet(*(f"{model_path(folder, fold)}/data" for fold in range(len(models.models))))
+        for node in saved.select(fold_of_file.alias("fold"), *columns).collect():
+            trees[node.fold, node.treeID][node.id] = node
     return trees
 
 
@@ -127,17 +127,19 @@ def _paths(
         yield from _paths(nodes, child, narrowed, binning, boosted)
 
 
-def _shapley_values(leaves: Sequence[_Leaf], levels: np.ndarray) -> np.ndarray:
+def _explain_rows(leaves: Sequence[_Leaf], levels: np.ndarray) -> np.ndarray:
+    """Return for each row the model's output, followed by the Shapley value of each feature."""
     columns = np.ascontiguousarray(levels.T)
-    totals = np.zeros(columns.shape)
+    outputs, totals = np.zeros(len(levels)), np.zeros(columns.shape)
     points, weights = np.polynomial.legendre.leggauss(max(len(path) for _, path in leaves) // 2 + 1)
     known, weights = (points[:, None, None] + 1) / 2, weights / 2
     for value, conditions in leaves:
-        if not conditions:
-            continue
-        # Rows that meet the same conditions get the same values, so those are computed once per pattern.
+        # A row's pattern has a bit for each condition that it meets, and decides all that the leaf adds.
         places = list(conditions)
         pattern = sum((conditions[place][0] << bit).take(columns[place]) for bit, place in enumerate(places))
+        outputs += value * (pattern == (1 << len(places)) - 1)
+        if not places:
+            continue
         if 1 << len(places) <= len(pattern):
             patterns = np.arange(1 << len(places))
         else:
@@ -148,4 +150,4 @@ def _shapley_values(leaves: Sequence[_Leaf], levels: np.ndarray) -> np.ndarray:
         others = np.tensordot(weights, factors.prod(axis=1, keepdims=True) / factors, axes=1)
         for place, by_pattern in zip(places, value * (met - shares) * others):
             totals[place] += by_pattern.take(pattern)
-    return totals.T
+    return np.column_stack([outputs, totals.T])

@@ -73,7 +73,7 @@ class Binning:
         require_same_features(self.kinds, feature_kinds(df, exclude={*df.columns} - {*self.features}))
         levels = df.withColumns(
             {name: self.category_level(name) for name in self.categories}
-            | {name: F.coalesce(F.col(name).cast("double"), F.lit(-math.inf)) for name in self.edges}
+            | {name: F.coalesce(_finite(name), F.lit(-math.inf)) for name in self.edges}
         )
         if not self.edges:
             return levels
@@ -89,6 +89,12 @@ class Binning:
         )
 
 
+def _finite(column: str) -> Column:
+    """Read a number, taking NaN and infinities as missing."""
+    value = F.col(column).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def _frequent_categories(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
     if not columns:
         return {}
@@ -104,7 +110,7 @@ def _quantile_edges(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[
     """Cut each column into at most ``n_bins`` bins of about equal size; the lowest value gets its own."""
     found = order_statistics(
         df,
-        {name: F.col(name).cast("double") for name in columns},
+        {name: _finite(name) for name in columns},
         lambda n_known: [n_known * step // (n_bins - 1) for step in range(n_bins - 1)],
         rank_tolerance=1 / n_bins,
     )

@@ -15,6 +15,7 @@ from foldwise.functions.scores import MAXIMIZE
 from foldwise.learning.binning import Binning
 from foldwise.learning.cross_validation import cross_validate, score_folds
 from foldwise.learning.fold_models import FoldModels
+from foldwise.learning.learners import WEIGHT
 from foldwise.learning.search import Search
 from foldwise.learning.training_set import FoldedTable, TrainingSet
 from foldwise.operators.folds import FIT, ladder_sizes, with_holdout, with_sample_ladder
@@ -56,7 +57,8 @@ def run_halving(table: FoldedTable, search: Search, n_rungs: int = 5, factor: in
     def score_rung(rung: int, trials: Sequence[int]) -> dict[int, float]:
         def score(trial: int) -> float:
             model = FoldModels.fit_on(ladder, learners[trial], [range(1, rung + 2)], search.seed)
-            return score_folds(model, ladder, [search.objective]).first()[search.objective]
+            held_out = model.score_held_out(ladder.merged)
+            return score_folds(model, held_out, [search.objective], WEIGHT).final_score(search.objective)
 
         return dict(zip(trials, map_concurrently(spark, score, trials)))
 

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.checks import require_columns
-from foldwise.functions.cells import as_text
+from foldwise.functions.cells import as_text, constant_array
 from foldwise.operators.lookup import lookup, row_bytes
+from foldwise.session import BROADCAST_BYTES
 from foldwise.sources.workspace import materialize, store
 
+# Literals are searched one by one, which beats a join only while they are few and short.
+MAX_LITERALS = 256
+MAX_LITERAL_BYTES = 16 << 10
+
 
 class NotFittedError(RuntimeError):
     """An encoder was used before it was fitted or loaded."""
@@ -50,7 +57,7 @@ class TableEncoder(Encoder):
 
     @abstractmethod
     def _learn(self, train: DataFrame) -> DataFrame:
-        """Return one row per ``column_name`` and ``category``."""
+        """Return one row per ``column_name`` and ``category``, with its ``n_rows``."""
 
     @property
     def table(self) -> CategoryTable:
@@ -72,42 +79,59 @@ class TableEncoder(Encoder):
 
 
 class CategoryTable:
-    """A written table with one row per ``column_name`` and ``category``, and its size by column.
+    """A written table with one row per ``column_name`` and ``category``, which counts its ``n_rows``.
 
-    The categories themselves are never collected, so a column may have any number of them.
+    A column may have any number of categories. If the whole table is tiny, as is usual, its entries are
+    put into the plan as literals, the most frequent first, and encoding needs no join at all.
     """
 
     def __init__(self, entries: DataFrame) -> None:
         self.entries = entries
-        sizes = entries.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(entries))).collect()
-        self._n_categories = {column: n_categories for column, n_categories, _ in sizes}
-        self._bytes = {column: n_bytes for column, _, n_bytes in sizes}
+        # An entry too large to be put into a plan is fetched as null.
+        byte_limit = min(MAX_LITERAL_BYTES, BROADCAST_BYTES.of(entries.sparkSession))
+        head = entries.select(F.when(row_bytes(entries) <= byte_limit, F.struct("*"))).take(MAX_LITERALS + 1)
+        self._literals = None
+        if len(head) <= MAX_LITERALS and all(entry for entry, in head):
+            self._literals = sorted((entry for entry, in head), key=lambda entry: -entry.n_rows)
+
+    @cached_property
+    def _sizes(self) -> dict[str, Row]:
+        measures = F.count("*").alias("n_categories"), F.sum(row_bytes(self.entries)).alias("n_bytes")
+        sizes = self.entries.groupBy("column_name").agg(*measures).collect()
+        return defaultdict(lambda: Row(n_categories=0, n_bytes=0), {size.column_name: size for size in sizes})
 
     def n_categories(self, column: str) -> int:
-        return self._n_categories.get(column, 0)
+        return self._sizes[column].n_categories if self._literals is None else len(self.fetch(column))
 
-    def of(self, column: str) -> DataFrame:
-        return self.entries.filter(F.col("column_name") == column)
+    def fetch(self, column: str | None) -> list[Row]:
+        """Return the entries of a column that is known to have few."""
+        if self._literals is None:
+            return self.entries.filter(F.col("column_name").eqNullSafe(column)).collect()
+        return [entry for entry in self._literals if entry.column_name == column]
 
     def replace(
-        self,
-        df: DataFrame,
-        columns: Sequence[str],
-        value: str,
-        key: str,
-        read: Callable[[str], Column] = as_text,
+        self, df: DataFrame, columns: Sequence[str], value: str, key: str, read: Callable[[str], Column] = as_text
     ) -> DataFrame:
         """Replace each of ``columns`` by its category's ``value``, or by null if the table lacks it."""
         require_columns(df, columns)
-        joined = df
-        for column in columns:
+        if self._literals is not None:
+            return df.withColumns({column: self._search_literals(column, read(column), value) for column in columns})
+        joined, found = df, {column: f"_found_{column}" for column in columns}
+        for column, name in found.items():
             joined = lookup(
                 joined,
-                self.of(column).select("category", F.col(value).alias(f"_found_{column}")),
+                self.entries.filter(F.col("column_name") == column).select("category", F.col(value).alias(name)),
                 {"category": read(column)},
                 spread_by=key,
-                table_bytes=self._bytes.get(column, 0),
+                table_bytes=self._sizes[column].n_bytes,
                 key_source=df,
             )
-        found = {column: f"_found_{column}" for column in columns}
         return joined.withColumns({column: F.col(name) for column, name in found.items()}).drop(*found.values())
+
+    def _search_literals(self, column: str, category: Column, value: str) -> Column:
+        values = {entry.category: entry[value] for entry in self.fetch(column)}
+        of_null = values.pop(None, None)
+        # Place 0 stands for a category that is not found, and the last place for null.
+        place = F.coalesce(F.array_position(constant_array(values, "string"), category), F.lit(len(values) + 1))
+        value_type = self.entries.schema[value].dataType.simpleString()
+        return F.get(constant_array([None, *values.values(), of_null], value_type), place)

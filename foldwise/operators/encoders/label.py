@@ -71,9 +71,8 @@ class LabelEncoder(TableEncoder):
         return found.withColumns(own_fold).drop("inner_fold")
 
     def transform(self, df: DataFrame) -> DataFrame:
-        unseen = self.table.entries.filter(F.col("column_name").isNull()).select("value").scalar()
-        found = self.table.replace(df, self.columns, "value", self.key).withColumn("_unseen", unseen)
-        return found.withColumns({name: F.coalesce(name, "_unseen") for name in self.columns}).drop("_unseen")
+        (unseen,) = self.table.fetch(None)
+        return self.table.replace(df, self.columns, "value", self.key).fillna(unseen.value, self.columns)
 
     def _learn(self, train: DataFrame) -> DataFrame:
         require_columns(train, [self.label])
@@ -115,10 +114,10 @@ def fit_fold_maps(
 
     # A category has at most one entry per pair of folds, however many rows it has.
     by_folds = F.collect_list(F.struct(*_FOLDS, "n_rows", "n_positive")).alias("by_folds")
-    categories = counts.groupBy("column_name", "category").agg(by_folds)
-    unseen = small_table(folded.sparkSession, [(None, None, [])], categories.schema.toNullable())
+    categories = counts.groupBy("column_name", "category").agg(F.sum("n_rows").alias("n_rows"), by_folds)
+    unseen = small_table(folded.sparkSession, [(None, None, 0, [])], categories.schema.toNullable())
     values = (_fold_values(F.col("by_folds"), encoders, FORMULAS[name]).alias(name) for name in formulas)
-    return categories.union(unseen).select("column_name", "category", *values)
+    return categories.union(unseen).select("column_name", "category", "n_rows", *values)
 
 
 def _list_encoders(counts: DataFrame, validation: str, n_folds: int) -> Column:

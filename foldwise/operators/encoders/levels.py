@@ -20,9 +20,9 @@ def number_levels(
 ) -> DataFrame:
     """Give each category of each column a ``level``, from 1 in order of first appearance."""
     cells = to_cells(train, columns, read, "category", keep=[key])
-    first_seen = materialize(cells.groupBy("column_name", "category").agg(F.min(key).alias("first_key")))
-    numbered = with_position(first_seen, ["first_key"], ["column_name"])
-    return numbered.select("column_name", "category", (F.col("position") + 1).cast("int").alias("level"))
+    counts = cells.groupBy("column_name", "category").agg(F.min(key).alias("first_key"), F.count("*").alias("n_rows"))
+    numbered = with_position(materialize(counts), ["first_key"], ["column_name"])
+    return numbered.select("column_name", "category", (F.col("position") + 1).cast("int").alias("level"), "n_rows")
 
 
 class OrdinalEncoder(TableEncoder):

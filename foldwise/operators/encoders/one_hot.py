@@ -25,7 +25,7 @@ class OneHotEncoder(TableEncoder):
     One with more keeps all its indicators too, as a single sparse vector in the same order.
     """
 
-    def __init__(self, columns: Sequence[str], key: str, max_columns: int = 500) -> None:
+    def __init__(self, columns: Sequence[str], key: str, max_columns: int = 64) -> None:
         super().__init__(columns, key)
         self.max_columns = max_columns
 
@@ -52,16 +52,14 @@ class OneHotEncoder(TableEncoder):
 
     def _indicator_columns(self, features: Sequence[str], other_columns: Sequence[str]) -> list[Column]:
         """Name the indicators so that any file format takes them and Spark, blind to case, tells them apart."""
-        entries = self.table.entries.filter(F.col("column_name").isin(features))
-        rows = entries.select("column_name", "level", F.substring("indicator", 1, MAX_NAME_LENGTH)).collect()
         taken = {name.casefold() for name in other_columns}
         indicators = []
-        for column, level, indicator in sorted(rows, key=lambda row: (features.index(row[0]), row[1])):
-            name = re.sub(r"\W", "_", indicator)
+        for entry in (e for name in features for e in sorted(self.table.fetch(name), key=lambda e: e.level)):
+            name = re.sub(r"\W", "_", entry.indicator[:MAX_NAME_LENGTH])
             while name.casefold() in taken:
-                name = f"{name}_{level}"
+                name = f"{name}_{entry.level}"
             taken.add(name.casefold())
-            indicators.append(F.expr(f"double(`{column}` <=> {level}) AS `{name}`"))
+            indicators.append(F.expr(f"double(`{entry.column_name}` <=> {entry.level}) AS `{name}`"))
         return indicators
 
     def _to_sparse_vector(self, levels: DataFrame, column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from foldwise.checks import require_integer
 from foldwise.functions.cells import quotient, row_sum
 from foldwise.functions.seeded import DEFAULT_SEED, portable_order, random_bits
 from foldwise.operators.lookup import lookup
-from foldwise.operators.running import with_position
+from foldwise.operators.running import with_position, with_running_totals
 from foldwise.sources.workspace import materialize
 
 FIT = "fit"
@@ -55,11 +55,11 @@ def with_stratified_folds(df: DataFrame, key: str, label: str, n_folds: int = 5)
     That fixes how many rows of a class each fold takes; the class then fills its quotas in key order.
     """
     require_integer("number of folds", n_folds, at_least=2)
-    classes = materialize(df.groupBy(label).agg(F.min(key).alias("_first"), F.count("*").alias("_size")))
-    lined_up = materialize(with_position(lookup(df, classes, [label], spread_by=key), ["_first", key]))
-    starts = lined_up.filter(F.col(key) == F.col("_first")).select("_first", F.col("position").alias("_start"))
-    placed = lookup(lined_up, starts, ["_first"], spread_by=key)
-    fold = _consecutive_fold(F.col("position"), F.col("_start"), F.col("_size"), n_folds)
+    classes = materialize(df.groupBy(label).agg(F.min(key).alias("_first"), F.count("*").alias("_rows")))
+    starts = with_running_totals(classes, ["_first"], [], {"_rows": F.col("_rows")})
+    starts = materialize(starts.select(label, F.coalesce("_rows_before", F.lit(0)).alias("_start")))
+    placed = lookup(with_position(df, [key], [label]), starts, [label], spread_by=key, key_source=df)
+    fold = _consecutive_fold(F.col("position"), F.col("_start"), F.col("group_rows"), n_folds)
     return placed.select(*df.columns, fold.alias("fold"))
 
 
@@ -91,7 +91,7 @@ def with_holdout(
     if not 0 < share < 1:
         raise ValueError(f"The hold-out share must lie between 0 and 1, not {share!r}")
     n_rows = df.count()
-    drawn = _in_even_sample(math.ceil(n_rows * Fraction(str(share))), n_rows)
+    drawn = in_even_sample(math.ceil(n_rows * Fraction(str(share))), n_rows)
     subset = F.when(drawn, VALIDATION).otherwise(FIT)
     return _assign(_shuffle_within_classes(df, key, label, seed), subset=subset)
 
@@ -112,7 +112,7 @@ def with_sample_ladder(
     """Add ``first_rung``, the smallest of the nested stratified samples that holds the row, or null."""
     n_rows = df.count()
     sizes = ladder_sizes(n_rows, n_rungs, factor)
-    first_rung = F.coalesce(*(F.when(_in_even_sample(size, n_rows), rung) for rung, size in enumerate(sizes)))
+    first_rung = F.coalesce(*(F.when(in_even_sample(size, n_rows), rung) for rung, size in enumerate(sizes)))
     return _assign(_shuffle_within_classes(df, key, label, seed), first_rung=first_rung)
 
 
@@ -129,16 +129,16 @@ def _dealt(number: Column, n_folds: int) -> Column:
 
 
 def _consecutive_fold(position: Column, start: Column, size: Column, n_folds: int) -> Column:
-    """Fill the folds one after the other with as many of a run's rows as dealing would have given each."""
+    """Fill the folds one after the other with as many rows as dealing from ``start`` on would give each."""
 
     def dealt_below(end: Column, fold: int) -> Column:
         return quotient(end, n_folds) * fold + F.least(end % n_folds, F.lit(fold))
 
     filled = [dealt_below(start + size, fold) - dealt_below(start, fold) for fold in range(1, n_folds)]
-    return row_sum([(position - start >= rows).cast("int") for rows in filled])
+    return row_sum([(position >= rows).cast("int") for rows in filled])
 
 
-def _in_even_sample(size: int, n_rows: int) -> Column:
+def in_even_sample(size: int, n_rows: int) -> Column:
     """Pick exactly ``size`` evenly spaced positions, and so from every run of positions its share.
 
     A sample holds every smaller sample whose size divides its own.

@@ -6,7 +6,7 @@ All of them start from tallies: rows with a ``probability`` and the number of ``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +32,11 @@ COUNT_METRICS = tuple(name for name in DIRECTIONS if name not in RANKING_METRICS
 OUTCOMES = ("tp", "fp", "tn", "fn")
 _CLASSES = ("positives", "negatives")
 
+# Names of metrics, or names with the direction in which each is better.
+Metrics = Sequence[str] | Mapping[str, str]
 
-def directions_of(metrics: Iterable[str] | Mapping[str, str]) -> dict[str, str]:
+
+def directions_of(metrics: Metrics) -> dict[str, str]:
     """Check metrics and return the direction of each: the one given in a mapping, else its usual one."""
     given = dict(metrics) if isinstance(metrics, Mapping) else {name: DIRECTIONS.get(name) for name in metrics}
     if not given:
@@ -51,7 +54,7 @@ def to_tallies(predictions: DataFrame, label: str, weight: str | None = None) ->
     return predictions.withColumns({"positives": positives, "negatives": times - positives})
 
 
-def evaluate(tallies: DataFrame, by: Sequence[str], metrics: Iterable[str] = COUNT_METRICS) -> DataFrame:
+def evaluate(tallies: DataFrame, by: Sequence[str], metrics: Metrics = COUNT_METRICS) -> DataFrame:
     """Return ``n_rows``, the four outcome counts and the named metrics of each group.
 
     A zero denominator gives 0, except that ``roc_auc`` is null for a group with one class. The scores are
@@ -133,9 +136,7 @@ def approximate_roc_auc(tallies: DataFrame, by: Sequence[str], n_bins: int = 204
     return ranked.groupBy(*by).agg(*totals, _ranking_metrics()["roc_auc"].alias("roc_auc"))
 
 
-def summarize(
-    fold_scores: DataFrame, by: Sequence[str], metrics: Iterable[str] | Mapping[str, str]
-) -> DataFrame:
+def summarize(fold_scores: DataFrame, by: Sequence[str], metrics: Metrics) -> DataFrame:
     """Reduce one row per ``fold`` to one row per metric, in which folds weigh equally.
 
     ``std_score`` is the population standard deviation, and ``final_score`` the worse of mean and median.

@@ -17,8 +17,9 @@ def to_cells(
     keep: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Return one row per cell of ``columns``: ``keep``, ``column_name`` and the cell as ``read`` gives it."""
-    cells = [F.struct(F.lit(name).alias("column_name"), read(name).alias(value_name)) for name in columns]
-    return df.select(*keep, F.inline(F.array(*cells)))
+    wide = df.select(*keep, *(read(name).alias(f"_cell_{place}") for place, name in enumerate(columns)))
+    cells = [F.col(f"_cell_{place}").alias(name) for place, name in enumerate(columns)]
+    return wide.unpivot(wide.columns[: len(keep)], cells, "column_name", value_name)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

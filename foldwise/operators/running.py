@@ -57,12 +57,12 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<measure>_before``, over the earlier rows of the group, and ``<measure>_total``, over all.
 
-    ``combine`` is ``sum``, ``min`` or ``max``. Before the first row of a group it gives null. ``order``
-    and ``df`` are as for ``with_position``.
+    ``combine`` is ``sum``, ``min`` or ``max``. Before the first row of a group it gives null. The other
+    arguments are as for ``with_position``. If all groups are counted to be small, a plain window does.
     """
     largest, n_rows = df.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
     if (largest or 0) > WINDOW_ROWS.of(df.sparkSession):
-        sliced = _with_slices(df, [F.xxhash64(*groups), *order], n_rows)
+        sliced = _with_slices(df, [F.xxhash64(*groups), *order] if groups else order, n_rows)
         return _carry_across_slices(sliced, order, groups, measures, combine)
 
     group = Window.partitionBy(*groups)

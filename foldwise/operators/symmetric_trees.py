@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldwise.functions.matrices import as_vector, map_matrix
+from foldwise.functions.matrices import RowFunction, as_vector, map_matrix_prepared
 from foldwise.operators.lookup import row_bytes
 from foldwise.session import BROADCAST_BYTES
 from foldwise.sources.workspace import materialize
@@ -84,12 +84,13 @@ class SymmetricEnsemble:
             (F.col("total") / self.n_models).alias("attribution"),
         )
 
-    def _add_up(self, df: DataFrame, key: str, routine: Callable, width: int) -> DataFrame:
-        def part(shard: Broadcast) -> Column:
-            def apply(rows: np.ndarray) -> np.ndarray:
-                return routine([_Tree(*tree) for tree in shard.value], np.ascontiguousarray(rows.T), width)
+    def _add_up(
+        self, df: DataFrame, key: str, prepare: Callable[[Sequence[_Tree], int], RowFunction], width: int
+    ) -> DataFrame:
+        """Return each row's key and the ``total`` over all shards, an array of ``width`` numbers."""
 
-            return map_matrix(apply, F.col("vector"))
+        def part(shard: Broadcast) -> Column:
+            return map_matrix_prepared(lambda: prepare([_Tree(*tree) for tree in shard.value], width), F.col("vector"))
 
         first = part(self.shards[0]) if self.shards else F.lit(None).cast("array<double>")
         rows = df.select(key, as_vector(self.features).alias("vector")).withColumn("total", first)
@@ -118,18 +119,26 @@ def _leaf_indexes(tree: _Tree, columns: np.ndarray) -> np.ndarray:
     return leaves
 
 
-def _log_odds(trees: Sequence[_Tree], columns: np.ndarray, n_models: int) -> np.ndarray:
-    totals = np.zeros((n_models, columns.shape[1]))
-    for tree in trees:
-        totals[tree.model] += tree.leaf_values.take(_leaf_indexes(tree, columns))
-    return totals.T
+def _log_odds(trees: Sequence[_Tree], n_models: int) -> RowFunction:
+    def apply(rows: np.ndarray) -> np.ndarray:
+        columns, totals = np.ascontiguousarray(rows.T), np.zeros((n_models, len(rows)))
+        for tree in trees:
+            totals[tree.model] += tree.leaf_values.take(_leaf_indexes(tree, columns))
+        return totals.T
+
+    return apply
+
+
+def _shapley_values(trees: Sequence[_Tree], n_features: int) -> RowFunction:
+    tables = [_shapley_by_leaf(tree, n_features) for tree in trees]
 
+    def apply(rows: np.ndarray) -> np.ndarray:
+        columns, totals = np.ascontiguousarray(rows.T), np.zeros((len(rows), n_features))
+        for tree, table in zip(trees, tables):
+            totals += table.take(_leaf_indexes(tree, columns), axis=0)
+        return totals
 
-def _shapley_values(trees: Sequence[_Tree], columns: np.ndarray, n_features: int) -> np.ndarray:
-    totals = np.zeros((columns.shape[1], n_features))
-    for tree in trees:
-        totals += _shapley_by_leaf(tree, n_features).take(_leaf_indexes(tree, columns), axis=0)
-    return totals
+    return apply
 
 
 def _shapley_by_leaf(tree: _Tree, n_features: int) -> np.ndarray:

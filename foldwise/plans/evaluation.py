@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,24 +12,12 @@ from foldwise.functions.scores import COMPARED_DECIMALS, HARD_VOTE_QUORUM, outco
 from foldwise.operators import metrics as scoring
 from foldwise.operators.voting import standing_votes, tally_votes
 from foldwise.passengers.columns import KEY, LABEL
+from foldwise.passengers.logs import RUN, RUN_FOLD, RUN_ROW, logged_predictions
 from foldwise.passengers.segments import DETAILS, SEGMENT, error_segment, passenger_details
 from foldwise.sources.batch_tables import KeyedTable
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import output_folder
 
-RUN = ["run_id"]
-RUN_FOLD = ["run_id", "fold"]
-RUN_ROW = ["run_id", KEY]
-
-
-def counted_predictions(log: DataFrame) -> DataFrame:
-    """Return each logged prediction that has a probability once, as a tally. This works on a stream too."""
-    return scoring.to_tallies(log.dropna(subset=["probability"]).dropDuplicates(RUN_ROW), LABEL)
-
-
-def logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counted_predictions(read_table(spark, data_dir, "fold_predictions"))
-
 
 def fold_classification_metrics(
     spark: SparkSession, data_dir: str, *, metrics: Sequence[str] = scoring.COUNT_METRICS
@@ -71,10 +59,7 @@ def summed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validation_summary(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    metrics: Sequence[str] | Mapping[str, str] = ("accuracy", "mae", "f1", "roc_auc"),
+    spark: SparkSession, data_dir: str, *, metrics: scoring.Metrics = ("accuracy", "mae", "f1", "roc_auc")
 ) -> DataFrame:
     """Reduce the fold scores of each run and metric to mean, median, spread and a cautious final score."""
     fold_scores = scoring.evaluate(logged_predictions(spark, data_dir), RUN_FOLD, metrics)

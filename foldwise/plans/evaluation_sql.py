@@ -22,7 +22,8 @@ FROM (
 # The rank-sum form of the area, with ties at their mean rank.
 ROC_AUC = f"""
 SELECT run_id, fold, count(*) FILTER (transported) AS positives, count(*) FILTER (NOT transported) AS negatives,
-    (sum(mean_rank) FILTER (transported) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
+    (sum(mean_rank) FILTER (transported) - positives * (positives + 1) / 2)
+        / nullif(positives * negatives, 0) AS roc_auc
 FROM (
     SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank
     FROM {PREDICTIONS} WINDOW rising AS (PARTITION BY run_id, fold ORDER BY probability)

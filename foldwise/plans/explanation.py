@@ -11,15 +11,16 @@ from foldwise.learning.learners import BOOSTED_TREES, Learner
 from foldwise.learning.training_set import FoldedTable
 from foldwise.operators.contributions import contribution_report, fold_contributions, weakest_features
 from foldwise.passengers.columns import FEATURES, KEY, LABEL
-from foldwise.plans.evaluation import RUN, RUN_ROW, logged_predictions
-from foldwise.plans.prediction import load_saved_trees
+from foldwise.passengers.logs import RUN, RUN_ROW, logged_predictions
+from foldwise.passengers.saved_trees import load_saved_trees
 from foldwise.sources.tables import read_table, spread
 from foldwise.sources.workspace import materialize, output_folder, store
 
 
 def attribute_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the stored models' mean log-odds for every test passenger by exact Shapley values."""
-    return load_saved_trees(spark, data_dir).attributions(spread(read_table(spark, data_dir, "passengers_test")), KEY)
+    passengers = spread(read_table(spark, data_dir, "passengers_test"), KEY)
+    return load_saved_trees(spark, data_dir).attributions(passengers, KEY)
 
 
 def explain_out_of_fold(

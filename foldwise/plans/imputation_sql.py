@@ -59,7 +59,8 @@ SELECT * REPLACE ({CLIPPED_EXPENSES}) FROM (
 )"""
 
 _MEASURED_CELLS = each(
-    f"SELECT split, row_id, [home_planet, cryo_sleep::VARCHAR] AS segment, '@' AS column_name, @ AS x FROM {PASSENGERS}",
+    f"""SELECT split, row_id, [home_planet, cryo_sleep::VARCHAR] AS segment, '@' AS column_name, @ AS x
+    FROM {PASSENGERS}""",
     MEASUREMENTS,
     UNION,
 )

@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.passengers.columns import KEY, LABEL
+from foldwise.passengers.columns import LABEL
+from foldwise.passengers.deliveries import passenger_format
 from foldwise.session import run_concurrently
 from foldwise.sources import manifests
 from foldwise.sources.pairs import read_passengers
-from foldwise.sources.tables import read_table, table_schema
+from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import materialize, output_folder, store
 
 
-def passenger_format() -> manifests.DeliveryFormat:
-    """Describe passenger deliveries: the columns of the train table, three of which must be filled."""
-    return manifests.DeliveryFormat(table_schema("passengers_train"), LABEL, required=(KEY, "group_size", LABEL))
-
-
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "manifest_lines")
     headers = materialize(passenger_format().check_headers(lines))

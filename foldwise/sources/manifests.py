@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from foldwise.functions.cells import quotient
+from foldwise.functions.cells import any_of, constant_array, quotient
 from foldwise.functions.csv_text import is_number, parse_value, split_fields
 from foldwise.operators.lookup import lookup
 from foldwise.sources.pairs import Pair
@@ -35,13 +35,13 @@ def _in_known_file() -> Column:
     return F.col("file_name").isin(TRAIN_FILE, TEST_FILE)
 
 
-def _fields() -> Column:
-    # As a generator the split runs once; as a plain column it would be copied into every later filter.
-    return F.explode(F.array(split_fields(F.col("line_text")))).alias("fields")
+def _computed_once(value: Column, name: str) -> Column:
+    """Name a costly expression. As a plain column, Spark would copy it into every later filter on it."""
+    return F.explode(F.array(value)).alias(name)
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return F.array_contains(F.array(*conditions), True)
+def _fields() -> Column:
+    return _computed_once(split_fields(F.col("line_text")), "fields")
 
 
 def distinct_body(lines: DataFrame) -> DataFrame:
@@ -63,42 +63,38 @@ class DeliveryFormat:
     label: str
     required: Sequence[str]
 
-    def _applies(self, column: str) -> Column:
-        return F.col("file_name") == TRAIN_FILE if column == self.label else F.lit(True)
-
     def check_headers(self, lines: DataFrame) -> DataFrame:
         """Tell for each file whether its header names every column exactly once, and at which ``places``."""
-        names = F.col("fields")
-        faults, places = [], []
-        for column in self.schema.names:
-            occurrences = F.size(names) - F.size(F.array_remove(names, column))
-            faults.append(self._applies(column) & (occurrences != 1))
-            places.append(F.when(self._applies(column), F.array_position(names, column).cast("int") - 1))
+        header = F.col("fields")
+        in_test = [None if name == self.label else name for name in self.schema.names]
+        expected = F.when(F.col("file_name") == TRAIN_FILE, constant_array(self.schema.names, "string"))
+        expected = expected.otherwise(constant_array(in_test, "string"))
+        each_once = F.forall(
+            F.array_compact(expected), lambda name: F.size(F.array_remove(header, name)) == F.size(header) - 1
+        )
         return parsed_headers(lines).select(
             *FILE,
-            (names.isNotNull() & ~_any(faults)).alias("header_ok"),
-            F.size(names).alias("n_fields"),
-            F.array(*places).alias("places"),
+            (header.isNotNull() & each_once).alias("header_ok"),
+            F.size(header).alias("n_fields"),
+            F.transform(expected, lambda name: F.array_position(header, name).cast("int") - 1).alias("places"),
         )
 
     def check_lines(self, body: DataFrame) -> DataFrame:
         """Type the lines from ``with_headers``. A rejected line keeps its text and gets a ``reason``."""
-        texts = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(self.schema.names)}
-        typed = body.select("*", _fields()).withColumns({f"_{name}": text for name, text in texts.items()})
-        typed = typed.withColumns({f.name: parse_value(F.col(f"_{f.name}"), f.dataType) for f in self.schema})
-
-        left_empty = [F.col(f"_{name}") == "" for name in self.required]
-        misfits = [(F.col(f"_{name}") != "") & F.col(name).isNull() for name in texts]
+        names = self.schema.names
+        texts = {f"_{name}": F.get("fields", F.get("places", place)) for place, name in enumerate(names)}
+        values = {field.name: parse_value(F.col(f"_{field.name}"), field.dataType) for field in self.schema}
+        typed = body.withColumn("fields", split_fields(F.col("line_text"))).withColumns(texts).withColumns(values)
         reason = (
             F.when(~_in_known_file(), "unknown_file")
             .when(~F.col("header_ok").eqNullSafe(True), "bad_header")
             .when(F.col("fields").isNull(), "malformed")
             .when(F.size("fields") != F.col("n_fields"), "field_count")
-            .when(_any(left_empty), "missing_value")
-            .when(_any(misfits), "bad_value")
+            .when(any_of([F.col(f"_{name}") == "" for name in self.required]), "missing_value")
+            .when(any_of([F.isnull(name) & (F.col(f"_{name}") != "") for name in names]), "bad_value")
         )
         rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
-        return typed.withColumn("reason", reason).select(*LINE, *texts, "reason", rejected_text)
+        return typed.select("*", _computed_once(reason, "reason")).select(*LINE, *names, "reason", rejected_text)
 
     def accepted(self, checked: DataFrame) -> Pair:
         """Return the typed train and test rows among the lines from ``check_lines``."""

@@ -10,6 +10,8 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,18 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession) -> str:
+def _scratch_path(spark: SparkSession) -> str:
     """Return an unused path in this application's own scratch folder, which goes when it ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _scratch_roots:
-            root = f"{shared}/foldwise-scratch-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, root)
-            _scratch_roots[owner] = root
+            _scratch_roots[owner] = files.make_temporary_folder(spark, shared)
     return f"{_scratch_roots[owner]}/{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Provide a new shared folder for the length of a ``with`` block."""
+    return files.temporary_folder(spark, shared_folder(spark))
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Return the folder a job writes to: the one asked for, or else a new one on shared storage."""
     if output_dir is not None:
@@ -63,7 +68,7 @@ def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFram
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Readers of the result still prune columns."""
-    return store(df, scratch_path(df.sparkSession), partition_by)
+    return store(df, _scratch_path(df.sparkSession), partition_by)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -74,3 +79,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` and keep it for the length of a ``with`` block. Lost parts are computed again."""
+    try:
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()

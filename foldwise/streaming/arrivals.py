@@ -13,11 +13,11 @@ from foldwise.operators.reshape import to_cells
 from foldwise.passengers import rules
 from foldwise.passengers.columns import CATEGORIES, KEY, LABEL
 from foldwise.passengers.features import SPENDING_TOTALS, engineer
-from foldwise.plans.prediction import load_saved_trees, vote_by_saved_trees
+from foldwise.passengers.saved_trees import load_saved_trees, vote_by_saved_trees
 from foldwise.sources.batch_tables import KeyedTable
 from foldwise.sources.stages import StageChain
 from foldwise.sources.tables import read_table
-from foldwise.sources.workspace import materialize, output_folder, store
+from foldwise.sources.workspace import output_folder, store
 from foldwise.streaming.runner import Pace, append_stream, run_stream, stream_table
 
 ENCODED_ON_ARRIVAL = ("destination", "cabin_deck")
@@ -84,8 +84,7 @@ def stream_refresh_encoder(
     folder = f"{output_folder(spark, output_dir)}/streams/encoder"
     table = KeyedTable(spark, folder, counts.withColumn("m_estimate", F.lit(0.0)).schema, keys)
 
-    def refresh(all_counts: DataFrame, batch: int) -> None:
-        current = materialize(all_counts)
+    def refresh(current: DataFrame, batch: int) -> None:
         one_feature = current.filter(F.col("column_name") == CATEGORIES[0])
         totals = (F.lit(total or 0) for total in one_feature.agg(F.sum("n_rows"), F.sum("n_transported")).first())
         estimate = m_estimate(LabelCounts(F.col("n_rows"), F.col("n_transported"), *totals))

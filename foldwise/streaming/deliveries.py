@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.plans.ingestion import passenger_format
+from foldwise.passengers.deliveries import passenger_format
 from foldwise.session import run_concurrently
 from foldwise.sources import manifests
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.pairs import Pair
 from foldwise.sources.tables import SCHEMAS, small_table
-from foldwise.sources.workspace import materialize, output_folder
+from foldwise.sources.workspace import cached, output_folder
 from foldwise.streaming.runner import Pace, run_stream, stream_table
 
 
@@ -35,21 +35,20 @@ class DeliveryTables:
         self.test = BatchTable(spark, f"{folder}/test", accepted.test.schema)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", manifests.rejected(checked).schema)
 
-    def load(self, new_lines: DataFrame, batch: int) -> None:
+    def load(self, lines: DataFrame, batch: int) -> None:
         """Sort a micro-batch into the tables. Repeating it completes what a stopped attempt left undone."""
-        lines = materialize(new_lines)
         self.headers.upsert(self.format.check_headers(lines), batch)
         body = lines.filter(~manifests.is_header()).unionByName(self.waiting.read(before=batch))
         matched = manifests.with_headers(body, self.headers.read())
-        checked = materialize(self.format.check_lines(matched.filter(~manifests.awaits_header())))
-        accepted = self.format.accepted(checked)
-        run_concurrently(
-            lines.sparkSession,
-            lambda: self.waiting.replace(matched.filter(manifests.awaits_header()), batch),
-            lambda: self.train.append(accepted.train, batch),
-            lambda: self.test.append(accepted.test, batch),
-            lambda: self.quarantine.append(manifests.rejected(checked), batch),
-        )
+        with cached(self.format.check_lines(matched.filter(~manifests.awaits_header()))) as checked:
+            accepted = self.format.accepted(checked)
+            run_concurrently(
+                lines.sparkSession,
+                lambda: self.waiting.replace(matched.filter(manifests.awaits_header()), batch),
+                lambda: self.train.append(accepted.train, batch),
+                lambda: self.test.append(accepted.test, batch),
+                lambda: self.quarantine.append(manifests.rejected(checked), batch),
+            )
 
     def accepted(self) -> Pair:
         return Pair(self.train.read(), self.test.read())

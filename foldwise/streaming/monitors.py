@@ -12,9 +12,9 @@ from foldwise.functions.scores import HARD_VOTE_QUORUM
 from foldwise.operators.metrics import OUTCOMES, count_metrics, outcome_counts
 from foldwise.operators.trials import CONTEST, best_trial, trial_counts
 from foldwise.operators.voting import standing_votes, tally_votes
-from foldwise.plans.evaluation import RUN_FOLD, RUN_ROW, counted_predictions
+from foldwise.passengers.logs import RUN_FOLD, RUN_ROW, counted_predictions
 from foldwise.sources.batch_tables import KeyedTable
-from foldwise.sources.workspace import materialize, output_folder
+from foldwise.sources.workspace import output_folder
 from foldwise.streaming.runner import Pace, run_stream, stream_table, upsert_stream
 
 
@@ -59,8 +59,7 @@ def stream_vote_tally(
 
     tally = KeyedTable(spark, f"{folder}/tally", count(standing.read()).schema, RUN_ROW)
 
-    def recount(changed_votes: DataFrame, batch: int) -> None:
-        changed = materialize(changed_votes)
+    def recount(changed: DataFrame, batch: int) -> None:
         standing.upsert(changed, batch)
         tally.upsert(count(standing.read_matching(changed.select(RUN_ROW))), batch)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.tables import SCHEMAS, small_table, table_path
-from foldwise.sources.workspace import materialize
+from foldwise.sources.workspace import cached
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,40 +37,56 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace, mode: str = "append") -> None:
     """Hand each micro-batch with its number to ``handle``; after a restart the last may come again.
 
-    No row is ever too late, so there is no watermark and state only grows. Unless the session has chosen
-    a state store, that state is kept in RocksDB rather than on the executors' heaps.
+    The batch is computed once beforehand, so that its state is committed however often ``handle`` reads it.
     """
-    conf = stream.sparkSession.conf
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
-    finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def handle_computed(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            handle(rows, batch)
+
+    _run(stream, handle_computed, folder, pace, mode)
 
 
 def append_stream(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
-    """Append what ``transform`` makes of each micro-batch to a table exactly once, and return the table."""
+    """Append what ``transform`` makes of each batch of a stateless stream exactly once; return the table."""
     spark = stream.sparkSession
     table = BatchTable(spark, folder, transform(small_table(spark, [], stream.schema)).schema)
-    run_stream(stream, lambda rows, batch: table.append(transform(rows), batch), folder, pace)
+    _run(stream, lambda rows, batch: table.append(transform(rows), batch), folder, pace, "append")
     return table.read()
 
 
 def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
     """Upsert the groups of a streaming aggregation that each micro-batch changes, and return the table."""
     table = KeyedTable(aggregates.sparkSession, folder, aggregates.schema, keys)
-    run_stream(aggregates, lambda rows, batch: table.upsert(materialize(rows), batch), folder, pace, mode="update")
+    run_stream(aggregates, table.upsert, folder, pace, mode="update")
     return table.read()
+
+
+def _run(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace, mode: str) -> None:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB, unless the session has chosen a state store.
+
+    No row is ever too late, so there is no watermark, and state would outgrow the executors' heaps.
+    """
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

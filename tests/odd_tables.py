@@ -153,12 +153,12 @@ def _votes(chance):
         return {"run_id": run, "row_id": row_id, "fold": fold, "probability": probability, "scored_at": _moment(chance)}
 
     tied = [vote(9, 1, fold, [0.1, 0.9][fold % 2]) for fold in range(10)]
-    drawn = [vote(chance.randrange(2), chance.randrange(12), chance.randrange(10), _probability(chance)) for _ in range(500)]
+    drawn = [vote(*map(chance.randrange, (2, 12, 10)), _probability(chance)) for _ in range(500)]
     return [*tied, vote(9, 2, 0, None), *drawn]
 
 
 def _trees(chance):
-    tests = [("age", 18.0), ("age", 40.0), ("spa", 0.0), ("spa", -100.0), ("cryo_sleep", 0.5), ("vip", 0.0), ("group_size", 4.0)]
+    tests = [("age", 18.0), ("age", 40.0), ("spa", 0.0), ("spa", -100.0), ("cryo_sleep", 0.5), ("group_size", 4.0)]
 
     def tree(fold, depth):
         return {
