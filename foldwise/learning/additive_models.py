@@ -15,20 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from foldwise.functions.matrices import from_matrix, to_matrix
 from foldwise.learning.binning import MISSING_LEVEL, Binning
 
 # Each effect is shrunk as if this many more rows of its level had shown none.
 RIDGE_ROWS = 2.0
 # The moments of up to this many tasks are collected as they are; more are first added up in a shuffle.
 MAX_COLLECTED_TASKS = 16
-_LINES = StructType().add("line", LongType()).add("sums", ArrayType(DoubleType()))
 
 
 @dataclass(frozen=True)
@@ -85,15 +79,14 @@ def sum_moments(
         lines = design.no_moments(n_groups)
         for batch in batches:
             design.add_moments(lines, *read(batch))
-        used = np.flatnonzero(lines.any(axis=1))
-        yield pa.record_batch({"line": used, "sums": from_matrix(lines[used])})
+        cells = np.flatnonzero(lines)
+        yield pa.record_batch({"cell": cells, "total": lines.take(cells)})
 
-    sums = rows.mapInArrow(per_task, _LINES)
+    sums = rows.mapInArrow(per_task, "cell bigint, total double")
     if rows.rdd.getNumPartitions() > MAX_COLLECTED_TASKS:
-        sums = sums.groupBy("line").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
-    moments = design.no_moments(n_groups)
-    for batch in sums.toArrow().to_batches():
-        np.add.at(moments, batch["line"].to_numpy(), to_matrix(batch["sums"]))
+        sums = sums.groupBy("cell").sum("total")
+    moments = design.no_moments(n_groups).ravel()
+    np.add.at(moments, *(column.to_numpy() for column in sums.toArrow().columns))
     return moments.reshape(n_groups, design.n_slots, -1)
 
 

@@ -22,6 +22,9 @@ from foldwise.operators.reshape import to_cells
 from foldwise.session import run_concurrently
 
 MISSING_LEVEL = 0
+# By default a feature has up to 32 levels, counting those for null and for the rare categories.
+MAX_BINS = 32
+MAX_CATEGORIES = 30
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,9 @@ class Binning:
     edges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], max_bins: int = 32, max_categories: int = 30) -> Binning:
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS, max_categories: int = MAX_CATEGORIES
+    ) -> Binning:
         require_integer("number of bins", max_bins, at_least=3)
         kinds = feature_kinds(df.select(*features))
         categories, edges = run_concurrently(

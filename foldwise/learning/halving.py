@@ -86,7 +86,7 @@ def ladder_as_folds(table: FoldedTable, search: Search, n_rungs: int, factor: in
     sizes = ladder_sizes(fit_rows.count(), n_rungs, factor)
     if not sizes[0]:
         raise ValueError(f"There are too few rows for {n_rungs} samples that grow by a factor of {factor}")
-    sampled = with_sample_ladder(fit_rows, key, label, n_rungs, factor, search.seed).dropna(subset=["first_rung"])
+    sampled = with_sample_ladder(fit_rows, key, label, n_rungs, factor, search.seed).filter(F.isnotnull("first_rung"))
     samples = sampled.withColumn("fold", F.col("first_rung") + 1).drop("first_rung")
     rows = samples.unionByName(split.filter(F.col("subset") != FIT).withColumn("fold", F.lit(0)))
     binning = Binning.fit(fit_rows, table.features, search.max_bins)

@@ -65,7 +65,7 @@ class SymmetricEnsemble:
             rows.sort(key=lambda row: row.tree_id)
             tested.update(split.feature for row in rows for split in row.splits)
             shards.append(spark.sparkContext.broadcast([tuple(to_tree(row)) for row in rows]))
-        ignored = checked.dropna(subset=["problem"]).select("tree_id", "fold", "problem")
+        ignored = checked.filter(F.isnotnull("problem")).select("tree_id", "fold", "problem")
         return cls(tuple(features), frozenset(tested), len(folds), shards, ignored)
 
     def probabilities(self, df: DataFrame, key: str) -> DataFrame:

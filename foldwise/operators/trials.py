@@ -51,7 +51,7 @@ def improving_trials(log: DataFrame) -> DataFrame:
     """Return the trials that beat all earlier competitors, numbered per model and encoding."""
     series = ["model_name", "encoding_name"]
     columns = ["trial_id", *CONTEST, *series, "score"]
-    scored = materialize(log.dropna(subset=["score"]).select(*columns, "finished_at").distinct())
+    scored = materialize(log.filter(F.isnotnull("score")).select(*columns, "finished_at").distinct())
 
     loss, best_before = as_loss(F.col("score")), F.col("loss_before")
     history = with_running_totals(scored, _FINISHING_ORDER, CONTEST, {"loss": loss}, combine=F.min)
@@ -81,7 +81,7 @@ def replay_halving(log: DataFrame, n_rungs: int = 5, factor: int = 2) -> DataFra
     survivors = materialize(log.select("trial_id", *CONTEST, "rung_scores").dropna().distinct())
     rungs = []
     for rung in range(n_rungs):
-        entrants = survivors.withColumn("rung_score", F.get("rung_scores", rung)).dropna(subset=["rung_score"])
+        entrants = survivors.withColumn("rung_score", F.get("rung_scores", rung)).filter(F.isnotnull("rung_score"))
         decided = materialize(promote(entrants, factor))
         rungs.append(decided.withColumn("rung", F.lit(rung)))
         survivors = decided.filter("promoted").select(survivors.columns)

@@ -13,7 +13,7 @@ from foldwise.functions.scores import COMPARED_DECIMALS, HARD_VOTE_QUORUM, predi
 def standing_votes(log: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep each fold's latest vote, and of simultaneous ones the larger. This works on a stream too."""
     latest = F.max(F.struct("scored_at", "probability"))["probability"]
-    return log.dropna(subset=["probability"]).groupBy(*by, "fold").agg(latest.alias("probability"))
+    return log.filter(F.isnotnull("probability")).groupBy(*by, "fold").agg(latest.alias("probability"))
 
 
 def tally_votes(votes: DataFrame, by: Sequence[str], quorum: int = HARD_VOTE_QUORUM) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.operators.metrics import to_tallies
 from foldwise.passengers.columns import KEY, LABEL
@@ -15,7 +16,7 @@ RUN_ROW = ["run_id", KEY]
 
 def counted_predictions(log: DataFrame) -> DataFrame:
     """Return each logged prediction that has a probability once, as a tally. This works on a stream too."""
-    return to_tallies(log.dropna(subset=["probability"]).dropDuplicates(RUN_ROW), LABEL)
+    return to_tallies(log.filter(F.isnotnull("probability")).dropDuplicates(RUN_ROW), LABEL)
 
 
 def logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

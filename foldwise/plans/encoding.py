@@ -178,7 +178,7 @@ def fit_double_validation_maps(spark: SparkSession, data_dir: str, output_dir: s
     folded = with_nested_folds(read_table(spark, data_dir, "passengers_train"), KEY, LABEL)
     maps = fit_fold_maps(folded, CATEGORIES, LABEL, VALIDATED_FORMULAS, read=text_or_placeholder)
     by_fold = F.posexplode(F.arrays_zip(*VALIDATED_FORMULAS)).alias("outer_fold", "values")
-    rows = maps.dropna(subset=["column_name"]).select("column_name", "category", by_fold)
+    rows = maps.filter(F.isnotnull("column_name")).select("column_name", "category", by_fold)
     path = f"{output_folder(spark, output_dir)}/encoders/double_validation"
     return store(rows.select("column_name", "category", "outer_fold", "values.*"), path)
 

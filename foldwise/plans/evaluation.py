@@ -132,4 +132,4 @@ def inspect_error_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's missed passengers beside its rightly found Europa sleepers, with age and spending."""
     segment = error_segment(outcome(predicted_class(), F.col(LABEL)))
     rows = _predictions_with_details(spark, data_dir).filter(LABEL).withColumn("segment", segment)
-    return rows.dropna(subset=["segment"]).select(*RUN_ROW, "segment", "probability", *DETAILS)
+    return rows.filter(F.isnotnull("segment")).select(*RUN_ROW, "segment", "probability", *DETAILS)

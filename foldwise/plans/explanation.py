@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.functions.scores import predicted_class
 from foldwise.learning.attribution import by_feature, explain_held_out
@@ -39,7 +40,7 @@ def explain_out_of_fold(
 
 
 def _per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    attributions = read_table(spark, data_dir, "feature_attributions").dropna(subset=["attribution"]).distinct()
+    attributions = read_table(spark, data_dir, "feature_attributions").filter(F.isnotnull("attribution")).distinct()
     return fold_contributions(attributions.join(logged_predictions(spark, data_dir), RUN_ROW), RUN, LABEL)
 
 

@@ -115,7 +115,7 @@ def awaits_header() -> Column:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Return the lines from ``check_lines`` that cannot be loaded, with the reason."""
-    return checked.dropna(subset=["reason"]).select(*LINE, "reason", "line_text")
+    return checked.filter(F.isnotnull("reason")).select(*LINE, "reason", "line_text")
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:

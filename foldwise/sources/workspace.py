@@ -82,10 +82,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``df`` and keep it for the length of a ``with`` block. Lost parts are computed again."""
-    try:
-        df.persist().count()
-        yield df
-    finally:
-        df.unpersist()
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a ``with`` block. Loops and streams would otherwise pile up tables."""
+    with temporary_folder(df.sparkSession) as folder:
+        yield store(df, f"{folder}/rows")

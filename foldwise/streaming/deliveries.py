@@ -11,7 +11,7 @@ from foldwise.sources import manifests
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.pairs import Pair
 from foldwise.sources.tables import SCHEMAS, small_table
-from foldwise.sources.workspace import cached, output_folder
+from foldwise.sources.workspace import output_folder, temporary_table
 from foldwise.streaming.runner import Pace, run_stream, stream_table
 
 
@@ -40,7 +40,7 @@ class DeliveryTables:
         self.headers.upsert(self.format.check_headers(lines), batch)
         body = lines.filter(~manifests.is_header()).unionByName(self.waiting.read(before=batch))
         matched = manifests.with_headers(body, self.headers.read())
-        with cached(self.format.check_lines(matched.filter(~manifests.awaits_header()))) as checked:
+        with temporary_table(self.format.check_lines(matched.filter(~manifests.awaits_header()))) as checked:
             accepted = self.format.accepted(checked)
             run_concurrently(
                 lines.sparkSession,

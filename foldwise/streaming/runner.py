@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.tables import SCHEMAS, small_table, table_path
-from foldwise.sources.workspace import cached
+from foldwise.sources.workspace import temporary_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -44,8 +44,8 @@ def run_stream(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace,
     """
 
     def handle_computed(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            handle(rows, batch)
+        with temporary_table(rows) as computed:
+            handle(computed, batch)
 
     _run(stream, handle_computed, folder, pace, mode)
 

@@ -4,7 +4,7 @@ import itertools
 import re
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,7 @@ def test_reading_fails_on_a_malformed_row_or_header(spark, tmp_path, content):
     for split in ("train", "test"):
         (tmp_path / f"{split}.csv").write_text(content)
     schema = StructType.fromDDL("id bigint, age double")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="Malformed records|header does not conform"):
         Pair.read_csv(spark, str(tmp_path), schema, schema).train.toArrow()
 
 

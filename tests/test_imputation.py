@@ -182,10 +182,10 @@ def test_test_can_take_the_train_medians(spark, tmp_path):
 
 
 def test_a_mode_fill_can_change_once_its_context_is_filled(spark, tmp_path, out):
-    known = [("Earth", "G")] * 3 + [("Earth", "F")] * 3 + [("Mars", "D")] * 4
+    known = [("Earth", "G")] * 3 + [("Earth", "F")] * 3 + [("Mars", "F")] * 4
     rows = [{"row_id": i, "home_planet": p, "cabin_deck": d} for i, (p, d) in enumerate([(None, None), *known])]
     fills = impute_iteratively_by_modes(spark, write_tables(tmp_path, {"passengers_train": rows}), out)
     first = {row.column_name: tuple(row[2:]) for row in fills.filter("row_id = 0").collect()}
-    assert (first["home_planet"], first["cabin_deck"], first["vip"]) == (("Mars", 2), ("D", 1), ("Missing_vip", 0))
+    assert (first["home_planet"], first["cabin_deck"], first["vip"]) == (("Mars", 2), ("F", 1), ("Missing_vip", 0))
     changes = spark.read.parquet(f"{out}/reports/mode_changes").filter("column_name = 'home_planet'")
     assert {row.round_no: row.change for row in changes.collect()} == {2: 1.0, 3: 0.0, 4: 0.0, 5: 0.0}

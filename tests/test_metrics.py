@@ -45,7 +45,8 @@ def test_the_approximate_area_misjudges_only_close_pairs(spark, odd_dir, odd_tab
     log = {(row["run_id"], row["row_id"]): row for row in odd_tables["fold_predictions"]}.values()
     for key, fold in exact.items():
         rows = [row for row in log if (row["run_id"], row["fold"]) == key and row["probability"] is not None]
-        gaps = [abs(p["probability"] - n["probability"]) for p in rows for n in rows if p["transported"] > n["transported"]]
+        by_class = ([row["probability"] for row in rows if row["transported"] == label] for label in (True, False))
+        gaps = [abs(positive - negative) for positive, negative in itertools.product(*by_class)]
         allowed = 1e-9 + sum(0 < gap <= 0.001 for gap in gaps) / max(2 * len(gaps), 1)
         assert estimates[key] == pytest.approx(fold, abs=allowed)
 

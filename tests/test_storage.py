@@ -6,11 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.sources import files
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.stages import StageChain
 from foldwise.sources.tables import small_table
 from foldwise.sources.workspace import materialize, output_folder, shared_folder, temporary_folder
-from tests.support import session_conf
 
 COLUMNS = "k string, v int"
 
@@ -19,19 +19,23 @@ def content(table):
     return sorted(map(tuple, table.read().collect()))
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with session_conf(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert all(str(tmp_path) in name for name in materialize(spark.range(3)).inputFiles())
-        assert output_folder(spark, None).startswith(str(tmp_path))
-        with temporary_folder(spark) as folder:
-            assert Path(folder).parent == tmp_path
-    assert not Path(folder).exists() and tmp_path.exists()
+def cluster_session(conf):
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster_session({}))
+
+
+def test_intermediate_tables_and_default_outputs_go_to_the_shared_folder(spark):
+    shared = shared_folder(spark).removeprefix("file:")
+    assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
+    assert shared in output_folder(spark, None)
+    with temporary_folder(spark) as folder:
+        assert shared in folder and files.exists(spark, folder)
+    assert not files.exists(spark, folder) and files.exists(spark, shared)
 
 
 def test_a_repeated_batch_is_appended_once(spark, out):
