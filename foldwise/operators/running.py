@@ -60,8 +60,8 @@ def with_running_totals(
     ``combine`` is ``sum``, ``min`` or ``max``. Before the first row of a group it gives null. The other
     arguments are as for ``with_position``. If all groups are counted to be small, a plain window does.
     """
-    largest, n_rows = df.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) > WINDOW_ROWS.of(df.sparkSession):
+    n_rows, limit = df.count(), WINDOW_ROWS.of(df.sparkSession)
+    if n_rows > limit and not df.groupBy(*groups).count().filter(F.col("count") > limit).isEmpty():
         sliced = _with_slices(df, [F.xxhash64(*groups), *order] if groups else order, n_rows)
         return _carry_across_slices(sliced, order, groups, measures, combine)
 

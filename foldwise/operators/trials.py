@@ -47,19 +47,29 @@ def best_trials(log: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     return counts.join(log.groupBy(CONTEST).agg(*best_trial(details)), CONTEST)
 
 
+def with_best_so_far(log: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Return each scored trial once, with its contest's lowest loss before it finished and overall.
+
+    Those are ``loss_before``, null for the first trial, and ``loss_total``.
+    """
+    scored = log.filter(F.isnotnull("score")).select(*_FINISHING_ORDER, *CONTEST, "score", *details).distinct()
+    loss = {"loss": as_loss(F.col("score"))}
+    return with_running_totals(materialize(scored), _FINISHING_ORDER, CONTEST, loss, combine=F.min)
+
+
 def improving_trials(log: DataFrame) -> DataFrame:
     """Return the trials that beat all earlier competitors, numbered per model and encoding."""
     series = ["model_name", "encoding_name"]
-    columns = ["trial_id", *CONTEST, *series, "score"]
-    scored = materialize(log.filter(F.isnotnull("score")).select(*columns, "finished_at").distinct())
-
-    loss, best_before = as_loss(F.col("score")), F.col("loss_before")
-    history = with_running_totals(scored, _FINISHING_ORDER, CONTEST, {"loss": loss}, combine=F.min)
-    improving = materialize(history.filter(best_before.isNull() | (loss < best_before)).drop("loss_total"))
+    best_before = F.col("loss_before")
+    is_improving = best_before.isNull() | (as_loss(F.col("score")) < best_before)
+    improving = materialize(with_best_so_far(log, series).filter(is_improving).drop("loss_total"))
 
     serial = F.col("position") + 1
     return with_position(improving, _FINISHING_ORDER, series).select(
-        *columns,
+        "trial_id",
+        *CONTEST,
+        *series,
+        "score",
         as_loss(best_before).alias("previous_best"),
         serial.alias("serial"),
         F.concat_ws("_", *series, F.lit("best_trial"), serial.cast("string")).alias("run_name"),

@@ -13,7 +13,7 @@ from foldwise.learning.runs import RunStore
 from foldwise.learning.search import Range, Search
 from foldwise.learning.study import run_study
 from foldwise.learning.training_set import FoldedTable
-from foldwise.operators import trials
+from foldwise.operators import study_analysis, trials
 from foldwise.operators.search_space import draw_parameters, invalid_parameters
 from foldwise.passengers.columns import FEATURES, KEY, LABEL
 from foldwise.passengers.features import NOT_ENCODED
@@ -105,3 +105,23 @@ def record_improving_trials(spark: SparkSession, data_dir: str, output_dir: str
 def best_trial_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the winning trial of each study and metric, with the settings to retrain from."""
     return trials.best_trials(read_table(spark, data_dir, "tuning_trials"), ["model_name", "encoding_name", "params"])
+
+
+def trace_study_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each study's best score grew trial by trial, to judge whether more trials would still pay."""
+    return study_analysis.study_history(read_table(spark, data_dir, "tuning_trials"))
+
+
+def study_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every score of a study what share of its trials did as well, to compare search spaces."""
+    return study_analysis.score_distribution(read_table(spark, data_dir, "tuning_trials"))
+
+
+def slice_scores_by_parameter(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
+    """Show each study's mean and best score along every parameter, to narrow the next search."""
+    return study_analysis.parameter_slices(read_table(spark, data_dir, "tuning_trials"), n_slices)
+
+
+def rank_parameter_importance(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
+    """Rate the parameters of each study by how much the score depends on them."""
+    return study_analysis.parameter_importance(slice_scores_by_parameter(spark, data_dir, n_slices=n_slices))

@@ -41,3 +41,44 @@ rung_{rung} AS (
 HALVING_RUNGS = f"""
 WITH {",".join(map(_rung, range(5)))}
 {UNION.join(f"SELECT * FROM rung_{rung}" for rung in range(5))}"""
+
+STUDY_HISTORY = f"""
+SELECT trial_id, study_id, metric, finished_at, score,
+    sense * min(sense * score) OVER (PARTITION BY study_id, metric ORDER BY finished_at, trial_id) AS best_so_far,
+    sense * best_so_far - min(sense * score) OVER (PARTITION BY study_id, metric) AS gap_to_best
+FROM {_TRIALS} WHERE score IS NOT NULL"""
+
+SCORE_DISTRIBUTION = f"""
+SELECT DISTINCT study_id, metric, score, count(*) OVER (PARTITION BY study_id, metric, score) AS n_trials,
+    cume_dist() OVER (PARTITION BY study_id, metric ORDER BY sense * score) AS share_as_good
+FROM {_TRIALS} WHERE score IS NOT NULL"""
+
+_SLICED_SETTINGS = rf"""(
+    SELECT *, (rank() OVER (PARTITION BY study_id, metric, param_name, choice ORDER BY number) - 1) * 5
+        // count(*) OVER (PARTITION BY study_id, metric, param_name, choice) AS place
+    FROM (
+        SELECT DISTINCT *,
+            CASE WHEN regexp_full_match(param_value, '-?\d+(\.\d+)?([eE][-+]?\d\d?)?')
+                THEN try_cast(param_value AS DOUBLE) END AS number,
+            CASE WHEN number IS NULL THEN param_value END AS choice
+        FROM (SELECT trial_id, study_id, metric, sense, score, unnest(params, recursive := true) FROM {_TRIALS})
+        WHERE score IS NOT NULL AND param_name IS NOT NULL AND param_value IS NOT NULL
+    )
+)"""
+
+PARAMETER_SLICES = f"""
+SELECT study_id, metric, param_name, choice, min(number) AS low, max(number) AS high, count(*) AS n_trials,
+    avg(score) AS mean_score, arg_min(score, sense * score) AS best_score
+FROM {_SLICED_SETTINGS} GROUP BY study_id, metric, param_name, choice, place"""
+
+PARAMETER_IMPORTANCE = f"""
+SELECT *, coalesce(main_effect / nullif(sum(main_effect) OVER (PARTITION BY study_id, metric), 0), 0) AS importance
+FROM (
+    SELECT study_id, metric, param_name, count(*) AS n_trials,
+        CASE WHEN var_pop(mean) > 1e-12 * max(mean * mean) THEN var_pop(mean) ELSE 0 END AS main_effect
+    FROM (
+        SELECT *, avg(score) OVER (PARTITION BY study_id, metric, param_name, choice, place) AS mean
+        FROM {_SLICED_SETTINGS}
+    )
+    GROUP BY study_id, metric, param_name
+)"""

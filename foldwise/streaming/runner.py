@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str, pace:
 def _run(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace, mode: str) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
     try:
         query.awaitTermination()

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from foldwise.session import BROADCAST_BYTES, WINDOW_ROWS, get_session
+from foldwise.session import get_session
 from tests.odd_tables import make_odd_tables
-from tests.support import session_conf, write_tables
+from tests.support import TIGHT_LIMITS, session_conf, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,5 @@ def out(tmp_path):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make a few hundred rows take the paths meant for tables that fit no task and no broadcast."""
-    with session_conf(spark, {BROADCAST_BYTES.key: 0, WINDOW_ROWS.key: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_conf(spark, TIGHT_LIMITS):
         yield

@@ -187,6 +187,10 @@ def _trials(chance):
     def score():
         return _maybe(chance, chance.choice([0.0, 0.7, 0.7, round(chance.random(), 2)]), 0.08)
 
+    def setting(name):
+        value = chance.choice(["3", "3.0", "1e-05", "leaf", "NaN", " 3", *map(str, range(-4, 12))])
+        return {"param_name": _maybe(chance, name), "param_value": _maybe(chance, value)}
+
     trials = []
     for trial_id in chance.sample(range(1000), 260):
         study = chance.choice([1, 1, 1, 2, 3, 4])
@@ -197,7 +201,7 @@ def _trials(chance):
                 "model_name": chance.choice(["boost", "Boost"]),
                 "encoding_name": chance.choice(["NE", "Mixed"]),
                 "metric": chance.choice(["accuracy", "mae", "mae", "MAE"]),
-                "params": _maybe(chance, [{"param_name": name, "param_value": _maybe(chance, "3")} for name in "ba"]),
+                "params": _maybe(chance, [_maybe(chance, setting(name)) for name in "baa"]),
                 "rung_scores": _maybe(chance, [score() for _ in range(chance.choice([0, 2, 5, 5, 5, 6]))]),
                 "score": None if study == 4 else score(),
                 "finished_at": _moment(chance),

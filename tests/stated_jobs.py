@@ -80,6 +80,10 @@ BATCH_JOBS = {
     tuning.replay_successive_halving: tuning_sql.HALVING_RUNGS,
     tuning.record_improving_trials: tuning_sql.IMPROVING_TRIALS,
     tuning.best_trial_per_study: tuning_sql.BEST_TRIALS,
+    tuning.trace_study_history: tuning_sql.STUDY_HISTORY,
+    tuning.study_score_distribution: tuning_sql.SCORE_DISTRIBUTION,
+    tuning.slice_scores_by_parameter: tuning_sql.PARAMETER_SLICES,
+    tuning.rank_parameter_importance: tuning_sql.PARAMETER_IMPORTANCE,
     prediction.predict_with_saved_trees: prediction_sql.SAVED_TREE_SUBMISSION,
 }
 

@@ -9,8 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from foldwise.session import BROADCAST_BYTES, WINDOW_ROWS
 from foldwise.sources.tables import table_schema
 
+# These make a few hundred rows take the paths meant for tables that fit no task and no broadcast.
+TIGHT_LIMITS = {BROADCAST_BYTES.key: 0, WINDOW_ROWS.key: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def write_tables(folder, tables, part=0):
     """Add one file to each named table. Rows are dictionaries, in which an absent column is null."""
