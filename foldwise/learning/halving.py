@@ -57,7 +57,7 @@ def run_halving(table: FoldedTable, search: Search, n_rungs: int = 5, factor: in
     def score_rung(rung: int, trials: Sequence[int]) -> dict[int, float]:
         def score(trial: int) -> float:
             model = FoldModels.fit_on(ladder, learners[trial], [range(1, rung + 2)], search.seed)
-            held_out = model.score_held_out(ladder.merged)
+            held_out = model.score_held_out(ladder.by_fold())
             return score_folds(model, held_out, [search.objective], WEIGHT).final_score(search.objective)
 
         return dict(zip(trials, map_concurrently(spark, score, trials)))

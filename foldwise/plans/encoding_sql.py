@@ -18,9 +18,10 @@ from foldwise.plans.shared_sql import (
 _WEIGHT_OF_EVIDENCE = "CASE WHEN n < 2 THEN 0 ELSE ln((s + 1) / (all_s + 2) / ((n - s + 1) / (all_n - all_s + 2))) END"
 _M_ESTIMATE = "(s + p) / (n + 1)"
 _PRIOR_SMOOTHED_MEAN = f"CASE WHEN n < 2 THEN p ELSE {_M_ESTIMATE} END"
+_PRIOR = "(SELECT coalesce(avg(transported::INTEGER), 0.5) FROM passengers_train)"
 
 
-def _encoded_test(formula: str, unseen: str = "(SELECT avg(transported::INTEGER) FROM passengers_train)") -> str:
+def _encoded_test(formula: str, unseen: str = _PRIOR) -> str:
     join = f"""
     LEFT JOIN (
         SELECT category, {formula} AS @_code FROM (

@@ -14,6 +14,7 @@ from foldwise.plans.shared_sql import (
 )
 
 _KINDS = {"categorical": CATEGORIES, "numeric": NUMBERS}
+_SPLITS = "(VALUES ('train'), ('test')) AS splits (split)"
 
 IMPUTABLE_COLUMNS = UNION.join(
     f"""
@@ -33,11 +34,11 @@ MISSING_CELLS = UNION.join(
 
 NUMERIC_PROFILES = each(
     f"""
-    SELECT split, '@' AS column_name, count(@) AS n_known, count(*) - count(@) AS n_null,
+    SELECT split, '@' AS column_name, count(@) AS n_known, count(row_id) - count(@) AS n_null,
         avg(@) AS mean_value, stddev_samp(@) AS std_value, min(@)::DOUBLE AS min_value,
         quantile_cont(@, 0.25) AS p25, quantile_cont(@, 0.5) AS p50, quantile_cont(@, 0.75) AS p75,
         max(@)::DOUBLE AS max_value
-    FROM {PASSENGERS} GROUP BY split""",
+    FROM {_SPLITS} LEFT JOIN {PASSENGERS} USING (split) GROUP BY split""",
     NUMBERS,
     UNION,
 )
@@ -45,17 +46,19 @@ NUMERIC_PROFILES = each(
 
 def _profiles(version: str) -> str:
     profile = f"""
-    SELECT split, '@' AS column_name, count(@) AS known_{version}, count(*) - count(@) AS nulls_{version},
+    SELECT split, '@' AS column_name, count(@) AS known_{version}, count(row_id) - count(@) AS nulls_{version},
         avg(@) AS mean_{version}, stddev_samp(@) AS std_{version}, min(@) AS min_{version},
         median(@) AS median_{version}, max(@) AS max_{version}
-    FROM rows_{version} GROUP BY split"""
+    FROM {_SPLITS} LEFT JOIN rows_{version} USING (split) GROUP BY split"""
     return each(profile, MEASUREMENTS, UNION)
 
 
 COMPARED_PROFILES = f"""
 WITH rows_before AS {PASSENGERS},
 ruled AS (SELECT * REPLACE ({IDLE_EXPENSES}) FROM rows_before),
-filled AS (SELECT split, {each("coalesce(@, median(@) OVER (PARTITION BY split)) AS @", MEASUREMENTS)} FROM ruled),
+filled AS (
+    SELECT split, row_id, {each("coalesce(@, median(@) OVER (PARTITION BY split)) AS @", MEASUREMENTS)} FROM ruled
+),
 rows_after AS (SELECT * REPLACE ({CLIPPED_EXPENSES}) FROM filled)
 SELECT * FROM ({_profiles("before")}) JOIN ({_profiles("after")}) USING (split, column_name)"""
 
