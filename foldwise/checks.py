@@ -30,6 +30,13 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"Columns {absent} are absent; the table has {df.columns}")
 
 
+def require_free_names(df: DataFrame, names: Iterable[str]) -> None:
+    """Fail if ``df`` has a column that an operator is about to overwrite with one of its own."""
+    taken = [name for name in names if name in df.columns]
+    if taken:
+        raise ValueError(f"Rename or drop the columns {taken}, whose names are needed here")
+
+
 def feature_kinds(df: DataFrame, exclude: Collection[str] = ()) -> dict[str, str]:
     """Map each column outside ``exclude`` to its kind. Text and booleans are categorical."""
     kinds = {}

@@ -137,7 +137,11 @@ class AdditiveModels:
 def refill(design: Design, steps: Sequence[AdditiveModels], vectors: np.ndarray, missing: np.ndarray) -> np.ndarray:
     """Predict the ``missing`` cells of one feature after another, later ones seeing the earlier fills."""
     vectors = vectors.copy()
+    several_missing = np.flatnonzero(missing.sum(axis=1) > 1)
+    latest = {models.place: models for models in steps}
     for models in steps:
-        rows = np.flatnonzero(missing[:, models.place])
+        # A fill that a later step replaces matters only to rows in which it helps to fill another cell.
+        rows = np.arange(len(vectors)) if models is latest[models.place] else several_missing
+        rows = rows[missing[rows, models.place] != 0]
         vectors[rows, models.place] = models.predict(design, vectors[rows])
     return vectors

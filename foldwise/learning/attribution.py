@@ -1,33 +1,19 @@
-"""Exact Shapley values of the tree models of a cross-validated run (Lundberg et al. 2018).
-
-A tree is a sum over its leaves. A leaf counts fully for a row that meets all conditions on its path, and
-where a feature is unknown, by the share of training rows that met the conditions on that feature. The
-Shapley values of such a product are integrals of a polynomial, which a few Gauss points give exactly.
-Only the paths are broadcast, and the learner's tree count and depth bound those.
-"""
+"""Attributing each held-out prediction of a classifier to the features, by Shapley values."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.checks import require_columns
-from foldwise.functions.cells import constant_array
-from foldwise.functions.matrices import as_vector, map_matrix
-from foldwise.learning.binning import Binning
-from foldwise.learning.fold_models import FoldModels, model_path
-from foldwise.learning.learners import BOOSTED_TREES, DECISION_TREE
+from foldwise.functions.cells import constant_array, row_sum
+from foldwise.learning.fold_models import FoldModels
+from foldwise.learning.learners import BOOSTED_TREES, LOGISTIC
 from foldwise.learning.training_set import FoldedTable
-from foldwise.sources.workspace import temporary_folder
-
-# For each tested feature's place: the levels that follow the path, and the share of rows that did.
-_Conditions = Mapping[int, tuple[np.ndarray, float]]
-_Leaf = tuple[float, _Conditions]
+from foldwise.learning.tree_attribution import explain_trees
 
 
 def explain_held_out(models: FoldModels, table: FoldedTable) -> DataFrame:
@@ -38,38 +24,18 @@ def explain_held_out(models: FoldModels, table: FoldedTable) -> DataFrame:
     return explain_levels(models, models.binning.transform(table.rows)).drop(*table.features)
 
 
-def explain_levels(models: FoldModels, levels: DataFrame) -> DataFrame:
+def explain_levels(models: FoldModels, levels: DataFrame, weight: str | None = None) -> DataFrame:
     """Add ``probability``, ``model_output``, ``base_value`` and ``attributions`` under the fold's model.
 
     The attributions follow the order of the models' features and lead from the base value to the output,
-    which is the log-odds for boosted trees and the probability for other trees.
+    which is the log-odds for boosted trees and the logistic model, and the probability for other trees.
     """
-    if not (models.classifies and models.learner.grows_trees):
-        raise ValueError(f"Only tree classifiers can be explained, not this {models.learner.name} model")
-    spark = levels.sparkSession
-    leaves = _list_leaves(read_trees(spark, models), models)
-    base_values = [
-        math.fsum(value * math.prod(share for _, share in conditions.values()) for value, conditions in model)
-        for model in leaves
-    ]
-    shared_leaves = spark.sparkContext.broadcast(leaves)
-
-    def explain(rows: np.ndarray) -> np.ndarray:
-        folds, row_levels = rows[:, 0].astype(np.intp), rows[:, 1:].astype(np.intp)
-        explained = np.empty(rows.shape)
-        for fold in np.unique(folds):
-            explained[folds == fold] = _explain_rows(shared_leaves.value[fold], row_levels[folds == fold])
-        return explained
-
-    output = F.col("_explained")[0]
-    columns = {
-        "probability": 1 / (1 + F.exp(-output)) if models.learner.name == BOOSTED_TREES else output,
-        "model_output": output,
-        "base_value": constant_array(base_values, "double")[F.col("fold")],
-        "attributions": F.slice("_explained", 2, len(models.binning.features)),
-    }
-    explained = levels.withColumn("_explained", map_matrix(explain, as_vector(["fold", *models.binning.features])))
-    return explained.withColumns(columns).drop("_explained")
+    if not models.classifies:
+        raise ValueError("Only classifiers can be explained")
+    explained = explain_trees(models, levels) if models.learner.grows_trees else _explain_linear(models, levels, weight)
+    output = F.col("model_output")
+    in_log_odds = models.learner.name in (BOOSTED_TREES, LOGISTIC)
+    return explained.withColumn("probability", 1 / (1 + F.exp(-output)) if in_log_odds else output)
 
 
 def by_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -78,76 +44,24 @@ def by_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str
     return cells.select(*keep, constant_array(features, "string")[F.col("place")].alias("feature"), "attribution")
 
 
-def read_trees(spark: SparkSession, models: FoldModels) -> dict[tuple[int, int], dict[int, Row]]:
-    """Return the nodes of each fold and tree by id. Spark ML shows them only in the tables that it saves."""
-    columns = [F.lit(0).alias("treeID"), "*"] if models.learner.name == DECISION_TREE else ["treeID", "nodeData.*"]
-    fold_of_file = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int")
-    trees = defaultdict(dict)
-    with temporary_folder(spark) as folder:
-        models.save(spark, folder)
-        saved = spark.read.parquet(*(f"{model_path(folder, fold)}/data" for fold in range(len(models.models))))
-        for node in saved.select(fold_of_file.alias("fold"), *columns).collect():
-            trees[node.fold, node.treeID][node.id] = node
-    return trees
-
-
-def _list_leaves(trees: Mapping[tuple[int, int], Mapping[int, Row]], models: FoldModels) -> list[list[_Leaf]]:
-    """Return the leaves of each fold's model, with values that add up to the model's output."""
-    boosted = models.learner.name == BOOSTED_TREES
-    weights = [[1.0] if models.learner.name == DECISION_TREE else model.treeWeights for model in models.models]
-    leaves: list[list[_Leaf]] = [[] for _ in models.models]
-    for (fold, tree), nodes in sorted(trees.items()):
-        for leaf, conditions in _paths(nodes, nodes[0], {}, models.binning, boosted):
-            if boosted:
-                value = 2 * weights[fold][tree] * leaf.prediction
-            else:
-                value = leaf.impurityStats[1] / sum(leaf.impurityStats) / len(weights[fold])
-            leaves[fold].append((value, conditions))
-    return leaves
-
-
-def _paths(
-    nodes: Mapping[int, Row], node: Row, conditions: _Conditions, binning: Binning, boosted: bool
-) -> Iterator[tuple[Row, _Conditions]]:
-    """Yield each leaf below ``node`` with the conditions on the way to it."""
-
-    def n_rows(of: Row) -> float:
-        # Boosted trees regress, and keep the weight first; classifying trees keep one weight per class.
-        return of.impurityStats[0] if boosted else sum(of.impurityStats)
-
-    if node.leftChild < 0:
-        yield node, conditions
-        return
-    place, left, n_categories = node.split
-    levels = np.arange(binning.n_levels(binning.features[place]))
-    goes_left = np.isin(levels, left) if n_categories > 0 else levels <= left[0]
-    admitted, share = conditions.get(place, (True, 1.0))
-    for child, goes in ((nodes[node.leftChild], goes_left), (nodes[node.rightChild], ~goes_left)):
-        narrowed = {**conditions, place: (admitted & goes, share * n_rows(child) / n_rows(node))}
-        yield from _paths(nodes, child, narrowed, binning, boosted)
-
-
-def _explain_rows(leaves: Sequence[_Leaf], levels: np.ndarray) -> np.ndarray:
-    """Return for each row the model's output, followed by the Shapley value of each feature."""
-    columns = np.ascontiguousarray(levels.T)
-    outputs, totals = np.zeros(len(levels)), np.zeros(columns.shape)
-    points, weights = np.polynomial.legendre.leggauss(max(len(path) for _, path in leaves) // 2 + 1)
-    known, weights = (points[:, None, None] + 1) / 2, weights / 2
-    for value, conditions in leaves:
-        # A row's pattern has a bit for each condition that it meets, and decides all that the leaf adds.
-        places = list(conditions)
-        pattern = sum((conditions[place][0] << bit).take(columns[place]) for bit, place in enumerate(places))
-        outputs += value * (pattern == (1 << len(places)) - 1)
-        if not places:
-            continue
-        if 1 << len(places) <= len(pattern):
-            patterns = np.arange(1 << len(places))
-        else:
-            patterns, pattern = np.unique(pattern, return_inverse=True)
-        met = (patterns >> np.arange(len(places))[:, None]) & 1
-        shares = np.array([[share] for _, share in conditions.values()])
-        factors = met * known + shares * (1 - known)
-        others = np.tensordot(weights, factors.prod(axis=1, keepdims=True) / factors, axes=1)
-        for place, by_pattern in zip(places, value * (met - shares) * others):
-            totals[place] += by_pattern.take(pattern)
-    return np.column_stack([outputs, totals.T])
+def _explain_linear(models: FoldModels, levels: DataFrame, weight: str | None) -> DataFrame:
+    """Give a feature the coefficient of its level, less the mean of those over the model's training rows."""
+    binning = models.binning
+    starts = np.cumsum([0, *map(binning.n_levels, binning.features)])[:-1]
+    slots = [F.col(name) + int(start) for name, start in zip(binning.features, starts)]
+    coefficients = np.array([model.coefficients.toArray() for model in models.models])
+
+    cells = levels.select("fold", F.explode(F.array(*slots)).alias("slot"), F.expr(weight or "1").alias("n_rows"))
+    counts = np.zeros(coefficients.shape)
+    for fold, slot, n_rows in cells.groupBy("fold", "slot").sum("n_rows").collect():
+        counts[fold, slot] = n_rows
+    trained_on = counts.sum(axis=0) - counts
+    means = np.add.reduceat(coefficients * trained_on, starts, axis=1) / np.add.reduceat(trained_on, starts, axis=1)
+    base_values = means.sum(axis=1) + [model.intercept for model in models.models]
+
+    fold = F.col("fold")
+    own_coefficients, own_means = (constant_array(a.tolist(), "array<double>")[fold] for a in (coefficients, means))
+    attributions = [own_coefficients[slot] - own_means[place] for place, slot in enumerate(slots)]
+    base_value = constant_array(base_values.tolist(), "double")[fold]
+    output = row_sum([base_value, *attributions])
+    return levels.withColumns({"model_output": output, "base_value": base_value, "attributions": F.array(attributions)})

@@ -61,6 +61,6 @@ def eliminate_features(
 
 
 def _contributions(training: TrainingSet, learner: Learner, seed: int) -> DataFrame:
-    explained = explain_levels(FoldModels.fit(training, learner, seed), training.by_fold())
+    explained = explain_levels(FoldModels.fit(training, learner, seed), training.by_fold(), WEIGHT)
     cells = by_feature(explained, training.binning.features, keep=["fold", training.label, WEIGHT, "probability"])
     return contribution_report(fold_contributions(cells, [], training.label, WEIGHT), [])

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.checks import require_integer
+from foldwise.checks import require_free_names, require_integer
 from foldwise.functions.cells import quotient, row_sum
 from foldwise.functions.seeded import DEFAULT_SEED, portable_order, random_bits
 from foldwise.operators.lookup import lookup
@@ -121,6 +121,7 @@ def _shuffle_within_classes(df: DataFrame, key: str, label: str, seed: int) -> D
 
 
 def _assign(positioned: DataFrame, **columns: Column) -> DataFrame:
+    require_free_names(positioned, columns)
     return positioned.withColumns(columns).drop("position", "group_rows")
 
 

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.checks import require_free_names
 from foldwise.functions.cells import constant_array
 from foldwise.session import WINDOW_ROWS
 
@@ -34,6 +35,7 @@ def with_position(df: DataFrame, order: Order, groups: Sequence[str] = ()) -> Da
     ``order`` is ascending and must not tie within a group. Without ``groups`` the table is one group.
     ``df`` is read several times, so it should be a scan or a written table.
     """
+    require_free_names(df, ["position", "group_rows"])
     if groups:
         counted = with_running_totals(df, order, groups, {"_rows": F.lit(1).cast("bigint")})
         columns = {"position": F.coalesce("_rows_before", F.lit(0)), "group_rows": F.col("_rows_total")}
