@@ -22,7 +22,7 @@ from foldwise.learning.binning import MISSING_LEVEL, Binning
 # Each effect is shrunk as if this many more rows of its level had shown none.
 RIDGE_ROWS = 2.0
 # The moments of up to this many tasks are collected as they are; more are first added up in a shuffle.
-MAX_COLLECTED_TASKS = 16
+MAX_COLLECTED_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,10 @@ class Design:
         return np.zeros((n_groups * self.n_slots, self.n_slots + self.n_features))
 
     def add_moments(self, lines: np.ndarray, vectors: np.ndarray, groups: np.ndarray) -> None:
+        """Add rows to ``lines``. A pair of levels is counted only in the line of the lower slot."""
         slots = self.slots(vectors)
-        for line in groups * self.n_slots + slots:
-            pairs = np.bincount((line * self.n_slots + slots).ravel(), minlength=len(lines) * self.n_slots)
+        for first, line in enumerate(groups * self.n_slots + slots):
+            pairs = np.bincount((line * self.n_slots + slots[first:]).ravel(), minlength=len(lines) * self.n_slots)
             lines[:, : self.n_slots] += pairs.reshape(len(lines), -1)
             for place in self.edges:
                 lines[:, self.n_slots + place] += np.bincount(line, vectors[:, place], len(lines))
@@ -80,14 +81,17 @@ def sum_moments(
         for batch in batches:
             design.add_moments(lines, *read(batch))
         cells = np.flatnonzero(lines)
-        yield pa.record_batch({"cell": cells, "total": lines.take(cells)})
+        yield pa.record_batch({"cell": cells.astype(np.int32), "total": lines.take(cells)})
 
-    sums = rows.mapInArrow(per_task, "cell bigint, total double")
+    sums = rows.mapInArrow(per_task, "cell int, total double")
     if rows.rdd.getNumPartitions() > MAX_COLLECTED_TASKS:
         sums = sums.groupBy("cell").sum("total")
     moments = design.no_moments(n_groups).ravel()
     np.add.at(moments, *(column.to_numpy() for column in sums.toArrow().columns))
-    return moments.reshape(n_groups, design.n_slots, -1)
+    moments = moments.reshape(n_groups, design.n_slots, -1)
+    pairs = moments[:, :, : design.n_slots]
+    pairs += np.triu(pairs, 1).swapaxes(1, 2)
+    return moments
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.pairs import Pair
 from foldwise.sources.tables import SCHEMAS, small_table
 from foldwise.sources.workspace import output_folder, temporary_table
-from foldwise.streaming.runner import Pace, run_stream, stream_table
+from foldwise.streaming.runner import Pace, run_stream, stream_table, thin_out_copies
 
 
 class DeliveryTables:
@@ -67,6 +67,6 @@ def stream_ingest_manifests(
     """
     folder = f"{output_folder(spark, output_dir)}/streams/deliveries"
     tables = DeliveryTables(spark, folder, passenger_format())
-    lines = stream_table(spark, data_dir, "manifest_lines", pace).drop("sent_at").dropDuplicates(manifests.LINE)
-    run_stream(lines, tables.load, folder, pace)
+    lines = thin_out_copies(stream_table(spark, data_dir, "manifest_lines", pace).drop("sent_at"))
+    run_stream(lines.dropDuplicates(manifests.LINE), tables.load, folder, pace)
     return tables.accepted().stacked().drop("split")

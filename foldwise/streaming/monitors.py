@@ -15,14 +15,14 @@ from foldwise.operators.voting import standing_votes, tally_votes
 from foldwise.passengers.logs import RUN_FOLD, RUN_ROW, counted_predictions
 from foldwise.sources.batch_tables import KeyedTable
 from foldwise.sources.workspace import output_folder
-from foldwise.streaming.runner import Pace, run_stream, stream_table, upsert_stream
+from foldwise.streaming.runner import Pace, run_stream, stream_table, thin_out_copies, upsert_stream
 
 
 def stream_fold_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the outcome counts and the accuracy of each fold current in ``streams/fold_confusion``."""
-    predictions = counted_predictions(stream_table(spark, data_dir, "fold_predictions", pace))
+    predictions = counted_predictions(thin_out_copies(stream_table(spark, data_dir, "fold_predictions", pace)))
     counts = predictions.groupBy(RUN_FOLD).agg(*outcome_counts(), F.max("scored_at").alias("last_scored_at"))
     folds = counts.select(*RUN_FOLD, *OUTCOMES, count_metrics()["accuracy"].alias("accuracy"), "last_scored_at")
     return upsert_stream(folds, RUN_FOLD, f"{output_folder(spark, output_dir)}/streams/fold_confusion", pace)
@@ -32,8 +32,8 @@ def stream_best_trial(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the best trial of each study and metric current in ``streams/best_trials``."""
-    trials = stream_table(spark, data_dir, "tuning_trials", pace).select(*CONTEST, "trial_id", "score", "finished_at")
-    contests = trials.dropDuplicates(["trial_id"]).groupBy(CONTEST).agg(*trial_counts(), *best_trial())
+    log = stream_table(spark, data_dir, "tuning_trials", pace).select(*CONTEST, "trial_id", "score", "finished_at")
+    contests = thin_out_copies(log).dropDuplicates(["trial_id"]).groupBy(CONTEST).agg(*trial_counts(), *best_trial())
     return upsert_stream(contests, CONTEST, f"{output_folder(spark, output_dir)}/streams/best_trials", pace)
 
 

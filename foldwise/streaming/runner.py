@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
@@ -35,10 +36,25 @@ class Pace:
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """Read the files of a table, as they appear, under its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark ignores a file that turns up with a date a week before the newest.
+    reader = reader.option("maxFileAge", "36500d")
     # Spark streams a table that is a single file only if its path is a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, ahead of a ``dropDuplicates``.
+
+    On a stream, that one does not aggregate before it shuffles, so all copies of a row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def run_stream(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace, mode: str = "append") -> None:
     """Hand each micro-batch with its number to ``handle``; after a restart the last may come again.
 

@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the batches, the order of arrival and the restarts."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +13,7 @@ from foldwise.streaming.runner import Pace
 from tests.stated_jobs import STREAMS
 from tests.support import assert_same_rows, run_sql, write_tables
 
+LONG_AGO = 1_000_000_000
 STREAMED_TABLES = {
     deliveries.stream_ingest_manifests: "manifest_lines",
     arrivals.stream_prepare_passengers: "passengers_test",
@@ -23,7 +26,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_stream_resumes_after_a_crash_and_takes_up_new_files(spark, odd_tables, tmp_path, out, monkeypatch, job):
+def test_a_stream_resumes_after_a_crash_and_takes_up_late_files(spark, odd_tables, tmp_path, out, monkeypatch, job):
     name = STREAMED_TABLES[job]
     rows, pace = odd_tables[name], Pace(files_per_batch=1)
     data_dir = write_tables(tmp_path / "data", odd_tables | {name: rows[0::3]})
@@ -38,6 +41,7 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_new_files(spark, odd_tables
         patch.setattr(files, "write_text", crash_after_writing_the_second_batch)
         job(spark, data_dir, out, pace=pace)
     write_tables(data_dir, {name: rows[2::3]}, part=2)
+    os.utime(f"{data_dir}/{name}.parquet/part-2.parquet", (LONG_AGO, LONG_AGO))
     assert_same_rows(job(spark, data_dir, out, pace=pace), run_sql(STREAMS[job], data_dir))
 
 
