@@ -35,6 +35,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def default_settings(job: Job) -> dict[str, Any]:
+    """Return the optional parameters of a job with their defaults."""
     return {p.name: p.default for p in inspect.signature(job).parameters.values() if p.default is not p.empty}
 
 

@@ -18,6 +18,7 @@ MINIMIZE = "min"
 
 
 def predicted_class(probability: Column | str = "probability") -> Column:
+    """Predict true above the decision threshold; exactly one half is false."""
     return (F.col(probability) if isinstance(probability, str) else probability) > DECISION_THRESHOLD
 
 

@@ -75,6 +75,7 @@ class Annealing:
             yield temperature
 
     def first_subset(self, features: Collection[str], chance: random.Random) -> Subset:
+        """Fill up the protected features with random others to ``start_share`` of all."""
         for name in self.protected:
             require_known("protected feature", name, features)
         free = sorted({*features} - {*self.protected})

@@ -43,6 +43,7 @@ class Binning:
     def fit(
         cls, df: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS, max_categories: int = MAX_CATEGORIES
     ) -> Binning:
+        """Find the edges and the frequent categories from all rows. Text and booleans are categorical."""
         require_integer("number of bins", max_bins, at_least=3)
         kinds = feature_kinds(df.select(*features))
         categories, edges = run_concurrently(
@@ -65,6 +66,7 @@ class Binning:
         return Binning(list(features), categories, edges)
 
     def category_level(self, feature: str) -> Column:
+        """Return the level of a categorical feature's value."""
         known = self.categories[feature]
         place = F.array_position(constant_array(known, "string"), as_text(feature)).cast("int")
         return F.when(place > 0, place).when(place == 0, len(known) + 1).otherwise(MISSING_LEVEL)

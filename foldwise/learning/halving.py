@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from foldwise.session import map_concurrently, run_concurrently
 from foldwise.sources.tables import small_table
 from foldwise.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _RUNGS = "trial int, rung int, params string, n_samples bigint, n_validation bigint, score double, promoted boolean"
 _FINALISTS = "trial int, params string, fold_scores array<double>, score double, is_best boolean"
 
@@ -75,6 +78,8 @@ def run_halving(table: FoldedTable, search: Search, n_rungs: int = 5, factor: in
         (trial, params[trial], results[trial].scores[search.objective], finals[trial], place == 0)
         for place, trial in enumerate(best_first(finals))
     ]
+    best_trial, best_params, _, best_score, _ = finalists[0]
+    log.info("Trial %d is the best, with %s %.4f: %s", best_trial, search.objective, best_score, best_params)
     return Halving(small_table(spark, rungs, _RUNGS), small_table(spark, finalists, _FINALISTS))
 
 

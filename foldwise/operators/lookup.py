@@ -34,6 +34,7 @@ def row_bytes(table: DataFrame) -> Column:
 
 
 def measure_bytes(table: DataFrame) -> int:
+    """Scan ``table`` for the size it would have in memory."""
     return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 

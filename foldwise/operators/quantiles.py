@@ -101,6 +101,7 @@ def exact_quantiles(
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Return each column's median, the mean of the middle two for an even count; None if it has no values."""
     return {name: quantiles[0] for name, quantiles in exact_quantiles(df, columns, [0.5]).items()}
 
 
@@ -113,6 +114,7 @@ def approximate_quantile(value: Column, shares: float | Sequence[float], rank_er
 def approximate_medians(
     df: DataFrame, columns: Sequence[str], rank_error: float = 0.005
 ) -> dict[str, float | None]:
+    """Return for each column one of its values whose rank is within ``rank_error`` of the middle."""
     medians = (approximate_quantile(F.col(name), 0.5, rank_error).alias(name) for name in columns)
     return df.agg(*medians).first().asDict()
 

@@ -45,6 +45,7 @@ FEATURE_SETS = {
 
 
 def with_spending_totals(passengers: DataFrame) -> DataFrame:
+    """Add the spending totals, each null if one of its expenses is."""
     return passengers.withColumns({total: row_sum(terms) for total, terms in SPENDING_TOTALS.items()})
 
 

@@ -15,8 +15,10 @@ COMPARABLE_FEATURES = (*NUMBERS, "cryo_sleep", "vip")
 
 
 def load_saved_trees(spark: SparkSession, data_dir: str) -> SymmetricEnsemble:
+    """Load and validate the table of stored trees."""
     return SymmetricEnsemble.load(read_table(spark, data_dir, "saved_trees"), COMPARABLE_FEATURES)
 
 
 def vote_by_saved_trees(passengers: DataFrame, ensemble: SymmetricEnsemble, quorum: int | None) -> DataFrame:
+    """Return each passenger's key with the hard and the soft vote of the fold models."""
     return ensemble.probabilities(passengers, KEY).select(KEY, *vote_columns(F.col("probabilities"), quorum))

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from foldwise.sources import files
 from foldwise.sources.tables import small_table
+from foldwise.sources.workspace import replacing
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -41,6 +42,7 @@ class BatchTable:
         return self._scan(self._live_batches(before)).drop("batch")
 
     def next_batch(self) -> int:
+        """Return the number after the last complete batch."""
         return max(self._markers(), default=-1) + 1
 
     def _markers(self) -> dict[int, str]:
@@ -54,7 +56,7 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         if batch not in self._markers():
-            rows.select(self.schema.names).write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
+            replacing(rows.select(self.schema.names), f"{self.folder}/batch={batch}").save(format="parquet")
             files.write_text(self.spark, f"{self.folder}/_batches/{batch}.{kind}")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from foldwise.checks import feature_kinds, require_same_features
 from foldwise.session import map_concurrently
 from foldwise.sources.tables import read_table
-from foldwise.sources.workspace import materialize, store
+from foldwise.sources.workspace import materialize, replacing, store
 
 SPLITS = ("train", "test")
 
@@ -39,6 +39,7 @@ class Pair:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Pair:
+        """Read a pair that ``write`` has put in ``folder``."""
         return cls(*(spark.read.parquet(f"{folder}/{split}") for split in SPLITS))
 
     @classmethod
@@ -83,8 +84,8 @@ class Pair:
         """Write ``train.csv`` and ``test.csv`` and return what was written. Empty text reads back as null."""
 
         def write(split: str, df: DataFrame) -> DataFrame:
-            writer = df.write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE)
-            writer.mode("overwrite").csv(f"{folder}/{split}.csv")
+            writer = replacing(df, f"{folder}/{split}.csv")
+            writer.save(format="csv", **CSV_OPTIONS, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE)
             return df
 
         self.map_splits(write)

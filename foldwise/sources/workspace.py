@@ -7,18 +7,22 @@ outlives any executor.
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from foldwise.sources import files
 
 log = logging.getLogger(__name__)
 
+# Data files, partition folders, and the markers and leftovers of a write.
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_|\.")
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
 
@@ -60,15 +64,25 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """Return a writer that replaces the table at ``path``. It refuses a path that holds anything else."""
+    foreign = [name for name in files.list_names(df.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table that Spark wrote, as it holds {foreign[0]!r}")
+    return df.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
 def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in place of an earlier table, and return the written table."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    replacing(df, path).save(format="parquet", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Readers of the result still prune columns."""
-    return store(df, _scratch_path(df.sparkSession), partition_by)
+    path = _scratch_path(df.sparkSession)
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from foldwise.sources import files
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
+from foldwise.sources.pairs import Pair
 from foldwise.sources.stages import StageChain
 from foldwise.sources.tables import small_table
-from foldwise.sources.workspace import materialize, output_folder, shared_folder, temporary_folder
+from foldwise.sources.workspace import materialize, output_folder, shared_folder, store, temporary_folder
 
 COLUMNS = "k string, v int"
 
@@ -38,6 +39,19 @@ def test_intermediate_tables_and_default_outputs_go_to_the_shared_folder(spark):
     assert not files.exists(spark, folder) and files.exists(spark, shared)
 
 
+def test_only_a_table_is_ever_replaced(spark, tmp_path):
+    own_file = tmp_path / "train.csv"
+    own_file.write_text("id\n1\n")
+    rows = spark.range(3).withColumn("odd", F.col("id") % 2)
+    with pytest.raises(FileExistsError):
+        store(rows, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        Pair(rows, rows).write_csv(str(tmp_path))
+    assert own_file.read_text() == "id\n1\n"
+    store(rows, f"{tmp_path}/table", partition_by="odd")
+    assert store(rows.limit(1), f"{tmp_path}/table", partition_by="odd").count() == 1
+
+
 def test_a_repeated_batch_is_appended_once(spark, out):
     table = BatchTable(spark, out, StructType.fromDDL(COLUMNS))
     assert content(table) == []
