@@ -76,12 +76,10 @@ def with_nested_folds(
 ) -> DataFrame:
     """Add ``outer_fold`` and ``inner_fold``, two stratified splits that cross each other evenly."""
     require_integer("number of folds", n_folds, at_least=2)
+    shuffled = with_position(df.withColumn("_order", portable_order(seed, key)), ["_order", key], [label])
     position = F.col("position")
-    return _assign(
-        with_position(df, [portable_order(seed, key), key], [label]),
-        outer_fold=_dealt(position, n_folds),
-        inner_fold=_dealt(quotient(position, n_folds), n_folds),
-    )
+    outer_fold, inner_fold = _dealt(position, n_folds), _dealt(quotient(position, n_folds), n_folds)
+    return _assign(shuffled.drop("_order"), outer_fold=outer_fold, inner_fold=inner_fold)
 
 
 def with_holdout(

@@ -109,6 +109,8 @@ def _with_slices(df: DataFrame, order: Order, n_rows: int) -> DataFrame:
     """Add a slice number that never decreases along ``order``, by binary search among the cut points."""
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
     keyed = df.withColumn("_key", F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts))))
+    # Taking on the type of the cut points here saves a cast of the key in every comparison.
+    keyed = keyed.withColumn("_key", F.col("_key").cast(keyed.schema["_key"].dataType.toNullable()))
     cuts, n_cuts = _cut_points(keyed, n_rows)
 
     sliced = keyed.withColumn(_SLICE, F.lit(0))

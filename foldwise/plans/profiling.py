@@ -50,14 +50,24 @@ def compare_imputation_profiles(spark: SparkSession, data_dir: str, output_dir:
 
     Writes one report per split to ``reports/imputed_numbers``.
     """
+    pair = read_passengers(spark, data_dir)
+    reports = pair.map(lambda before: profile.compare_numbers(before, _fill_numbers(before), MEASUREMENTS))
+    return reports.write(f"{output_folder(spark, output_dir)}/reports/imputed_numbers").stacked()
 
-    def compare(before: DataFrame) -> DataFrame:
-        ruled = rules.fill_idle_expenses(before)
-        after = rules.clip_expenses(fill_nulls(ruled, exact_medians(ruled, MEASUREMENTS)))
-        return profile.compare_numbers(before, after, MEASUREMENTS)
 
-    reports = read_passengers(spark, data_dir).map(compare)
-    return reports.write(f"{output_folder(spark, output_dir)}/reports/imputed_numbers").stacked()
+def compare_imputation_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show how far filling by the expense rule and by medians weakens the correlations among age and the expenses.
+
+    Writes one report per split to ``reports/imputed_correlations``.
+    """
+    pair = read_passengers(spark, data_dir)
+    reports = pair.map(lambda before: profile.compare_correlations(before, _fill_numbers(before), MEASUREMENTS))
+    return reports.write(f"{output_folder(spark, output_dir)}/reports/imputed_correlations").stacked()
+
+
+def _fill_numbers(passengers: DataFrame) -> DataFrame:
+    ruled = rules.fill_idle_expenses(passengers)
+    return rules.clip_expenses(fill_nulls(ruled, exact_medians(ruled, MEASUREMENTS)))
 
 
 def compare_imputation_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

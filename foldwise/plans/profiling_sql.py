@@ -1,5 +1,7 @@
 """What the profiling jobs return, in DuckDB SQL."""
 
+from itertools import combinations
+
 from foldwise.plans.imputation_sql import IMPUTED_BY_RULES
 from foldwise.plans.shared_sql import (
     CATEGORIES,
@@ -53,15 +55,32 @@ def _profiles(version: str) -> str:
     return each(profile, MEASUREMENTS, UNION)
 
 
-COMPARED_PROFILES = f"""
-WITH rows_before AS {PASSENGERS},
+def _correlations(version: str) -> str:
+    return UNION.join(
+        f"""
+        SELECT split, '{x}' AS column_name, '{y}' AS other_column, count({x} + {y}) AS rows_{version},
+            nullif(corr({x}, {y}), 'NaN') AS correlation_{version}
+        FROM {_SPLITS} LEFT JOIN rows_{version} USING (split) GROUP BY split"""
+        for x, y in combinations(MEASUREMENTS, 2)
+    )
+
+
+_VERSIONS = f"""
+rows_before AS {PASSENGERS},
 ruled AS (SELECT * REPLACE ({IDLE_EXPENSES}) FROM rows_before),
 filled AS (
     SELECT split, row_id, {each("coalesce(@, median(@) OVER (PARTITION BY split)) AS @", MEASUREMENTS)} FROM ruled
 ),
-rows_after AS (SELECT * REPLACE ({CLIPPED_EXPENSES}) FROM filled)
+rows_after AS (SELECT * REPLACE ({CLIPPED_EXPENSES}) FROM filled)"""
+
+COMPARED_PROFILES = f"""
+WITH {_VERSIONS}
 SELECT * FROM ({_profiles("before")}) JOIN ({_profiles("after")}) USING (split, column_name)"""
 
+COMPARED_CORRELATIONS = f"""
+WITH {_VERSIONS}
+SELECT * FROM ({_correlations("before")}) JOIN ({_correlations("after")}) USING (split, column_name, other_column)"""
+
 _CATEGORY_COUNTS = f"""
     SELECT split, '@' AS column_name, {TEXT_OR_PLACEHOLDER} AS category,
         count(*) FILTER (NOT imputed) AS rows_before, count(*) FILTER (imputed) AS rows_after

@@ -34,6 +34,7 @@ BATCH_JOBS = {
     profiling.index_missing_cells: profiling_sql.MISSING_CELLS,
     profiling.describe_numeric_columns: profiling_sql.NUMERIC_PROFILES,
     profiling.compare_imputation_profiles: profiling_sql.COMPARED_PROFILES,
+    profiling.compare_imputation_correlations: profiling_sql.COMPARED_CORRELATIONS,
     profiling.compare_imputation_categories: profiling_sql.COMPARED_CATEGORIES,
     imputation.impute_by_rules: imputation_sql.IMPUTED_BY_RULES,
     imputation.fill_from_group_mode: imputation_sql.FILLED_FROM_GROUP,
