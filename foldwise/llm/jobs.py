@@ -4,18 +4,57 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import quality
+from foldwise.llm import archive_reader, quality
+from foldwise.llm.archive_writer import PAGE_ID_HEADER, write_packages
+from foldwise.llm.class_model import ClassModel
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.documents import texts_of
+from foldwise.llm.license_signatures import BASE_PHRASES
+from foldwise.llm.licenses import scan_licenses
 from foldwise.llm.near_duplicates import jaccard_groups
 from foldwise.llm.packing import pack_documents
 from foldwise.llm.sharding import assign_shards, shard_of
+from foldwise.llm.templates import extract_main_text
+from foldwise.llm.url_filter import ALLOW, BLOCK, ListedRule, RuleMiner, judge_urls
+from foldwise.llm.urls import path_of
+from foldwise.operators.lookup import lookup
 from foldwise.sources.tables import read_table, spread
+from foldwise.sources.workspace import materialize, output_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+LISTED_URL_RULES = (
+    ListedRule(ALLOW, "org", "/"),
+    ListedRule(BLOCK, "example.org", "/es/"),
+    ListedRule(BLOCK, "example.org", "/en/1"),
+    ListedRule(ALLOW, "com", "/fr/"),
+    ListedRule(BLOCK, "com", "/de/"),
+)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, by the template that the pages of its host share."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_classes")
+
+
+def score_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a class-based language model that has not seen a seventh of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    model = ClassModel.fit(documents.filter(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
 
 
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
@@ -42,6 +81,48 @@ def packing_manifest(documents: DataFrame, tokenizer_file: str | None = None) ->
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
 
 
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages in ``packages``, then read every record back and list what it holds."""
+    folder = f"{output_folder(spark, output_dir)}/packages"
+    write_packages(read_table(spark, data_dir, "pages"), folder)
+    records = archive_reader.read_records(archive_reader.read_index(archive_reader.list_members(spark, folder)))
+    measured = records.select(
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.col("headers")[PAGE_ID_HEADER.lower()].cast("bigint").alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    return archive_reader.resolve_revisits(measured, ["page_id", "payload_bytes", "payload_digest"]).select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences of each document, and where it has the basic phrases, even inside longer notices."""
+
+    def listed(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    base = F.filter("detections", lambda found: found["rule"] < len(BASE_PHRASES))
+    standing = F.filter("detections", lambda found: ~found["suppressed"])
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.concat(base, standing)).alias("labels"),
+        F.coalesce(F.array_max(standing["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.75 or more over five-word shingles."""
     return jaccard_groups(read_table(spark, data_dir, "documents")).drop("text_hash")
@@ -65,6 +146,22 @@ def ablate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablate_rules(quality.quality_ledger(spread(read_table(spark, data_dir, "documents"), "doc_id")))
 
 
+def filter_page_urls(
+    spark: SparkSession, data_dir: str, miner: RuleMiner = RuleMiner(), doc_id_in_path: str = r"/(\d+)[^/]*/?$"
+) -> DataFrame:
+    """Judge every page's URL by the listed rules, and by rules mined from the pages of labelled documents.
+
+    ``doc_id_in_path`` finds in a page's path the id of the document that it publishes. The page is an example
+    of what to block if any label calls that document toxic or of low quality.
+    """
+    pages, labels = read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels")
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    verdicts = materialize(labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(is_bad).alias("blocked")))
+    doc_id = F.regexp_extract(path_of(), doc_id_in_path, 1).try_cast("bigint")
+    labelled = lookup(pages.select("url"), verdicts, {"doc_id": doc_id}, spread_by="url")
+    return judge_urls(pages, LISTED_URL_RULES, miner.mine(labelled))
+
+
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document lie in 13-word passages of the benchmark, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
