@@ -37,10 +37,11 @@ class Page:
     def tokens(self) -> Iterator[dict]:
         """Describe each distinct element role and text outside the furniture.
 
-        ``chars`` is the unlinked text that a role holds or a text adds to its ``holder``. ``story`` is the same
-        for pages that show the same article.
+        ``chars`` is the unlinked text that a role holds or a text adds to its ``holder``. ``story`` hashes all
+        the page's prose and ``headline`` its headlines, to tell pages that show the same article.
         """
-        story = token_of(0, max((block.text for block in self.prose), key=len, default=""))
+        story = token_of(0, "".join(block.text for block in self.prose))
+        headline = token_of(0, "".join(block.text for block in self.prose if self._tag(block) == "h1"))
         found = {}
 
         def add(token: int, parent: int | None, holder: int | None, place: int) -> dict:
@@ -56,7 +57,7 @@ class Page:
             holder = self.elements[self.holder[block.element]].role
             for entry in (add(self._token(block), self.elements[block.element].role, holder, block.place), found[holder]):
                 entry["chars"] += len(block.text) - block.link_chars
-        return (entry | {"story": story} for entry in found.values())
+        return (entry | {"story": story, "headline": headline} for entry in found.values())
 
     def main_text(self, template: Sequence[dict]) -> str:
         """Join the blocks of the best slot that are neither template nor furniture. ``template`` may be empty."""

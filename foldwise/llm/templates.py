@@ -26,8 +26,8 @@ from foldwise.sources.tables import spread
 from foldwise.sources.workspace import materialize
 
 _TOKENS = (
-    "host string, page bigint, story bigint, token bigint, parent bigint, holder bigint, place bigint, "
-    "n bigint, chars bigint"
+    "host string, page bigint, story bigint, headline bigint, token bigint, parent bigint, holder bigint, "
+    "place bigint, n bigint, chars bigint"
 )
 
 
@@ -57,10 +57,13 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
         F.min("parent").alias("parent"),
         F.min("holder").alias("holder"),
         (F.min("story") != F.max("story")).alias("is_varied"),
+        (F.min("headline") != F.max("headline")).alias("spans_headlines"),
     )
     recurring = materialize(vectors.filter("is_varied"))
-    sizes = recurring.filter(F.col("token") == ROOT_ROLE).select("host", F.col("n_pages").alias("host_pages"))
-    frequent = lookup(recurring, sizes, ["host"], spread_by="token").filter(F.col("n_pages") >= min_share * F.col("host_pages"))
+    hosts = recurring.filter(F.col("token") == ROOT_ROLE).select("host", "n_pages", "spans_headlines")
+    frequent = lookup(recurring, hosts.toDF("host", "host_pages", "has_headlines"), ["host"], spread_by="token").filter(
+        (F.col("n_pages") >= min_share * F.col("host_pages")) & (F.col("spans_headlines") | ~F.col("has_headlines"))
+    )
 
     members = F.sort_array(F.collect_list(F.struct("place", "token", "parent", "holder", "chars")))
     classes = frequent.groupBy("host", "host_pages", "vector", "n_pages", "n_occurrences").agg(members.alias("members"))
