@@ -17,6 +17,11 @@ def placeholder(column: str) -> str:
     return f"Missing_{column}"
 
 
+def quoted(column: str) -> Column:
+    """Refer to a column whose name may hold dots or backticks."""
+    return F.col(f"`{column.replace('`', '``')}`")
+
+
 def as_text(column: str) -> Column:
     """Read a categorical column as text; booleans read true and false."""
     return F.col(column).cast("string")

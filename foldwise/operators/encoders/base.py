@@ -41,6 +41,10 @@ class Encoder(ABC):
     def load(self, spark: SparkSession, path: str) -> Self:
         """Take over what an encoder with the same settings has kept at ``path``."""
 
+    @abstractmethod
+    def save(self, path: str) -> None:
+        """Keep a copy of what was learned at another ``path``."""
+
     @abstractmethod
     def transform(self, df: DataFrame) -> DataFrame:
         """Encode new rows."""
@@ -73,6 +77,9 @@ class TableEncoder(Encoder):
         self._table = CategoryTable(spark.read.parquet(path))
         return self
 
+    def save(self, path: str) -> None:
+        store(self.table.entries, path)
+
     def _keep(self, entries: DataFrame, path: str | None) -> Self:
         self._table = CategoryTable(store(entries, path) if path else materialize(entries))
         return self

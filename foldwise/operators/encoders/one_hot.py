@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.ml import feature
@@ -15,19 +15,21 @@ from foldwise.functions.cells import text_or_placeholder
 from foldwise.operators.encoders.base import Encoder, TableEncoder
 from foldwise.operators.encoders.levels import number_levels
 
-MAX_NAME_LENGTH = 100
+# A schema lives where the job is submitted, so it cannot grow with the data without bound.
+MAX_COLUMNS = 10_000
 
 
 class OneHotEncoder(TableEncoder):
     """Has one indicator per training value; null reads ``Missing_<column>`` and an unseen value sets none.
 
-    A feature with up to ``max_columns`` values becomes that many columns, in order of first appearance.
-    One with more keeps all its indicators too, as a single sparse vector in the same order.
+    Each indicator is a column of its exact name, in order of first appearance. Spark takes names that differ only
+    in case for the same, so the later ones end in ``#<level>``; the column's metadata always has the ``indicator``.
+    With ``sparse``, each feature is one vector instead, and the fitted table names the indicator at ``level - 1``.
     """
 
-    def __init__(self, columns: Sequence[str], key: str, max_columns: int = 64) -> None:
+    def __init__(self, columns: Sequence[str], key: str, sparse: bool = False) -> None:
         super().__init__(columns, key)
-        self.max_columns = max_columns
+        self.sparse = sparse
 
     @property
     def n_indicators(self) -> int:
@@ -44,22 +46,22 @@ class OneHotEncoder(TableEncoder):
 
     def transform(self, df: DataFrame) -> DataFrame:
         levels = self.table.replace(df, self.columns, "level", self.key, text_or_placeholder)
-        named = [name for name in self.columns if self.table.n_categories(name) <= self.max_columns]
-        for name in self.columns:
-            if name not in named:
-                levels = self._to_sparse_vector(levels, name)
-        return levels.select("*", *self._indicator_columns(named, df.columns)).drop(*named)
-
-    def _indicator_columns(self, features: Sequence[str], other_columns: Sequence[str]) -> list[Column]:
-        """Name the indicators so that any file format takes them and Spark, blind to case, tells them apart."""
+        if self.sparse:
+            return reduce(self._to_sparse_vector, self.columns, levels)
+        return levels.select("*", *self._indicator_columns(df.columns)).drop(*self.columns)
+
+    def _indicator_columns(self, other_columns: Sequence[str]) -> list[Column]:
+        if self.n_indicators > MAX_COLUMNS:
+            raise ValueError(f"{self.n_indicators} indicators are too many for a column each; use sparse_one_hot")
         taken = {name.casefold() for name in other_columns}
         indicators = []
-        for entry in (e for name in features for e in sorted(self.table.fetch(name), key=lambda e: e.level)):
-            name = re.sub(r"\W", "_", entry.indicator[:MAX_NAME_LENGTH])
+        for entry in (e for name in self.columns for e in sorted(self.table.fetch(name), key=lambda e: e.level)):
+            name = entry.indicator
             while name.casefold() in taken:
-                name = f"{name}_{entry.level}"
+                name = f"{name}#{entry.level}"
             taken.add(name.casefold())
-            indicators.append(F.expr(f"double(`{entry.column_name}` <=> {entry.level}) AS `{name}`"))
+            is_hot = F.expr(f"double(`{entry.column_name}` <=> {entry.level})")
+            indicators.append(is_hot.alias(name, metadata={"indicator": entry.indicator}))
         return indicators
 
     def _to_sparse_vector(self, levels: DataFrame, column: str) -> DataFrame:
@@ -84,6 +86,9 @@ class BooleanOneHotEncoder(Encoder):
     def load(self, spark: SparkSession, path: str) -> Self:
         return self
 
+    def save(self, path: str) -> None:
+        pass
+
     def transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.columns)
         indicators = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ _WITHOUT_SETTINGS = {
     "ordinal": OrdinalEncoder,
     "index": CategoryIndexer,
     "one_hot": OneHotEncoder,
+    "sparse_one_hot": partial(OneHotEncoder, sparse=True),
     "boolean_one_hot": BooleanOneHotEncoder,
 }
 ENCODER_NAMES = (*FORMULAS, *CONTRASTS, *_WITHOUT_SETTINGS)
@@ -55,6 +57,10 @@ class MixedEncoder(Encoder):
             part.load(spark, f"{path}/{name}")
         return self
 
+    def save(self, path: str) -> None:
+        for name, part in self.parts.items():
+            part.save(f"{path}/{name}")
+
     def fit_transform(self, train: DataFrame, path: str | None = None) -> DataFrame:
         for name, part in self.parts.items():
             train = part.fit_transform(train, path and f"{path}/{name}")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.cells import text_or_placeholder
+from foldwise.functions.cells import quoted, text_or_placeholder
 from foldwise.operators.encoders import (
     CategoryIndexer,
     Encoder,
@@ -188,8 +188,8 @@ def encode_mixed(engineered: Pair, folder: str, encoders: Mapping[str, Sequence[
     return encode_pair(engineered, folder, MixedEncoder(encoders, KEY, LABEL), MIXED)
 
 
-def encode_pair(pair: Pair, folder: str, encoder: Encoder, name: str) -> Pair:
-    """Fit ``encoder`` on train, and write it and the encoded pair to ``encoded/<name>``.
+def encode_pair(pair: Pair, folder: str, encoder: Encoder, name: str, parent: str = "encoded") -> Pair:
+    """Fit ``encoder`` on train, and write it and the encoded pair to ``<parent>/<name>``.
 
     The columns come as the key, the outer fold if there is one, the encoded ones, and then the rest.
     """
@@ -198,7 +198,7 @@ def encode_pair(pair: Pair, folder: str, encoder: Encoder, name: str) -> Pair:
 
     def arrange(df: DataFrame) -> DataFrame:
         added = [column for column in df.columns if column not in leading + passed_through]
-        return df.select([column for column in leading + added + passed_through if column in df.columns])
+        return df.select([quoted(column) for column in leading + added + passed_through if column in df.columns])
 
-    train = encoder.fit_transform(pair.train, f"{folder}/encoded/{name}/encoder")
-    return Pair(train, encoder.transform(pair.test)).map(arrange).write(f"{folder}/encoded/{name}")
+    train = encoder.fit_transform(pair.train, f"{folder}/{parent}/{name}/encoder")
+    return Pair(train, encoder.transform(pair.test)).map(arrange).write(f"{folder}/{parent}/{name}")

@@ -71,12 +71,55 @@ def test_indicators_with_similar_names_stay_apart(spark, train, new_rows, out):
     assert sum(by_key(written.test, "id")[1][name] for name in cities) == 0
 
 
-def test_many_indicators_become_a_sparse_vector(train, new_rows):
-    vectors = OneHotEncoder(["city"], "id", max_columns=3).fit(train).transform(new_rows)
+def test_any_number_of_indicators_are_written_under_their_exact_names(spark, out):
+    values = [*(f"a.b `{number}`,\n" for number in range(70)), "x" * 200 + "1", "x" * 200 + "2"]
+    rows, encoder = small_table(spark, enumerate(values), "id bigint, city string"), OneHotEncoder(["city"], "id")
+    written = Pair(encoder.fit_transform(rows), encoder.transform(rows)).write(out)
+    names = [row.hot_columns[0] for row in encoder.hot_names(rows).collect()]
+    assert written.train.columns[1:] == written.test.columns[1:] == names == [f"city_{value}" for value in values]
+    assert all(row[names[row.id]] == sum(row[1:]) == 1 for row in written.test.collect())
+
+
+def test_the_sparse_form_holds_the_same_indicators(train, new_rows):
+    vectors = OneHotEncoder(["city"], "id", sparse=True).fit(train).transform(new_rows)
     columns = OneHotEncoder(["city"], "id").fit(train).transform(new_rows).drop("flag")
     assert {row.id: list(row.city) for row in vectors.collect()} == {row.id: list(row[1:]) for row in columns.collect()}
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("weight_of_evidence", 0.980829),
+        ("smoothed_target", 0.458794),
+        ("m_estimate", 0.68),
+        ("prior_smoothed_mean", 0.68),
+        ("category_mean", 0.75),
+        ("james_stein", 0.580645),
+    ],
+)
+def test_label_formulas_give_the_values_worked_out_by_hand(spark, name, expected):
+    """Three of the four rows of the category are true, and four of all ten."""
+    rows = small_table(
+        spark, [(i, "ab"[i > 3], i in (0, 1, 2, 9)) for i in range(10)], "id bigint, c string, y boolean"
+    )
+    assert make_encoder(name, ["c"], "id", "y").fit_transform(rows).first().c == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("sum_contrast", [1, 0, 0, 1, -1, -1]),
+        ("helmert_contrast", [-1, -1, 1, -1, 0, 2]),
+        ("backward_difference", [-2 / 3, -1 / 3, 1 / 3, -1 / 3, 1 / 3, 2 / 3]),
+    ],
+)
+def test_contrasts_of_three_levels_are_the_textbook_ones(spark, name, expected):
+    encoded = make_encoder(name, ["c"], "id", "y").fit_transform(
+        small_table(spark, enumerate("zam"), "id bigint, c string")
+    )
+    assert [value for row in encoded.collect() for value in row.c] == pytest.approx(expected)
+
+
 def test_a_single_level_has_no_contrasts(train):
     encoded = make_encoder("backward_difference", ["city"], "id", "y").fit_transform(train.filter("city = 'Oslo'"))
     assert encoded.first().city == []
