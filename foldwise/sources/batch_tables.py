@@ -7,9 +7,9 @@ never read and can simply be repeated. Batches are never changed or removed afte
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,17 +17,23 @@ from foldwise.sources import files
 from foldwise.sources.tables import small_table
 from foldwise.sources.workspace import replacing
 
+N_BUCKETS = 32
+
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table to which rows are appended, or whose whole content is replaced."""
+    """A table to which rows are appended, or whose whole content is replaced.
+
+    With ``bucket_by``, a batch is split into folders by a hash of those columns, and a search opens only some.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    bucket_by: Sequence[str] = field(default=(), kw_only=True)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch is in the table already."""
@@ -41,6 +47,10 @@ class BatchTable:
         """Return the current content, or the content before a given batch."""
         return self._scan(self._live_batches(before)).drop("batch")
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Return the rows that agree with a row of ``wanted``, which has the columns ``bucket_by``."""
+        return self._scan(self._live_batches(before), wanted).drop("batch")
+
     def next_batch(self) -> int:
         """Return the number after the last complete batch."""
         return max(self._markers(), default=-1) + 1
@@ -56,15 +66,24 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         if batch not in self._markers():
-            replacing(rows.select(self.schema.names), f"{self.folder}/batch={batch}").save(format="parquet")
+            rows, folders = rows.select(self.schema.names), ["bucket"] if self.bucket_by else None
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket") if folders else rows
+            replacing(rows, f"{self.folder}/batch={batch}").save(format="parquet", partitionBy=folders)
             files.write_text(self.spark, f"{self.folder}/_batches/{batch}.{kind}")
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), N_BUCKETS)
+
+    def _scan(self, batches: Sequence[int], wanted: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not batches:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/batch={batch}" for batch in batches))
+        reader = self.spark.read.schema(StructType([*schema, StructField("bucket", LongType())]))
+        rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/batch={batch}" for batch in batches))
+        if wanted is not None:
+            (buckets,) = wanted.agg(F.collect_set(self._bucket())).first()
+            rows = rows.filter(F.col("bucket").isin(buckets)).join(wanted.distinct(), wanted.columns, "left_semi")
+        return rows.select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -93,9 +112,8 @@ class KeyedTable(BatchTable):
         versions = self._scan(batches)
         return self._latest(versions) if len(batches) > 1 else versions.drop("batch")
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Return the current rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        return self._latest(self._scan(self._live_batches()).join(wanted, wanted.columns, "left_semi"))
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        return self._latest(self._scan(self._live_batches(before), wanted))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]

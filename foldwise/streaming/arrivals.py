@@ -14,11 +14,10 @@ from foldwise.passengers import rules
 from foldwise.passengers.columns import CATEGORIES, KEY, LABEL
 from foldwise.passengers.features import SPENDING_TOTALS, engineer
 from foldwise.passengers.saved_trees import load_saved_trees, vote_by_saved_trees
-from foldwise.sources.batch_tables import KeyedTable
 from foldwise.sources.stages import StageChain
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import output_folder, store
-from foldwise.streaming.runner import Pace, append_stream, run_stream, stream_table
+from foldwise.streaming.runner import Pace, append_stream, stream_table, upsert_stream
 
 ENCODED_ON_ARRIVAL = ("destination", "cabin_deck")
 
@@ -72,23 +71,16 @@ def stream_score_passengers(
 def stream_refresh_encoder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the m-estimate of every category current in ``streams/encoder`` as labelled passengers arrive.
+    """Keep the counts behind every category's m-estimate in ``streams/encoder`` as labelled passengers arrive.
 
-    Each batch moves the overall label share and with it every estimate, so all categories are rewritten
-    from their running counts.
+    A batch upserts only the categories that it brings. It also moves the overall label share and with it every
+    estimate, so those are derived when the table is read.
     """
     keys = ["column_name", "category"]
     passengers = stream_table(spark, data_dir, "passengers_train", pace)
     cells = to_cells(passengers, CATEGORIES, text_or_placeholder, "category", keep=[LABEL])
     counts = cells.groupBy(keys).agg(F.count("*").alias("n_rows"), F.count_if(LABEL).alias("n_transported"))
-    folder = f"{output_folder(spark, output_dir)}/streams/encoder"
-    table = KeyedTable(spark, folder, counts.withColumn("m_estimate", F.lit(0.0)).schema, keys)
-
-    def refresh(current: DataFrame, batch: int) -> None:
-        one_feature = current.filter(F.col("column_name") == CATEGORIES[0])
-        totals = (F.lit(total or 0) for total in one_feature.agg(F.sum("n_rows"), F.sum("n_transported")).first())
-        estimate = m_estimate(LabelCounts(F.col("n_rows"), F.col("n_transported"), *totals))
-        table.replace(current.withColumn("m_estimate", estimate), batch)
-
-    run_stream(counts, refresh, folder, pace, mode="complete")
-    return table.read()
+    current = upsert_stream(counts, keys, f"{output_folder(spark, output_dir)}/streams/encoder", pace)
+    one_feature = current.filter(F.col("column_name") == CATEGORIES[0])
+    totals = (F.lit(total or 0) for total in one_feature.agg(F.sum("n_rows"), F.sum("n_transported")).first())
+    return current.withColumn("m_estimate", m_estimate(LabelCounts(F.col("n_rows"), F.col("n_transported"), *totals)))

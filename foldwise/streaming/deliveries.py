@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from foldwise.passengers.deliveries import passenger_format
 from foldwise.session import run_concurrently
 from foldwise.sources import manifests
-from foldwise.sources.batch_tables import BatchTable, KeyedTable
+from foldwise.sources.batch_tables import BatchTable
 from foldwise.sources.pairs import Pair
 from foldwise.sources.tables import SCHEMAS, small_table
-from foldwise.sources.workspace import output_folder, temporary_table
+from foldwise.sources.workspace import output_folder, store, temporary_table
 from foldwise.streaming.runner import Pace, run_stream, stream_table, thin_out_copies
 
 
 class DeliveryTables:
     """The tables that a stream of distinct lines is sorted into.
 
-    A line that comes before its header waits in a table of its own, and is loaded by the batch that brings
-    the header. A join of two streams would instead keep every line in state for ever, a bulk file's lines
-    all in one task.
+    A line that comes before its header is appended to a table of its own, and is read again only by the batch
+    that brings the header. A join of two streams would instead keep every line in state for ever, a bulk
+    file's lines all in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delivery_format: manifests.DeliveryFormat) -> None:
@@ -29,22 +29,27 @@ class DeliveryTables:
         headers = delivery_format.check_headers(lines)
         checked = delivery_format.check_lines(lines.join(headers, manifests.FILE))
         accepted = delivery_format.accepted(checked)
-        self.headers = KeyedTable(spark, f"{folder}/headers", headers.schema, manifests.FILE)
-        self.waiting = BatchTable(spark, f"{folder}/waiting", lines.schema)
+        self.headers = BatchTable(spark, f"{folder}/headers", headers.schema, bucket_by=manifests.FILE)
+        self.early = BatchTable(spark, f"{folder}/early", lines.schema, bucket_by=manifests.FILE)
         self.train = BatchTable(spark, f"{folder}/train", accepted.train.schema)
         self.test = BatchTable(spark, f"{folder}/test", accepted.test.schema)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", manifests.rejected(checked).schema)
 
     def load(self, lines: DataFrame, batch: int) -> None:
         """Sort a micro-batch into the tables. Repeating it completes what a stopped attempt left undone."""
-        self.headers.upsert(self.format.check_headers(lines), batch)
-        body = lines.filter(~manifests.is_header()).unionByName(self.waiting.read(before=batch))
-        matched = manifests.with_headers(body, self.headers.read())
+        self.headers.append(self.format.check_headers(lines), batch)
+        released = self.early.read_matching(lines.filter(manifests.is_header()).select(manifests.FILE), before=batch)
+        with temporary_table(self.headers.read_matching(lines.select(manifests.FILE))) as headers:
+            self._sort(
+                manifests.with_headers(lines.filter(~manifests.is_header()).unionByName(released), headers), batch
+            )
+
+    def _sort(self, matched: DataFrame, batch: int) -> None:
         with temporary_table(self.format.check_lines(matched.filter(~manifests.awaits_header()))) as checked:
             accepted = self.format.accepted(checked)
             run_concurrently(
-                lines.sparkSession,
-                lambda: self.waiting.replace(matched.filter(manifests.awaits_header()), batch),
+                matched.sparkSession,
+                lambda: self.early.append(matched.filter(manifests.awaits_header()), batch),
                 lambda: self.train.append(accepted.train, batch),
                 lambda: self.test.append(accepted.test, batch),
                 lambda: self.quarantine.append(manifests.rejected(checked), batch),
@@ -55,7 +60,8 @@ class DeliveryTables:
 
     def not_loaded(self) -> DataFrame:
         """Return the quarantined lines, and those whose file has no header so far."""
-        return self.quarantine.read().unionByName(self.waiting.read().withColumn("reason", F.lit("bad_header")))
+        waiting = self.early.read().join(self.headers.read(), manifests.FILE, "left_anti")
+        return self.quarantine.read().unionByName(waiting.withColumn("reason", F.lit("bad_header")))
 
 
 def stream_ingest_manifests(
@@ -63,10 +69,12 @@ def stream_ingest_manifests(
 ) -> DataFrame:
     """Load each delivered line once, however late it comes, and set bad lines aside.
 
-    Appends to ``train``, ``test`` and ``quarantine`` in ``streams/deliveries``; returns the accepted lines.
+    Appends to ``train``, ``test`` and ``quarantine`` in ``streams/deliveries``; returns the accepted lines. At
+    the end ``not_loaded`` is written there: the quarantine, and as ``bad_header`` the lines that still wait.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/deliveries"
     tables = DeliveryTables(spark, folder, passenger_format())
     lines = thin_out_copies(stream_table(spark, data_dir, "manifest_lines", pace).drop("sent_at"))
     run_stream(lines.dropDuplicates(manifests.LINE), tables.load, folder, pace)
+    store(tables.not_loaded(), f"{folder}/not_loaded")
     return tables.accepted().stacked().drop("split")

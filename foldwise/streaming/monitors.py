@@ -17,6 +17,9 @@ from foldwise.sources.batch_tables import KeyedTable
 from foldwise.sources.workspace import output_folder
 from foldwise.streaming.runner import Pace, run_stream, stream_table, thin_out_copies, upsert_stream
 
+# The tables of votes grow with the passengers, so they are rewritten as a whole only rarely.
+_BATCHES_PER_MERGE = 256
+
 
 def stream_fold_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
@@ -48,16 +51,18 @@ def stream_vote_tally(
     """Keep each passenger's hard and soft vote current in ``streams/votes/tally``.
 
     The stream keeps each fold's standing vote, in ``streams/votes/standing``. A batch counts anew only the
-    passengers for whom it brought a vote.
+    passengers for whom it brought a vote, and reads only the buckets that hold them.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/votes"
     votes = standing_votes(stream_table(spark, data_dir, "fold_votes", pace), RUN_ROW)
-    standing = KeyedTable(spark, f"{folder}/standing", votes.schema, [*RUN_ROW, "fold"])
+    standing = KeyedTable(
+        spark, f"{folder}/standing", votes.schema, [*RUN_ROW, "fold"], _BATCHES_PER_MERGE, bucket_by=RUN_ROW
+    )
 
     def count(passenger_votes: DataFrame) -> DataFrame:
         return tally_votes(passenger_votes, RUN_ROW, quorum).drop("majority_vote")
 
-    tally = KeyedTable(spark, f"{folder}/tally", count(standing.read()).schema, RUN_ROW)
+    tally = KeyedTable(spark, f"{folder}/tally", count(standing.read()).schema, RUN_ROW, _BATCHES_PER_MERGE)
 
     def recount(changed: DataFrame, batch: int) -> None:
         standing.upsert(changed, batch)

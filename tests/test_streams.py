@@ -1,13 +1,14 @@
 """Streams end with the batch result, whatever the batches, the order of arrival and the restarts."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from foldwise.passengers.deliveries import passenger_format
 from foldwise.plans.ingestion_sql import ACCEPTED_LINES, REJECTED_LINES
 from foldwise.sources import files
+from foldwise.sources.batch_tables import N_BUCKETS
 from foldwise.streaming import arrivals, deliveries, monitors
 from foldwise.streaming.runner import Pace
 from tests.stated_jobs import STREAMS
@@ -49,7 +50,24 @@ def test_lines_wait_for_their_header(spark, odd_tables, tmp_path, out):
     lines = odd_tables["manifest_lines"]
     data_dir = write_tables(tmp_path / "data", {"manifest_lines": [line for line in lines if line["line_no"] != 1]})
     assert deliveries.stream_ingest_manifests(spark, data_dir, out).count() == 0
+    assert_same_rows(spark.read.parquet(f"{out}/streams/deliveries/not_loaded"), run_sql(REJECTED_LINES, data_dir))
     write_tables(data_dir, {"manifest_lines": lines}, part=1)
     assert_same_rows(deliveries.stream_ingest_manifests(spark, data_dir, out), run_sql(ACCEPTED_LINES, data_dir))
-    tables = deliveries.DeliveryTables(spark, f"{out}/streams/deliveries", passenger_format())
-    assert_same_rows(tables.not_loaded(), run_sql(REJECTED_LINES, data_dir))
+    assert_same_rows(spark.read.parquet(f"{out}/streams/deliveries/not_loaded"), run_sql(REJECTED_LINES, data_dir))
+
+
+def test_a_small_batch_of_votes_touches_only_its_own_bucket(spark, odd_tables, tmp_path, out):
+    vote = odd_tables["fold_votes"][0] | {"run_id": 1, "fold": 0, "probability": 0.9}
+    data_dir = write_tables(tmp_path / "data", {"fold_votes": [vote | {"row_id": row_id} for row_id in range(200)]})
+    monitors.stream_vote_tally(spark, data_dir, out)
+    standing = Path(f"{out}/streams/votes/standing")
+    own = f"bucket={spark.sql(f'SELECT pmod(xxhash64(1L, 7L), {N_BUCKETS})').first()[0]}"
+    # The other buckets are corrupted on purpose, so that reading any of them would fail.
+    for path in standing.glob("batch=0/*/*.parquet"):
+        if path.parent.name != own:
+            path.write_text("not Parquet")
+    write_tables(data_dir, {"fold_votes": [vote | {"row_id": 7, "fold": 1}]}, part=1)
+    assert [
+        row.row_id for row in monitors.stream_vote_tally(spark, data_dir, out).filter("n_votes = 2").collect()
+    ] == [7]
+    assert [path.name for path in standing.glob("batch=1/bucket=*")] == [own]
