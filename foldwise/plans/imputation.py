@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.cells import clip_lower, overwrite_where
 from foldwise.operators.fills import FoldMeanImputer, fill_nulls, fill_placeholders, list_fills, mark_nulls
 from foldwise.operators.modes import impute_by_modes
 from foldwise.operators.quantiles import approximate_medians, exact_medians
 from foldwise.passengers import rules
-from foldwise.passengers.columns import CATEGORIES, GROUP, KEY, LABEL, MEASUREMENTS, NUMBERS
+from foldwise.passengers.columns import CATEGORIES, EXPENSES, GROUP, KEY, LABEL, MEASUREMENTS, NUMBERS
 from foldwise.sources.pairs import Pair, read_passengers
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import output_folder, store
@@ -65,11 +66,12 @@ def fill_with_approximate_medians(spark: SparkSession, data_dir: str, output_dir
 def impute_by_fold_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing numbers by five fold models, each a train mean by home planet and cryo sleep.
 
-    Writes the pair to ``filled_by_fold_means``, without negative expenses, and returns the filled cells.
+    Writes the pair to ``filled_by_fold_means`` and returns the filled cells. No filled expense is negative.
     """
     pair = read_passengers(spark, data_dir)
     imputer = FoldMeanImputer.fit(pair.train, KEY, MEASUREMENTS, segment=["home_planet", "cryo_sleep"])
-    filled = pair.map(lambda df: rules.clip_expenses(imputer.transform(mark_nulls(df, MEASUREMENTS))))
+    clipped = {name: overwrite_where(name, F.col("was_null")[name], clip_lower(F.col(name))) for name in EXPENSES}
+    filled = pair.map(lambda df: imputer.transform(mark_nulls(df, MEASUREMENTS)).withColumns(clipped))
     return _write_and_list_fills(filled, f"{output_folder(spark, output_dir)}/filled_by_fold_means")
 
 
