@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from foldwise.session import BROADCAST_BYTES
 
@@ -16,7 +16,7 @@ _WORD = 8
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(data_type, ArrayType):
         zero = F.lit(0).cast("bigint")

@@ -16,7 +16,7 @@ from foldwise.sources.workspace import materialize, output_folder, store
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "manifest_lines")
     headers = materialize(passenger_format().check_headers(lines))
-    return passenger_format().check_lines(manifests.with_headers(manifests.distinct_body(lines), headers))
+    return passenger_format().check_lines(manifests.with_headers(manifests.distinct_body(lines), headers, lines))
 
 
 def ingest_manifest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

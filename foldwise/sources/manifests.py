@@ -103,9 +103,9 @@ class DeliveryFormat:
         return Pair(train, test.drop(self.label))
 
 
-def with_headers(body: DataFrame, headers: DataFrame) -> DataFrame:
+def with_headers(body: DataFrame, headers: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add to each line the checked header of its file, from a written table; null if there is none."""
-    return lookup(body, headers, FILE, spread_by="line_no")
+    return lookup(body, headers, FILE, spread_by="line_no", key_source=key_source)
 
 
 def awaits_header() -> Column:

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.sources import files
+
+# Files of this size per core are split well enough by the scan itself.
+_SPLIT_BYTES = 16 << 20
+
 _PASSENGER = (
     "row_id bigint, id_group bigint, id_num int, home_planet string, cryo_sleep boolean, cabin_deck string, "
     "cabin_side string, destination string, age double, vip boolean, room_service double, food_court double, "
@@ -69,5 +75,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan of a few files over all cores before costly per-row work. Large scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(
+        files.signature(spark, unquote(path))["bytes"] for path in paths
+    ) > cores * _SPLIT_BYTES:
+        return scan
+    return scan.repartition(cores, key)
