@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.checks import require_columns
 from foldwise.functions.cells import constant_array, row_sum
 from foldwise.learning.fold_models import FoldModels
-from foldwise.learning.learners import BOOSTED_TREES, LOGISTIC
+from foldwise.learning.learners import BOOSTED_TREES, LOGISTIC, linear_terms
 from foldwise.learning.training_set import FoldedTable
 from foldwise.learning.tree_attribution import explain_trees
 
@@ -45,23 +45,26 @@ def by_feature(explained: DataFrame, features: Sequence[str], keep: Sequence[str
 
 
 def _explain_linear(models: FoldModels, levels: DataFrame, weight: str | None) -> DataFrame:
-    """Give a feature the coefficient of its level, less the mean of those over the model's training rows."""
-    binning = models.binning
-    starts = np.cumsum([0, *map(binning.n_levels, binning.features)])[:-1]
-    slots = [F.col(name) + int(start) for name, start in zip(binning.features, starts)]
-    coefficients = np.array([model.coefficients.toArray() for model in models.models])
+    """Give a feature its share of the log-odds, less the mean of that share over the model's training rows."""
+    binning, fold, times = models.binning, F.col("fold"), F.expr(weight or "1")
+    coefficients, shares = np.array([model.coefficients.toArray() for model in models.models]), []
+    for name in binning.features:
+        is_category = name in binning.categorical
+        own, coefficients = np.hsplit(
+            coefficients, [binning.n_levels(name) if is_category else len(linear_terms(name))]
+        )
+        own = constant_array(own.tolist(), "array<double>")[fold]
+        terms = [own[F.col(name)]] if is_category else [own[at] * term for at, term in enumerate(linear_terms(name))]
+        shares.append(row_sum(terms))
 
-    cells = levels.select("fold", F.explode(F.array(*slots)).alias("slot"), F.expr(weight or "1").alias("n_rows"))
-    counts = np.zeros(coefficients.shape)
-    for fold, slot, n_rows in cells.groupBy("fold", "slot").sum("n_rows").collect():
-        counts[fold, slot] = n_rows
-    trained_on = counts.sum(axis=0) - counts
-    means = np.add.reduceat(coefficients * trained_on, starts, axis=1) / np.add.reduceat(trained_on, starts, axis=1)
+    other_folds = F.array_remove(F.lit(list(range(len(models.models)))), fold)
+    mean_shares = F.array(*(F.sum(share * times) / F.sum(times) for share in shares))
+    by_model = levels.withColumn("fold", F.explode(other_folds)).groupBy("fold").agg(mean_shares)
+    means = np.array([row[1] for row in sorted(by_model.collect())])
     base_values = means.sum(axis=1) + [model.intercept for model in models.models]
 
-    fold = F.col("fold")
-    own_coefficients, own_means = (constant_array(a.tolist(), "array<double>")[fold] for a in (coefficients, means))
-    attributions = [own_coefficients[slot] - own_means[place] for place, slot in enumerate(slots)]
+    own_means = constant_array(means.tolist(), "array<double>")[fold]
     base_value = constant_array(base_values.tolist(), "double")[fold]
+    attributions = [share - own_means[place] for place, share in enumerate(shares)]
     output = row_sum([base_value, *attributions])
     return levels.withColumns({"model_output": output, "base_value": base_value, "attributions": F.array(attributions)})

@@ -1,7 +1,7 @@
-"""Turning any feature into a small whole number, its level.
+"""Turning features into whole numbers, their levels.
 
-Learners see levels only. That gives nulls and unseen categories a place, bounds the size of every model,
-and lets rows with equal levels be merged into one weighted row before training.
+Levels give nulls and unseen categories a place, and let equal rows be merged into one weighted row before
+training. Every category has a level of its own, from a dictionary that is a table.
 """
 
 from __future__ import annotations
@@ -9,79 +9,87 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.checks import CATEGORICAL, NUMERIC, feature_kinds, of_kind, require_integer, require_same_features
-from foldwise.functions.cells import as_text, constant_array
+from foldwise.functions.cells import as_text
+from foldwise.operators.encoders.base import CategoryTable
 from foldwise.operators.quantiles import order_statistics
 from foldwise.operators.reshape import to_cells
+from foldwise.operators.running import with_position
 from foldwise.session import run_concurrently
+from foldwise.sources import files
+from foldwise.sources.tables import small_table
+from foldwise.sources.workspace import materialize, store, temporary_table
 
 MISSING_LEVEL = 0
-# By default a feature has up to 32 levels, counting those for null and for the rare categories.
+# By default a number has up to this many levels, counting that for null.
 MAX_BINS = 32
-MAX_CATEGORIES = 30
+
+_DICTIONARY = "column_name string, category string, n_rows bigint, level int"
+_SPREAD = "_spread"
 
 
 @dataclass(frozen=True)
 class Binning:
     """The levels of each feature. No label goes into them.
 
-    Level 0 is null. A number has level 1 plus the number of ``edges`` below it. The most frequent
-    ``categories`` have the levels from 1, and all rarer or unseen ones share the level after those.
+    Level 0 is null, or a category that was never seen. Categories have the levels from 1 in the order of their
+    texts. A number has level 1 plus the count of its ``edges`` below it; one without edges stays as it is.
     """
 
-    features: Sequence[str]
-    categories: Mapping[str, Sequence[str]]
+    kinds: Mapping[str, str]
+    dictionary: CategoryTable
     edges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS, max_categories: int = MAX_CATEGORIES
-    ) -> Binning:
-        """Find the edges and the frequent categories from all rows. Text and booleans are categorical."""
-        require_integer("number of bins", max_bins, at_least=3)
+    def fit(cls, df: DataFrame, features: Sequence[str], max_bins: int | None = MAX_BINS) -> Binning:
+        """Find all categories and, unless ``max_bins`` is None, the edges. Text and booleans are categorical."""
+        if max_bins is not None:
+            require_integer("number of bins", max_bins, at_least=3)
         kinds = feature_kinds(df.select(*features))
-        categories, edges = run_concurrently(
+        dictionary, edges = run_concurrently(
             df.sparkSession,
-            lambda: _frequent_categories(df, of_kind(kinds, CATEGORICAL), max_categories),
-            lambda: _quantile_edges(df, of_kind(kinds, NUMERIC), max_bins - 1),
+            lambda: CategoryTable(_number_categories(df, of_kind(kinds, CATEGORICAL))),
+            lambda: _quantile_edges(df, of_kind(kinds, NUMERIC), max_bins - 1) if max_bins else {},
         )
-        return cls(list(features), categories, edges)
+        return cls(kinds, dictionary, edges)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Binning:
+        saved = files.read_json(spark, f"{folder}/binning.json")
+        return cls(saved["kinds"], CategoryTable(spark.read.parquet(f"{folder}/categories")), saved["edges"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        store(self.dictionary.entries, f"{folder}/categories")
+        files.write_json(spark, f"{folder}/binning.json", {"kinds": self.kinds, "edges": self.edges})
 
     @property
-    def kinds(self) -> dict[str, str]:
-        return {name: CATEGORICAL if name in self.categories else NUMERIC for name in self.features}
+    def features(self) -> list[str]:
+        return list(self.kinds)
+
+    @property
+    def categorical(self) -> list[str]:
+        return of_kind(self.kinds, CATEGORICAL)
 
     def n_levels(self, feature: str) -> int:
-        return len(self.categories[feature] if feature in self.categories else self.edges[feature]) + 2
+        return len(self.edges[feature]) + 2 if feature in self.edges else self.dictionary.n_categories(feature) + 1
 
     def restricted(self, features: Sequence[str]) -> Binning:
-        categories = {name: self.categories[name] for name in features if name in self.categories}
-        edges = {name: self.edges[name] for name in features if name not in categories}
-        return Binning(list(features), categories, edges)
-
-    def category_level(self, feature: str) -> Column:
-        """Return the level of a categorical feature's value."""
-        known = self.categories[feature]
-        place = F.array_position(constant_array(known, "string"), as_text(feature)).cast("int")
-        return F.when(place > 0, place).when(place == 0, len(known) + 1).otherwise(MISSING_LEVEL)
-
-    def category_of(self, feature: str, level: Column) -> Column:
-        """Return the text of the category that has ``level`` to itself."""
-        return F.get(constant_array(self.categories[feature], "string"), level.cast("int") - 1)
+        edges = {name: self.edges[name] for name in features if name in self.edges}
+        return replace(self, kinds={name: self.kinds[name] for name in features}, edges=edges)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace every feature by its level. Fails if one is absent or of another kind than was fitted."""
-        require_same_features(self.kinds, feature_kinds(df, exclude={*df.columns} - {*self.features}))
-        levels = df.withColumns(
-            {name: self.category_level(name) for name in self.categories}
-            | {name: F.coalesce(_finite(name), F.lit(-math.inf)) for name in self.edges}
-        )
+        require_same_features(self.kinds, feature_kinds(df, exclude={*df.columns} - {*self.kinds}))
+        coded = _look_up(self.dictionary, df, self.categorical, "level").fillna(MISSING_LEVEL, self.categorical)
+        numbers = {name: finite(name) for name in of_kind(self.kinds, NUMERIC)}
+        levels = coded.withColumns(numbers | {name: F.coalesce(numbers[name], F.lit(-math.inf)) for name in self.edges})
         if not self.edges:
             return levels
         # Spark's buckets include their lower split, whereas a value on an edge belongs to the bin below.
@@ -95,29 +103,40 @@ class Binning:
             *(F.col(outputs[name]).cast("int").alias(name) if name in outputs else name for name in df.columns)
         )
 
+    def to_categories(self, levels: DataFrame) -> DataFrame:
+        """Replace the levels of the categorical features by their texts."""
+        return _look_up(self._texts, levels, self.categorical, "text")
+
+    @cached_property
+    def _texts(self) -> CategoryTable:
+        entries = self.dictionary.entries.withColumnRenamed("category", "text")
+        return CategoryTable(entries.withColumn("category", as_text("level")))
 
-def _finite(column: str) -> Column:
+
+def finite(column: str) -> Column:
     """Read a number, taking NaN and infinities as missing."""
     value = F.col(column).cast("double")
     return F.when(F.abs(value) < math.inf, value)
 
 
-def _frequent_categories(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
+def _look_up(table: CategoryTable, df: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+    return table.replace(df.withColumn(_SPREAD, F.xxhash64("*")), columns, value, _SPREAD).drop(_SPREAD)
+
+
+def _number_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
-        return {}
-    counts = to_cells(df, columns, as_text, "category").dropna().groupBy("column_name", "category").count()
-    # For a window that is filtered like this, Spark keeps only each task's first rows before it shuffles.
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), "category"))
-    top = counts.withColumn("place", place).filter(F.col("place") <= limit).collect()
-    top.sort(key=lambda row: row.place)
-    return {name: [row.category for row in top if row.column_name == name] for name in columns}
+        return small_table(df.sparkSession, [], _DICTIONARY)
+    cells = to_cells(df, columns, as_text, "category").dropna()
+    with temporary_table(cells.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))) as counts:
+        numbered = with_position(counts, ["category"], ["column_name"])
+        return materialize(numbered.select(*counts.columns, (F.col("position") + 1).cast("int").alias("level")))
 
 
 def _quantile_edges(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str, list[float]]:
     """Cut each column into at most ``n_bins`` bins of about equal size; the lowest value gets its own."""
     found = order_statistics(
         df,
-        {name: _finite(name) for name in columns},
+        {name: finite(name) for name in columns},
         lambda n_known: [n_known * step // (n_bins - 1) for step in range(n_bins - 1)],
         rank_tolerance=1 / n_bins,
     )

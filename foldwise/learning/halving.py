@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from foldwise.checks import require_integer
 from foldwise.functions.scores import MAXIMIZE
 from foldwise.learning.binning import Binning
-from foldwise.learning.cross_validation import cross_validate, score_folds
+from foldwise.learning.cross_validation import score_merged_rows
 from foldwise.learning.fold_models import FoldModels
-from foldwise.learning.learners import WEIGHT
+from foldwise.learning.runs import RunStore, TrainedOn
 from foldwise.learning.search import Search
+from foldwise.learning.study import run_study
 from foldwise.learning.training_set import FoldedTable, TrainingSet
 from foldwise.operators.folds import FIT, ladder_sizes, with_holdout, with_sample_ladder
 from foldwise.session import map_concurrently, run_concurrently
@@ -27,29 +28,28 @@ from foldwise.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 _RUNGS = "trial int, rung int, params string, n_samples bigint, n_validation bigint, score double, promoted boolean"
-_FINALISTS = "trial int, params string, fold_scores array<double>, score double, is_best boolean"
 
 
 @dataclass(frozen=True)
 class Halving:
-    """One row per trial and rung entered, and the cross-validated trials that passed the last rung."""
+    """One row per trial and rung entered, and the rows of ``run_study`` for the trials that passed the last rung."""
 
     rungs: DataFrame
     finalists: DataFrame
 
 
-def run_halving(table: FoldedTable, search: Search, n_rungs: int = 5, factor: int = 2) -> Halving:
+def run_halving(
+    table: FoldedTable, search: Search, store: RunStore, data: TrainedOn, n_rungs: int = 5, factor: int = 2
+) -> Halving:
     """Fit trials on growing nested samples and promote the best one in ``factor`` at each size.
 
-    Every rung is scored on the same stratified fifth of the rows, which no rung is fitted on.
+    Every rung is scored on the same stratified fifth of the rows, which no rung is fitted on. The trials
+    that remain are cross-validated on all rows, and each new best among them is recorded with its models.
     """
     require_integer("reduction factor", factor, at_least=2)
     spark = table.rows.sparkSession
-    learners, (ladder, sizes), training = run_concurrently(
-        spark,
-        lambda: search.draw(spark),
-        lambda: ladder_as_folds(table, search, n_rungs, factor),
-        lambda: table.training_set(search.max_bins),
+    learners, (ladder, sizes) = run_concurrently(
+        spark, lambda: search.draw(spark), lambda: ladder_as_folds(table, search, n_rungs, factor)
     )
     params = [json.dumps(learner.settings) for learner in learners]
     sign = -1 if search.direction == MAXIMIZE else 1
@@ -60,8 +60,7 @@ def run_halving(table: FoldedTable, search: Search, n_rungs: int = 5, factor: in
     def score_rung(rung: int, trials: Sequence[int]) -> dict[int, float]:
         def score(trial: int) -> float:
             model = FoldModels.fit_on(ladder, learners[trial], [range(1, rung + 2)], search.seed)
-            held_out = model.score_held_out(ladder.by_fold())
-            return score_folds(model, held_out, [search.objective], WEIGHT).final_score(search.objective)
+            return score_merged_rows(model, ladder, [search.objective]).final_score(search.objective)
 
         return dict(zip(trials, map_concurrently(spark, score, trials)))
 
@@ -72,15 +71,16 @@ def run_halving(table: FoldedTable, search: Search, n_rungs: int = 5, factor: in
         for trial, score in scores.items():
             rungs.append((trial, rung, params[trial], size, ladder.rows_by_fold[0], score, trial in entrants))
 
-    results = {trial: cross_validate(training, learners[trial], [search.objective], search.seed) for trial in entrants}
-    finals = {trial: result.final_score(search.objective) for trial, result in results.items()}
-    finalists = [
-        (trial, params[trial], results[trial].scores[search.objective], finals[trial], place == 0)
-        for place, trial in enumerate(best_first(finals))
-    ]
-    best_trial, best_params, _, best_score, _ = finalists[0]
-    log.info("Trial %d is the best, with %s %.4f: %s", best_trial, search.objective, best_score, best_params)
-    return Halving(small_table(spark, rungs, _RUNGS), small_table(spark, finalists, _FINALISTS))
+    finalists = run_study(table, search, store, data, {trial: learners[trial] for trial in entrants})
+    best = finalists.filter("is_best").orderBy(F.desc("trial")).first()
+    log.info(
+        "Trial %d is the best, with %s %.4f, and is recorded as %s",
+        best.trial,
+        search.objective,
+        best.score,
+        best.run_name,
+    )
+    return Halving(small_table(spark, rungs, _RUNGS), finalists.withColumn("is_best", F.col("trial") == best.trial))
 
 
 def ladder_as_folds(table: FoldedTable, search: Search, n_rungs: int, factor: int) -> tuple[TrainingSet, list[int]]:

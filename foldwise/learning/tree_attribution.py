@@ -3,25 +3,26 @@
 A tree is a sum over its leaves. A leaf counts fully for a row that meets all conditions on its path, and
 where a feature is unknown, by the share of training rows that met the conditions on that feature. The
 Shapley values of such a product are integrals of a polynomial, which a few Gauss points give exactly.
-Only the paths are broadcast, and the learner's tree count and depth bound those.
+Trees are broadcast in shards of a measured size, and their values are added up shard by shard.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.cells import constant_array
 from foldwise.functions.matrices import as_vector, map_matrix
-from foldwise.learning.binning import Binning
 from foldwise.learning.fold_models import FoldModels, model_path
 from foldwise.learning.learners import BOOSTED_TREES, DECISION_TREE
-from foldwise.sources.workspace import temporary_folder
+from foldwise.operators.lookup import row_bytes
+from foldwise.session import BROADCAST_BYTES
+from foldwise.sources.workspace import materialize, temporary_folder
 
 # For each tested feature's place: the levels that follow the path, and the share of rows that did.
 _Conditions = Mapping[int, tuple[np.ndarray, float]]
@@ -30,81 +31,84 @@ _Leaf = tuple[float, _Conditions]
 
 def explain_trees(models: FoldModels, levels: DataFrame) -> DataFrame:
     """Add ``model_output``, ``base_value`` and ``attributions`` under the trees of each row's fold."""
-    spark = levels.sparkSession
-    leaves = _list_leaves(read_trees(spark, models), models)
-    base_values = [
-        math.fsum(value * math.prod(share for _, share in conditions.values()) for value, conditions in model)
-        for model in leaves
-    ]
-    shared_leaves = spark.sparkContext.broadcast(leaves)
-
-    def explain(rows: np.ndarray) -> np.ndarray:
-        folds, row_levels = rows[:, 0].astype(np.intp), rows[:, 1:].astype(np.intp)
-        explained = np.empty(rows.shape)
-        for fold in np.unique(folds):
-            explained[folds == fold] = _explain_rows(shared_leaves.value[fold], row_levels[folds == fold])
-        return explained
-
-    columns = {
-        "model_output": F.col("_explained")[0],
-        "base_value": constant_array(base_values, "double")[F.col("fold")],
-        "attributions": F.slice("_explained", 2, len(models.binning.features)),
-    }
-    explained = levels.withColumn("_explained", map_matrix(explain, as_vector(["fold", *models.binning.features])))
+    spark, n_features = levels.sparkSession, len(models.binning.features)
+    explained = levels.withColumn("_explained", F.array_repeat(F.lit(0.0), 2 + n_features))
+    with temporary_folder(spark) as folder:
+        trees = save_as_table(spark, models, folder)
+        n_trees, largest = trees.agg(F.count("*"), F.max(row_bytes(trees))).first()
+        n_shards = math.ceil(n_trees / max(BROADCAST_BYTES.of(spark) // largest, 1))
+        for shard in range(n_shards):
+            in_shard = trees.filter((F.col("tree") * len(models.models) + F.col("fold")) % n_shards == shard)
+            shared = spark.sparkContext.broadcast(in_shard.toArrow().sort_by("tree"))
+            explained = explained.withColumn("_more", _explain_shard(models, shared))
+            added = F.zip_with("_explained", "_more", lambda total, more: total + more)
+            explained = explained.withColumn("_explained", added).drop("_more")
+            if n_shards > 1:
+                explained = materialize(explained)
+                shared.destroy()
+    total = F.col("_explained")
+    columns = {"model_output": total[0], "base_value": total[1], "attributions": F.slice(total, 3, n_features)}
     return explained.withColumns(columns).drop("_explained")
 
 
-def read_trees(spark: SparkSession, models: FoldModels) -> dict[tuple[int, int], dict[int, Row]]:
-    """Return the nodes of each fold and tree by id. Spark ML shows them only in the tables that it saves."""
-    columns = [F.lit(0).alias("treeID"), "*"] if models.learner.name == DECISION_TREE else ["treeID", "nodeData.*"]
-    fold_of_file = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int")
-    trees = defaultdict(dict)
-    with temporary_folder(spark) as folder:
-        models.save(spark, folder)
-        saved = spark.read.parquet(*(f"{model_path(folder, fold)}/data" for fold in range(len(models.models))))
-        for node in saved.select(fold_of_file.alias("fold"), *columns).collect():
-            trees[node.fold, node.treeID][node.id] = node
-    return trees
+def save_as_table(spark: SparkSession, models: FoldModels, folder: str) -> DataFrame:
+    """Return the ``nodes`` of each ``fold`` and ``tree``. Spark ML shows them only in the tables that it saves."""
+    models.save(spark, folder)
+    saved = spark.read.parquet(*(f"{model_path(folder, fold)}/data" for fold in range(len(models.models))))
+    is_single = models.learner.name == DECISION_TREE
+    tree, node = (F.lit(0), F.struct("*")) if is_single else (F.col("treeID"), F.col("nodeData"))
+    fold = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int")
+    nodes = saved.select(fold.alias("fold"), tree.alias("tree"), node.alias("node"))
+    return nodes.groupBy("fold", "tree").agg(F.collect_list("node").alias("nodes"))
 
 
-def _list_leaves(trees: Mapping[tuple[int, int], Mapping[int, Row]], models: FoldModels) -> list[list[_Leaf]]:
-    """Return the leaves of each fold's model, with values that add up to the model's output."""
+def _explain_shard(models: FoldModels, trees: Broadcast[pa.Table]) -> Column:
+    """Return what some trees add to a row's output, to its base value and to the value of each feature."""
     boosted = models.learner.name == BOOSTED_TREES
+    n_levels = list(map(models.binning.n_levels, models.binning.features))
     weights = [[1.0] if models.learner.name == DECISION_TREE else model.treeWeights for model in models.models]
-    leaves: list[list[_Leaf]] = [[] for _ in models.models]
-    for (fold, tree), nodes in sorted(trees.items()):
-        for leaf, conditions in _paths(nodes, nodes[0], {}, models.binning, boosted):
-            if boosted:
-                value = 2 * weights[fold][tree] * leaf.prediction
-            else:
-                value = leaf.impurityStats[1] / sum(leaf.impurityStats) / len(weights[fold])
-            leaves[fold].append((value, conditions))
-    return leaves
+
+    def value(leaf: dict, fold: int, tree: int) -> float:
+        if boosted:
+            return 2 * weights[fold][tree] * leaf["prediction"]
+        return leaf["impurityStats"][1] / sum(leaf["impurityStats"]) / len(weights[fold])
+
+    def explain(rows: np.ndarray) -> np.ndarray:
+        folds, row_levels = rows[:, 0].astype(np.intp), rows[:, 1:].astype(np.intp)
+        explained = np.zeros((len(rows), 2 + len(n_levels)))
+        for number in np.flatnonzero(np.isin(trees.value["fold"], folds)):
+            fold, tree, nodes = trees.value.slice(number, 1).to_pylist()[0].values()
+            nodes = {node["id"]: node for node in nodes}
+            leaves = [(value(leaf, fold, tree), path) for leaf, path in _paths(nodes, nodes[0], {}, n_levels, boosted)]
+            explained[folds == fold] += _explain_rows(leaves, row_levels[folds == fold])
+        return explained
+
+    return map_matrix(explain, as_vector(["fold", *models.binning.features]))
 
 
 def _paths(
-    nodes: Mapping[int, Row], node: Row, conditions: _Conditions, binning: Binning, boosted: bool
-) -> Iterator[tuple[Row, _Conditions]]:
+    nodes: Mapping[int, dict], node: dict, conditions: _Conditions, n_levels: Sequence[int], boosted: bool
+) -> Iterator[tuple[dict, _Conditions]]:
     """Yield each leaf below ``node`` with the conditions on the way to it."""
 
-    def n_rows(of: Row) -> float:
+    def n_rows(of: dict) -> float:
         # Boosted trees regress, and keep the weight first; classifying trees keep one weight per class.
-        return of.impurityStats[0] if boosted else sum(of.impurityStats)
+        return of["impurityStats"][0] if boosted else sum(of["impurityStats"])
 
-    if node.leftChild < 0:
+    if node["leftChild"] < 0:
         yield node, conditions
         return
-    place, left, n_categories = node.split
-    levels = np.arange(binning.n_levels(binning.features[place]))
+    place, left, n_categories = node["split"].values()
+    levels = np.arange(n_levels[place])
     goes_left = np.isin(levels, left) if n_categories > 0 else levels <= left[0]
     admitted, share = conditions.get(place, (True, 1.0))
-    for child, goes in ((nodes[node.leftChild], goes_left), (nodes[node.rightChild], ~goes_left)):
+    for child, goes in ((nodes[node["leftChild"]], goes_left), (nodes[node["rightChild"]], ~goes_left)):
         narrowed = {**conditions, place: (admitted & goes, share * n_rows(child) / n_rows(node))}
-        yield from _paths(nodes, child, narrowed, binning, boosted)
+        yield from _paths(nodes, child, narrowed, n_levels, boosted)
 
 
 def _explain_rows(leaves: Sequence[_Leaf], levels: np.ndarray) -> np.ndarray:
-    """Return for each row the model's output, followed by the Shapley value of each feature."""
+    """Return for each row a tree's output and its base value, followed by the Shapley value of each feature."""
     columns = np.ascontiguousarray(levels.T)
     outputs, totals = np.zeros(len(levels)), np.zeros(columns.shape)
     points, weights = np.polynomial.legendre.leggauss(max(len(path) for _, path in leaves) // 2 + 1)
@@ -126,4 +130,5 @@ def _explain_rows(leaves: Sequence[_Leaf], levels: np.ndarray) -> np.ndarray:
         others = np.tensordot(weights, factors.prod(axis=1, keepdims=True) / factors, axes=1)
         for place, by_pattern in zip(places, value * (met - shares) * others):
             totals[place] += by_pattern.take(pattern)
-    return np.column_stack([outputs, totals.T])
+    base_value = math.fsum(value * math.prod(share for _, share in path.values()) for value, path in leaves)
+    return np.column_stack([outputs, np.full(len(levels), base_value), totals.T])

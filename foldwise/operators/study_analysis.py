@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.checks import require_integer
 from foldwise.functions.cells import quotient, ratio
+from foldwise.functions.scores import COMPARED_DECIMALS
+from foldwise.operators.lookup import lookup
 from foldwise.operators.running import with_running_totals
-from foldwise.operators.trials import CONTEST, as_loss, with_best_so_far
+from foldwise.operators.trials import CONTEST, as_loss, best_trials, with_best_so_far
 from foldwise.sources.workspace import materialize
 
 PARAMETER = [*CONTEST, "param_name"]
+RUNG = [*CONTEST, "rung"]
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?\z"
+_ANY_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def study_history(log: DataFrame) -> DataFrame:
@@ -50,7 +56,10 @@ def parameter_slices(log: DataFrame, n_slices: int = 5) -> DataFrame:
     choice, number = F.when(~text.rlike(_NUMBER), text), F.when(text.rlike(_NUMBER), text.try_cast("double"))
     values = materialize(
         settings.groupBy(*PARAMETER, choice.alias("choice"), number.alias("number")).agg(
-            F.count("*").alias("n"), F.sum("score").alias("total"), F.min(as_loss(F.col("score"))).alias("loss")
+            F.count("*").alias("n"),
+            F.sum("score").alias("total"),
+            F.sum(F.col("score") * F.col("score")).alias("squares"),
+            F.min(as_loss(F.col("score"))).alias("loss"),
         )
     )
     ranked = with_running_totals(values, ["number"], [*PARAMETER, "choice"], {"n": F.col("n")})
@@ -63,20 +72,127 @@ def parameter_slices(log: DataFrame, n_slices: int = 5) -> DataFrame:
             F.sum("n").alias("n_trials"),
             (F.sum("total") / F.sum("n")).alias("mean_score"),
             as_loss(F.min("loss")).alias("best_score"),
+            (F.sum("squares") / F.sum("n")).alias("mean_square"),
         )
         .drop("place")
     )
 
 
 def parameter_importance(slices: DataFrame) -> DataFrame:
-    """Rate each parameter by its main effect: the variance of the mean score between its slices.
+    """Rate each parameter by its main effect: the variance of the score between its slices, beyond chance.
 
-    ``importance`` is the parameter's share of the main effects in its contest, 0 if there are none.
+    As in omega squared, each further slice is expected to add the variance within slices, so many choices earn
+    nothing by themselves. ``importance`` is the share of the main effects in the contest, 0 if there are none.
     """
     weight, mean = F.col("n_trials"), F.col("mean_score")
-    variance = F.sum(weight * mean * mean) / F.sum(weight) - (F.sum(weight * mean) / F.sum(weight)) ** 2
+    n_trials, n_slices, explained = F.sum(weight), F.count("*"), F.sum(weight * mean * mean)
+    within = F.try_divide(F.sum(weight * F.col("mean_square")) - explained, n_trials - n_slices)
+    variance = (explained - (n_slices - 1) * within) / n_trials - (F.sum(weight * mean) / n_trials) ** 2
     # Equal means leave a variance of rounding errors, which would be shared out like a real one.
     effect = F.when(variance > 1e-12 * F.max(mean * mean), variance).otherwise(0.0)
-    effects = slices.groupBy(PARAMETER).agg(F.sum(weight).alias("n_trials"), effect.alias("main_effect"))
+    effects = slices.groupBy(PARAMETER).agg(n_trials.alias("n_trials"), effect.alias("main_effect"))
     all_effects = F.sum("main_effect").over(Window.partitionBy(CONTEST))
     return effects.withColumn("importance", ratio(F.col("main_effect"), all_effects))
+
+
+def parameter_pair_slices(log: DataFrame, n_slices: int = 5) -> DataFrame:
+    """Group the scored trials of each contest by the values of two parameters at a time.
+
+    A parameter whose values are all numbers is cut into ``n_slices`` numbered ranges of about equally many
+    trials. Any other has a slice for each text. Of a name that a trial repeats, the first value counts.
+    """
+    require_integer("number of slices", n_slices, at_least=2)
+    given = F.filter("params", lambda entry: entry["param_name"].isNotNull() & entry["param_value"].isNotNull())
+    trials = log.filter(F.isnotnull("score")).select("trial_id", *CONTEST, "score", given.alias("given")).distinct()
+    firsts = F.filter("given", lambda entry, at: F.array_position("given.param_name", entry["param_name"]) == at + 1)
+    text = F.col("param_value")
+    number = F.when(
+        text.rlike(_ANY_NUMBER) & (F.abs(text.try_cast("double")) < math.inf), text.try_cast("double") + 0.0
+    )
+    settings = materialize(trials.select("trial_id", *CONTEST, "score", F.inline(firsts)).withColumn("number", number))
+
+    values = materialize(settings.groupBy(*PARAMETER, "number").count())
+    counts = {"n": F.col("count"), "texts": F.isnull("number").cast("bigint")}
+    ranked = with_running_totals(values, ["number"], PARAMETER, counts).filter(F.col("texts_total") == 0)
+    digit = quotient(F.coalesce("n_before", F.lit(0)) * n_slices, F.col("n_total")).cast("string").alias("digit")
+    sliced = lookup(
+        settings, materialize(ranked.select(*PARAMETER, "number", digit)), [*PARAMETER, "number"], spread_by="trial_id"
+    )
+
+    in_range = F.when(F.isnotnull("digit"), F.col("number")).alias("number")
+    setting = F.struct("param_name", F.coalesce("digit", text).alias("slice"), in_range)
+    by_trial = sliced.groupBy("trial_id", *CONTEST, "score").agg(
+        F.sort_array(F.collect_list(setting)).alias("settings")
+    )
+    pairs = by_trial.select("*", F.posexplode("settings").alias("at", "a")).withColumn(
+        "b", F.explode(F.slice("settings", F.col("at") + 2, F.size("settings")))
+    )
+    keys = [
+        F.col(side)[field].alias(f"{name}_{side}")
+        for name, field in (("param", "param_name"), ("slice", "slice")) for side in "ab"
+    ]
+    bounds = [
+        end(f"{side}.number").alias(f"{name}_{side}")
+        for side in "ab" for name, end in (("low", F.min), ("high", F.max))
+    ]
+    best = F.min(F.struct(as_loss(F.col("score")), "trial_id", "score"))
+    return pairs.groupBy(*CONTEST, *keys).agg(
+        *bounds,
+        F.count("*").alias("n_trials"),
+        F.avg("score").alias("mean_score"),
+        best["score"].alias("best_score"),
+        best["trial_id"].alias("best_trial_id"),
+    )
+
+
+def scores_by_rung(log: DataFrame) -> DataFrame:
+    """Summarise each contest's scores at each rung, and tell how well they foretell the final ones.
+
+    ``rank_correlation`` is Spearman's, over the trials that finished. ``winner_place`` is where the contest's
+    best trial stood at that rung.
+    """
+
+    def by_rung(trials: DataFrame, *keep: str) -> DataFrame:
+        cells = trials.select(*CONTEST, *keep, F.posexplode("rung_scores").alias("rung", "rung_score"))
+        return cells.dropna(subset="rung_score")
+
+    trials = log.select("trial_id", *CONTEST, "score", "rung_scores").dropna(subset="rung_scores").distinct()
+    cells = materialize(by_rung(trials, "score").groupBy(*RUNG, "rung_score", "score").agg(F.count("*").alias("n")))
+    value, n, before, total = F.col("rung_score"), F.col("n"), F.col("n_before"), F.col("n_total")
+
+    def at_position(position: Column) -> Column:
+        return F.max(F.when((before <= position) & (position < before + n), value))
+
+    winners = by_rung(best_trials(log, ["rung_scores"])).withColumn("is_winner", F.lit(True))
+    summaries = _ranked(cells, "rung_score").join(winners, [*RUNG, "rung_score"], "left").groupBy(RUNG).agg(
+        F.sum(n).alias("n_trials"),
+        (F.sum(n * value) / F.sum(n)).alias("mean_score"),
+        (at_position(quotient(total - 1, 2)) / 2 + at_position(quotient(total, 2)) / 2).alias("median_score"),
+        as_loss(F.min(as_loss(value))).alias("best_score"),
+        as_loss(F.max(as_loss(value))).alias("worst_score"),
+        F.max(F.when(F.col("is_winner"), before + 1)).alias("winner_place"),
+    )
+    joined = summaries.join(_rank_correlations(cells.dropna(subset="score")), RUNG, "left").fillna(0, "n_finished")
+    return joined.select(*summaries.drop("winner_place").columns, "n_finished", "rank_correlation", "winner_place")
+
+
+def _ranked(cells: DataFrame, score: str) -> DataFrame:
+    """Return each distinct ``score`` of a rung with its ``n`` trials, those that are better, and all of them."""
+    values = materialize(cells.groupBy(*RUNG, score).agg(F.sum("n").alias("n")))
+    return with_running_totals(values, [as_loss(F.col(score))], RUNG, {"n": F.col("n")}).fillna(0, "n_before")
+
+
+def _rank_correlations(finished: DataFrame) -> DataFrame:
+    placed = finished
+    for score, rank in (("rung_score", "x"), ("score", "y")):
+        # Twice the distance of the mean rank from the middle is whole, and sums to zero.
+        centred = (2 * F.col("n_before") + F.col("n") - F.col("n_total")).cast("double").alias(rank)
+        ranks = materialize(_ranked(finished, score).select(*RUNG, score, centred))
+        placed = lookup(
+            placed, ranks, [*RUNG, score], spread_by="score" if rank == "x" else "rung_score", key_source=finished
+        )
+    n, x, y = map(F.col, "nxy")
+    correlation = F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y)))
+    return placed.groupBy(RUNG).agg(
+        F.sum(n).alias("n_finished"), F.round(correlation, COMPARED_DECIMALS).alias("rank_correlation")
+    )

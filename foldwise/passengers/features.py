@@ -25,6 +25,8 @@ MIXED_ENCODERS = {
     "boolean_one_hot": ("cryo_sleep",),
 }
 
+# The features as they are delivered, the engineered ones, and those with their categories encoded.
+RAW = "Raw"
 NOT_ENCODED = "NE"
 MIXED = "Mixed"
 # The features that models get under each encoding.

@@ -12,9 +12,6 @@ from foldwise.passengers.columns import FEATURES, KEY, LABEL
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import output_folder, store
 
-# A budget for a first look; the full search has 50 iterations.
-QUICK_ANNEALING = Annealing(n_iterations=8, protected=("cryo_sleep",))
-
 
 def _raw_features(spark: SparkSession, data_dir: str, label: str, learner: Learner) -> TrainingSet:
     features = [name for name in FEATURES if name != label]
@@ -50,7 +47,7 @@ def anneal_feature_subset(
     output_dir: str | None = None,
     *,
     learner: Learner = Learner(DECISION_TREE),
-    annealing: Annealing = QUICK_ANNEALING,
+    annealing: Annealing = Annealing(protected=("cryo_sleep",)),
     label: str = LABEL,
 ) -> DataFrame:
     """Search feature subsets by simulated annealing, always keeping the protected features.

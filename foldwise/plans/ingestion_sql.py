@@ -127,3 +127,7 @@ FROM (SELECT DISTINCT delivery_id FROM manifest_lines) LEFT JOIN findings USING
 EXPORTED_PASSENGERS = f"""
 SELECT * REPLACE ({each("nullif(@, '') AS @", [name for name in _TYPES if _TYPES[name] == "VARCHAR"])})
 FROM {PASSENGERS}"""
+
+LAST_DELIVERED_LINES = f"""
+SELECT * FROM ({ACCEPTED_LINES})
+QUALIFY row_number() OVER (PARTITION BY file_name, row_id ORDER BY delivery_id DESC, line_no DESC) = 1"""

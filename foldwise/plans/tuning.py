@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.checks import require_integer
+from foldwise.functions.scores import HARD_VOTE_QUORUM
 from foldwise.functions.seeded import DEFAULT_SEED
 from foldwise.learning.halving import run_halving
-from foldwise.learning.learners import DECISION_TREE
+from foldwise.learning.learners import DEFAULT_SETTINGS, RANDOM_FOREST
 from foldwise.learning.runs import RunStore
-from foldwise.learning.search import Range, Search
+from foldwise.learning.search import SEARCH_SPACES, Choice, Range, Search, read_ranges
 from foldwise.learning.study import run_study
-from foldwise.learning.training_set import FoldedTable
 from foldwise.operators import study_analysis, trials
-from foldwise.operators.search_space import draw_parameters, invalid_parameters
-from foldwise.passengers.columns import FEATURES, KEY, LABEL
-from foldwise.passengers.features import NOT_ENCODED
-from foldwise.plans.preparation import training_features
-from foldwise.sources.stages import data_version
-from foldwise.sources.tables import read_table, table_path
+from foldwise.operators.proposals import SERIES, propose_trials
+from foldwise.operators.search_space import draw_parameters, invalid_parameters, valid_parameters
+from foldwise.passengers.features import MIXED, NOT_ENCODED, RAW
+from foldwise.plans.feature_sets import FeatureSet
+from foldwise.plans.prediction import predict_submissions
+from foldwise.plans.preparation import Preparation, run_stages
+from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import output_folder, store
 
-# Budgets for a first look. ``Search()`` is the full search: 500 trials of 200 to 800 boosted trees.
-QUICK_SEARCH = Search(n_trials=4, ranges={"tree_count": Range(3, 6)})
-QUICK_HALVING = Search(DECISION_TREE, n_trials=16)
+# The settings of a forest that are searched even if its search space does not list them.
+FOREST_RANGES = {"criterion": Choice(["gini", "entropy"]), "row_share": Range(0.3, 1.0), "min_gain": Range(0.0, 0.1)}
+_SQL_TYPES = {int: "int", float: "double", str: "string"}
 
 
-def _setting(name: str, kind: type) -> Column:
-    return F.get_json_object("params", f"$.{name}").cast("int" if kind is int else "double").alias(name)
+def _settings(learner: str, names: Iterable[str]) -> list[Column]:
+    kinds = {name: _SQL_TYPES[type(default)] for name, default in DEFAULT_SETTINGS[learner].items()}
+    return [F.get_json_object("params", f"$.{name}").cast(kinds[name]).alias(name) for name in names]
 
 
 def tune_hyperparameters(
@@ -36,18 +40,18 @@ def tune_hyperparameters(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    search: Search = QUICK_SEARCH,
+    search: Search = Search(),
     encoding: str = NOT_ENCODED,
+    pairs_dir: str | None = None,
 ) -> DataFrame:
     """Search settings by cross-validation, recording every new best trial with its models.
 
-    All trials go to the table ``trials``. Run it again with the same ``output_dir`` to resume a stopped
-    search or to add trials. Returns one row per trial.
+    The features come from the raw rows, or from the pair ``<pairs_dir>/<encoding>``. All trials go to the table
+    ``trials``. Run it again with the same ``output_dir`` to resume a stopped search or to add trials.
     """
-    table = FoldedTable.split(training_features(spark, data_dir, encoding), KEY, LABEL)
-    version = data_version(spark, [table_path(data_dir, "passengers_train")])
-    study = run_study(table, search, RunStore(spark, output_folder(spark, output_dir)), encoding, version)
-    settings = (_setting(name, bounds.kind) for name, bounds in search.space.items())
+    features = FeatureSet.open(spark, data_dir, encoding, pairs_dir)
+    study = run_study(features.folded(), search, RunStore(spark, output_folder(spark, output_dir)), features.data)
+    settings = _settings(search.learner, search.space)
     fold_scores = F.col("fold_scores").alias("fold_accuracies" if search.objective == "accuracy" else "fold_scores")
     return study.select("trial", *settings, "n_rows", fold_scores, "score", "is_best", "serial")
 
@@ -57,23 +61,63 @@ def tune_with_halving(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    search: Search = QUICK_HALVING,
+    search: Search = Search(),
     n_rungs: int = 5,
     factor: int = 2,
 ) -> DataFrame:
     """Search settings cheaply, by fitting trials on growing samples and stopping the weaker ones.
 
     Writes all settings and rung scores to ``halving/rungs``. The trials that pass the last rung are
-    cross-validated on all rows; ``halving/finalists`` has their scores and marks the best.
+    cross-validated on all rows; ``halving/finalists`` has their scores and marks the best, which is recorded
+    with its models under the ``run_name`` given there.
     """
     require_integer("reduction factor", factor, at_least=2)
-    folder = f"{output_folder(spark, output_dir)}/halving"
-    table = FoldedTable.split(read_table(spark, data_dir, "passengers_train"), KEY, LABEL, FEATURES)
-    halving = run_halving(table, search, n_rungs, factor)
-    store(halving.finalists, f"{folder}/finalists")
-    rungs = store(halving.rungs, f"{folder}/rungs")
-    score = F.col("score").alias(search.objective)
-    return rungs.select("trial", "rung", _setting("max_depth", int), "n_samples", "n_validation", score, "promoted")
+    folder, features = output_folder(spark, output_dir), FeatureSet.open(spark, data_dir, RAW)
+    halving = run_halving(features.folded(), search, RunStore(spark, folder), features.data, n_rungs, factor)
+    store(halving.finalists, f"{folder}/halving/finalists")
+    rungs = store(halving.rungs, f"{folder}/halving/rungs")
+    depth, score = F.get_json_object("params", "$.max_depth").cast("int"), F.col("score").alias(search.objective)
+    return rungs.select("trial", "rung", depth.alias("max_depth"), "n_samples", "n_validation", score, "promoted")
+
+
+def tune_from_search_space(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pairs_dir: str | None = None,
+    model_name: str = "random_trees",
+    n_trials: int = 500,
+    ranges: Mapping[str, Range | Choice] | None = None,
+    quorum: int | None = HARD_VOTE_QUORUM,
+) -> DataFrame:
+    """Tune a random forest by successive halving over a model's rows of ``search_spaces``, and submit the winner.
+
+    The pair is ``<pairs_dir>/Mixed``, or else prepared first. ``ranges`` replace those of the table, whose unusable
+    rows go to ``reports/unused_parameters``. Every trial is written to ``halving/trials`` and returned.
+    """
+    folder, space = output_folder(spark, output_dir), read_table(spark, data_dir, "search_spaces")
+    listed, unused = read_ranges(space.filter(F.col("model_name") == model_name), RANDOM_FOREST)
+    store(unused, f"{folder}/reports/unused_parameters")
+    defaults = DEFAULT_SETTINGS[RANDOM_FOREST]
+    fixed = {name: Range(value, value) for name, value in defaults.items() if name in SEARCH_SPACES[RANDOM_FOREST]}
+    search = Search(
+        RANDOM_FOREST, n_trials, {**fixed, **FOREST_RANGES, **listed, **(ranges or {})}, model_name=model_name
+    )
+    if pairs_dir is None:
+        run_stages(spark, data_dir, folder, Preparation())
+    features = FeatureSet.open(spark, data_dir, MIXED, pairs_dir or f"{folder}/selected")
+
+    halving = run_halving(features.folded(), search, RunStore(spark, folder), features.data)
+    winner = halving.finalists.filter("is_best").first()
+    predict_submissions(spark, data_dir, folder, run_name=winner.run_name, quorum=quorum)
+    rung_scores = F.sort_array(F.collect_list(F.struct("rung", "score")))["score"].alias("rung_accuracies")
+    finals = halving.finalists.select("trial", F.col("fold_scores").alias("fold_accuracies"), "score", "run_name")
+    study = halving.rungs.groupBy("trial", "params").agg(rung_scores).join(finals, "trial", "left")
+    described = [
+        "trial", *_settings(RANDOM_FOREST, search.ranges), F.lit(features.train.count()).cast("bigint").alias("n_rows")
+    ]
+    return store(study.select(*described, *study.drop("trial", "params").columns), f"{folder}/halving/trials")
 
 
 def draw_trial_parameters(
@@ -88,6 +132,26 @@ def draw_trial_parameters(
     return draw_parameters(space, n_trials, seed)
 
 
+def propose_next_trials(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_proposals: int = 10,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Propose settings for each study's next trials, near its better logged trials instead of anywhere.
+
+    Writes the reports ``invalid_parameters`` and ``studies_without_space``.
+    """
+    log, space = read_table(spark, data_dir, "tuning_trials"), read_table(spark, data_dir, "search_spaces")
+    folder = f"{output_folder(spark, output_dir)}/reports"
+    without_space = log.select(SERIES).distinct().join(valid_parameters(space), "model_name", "left_anti")
+    store(invalid_parameters(space), f"{folder}/invalid_parameters")
+    store(without_space, f"{folder}/studies_without_space")
+    return propose_trials(log, space, n_proposals, seed)
+
+
 def replay_successive_halving(spark: SparkSession, data_dir: str, *, n_rungs: int = 5, factor: int = 2) -> DataFrame:
     """Decide from logged rung scores which trials survive when each rung keeps only the better ones."""
     return trials.replay_halving(read_table(spark, data_dir, "tuning_trials"), n_rungs, factor)
@@ -125,3 +189,13 @@ def slice_scores_by_parameter(spark: SparkSession, data_dir: str, *, n_slices: i
 def rank_parameter_importance(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
     """Rate the parameters of each study by how much the score depends on them."""
     return study_analysis.parameter_importance(slice_scores_by_parameter(spark, data_dir, n_slices=n_slices))
+
+
+def slice_scores_by_parameter_pair(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
+    """Map each study's scores over every pair of its parameters, to see which settings work well together."""
+    return study_analysis.parameter_pair_slices(read_table(spark, data_dir, "tuning_trials"), n_slices)
+
+
+def trace_scores_by_rung(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each study's scores on small samples foretell the final ones, to judge whether pruning is safe."""
+    return study_analysis.scores_by_rung(read_table(spark, data_dir, "tuning_trials"))

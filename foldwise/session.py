@@ -40,6 +40,8 @@ BROADCAST_BYTES = Limit("spark.foldwise.broadcastBytes", 32 << 20)
 WINDOW_ROWS = Limit("spark.foldwise.windowRows", 50_000)
 # How many independent jobs, such as fold fits, are submitted at once.
 CONCURRENT_JOBS = Limit("spark.foldwise.concurrentJobs", 10)
+# The memory that the cached rows of concurrent fits may take across the cluster. One fit always runs.
+FIT_BYTES = Limit("spark.foldwise.fitBytes", 4 << 30)
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from foldwise.checks import feature_kinds, require_same_features
 from foldwise.session import map_concurrently
-from foldwise.sources.tables import read_table
+from foldwise.sources import files
+from foldwise.sources.tables import read_table, table_path, table_schema
 from foldwise.sources.workspace import materialize, replacing, store
 
 SPLITS = ("train", "test")
@@ -92,6 +93,15 @@ class Pair:
         return Pair.read_csv(self.train.sparkSession, folder, self.train.schema, self.test.schema)
 
 
+def passenger_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """Return where the raw pair lies: as two Parquet tables, or else as ``train.csv`` and ``test.csv``."""
+    tables, texts = [table_path(data_dir, f"passengers_{s}") for s in SPLITS], [f"{data_dir}/{s}.csv" for s in SPLITS]
+    return texts if not files.exists(spark, tables[0]) and files.exists(spark, texts[0]) else tables
+
+
 def read_passengers(spark: SparkSession, data_dir: str) -> Pair:
     """Read the raw passenger pair."""
-    return Pair(*(read_table(spark, data_dir, f"passengers_{split}") for split in SPLITS))
+    names = [f"passengers_{split}" for split in SPLITS]
+    if passenger_paths(spark, data_dir)[0].endswith(".csv"):
+        return Pair.read_csv(spark, data_dir, *map(table_schema, names))
+    return Pair(*(read_table(spark, data_dir, name) for name in names))

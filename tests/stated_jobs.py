@@ -1,6 +1,7 @@
 """Every job whose result is stated in SQL, with that statement."""
 
 from foldwise.plans import (
+    delivered,
     encoding,
     encoding_sql,
     evaluation,
@@ -85,6 +86,9 @@ BATCH_JOBS = {
     tuning.study_score_distribution: tuning_sql.SCORE_DISTRIBUTION,
     tuning.slice_scores_by_parameter: tuning_sql.PARAMETER_SLICES,
     tuning.rank_parameter_importance: tuning_sql.PARAMETER_IMPORTANCE,
+    tuning.slice_scores_by_parameter_pair: tuning_sql.PARAMETER_PAIR_SLICES,
+    tuning.trace_scores_by_rung: tuning_sql.RUNG_SCORES,
+    delivered.export_delivered_pair: ingestion_sql.LAST_DELIVERED_LINES,
     prediction.predict_with_saved_trees: prediction_sql.SAVED_TREE_SUBMISSION,
 }
 

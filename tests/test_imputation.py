@@ -2,12 +2,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.functions.matrices import to_matrix
-from foldwise.learning import additive_models
+from foldwise.learning.experts import fit_experts, tally_pairs
 from foldwise.learning.imputer import FittedImputer, IterativeImputer
-from foldwise.operators.folds import stable_fold
 from foldwise.passengers.columns import CATEGORIES, EXPENSES, FEATURES
-from foldwise.plans.imputation import fill_placeholders_and_medians, impute_by_rules, impute_iteratively_by_modes
+from foldwise.plans.imputation import (
+    fill_placeholders_and_medians,
+    impute_by_fold_means,
+    impute_by_rules,
+    impute_iteratively_by_modes,
+)
 from foldwise.plans.model_imputation import (
     imputation_convergence_log,
     impute_pair,
@@ -39,44 +42,36 @@ def imputation(masked):
     return TWO_ROUNDS.fit(masked, "id", [])
 
 
-def impute_by_refitting(rows, binning, n_rounds):
-    """Solve every fold's ridge regression from its own rows."""
-    rows, features = rows.copy(), binning.features
-    missing = rows[features].isna()
-    rows["size"] = rows["size"].fillna(rows["size"].median())
-
-    def indicators(name):
-        if name in binning.edges:
-            levels = np.searchsorted(binning.edges[name], rows[name]) + 1
-        else:
-            levels = [0 if value is None else binning.categories[name].index(value) + 1 for value in rows[name]]
-        return np.eye(binning.n_levels(name))[levels]
-
-    for name in features * n_rounds:
-        x = np.hstack([indicators(other) for other in features if other != name])
-        y = rows[[name]].to_numpy() if name in binning.edges else indicators(name)
-        predictions = []
-        for fold in range(5):
-            seen = ~missing[name] & (rows.fold != fold)
-            gram = x[seen].T @ x[seen] + additive_models.RIDGE_ROWS * np.eye(x.shape[1])
-            effects = np.linalg.solve(gram, x[seen].T @ (y[seen] - y[seen].mean(axis=0)))
-            predictions.append(y[seen].mean(axis=0) + x[missing[name]] @ effects)
-        if name in binning.edges:
-            rows.loc[missing[name], name] = np.mean(predictions, axis=0)[:, 0]
-        else:
-            shares = np.mean([p.clip(0) / p.clip(0).sum(axis=1, keepdims=True) for p in predictions], axis=0)
-            rows.loc[missing[name], name] = np.array(binning.categories[name])[shares[:, 1:-1].argmax(axis=1)]
-    return rows
-
-
-def test_fills_equal_those_of_separately_refitted_models(masked, imputation):
-    def local(df):
-        return df.withColumn("flag", F.col("flag").cast("string")).orderBy("id").toArrow().to_pandas()
-
-    rows = local(masked.withColumn("fold", stable_fold("id", 5)))
-    expected, imputed = impute_by_refitting(rows, imputation.imputer.binning, n_rounds=2), local(imputation.imputed)
-    assert imputed[["kind", "flag"]].equals(expected[["kind", "flag"]])
-    assert imputed["size"].to_numpy() == pytest.approx(expected["size"].to_numpy(), abs=1e-5)
+def test_experts_hold_the_sums_of_the_other_folds(spark):
+    rows = [(i % 3, [1 + i % 4, 1 + i % 2], [0.0, float(i)], [i % 5 == 0, i % 7 == 0]) for i in range(60)]
+    table = small_table(spark, rows, "fold int, _levels array<int>, _numbers array<double>, _missing array<boolean>")
+    experts = fit_experts(tally_pairs(table, n_features=2, n_categorical=1), n_folds=3).collect()
+    assert len(experts) == (1 + 2) + (1 + 4)
+    for target, feature, level, numbers in experts:
+        for model, found in enumerate(np.reshape(numbers, (3, -1))):
+            seen = [row for row in rows if row[0] != model and not row[3][target] and level in (0, row[1][feature])]
+            x, y = (np.array([row[2][place] for row in seen]) for place in (feature, target))
+            counts = np.bincount([row[1][0] * (target == 0) for row in seen])
+            assert list(found) == [len(seen), x.sum(), x @ x, y.sum(), y @ y, x @ y, counts.max(), counts.argmax()]
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_fills_are_the_same_when_the_experts_are_too_many_to_broadcast(masked, imputation):
+    assert_same_rows(TWO_ROUNDS.fit(masked, "id", []).imputed, imputation.imputed)
+
+
+def test_the_rarest_of_very_many_categories_can_be_filled_in(spark):
+    rows = spark.range(300_000).selectExpr(
+        "id", "nullif(string(id div 3), '0') AS street", "if(id % 3000 = 4, NULL, string(-(id div 3))) AS code"
+    )
+    imputed = IterativeImputer(n_rounds=1, n_folds=2).fit(rows, "id", []).imputed
+    assert {row.code == f"-{row.street}" for row in imputed.filter("id % 3000 = 4").collect()} == {True}
+
+
+def test_numbers_are_predicted_from_raw_values(spark):
+    rows = spark.range(2000).selectExpr("id", "nullif(id, 0) * 1D AS x", "if(id % 10 = 9, NULL, 3D * id) AS y")
+    filled = IterativeImputer(n_rounds=1, max_bins=4).fit(rows, "id", []).imputed.filter("id % 10 = 9").collect()
+    assert [row.y for row in filled] == pytest.approx([3 * row.x for row in filled], abs=30)
 
 
 def test_hidden_values_are_recovered(truth, imputation):
@@ -87,18 +82,6 @@ def test_hidden_values_are_recovered(truth, imputation):
     assert np.median(np.abs(errors)) < 1
 
 
-def test_moments_are_the_same_when_added_up_in_a_shuffle(spark):
-    design = additive_models.Design(np.array([0, 4, 8]), {1: np.array([2.0, 5.0])})
-    rows = spark.range(500, numPartitions=additive_models.MAX_COLLECTED_TASKS + 1).selectExpr(
-        "id % 2 AS fold", "array(double(id % 4), double(id % 9)) AS vector"
-    )
-
-    def moments(df):
-        return additive_models.sum_moments(df, design, 2, lambda b: (to_matrix(b["vector"]), b["fold"].to_numpy()))
-
-    assert np.array_equal(moments(rows), moments(rows.coalesce(1)))
-
-
 def test_a_saved_imputer_fills_like_the_fitted_one(spark, imputation, out):
     rows = [(1, None, 21.0, True, 1), (2, "unseen", None, None, None), (3, None, None, None, 1)]
     new_rows = small_table(spark, rows, "id bigint, kind string, size double, flag boolean, full int")
@@ -125,7 +108,7 @@ def test_tables_with_little_to_learn_from(spark, counts, filled):
 
 def test_the_pair_is_completed_without_changing_known_values(spark, small_dir, out):
     ruled = by_key(impute_by_rules(spark, small_dir), "split", "row_id")
-    imputed = by_key(impute_train_and_test(spark, small_dir, out, imputer=TWO_ROUNDS), "split", "row_id")
+    imputed = by_key(impute_train_and_test(spark, small_dir, out), "split", "row_id")
     assert imputed.keys() == ruled.keys()
     in_train = {name: {row[name] for row in ruled.values() if row["split"] == "train"} for name in CATEGORIES}
     for key, before in ruled.items():
@@ -164,7 +147,7 @@ def test_test_is_filled_by_saved_models_or_else_placeholders(spark, odd_dir, odd
         assert (fill["text_value"] == f"Missing_{name}") == (name == "vip")
         assert name not in EXPENSES or fill["number_value"] >= 0
     without_train = write_tables(tmp_path / "later", {"passengers_test": test_rows})
-    assert_same_rows(impute_test_with_saved_imputer(spark, without_train, imputer_path=f"{out}/imputer.json"), fills)
+    assert_same_rows(impute_test_with_saved_imputer(spark, without_train, imputer_path=f"{out}/imputer"), fills)
 
 
 def test_rules_can_leave_known_values_and_all_passengers(spark, odd_dir):
@@ -189,3 +172,10 @@ def test_a_mode_fill_can_change_once_its_context_is_filled(spark, tmp_path, out)
     assert (first["home_planet"], first["cabin_deck"], first["vip"]) == (("Mars", 2), ("F", 1), ("Missing_vip", 0))
     changes = spark.read.parquet(f"{out}/reports/mode_changes").filter("column_name = 'home_planet'")
     assert {row.round_no: row.change for row in changes.collect()} == {2: 1.0, 3: 0.0, 4: 0.0, 5: 0.0}
+
+
+def test_fold_means_clip_their_fills_but_no_known_value(spark, tmp_path, out):
+    rows = [{"row_id": i, "spa": spa} for i, spa in enumerate([-5.0, -1.0, -3.0, None])]
+    impute_by_fold_means(spark, write_tables(tmp_path, {"passengers_train": rows, "passengers_test": rows}), out)
+    written = Pair.read(spark, f"{out}/filled_by_fold_means").train.orderBy("row_id")
+    assert [row.spa for row in written.collect()] == [-5.0, -1.0, -3.0, 0.0]

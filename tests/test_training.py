@@ -26,13 +26,32 @@ def training(table):
     return table.training_set()
 
 
-def test_levels_give_nulls_and_rare_values_a_place(spark):
-    rows = spark.range(100).selectExpr("if(id < 98, string(id % 2 = 0), 'rare') AS c", "2000 + id % 4 AS year")
-    binning = Binning.fit(rows, ["c", "year"], max_categories=2)
+def test_every_category_has_a_level_and_unknown_values_share_one(spark):
+    rows = spark.range(100).selectExpr("if(id < 99, string(id % 2 = 0), 'rare') AS c", "2000 + id % 4 AS year")
+    binning = Binning.fit(rows, ["c", "year"])
     assert binning.edges["year"] == [2000, 2001, 2002, 2003]
     new_rows = [("false", 1999.0), ("true", 2000.0), ("rare", 2000.5), ("unseen", 3000.0), (None, float("nan"))]
     levels = binning.transform(small_table(spark, new_rows, "c string, year double"))
-    assert levels.collect() == [(1, 1), (2, 1), (3, 2), (3, 5), (0, 0)]
+    assert levels.collect() == [(1, 1), (3, 1), (2, 2), (0, 5), (0, 0)]
+
+
+@pytest.mark.parametrize(("learner", "features"), [(TREE, ["c"]), (TREE, ["c", "noise"]), (LIGHT_LEARNERS[-1], ["c"])])
+def test_all_of_many_categories_are_learned(spark, learner, features):
+    rows = spark.range(6000).selectExpr("id", "string(id % 300) AS c", "hash(id) AS noise", "hash(id % 300) > 0 AS y")
+    training = FoldedTable.split(rows, "id", "y", features, n_folds=2).training_set(learner.max_bins)
+    assert cross_validate(training, learner, ["accuracy"]).final_score("accuracy") > 0.99
+
+
+def test_the_linear_model_tells_large_numbers_apart(spark):
+    table = FoldedTable.split(spark.range(400).selectExpr("id", "id * id AS x", "id > 200 AS y"), "id", "y", n_folds=2)
+    predictions = FoldModels.fit(table.training_set(None), LIGHT_LEARNERS[-1]).predict_held_out(table.rows)
+    assert predictions.select("probability").distinct().count() == 400
+
+
+def test_the_trees_of_a_forest_differ_even_if_all_see_every_feature(training):
+    forest = Learner("random_forest", {"tree_count": 4, "max_depth": 4, "feature_share": 1.0})
+    (model,) = FoldModels.fit_on(training, forest, [[0, 1]], seed=1).models
+    assert len({tuple(tree.featureImportances) for tree in model.trees}) == 4
 
 
 def test_equal_rows_are_merged(training):
@@ -41,7 +60,7 @@ def test_equal_rows_are_merged(training):
 
 @pytest.mark.parametrize("learner", LIGHT_LEARNERS, ids=lambda learner: learner.name)
 def test_every_learner_learns_and_predicts_alike_once_reloaded(spark, table, training, learner, out):
-    result = cross_validate(training, learner, ["accuracy"])
+    result = cross_validate(training if learner.grows_trees else table.training_set(None), learner, ["accuracy"])
     assert result.final_score("accuracy") > 0.8
     result.models.save(spark, out)
     loaded = FoldModels.load(spark, out)
@@ -85,6 +104,8 @@ def test_arguments_are_checked(spark, training):
     for metrics, message in (([], "at least one metric"), ({"f1": None}, "Unknown direction")):
         with pytest.raises(ValueError, match=message):
             cross_validate(training, TREE, metrics)
+    with pytest.raises(ValueError, match="max_bins=None"):
+        cross_validate(training, Learner("logistic"))
     with pytest.raises(ValueError, match="Unknown setting"):
         Learner("logistic", {"max_depth": 3})
 
