@@ -52,10 +52,14 @@ def write_packages(
     target, date = files.signature(spark, folder)["path"], (captured_at or datetime.now(UTC)).astimezone(UTC)
 
     payload = text_or_empty("html").cast("binary")
-    rows = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("digest"))
+    rows = pages.select(
+        "page_id", F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("digest")
+    )
     payloads = materialize(
         rows.groupBy("digest").agg(
-            F.max("page_id").alias("original_id"), F.count("*").alias("n_rows"), F.max(F.length("payload")).alias("size")
+            F.max("page_id").alias("original_id"), F.count("*").alias("n_rows"), F.max(
+                F.length("payload")
+            ).alias("size")
         )
     )
     is_shared = (F.col("n_rows") > 1) & (F.col("size") >= min_revisit_bytes)

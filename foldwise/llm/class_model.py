@@ -77,7 +77,9 @@ class ClassModel:
             return (tally(token_keys(batch["text"])[0]) for batch in text_slices(batches))
 
         vocabulary = CountTable.build(texts, count_words, Buckets(((1 << 63) - 1) // n_buckets))
-        sizes = vocabulary.map_buckets(lambda keys, counts: {"n": [counts.sum()], "v": [len(keys)]}, "n bigint, v bigint")
+        sizes = vocabulary.map_buckets(
+            lambda keys, counts: {"n": [counts.sum()], "v": [len(keys)]}, "n bigint, v bigint"
+        )
         n_tokens, n_types = (total or 0 for total in sizes.groupBy().sum().first())
         least = max(min_count, min_share * n_tokens)
         frequent = vocabulary.map_buckets(lambda keys, counts: {"key": keys[counts >= least]}, "key bigint")

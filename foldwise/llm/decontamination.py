@@ -30,7 +30,7 @@ _FINGERPRINTS = (
     "fingerprints array<struct<reach: bigint, hash: bigint, at: bigint, before: string, gram: string, after: string>>"
 )
 _FINGERPRINT_TYPE = pa.struct(
-    [(name, pa.int64()) for name in ("reach", "hash", "at")] + [(name, pa.string()) for name in ("before", "gram", "after")]
+    {"reach": "int64", "hash": "int64", "at": "int64", "before": "string", "gram": "string", "after": "string"}
 )
 
 
@@ -108,7 +108,9 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
             lengths = words.per_text
             reaches = np.where(lengths >= window, window, 1 << np.log2(np.maximum(lengths, 1)).astype(int))
             found = _fingerprints(words, np.unique(reaches).tolist(), window, None)
-            yield pa.record_batch({"item_id": batch["item_id"], "own": reaches, "n_words": lengths, "fingerprints": found})
+            yield pa.record_batch(
+                {"item_id": batch["item_id"], "own": reaches, "n_words": lengths, "fingerprints": found}
+            )
 
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     listed = items.mapInArrow(fingerprint, f"item_id string, own bigint, {_FINGERPRINTS}")
@@ -128,7 +130,9 @@ def _document_fingerprints(documents: DataFrame, items: DataFrame, window: int)
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.split(batch["text"], BETWEEN_PUNCTUATION)
-            found = {"n_words": words.per_text, "fingerprints": _fingerprints(words, reaches, window, shared_filter.value)}
+            found = {
+                "n_words": words.per_text, "fingerprints": _fingerprints(words, reaches, window, shared_filter.value)
+            }
             yield pa.record_batch({name: batch[name] for name in ROW_KEY} | found)
 
     rows = spread(texts_of(documents), "doc_id").withColumn("text_hash", text_hash())

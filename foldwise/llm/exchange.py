@@ -89,7 +89,9 @@ def _exchange(neighbours: CountTable, classes: np.ndarray, pairs: np.ndarray, pa
                 is_second, others, times = line[start:end] & 1, other[start:end], counts[start:end]
                 cells = is_second * n_classes + own_classes[others]
                 after, before = np.bincount(cells, times * (others != unit), 2 * n_classes).reshape(2, -1)
-                own_classes[unit] = _move_unit(own_pairs, own_classes[unit], after, before, times[others == unit].sum() / 2)
+                own_classes[unit] = _move_unit(
+                    own_pairs, own_classes[unit], after, before, times[others == unit].sum() / 2
+                )
         moved = np.flatnonzero(own_classes != classes)
         return {"unit": moved, "class": own_classes[moved]}
 

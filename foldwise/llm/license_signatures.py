@@ -109,7 +109,11 @@ _NAMES = (
     ("cc0", "zero commons|creativecommons", "creative commons zero|creativecommons org publicdomain zero"),
     ("pddl", "dedication", f"public domain dedication and {_LICENSE}"),
     ("odc-by", "attribution data", f"open data commons attribution {_LICENSE}"),
-    ("cdla", "community|cdla agreement|permissive|sharing", f"community data {_LICENSE} agreement|cdla (?:permissive|sharing)"),
+    (
+        "cdla",
+        "community|cdla agreement|permissive|sharing",
+        f"community data {_LICENSE} agreement|cdla (?:permissive|sharing)",
+    ),
     ("lal", f"art {_LICENSE_WORD}", f"free art {_LICENSE}|licence art libre"),
     ("etalab", "ouverte", "licence ouverte"),
     ("dl-de", "datenlizenz", "datenlizenz deutschland"),
@@ -127,7 +131,11 @@ _NAMES = (
     ("reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", f"agreement {_LICENSE_WORD}", f"end user {_LICENSE} agreement"),
-    ("non-commercial", "commercial|noncommercial only", "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only"),
+    (
+        "non-commercial",
+        "commercial|noncommercial only",
+        "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only",
+    ),
     ("no-mining", "mining", "text and data mining (?:rights are reserved|is (?:prohibited|not permitted))"),
     ("no-mining", "train|training", "(?:may|must) not be used (?:to train|for training) (?:ai|machine learning)"),
 )
@@ -136,9 +144,17 @@ _NAMES = (
 _WORDINGS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions"),
-    ("isc", "fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    (
+        "isc",
+        "fee",
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    ),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsd-3-clause", "endorse", "neither the name of(?: [^ ]+){1,12} nor the names of its contributors may be used to endorse"),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "neither the name of(?: [^ ]+){1,12} nor the names of its contributors may be used to endorse",
+    ),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
     ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
@@ -155,7 +171,11 @@ _WORDINGS = (
     ("us-government", "government", "work of the (?:united states|u s|us) (?:federal )?government"),
     ("reserved", "reproduced", "no part of this (?:publication|book|work|document|website) may be reproduced"),
     ("reserved", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,8} is (?:strictly )?prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,8} is (?:strictly )?prohibited",
+    ),
 )
 
 
@@ -180,7 +200,11 @@ def _versioned() -> Iterator[Signature]:
 def _creative_commons() -> Iterator[Signature]:
     for kind in _COMMONS_KINDS:
         label, terms = f"cc-{kind.replace(' ', '-')}", " ".join(_COMMONS_TERMS[term] for term in kind.split())
-        forms = {"cc": f"cc {kind}", "commons": f"creative commons {terms}", "creativecommons": f"creativecommons org licenses {kind}"}
+        forms = {
+            "cc": f"cc {kind}",
+            "commons": f"creative commons {terms}",
+            "creativecommons": f"creativecommons org licenses {kind}",
+        }
         for keyword, form in forms.items():
             yield Signature(label, keyword, form, NAME)
             for number in _COMMONS_VERSIONS:

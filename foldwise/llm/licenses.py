@@ -24,8 +24,8 @@ from foldwise.sources.tables import spread
 
 _SIEVE_SLOTS = 1 << 20
 _SCAN = (
-    "doc_id bigint, n_words bigint, "
-    "detections array<struct<rule: bigint, label: string, start: bigint, end: bigint, confidence: double, suppressed: boolean>>"
+    "doc_id bigint, n_words bigint, detections array<"
+    "struct<rule: bigint, label: string, start: bigint, end: bigint, confidence: double, suppressed: boolean>>"
 )
 _DETECTION_TYPE = pa.struct(
     {"rule": "int64", "label": "string", "start": "int64", "end": "int64", "confidence": "double", "suppressed": "bool"}

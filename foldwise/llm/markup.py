@@ -152,7 +152,9 @@ class _Reader:
             self._pop()
         name, is_furniture = _describe(attributes)
         self.elements[self._open[-1]].is_leaf = False
-        self.elements.append(Element(self._open[-1], tag, name, self._next_place(), is_furniture or tag in FURNITURE_TAGS))
+        self.elements.append(
+            Element(self._open[-1], tag, name, self._next_place(), is_furniture or tag in FURNITURE_TAGS)
+        )
         self._open.append(len(self.elements) - 1)
         self._n_open[tag] += 1
 
@@ -174,7 +176,9 @@ def _describe(source: str) -> tuple[str, bool]:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    is_furniture = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style", ""))) or any(map(_names_furniture, names))
+    is_furniture = is_hidden or bool(
+        _HIDING_STYLE.search(attributes.get("style", ""))
+    ) or any(map(_names_furniture, names))
     return re.sub(r"\d+", "#", names[0]) if names else "", is_furniture
 
 

@@ -93,7 +93,9 @@ def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> Data
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)).alias("first"),
         )
     )
-    sets = lookup(candidates.withColumnRenamed("row", "node"), nodes.select("node", "weight"), ["node"], spread_by="node")
+    sets = lookup(
+        candidates.withColumnRenamed("row", "node"), nodes.select("node", "weight"), ["node"], spread_by="node"
+    )
     sets = sets.filter(F.col("weight").isNotNull())
     members = lookup(sets.select("node", "weight", "elements"), _islands(sets), ["node"], spread_by="node")
     links = materialize(join_regions(members.filter(F.col("region").isNotNull()), similarity))

@@ -43,7 +43,11 @@ class AttentionCost:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0, cost: AttentionCost = AttentionCost()
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 1024,
+    end_id: int = 0,
+    cost: AttentionCost = AttentionCost(),
 ) -> DataFrame:
     """Tokenize every row, end it with ``end_id``, and pack all ids into sequences of at most ``capacity``.
 
@@ -88,7 +92,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces into rows of ``sequence_id``, ``n_tokens``, ``cost``, ``doc_ids``, ``lengths`` and unpadded ``ids``."""
+    """Return rows of ``sequence_id``, ``n_tokens``, ``cost``, ``doc_ids``, ``lengths`` and unpadded ``ids``."""
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sum("cost").alias("cost"),

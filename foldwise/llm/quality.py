@@ -16,6 +16,7 @@ from foldwise.llm.documents import text_or_empty
 from foldwise.llm.words import BETWEEN_SPACES
 
 REPEAT_WINDOW = 5
+BULLETS = ("- ", "* ", "• ")
 
 # Common English terms of personal abuse.
 INSULTS = (
@@ -58,7 +59,7 @@ class Policy:
     version: str
     rejects: tuple[str, ...]
 
-    def extended(self, version: str, *rejects: str) -> Policy:
+    def extended(self, version: str, rejects: tuple[str, ...]) -> Policy:
         return Policy(version, self.rejects + rejects)
 
     def mask(self, rules: Sequence[Rule] = RULES) -> int:
@@ -74,9 +75,10 @@ class Policy:
 
 MINIMAL = Policy("minimal-1", ("too_short", "repeated_passages"))
 STANDARD = MINIMAL.extended(
-    "standard-1", "repeated_lines", "symbols", "odd_word_length", "few_letters", "shouting", "poor_vocabulary", "abusive"
+    "standard-1",
+    ("repeated_lines", "symbols", "odd_word_length", "few_letters", "shouting", "poor_vocabulary", "abusive"),
 )
-STRICT = STANDARD.extended("strict-1", "trailing_ellipses", "bullet_list", "brief")
+STRICT = STANDARD.extended("strict-1", ("trailing_ellipses", "bullet_list", "brief"))
 POLICIES = (MINIMAL, STANDARD, STRICT)
 
 
@@ -91,7 +93,8 @@ def quality_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
 
 def keep_by_policy(documents: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Return the rows, with all their columns, that ``policy`` keeps."""
-    return _with_ledger(documents, F.struct("*").alias("document"), rules).filter(policy.keeps(rules)).select("document.*")
+    judged = _with_ledger(documents, F.struct("*").alias("document"), rules)
+    return judged.filter(policy.keeps(rules)).select("document.*")
 
 
 def ablate_rules(ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -158,7 +161,7 @@ def _measure(text: Column) -> Column:
             "n_insults": F.regexp_count(text, F.lit(rf"(?i)\b(?=[a-z]{{4}})(?:{'|'.join(INSULTS)})s?\b")),
             "n_lines": F.size(lines),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(F.ltrim(line), 1, 2).isin("- ", "* ", "• "))),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(F.ltrim(line), 1, 2).isin(*BULLETS))),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 

@@ -19,7 +19,9 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]]
     arrow_schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (
+            batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE)
+        )
         for made in batched(function(row for part in parts for row in part.to_pylist()), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(made), arrow_schema)
 

@@ -7,11 +7,12 @@ that shard, so a new or heavier shard takes records only into itself, and a remo
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.cells import quoted
 from foldwise.functions.seeded import DEFAULT_SEED, random_bits, uniform
 from foldwise.operators.running import with_position
 from foldwise.sources.workspace import materialize, store
@@ -42,7 +43,7 @@ def assign_shards(records: DataFrame, key: str, shards: Shards, seed: int = DEFA
     Rows with equal keys share a shard and get neighbouring slots. No shard has to fit one task.
     """
     placed = records.select(
-        F.struct(*_others(records, ["shard", "slot"])).alias("record"),
+        F.struct(*(quoted(name) for name in records.drop("shard", "slot").columns)).alias("record"),
         shard_of(key, shards, seed).alias("shard"),
         random_bits(seed, F.col(key).cast("string")).alias("lot"),
         F.monotonically_increasing_id().alias("row"),
@@ -58,9 +59,7 @@ def write_shards(records: DataFrame, key: str, shards: Shards, path: str, seed:
 
 def plan_moves(records: DataFrame, key: str, before: Shards, after: Shards, seed: int = DEFAULT_SEED) -> DataFrame:
     """List the ``key``, ``from_shard`` and ``to_shard`` of the rows that a change of the shards moves."""
-    both = records.select(key, shard_of(key, before, seed).alias("from_shard"), shard_of(key, after, seed).alias("to_shard"))
+    both = records.select(
+        key, shard_of(key, before, seed).alias("from_shard"), shard_of(key, after, seed).alias("to_shard")
+    )
     return both.filter(F.col("from_shard") != F.col("to_shard"))
-
-
-def _others(records: DataFrame, replaced: Sequence[str]) -> list[Column]:
-    return [F.col(f"`{name.replace('`', '``')}`") for name in records.columns if name.lower() not in replaced]

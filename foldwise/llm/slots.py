@@ -29,7 +29,9 @@ class Page:
         self.holder, self.in_furniture, self.article = [0], [False], [None]
         for number, element in enumerate(self.elements[1:], 1):
             is_paragraph = element.is_leaf and self.n_of_role[element.role] > 1
-            self.holder.append(number if element.tag in LAYOUT_TAGS and not is_paragraph else self.holder[element.parent])
+            self.holder.append(
+                number if element.tag in LAYOUT_TAGS and not is_paragraph else self.holder[element.parent]
+            )
             self.in_furniture.append(element.is_furniture or self.in_furniture[element.parent])
             self.article.append(number if element.tag == "article" else self.article[element.parent])
         self.prose = [block for block in self.blocks if not self.in_furniture[block.element]]
@@ -52,10 +54,12 @@ class Page:
 
         for element, is_furniture in zip(self.elements, self.in_furniture):
             if not is_furniture:
-                add(element.role, self.elements[element.parent].role if element.parent >= 0 else None, None, element.place)
+                parent = self.elements[element.parent].role if element.parent >= 0 else None
+                add(element.role, parent, None, element.place)
         for block in self.prose:
             holder = self.elements[self.holder[block.element]].role
-            for entry in (add(self._token(block), self.elements[block.element].role, holder, block.place), found[holder]):
+            text = add(self._token(block), self.elements[block.element].role, holder, block.place)
+            for entry in (text, found[holder]):
                 entry["chars"] += len(block.text) - block.link_chars
         return (entry | {"story": story, "headline": headline} for entry in found.values())
 
@@ -69,7 +73,8 @@ class Page:
             inside[number] = number == main or inside[self.elements[number].parent]
         kept = [block for block in free if inside[block.element] and not self._is_link_list(block)]
         if kept and all(self._tag(block) != "h1" for block in kept):
-            kept[:0] = [block for block in self.blocks if block.place < kept[0].place and self._is_title(block, inside, fixed)][-1:]
+            earlier = (block for block in self.blocks if block.place < kept[0].place)
+            kept[:0] = [block for block in earlier if self._is_title(block, inside, fixed)][-1:]
         return "\n\n".join(block.text for block in kept)
 
     def _match(self, template: Sequence[dict]) -> tuple[set[int], dict[int, float]]:

@@ -47,7 +47,9 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
             yield from (token | {"host": row["host"], "page": row["page"]} for token in Page(row["html"]).tokens())
 
     hosted = _with_hosts(pages).filter(F.col("host") != "")
-    occurrences = map_rows(hosted.select("host", F.xxhash64("page_id", "html").alias("page"), "html"), tokenize, _TOKENS)
+    occurrences = map_rows(
+        hosted.select("host", F.xxhash64("page_id", "html").alias("page"), "html"), tokenize, _TOKENS
+    )
     vectors = occurrences.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page", "n").cast("decimal(20, 0)")).alias("vector"),
         F.count("*").alias("n_pages"),
@@ -82,7 +84,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     # A class occurs in no more pages than the one around it, and later in them, so this puts parents first.
     order = [(-F.col("n_pages")).alias("rarity"), F.col("members")[0]["place"].alias("place")]
     in_order = F.sort_array(F.collect_list(F.struct(*order, *classes.drop("host").columns)))
-    by_host = materialize(classes.groupBy("host").agg(F.to_json(in_order, {"ignoreNullFields": "true"}).alias("template")))
+    by_host = materialize(
+        classes.groupBy("host").agg(F.to_json(in_order, {"ignoreNullFields": "true"}).alias("template"))
+    )
 
     def extract(rows: Iterator[dict]) -> Iterator[dict]:
         load = lru_cache(256)(json.loads)

@@ -66,7 +66,9 @@ class RuleMiner:
         measured = _matches(examples, _anchored(proposed, examples)).groupBy("rule.tokens", "rule.anchor").agg(
             F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
         )
-        strong = materialize(measured.filter((F.col("support") >= least) & (F.col("confidence") >= self.min_confidence)))
+        strong = materialize(
+            measured.filter((F.col("support") >= least) & (F.col("confidence") >= self.min_confidence))
+        )
         as_urls = strong.select(F.array_join("tokens", " ").alias("url"), F.col("tokens").alias("url_tokens"))
         implied = _matches(as_urls, strong).filter(F.size("rule.tokens") < F.size("url_tokens"))
         return materialize(strong.join(implied.select(F.col("url_tokens").alias("tokens")), "tokens", "left_anti"))
@@ -84,7 +86,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     rows = pages.select("page_id", text_or_empty("url").alias("url"))
     matched = _matches(rows.select("url").withColumn("url_tokens", url_tokens()), mined)
     best = matched.groupBy("url").agg(F.max(F.struct("rule.confidence", "rule.support", "rule.tokens")).alias("mined"))
-    parted = lookup(rows, materialize(best), ["url"], spread_by="page_id").withColumns({"host": host_of(), "path": path_of()})
+    parted = lookup(rows, materialize(best), ["url"], spread_by="page_id").withColumns(
+        {"host": host_of(), "path": path_of()}
+    )
     return parted.withColumn("listed", _longest_fit(listed, F.col("host"), F.col("path"))).select(
         "page_id",
         "host",
@@ -119,12 +123,16 @@ def _word_tokens() -> Column:
 def _baskets() -> Column:
     words, step = F.slice("url_tokens", 3, F.size("url_tokens")), BASKET_WORDS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - step, F.lit(1)), F.lit(step))
-    return F.transform(starts, lambda start: F.concat(F.slice("url_tokens", 1, 2), F.slice("url_tokens", start + 2, BASKET_WORDS)))
+    return F.transform(
+        starts, lambda start: F.concat(F.slice("url_tokens", 1, 2), F.slice("url_tokens", start + 2, BASKET_WORDS))
+    )
 
 
 def _anchored(proposed: DataFrame, examples: DataFrame) -> DataFrame:
     counts = materialize(examples.select(F.explode("url_tokens").alias("token")).groupBy("token").count())
-    members = lookup(materialize(proposed).withColumn("token", F.explode("tokens")), counts, ["token"], spread_by="tokens")
+    members = lookup(
+        materialize(proposed).withColumn("token", F.explode("tokens")), counts, ["token"], spread_by="tokens"
+    )
     return members.groupBy("tokens").agg(F.min(F.struct("count", "token"))["token"].alias("anchor"))
 
 

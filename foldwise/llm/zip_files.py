@@ -72,7 +72,9 @@ def read_directory(file: pa.NativeFile) -> Iterator[Member]:
         if flags & _ENCRYPTED:
             raise ValueError(f"The member {name!r} is encrypted")
         wide = _zip64_values(directory[at + n_name : at + n_name + n_extra])
-        _, packed, header = [next(wide, value) if value == _IN_ZIP64_FIELD else value for value in (plain, packed, header)]
+        _, packed, header = [
+            next(wide, value) if value == _IN_ZIP64_FIELD else value for value in (plain, packed, header)
+        ]
         at += n_name + n_extra + n_comment
         # The local header may have other extra fields than the central one.
         local_lengths = _LOCAL_HEADER.unpack(file.read_at(_LOCAL_HEADER.size, header))

@@ -8,7 +8,14 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from foldwise.llm.archive_reader import RANGE_BYTES, list_members, parse_record, read_index, read_records, resolve_revisits
+from foldwise.llm.archive_reader import (
+    RANGE_BYTES,
+    list_members,
+    parse_record,
+    read_index,
+    read_records,
+    resolve_revisits,
+)
 from foldwise.llm.archive_writer import PACKAGE_BYTES, write_packages
 from foldwise.llm.zip_files import read_directory
 from tests.llm.samples import in_any_order, pages, prose
@@ -45,7 +52,9 @@ def test_pages_come_back_whole_and_large_copies_are_stored_once(spark, tmp_path)
     assert len(written) == 3 and sum(package.n_records for package in written) == len(ROWS)
     for path in Path(folder).glob("*.wacz"):
         with zipfile.ZipFile(path) as package:
-            assert package.testzip() is None and gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/")
+            assert package.testzip() is None and gzip.decompress(
+                package.read("archive/data.warc.gz")
+            ).startswith(b"WARC/")
     with pytest.raises(FileExistsError):
         write_packages(pages(spark, ROWS), folder)
 
@@ -70,13 +79,17 @@ def test_only_the_wanted_ranges_of_a_foreign_package_are_read(spark, tmp_path):
     # The first record is made unreadable on purpose.
     broken, whole = b"not a record", resource(b"wanted")
     places = {"broken": (0, len(broken)), "whole": (len(broken), len(whole))}
-    entries = ({"url": url, "filename": "a.warc", "offset": str(at), "length": str(size)} for url, (at, size) in places.items())
+    entries = (
+        {"url": url, "filename": "a.warc", "offset": str(at), "length": str(size)} for url, (at, size) in places.items()
+    )
     index = "".join(f"key 2020 {json.dumps(entry)}\n" for entry in entries)
     with zipfile.ZipFile(tmp_path / "foreign.wacz", "w") as package:
         package.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()), zipfile.ZIP_DEFLATED)
         package.writestr("archive/a.warc", broken + whole)
     entries = read_index(list_members(spark, str(tmp_path)))
-    assert read_records(entries.filter("url = 'whole'")).select("record_type", "payload").collect() == [("resource", b"wanted")]
+    assert read_records(
+        entries.filter("url = 'whole'")
+    ).select("record_type", "payload").collect() == [("resource", b"wanted")]
     with pytest.raises(PythonException, match="Not a whole WARC record"):
         read_records(entries).collect()
 

@@ -48,7 +48,9 @@ def test_counts_and_probabilities_follow_from_all_training_tokens(model):
 @pytest.mark.usefixtures("small_parts")
 def test_scores_equal_sums_over_single_tokens(spark, model):
     backwards = " ".join(reversed(sentences("new").split()))
-    rows = [(1, sentences("new")), (2, backwards), (3, "Article1 unseen words"), (4, sentences("long", 5000)), *ODD_ROWS]
+    rows = [
+        (1, sentences("new")), (2, backwards), (3, "Article1 unseen words"), (4, sentences("long", 5000)), *ODD_ROWS
+    ]
     counts, (transitions, totals) = Counter(token for _, text in TRAINING for token in tokens(text)), model.smoothed()
 
     def expected(doc_id, text):

@@ -40,8 +40,14 @@ def test_hits_equal_those_of_comparing_every_window(spark, limits):
         *((100, QUESTION), (100, QUESTION), (20, QUESTION), (21, "la " * 20), (22, None), (23, "?!"), (None, "any id")),
     ]
     texts = [
-        *(f"{prose(size, size % 3)} {' '.join(asked[start : start + size])}" for start in range(9) for size in (12, 13, 14, 25)),
-        *(f"{prose(item, chance.randrange(3))} {item} {prose(item, 4)} {item.rpartition(' ')[0]}" for item in short_items),
+        *(
+            f"{prose(size, size % 3)} {' '.join(asked[start : start + size])}"
+            for start in range(9) for size in (12, 13, 14, 25)
+        ),
+        *(
+            f"{prose(item, chance.randrange(3))} {item} {prose(item, 4)} {item.rpartition(' ')[0]}"
+            for item in short_items
+        ),
         *(prose(seed, 300, n_kinds=2) for seed in range(10)),
         *(f"{' '.join(asked[:13])} {prose('filler', n_words)}" for n_words in (247, 248, 40_000)),
         *(QUESTION.upper().replace(" ", ",\n"), "la " * 500, " ".join(asked[:7]), " ".join(asked[7:14])),

@@ -56,7 +56,9 @@ def test_the_class_model_beats_word_counts_on_held_out_documents(spark, medium_d
 def test_the_shard_manifest_describes_every_document(spark, small_dir):
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, small_dir, "documents").collect()}
     rows = jobs.shard_documents(spark, small_dir).collect()
-    assert sorted(row[:4] for row in rows) == [(key, len(text) + 1, zlib.crc32(text), "key") for key, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in rows) == [
+        (key, len(text) + 1, zlib.crc32(text), "key") for key, text in sorted(texts.items())
+    ]
     assert {row.shard for row in rows} == set(range(8)) and all(row.grown_shard in (row.shard, 8) for row in rows)
 
 
@@ -72,7 +74,9 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, small_
     assert dict(clean).keys() == {row.doc_id for row in jobs.judge_quality(spark, small_dir).filter("kept").collect()}
     assert dict(unique).keys() == {first for _, _, first, _ in groups_by_all_pairs(clean)}
     assert dict(unseen).keys() == {row[0] for row in contamination_by_every_window(unique, items) if not row[-1]}
-    assert in_any_order(results[-1].filter("start = 0").select("doc_id").collect()) == in_any_order(row[:1] for row in unseen)
+    assert in_any_order(
+        results[-1].filter("start = 0").select("doc_id").collect()
+    ) == in_any_order(row[:1] for row in unseen)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,4 @@
 import pyarrow as pa
-import pytest
 
 from foldwise.llm.license_signatures import SIGNATURES, Signature
 from foldwise.llm.licenses import Scanner, scan_licenses
@@ -11,7 +10,7 @@ NOTICES = {
     "Creative Commons Attribution-ShareAlike": ["cc-by-sa"],
     "https://creativecommons.org/licenses/by-nc-nd/2.5/": ["cc-by-nc-nd-2.5"],
     "the GNU General Public License, version 3.": ["gpl-3.0"],
-    " * GNU Lesser General Public\n * License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
+    "Lesser General Public\n * License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
     "version 3 of the GNU Affero General Public License": ["agpl-3.0"],
     "GPLv2 or SPDX-License-Identifier: Apache-2.0": ["gpl-2.0", "apache-2.0"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
@@ -49,6 +48,8 @@ def test_overlaps_are_settled_by_priority_then_containment_then_order():
 def test_whole_texts_are_scanned_and_places_counted_in_words(spark):
     rows = [(1, f"{prose('long', 100_000)} CC-BY, é cc\nby"), *ODD_ROWS]
     found = scan_licenses(documents(spark, rows, ["detections", "n_words"])).collect()
-    assert in_any_order(row[:2] for row in found) == in_any_order((doc_id, len(plain_words(text))) for doc_id, text in rows)
+    assert in_any_order(row[:2] for row in found) == in_any_order(
+        (doc_id, len(plain_words(text))) for doc_id, text in rows
+    )
     places = [(row.doc_id, each.start, each.end) for row in found for each in row.detections if not each.suppressed]
     assert places == [(1, 100_000, 100_002), (1, 100_003, 100_005)]

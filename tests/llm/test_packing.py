@@ -19,7 +19,26 @@ from foldwise.llm.packing import AttentionCost, assemble_sequences, balance, pac
 from foldwise.sources.workspace import materialize
 from tests.llm.samples import ODD_ROWS, documents, prose
 
-PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the", "'s", "'", "7", "é", "🙂", "<|endoftext|>", "."]
+PARTS = [
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\u00a0",
+    "\u2003",
+    "\u3000",
+    "\x85",
+    "\x1c",
+    "a",
+    "the",
+    "'s",
+    "'",
+    "7",
+    "é",
+    "🙂",
+    "<|endoftext|>",
+    ".",
+]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
 
 

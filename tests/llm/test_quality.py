@@ -42,7 +42,12 @@ def ledger(spark):
 
 
 def test_measurements_equal_plain_counting(spark):
-    texts = [*(prose(seed, 3 * seed, n_kinds=3) for seed in range(25)), "a a a a a a", "x\n \n \nx\r\nx\nX", *SPOILED.values()]
+    texts = [
+        *(prose(seed, 3 * seed, n_kinds=3) for seed in range(25)),
+        "a a a a a a",
+        "x\n \n \nx\r\nx\nX",
+        *SPOILED.values(),
+    ]
     rows = [*enumerate([*texts, prose("long", 50_000, n_kinds=12)]), *ODD_ROWS]
     ledger = quality.quality_ledger(documents(spark, rows, ["n_words", "failure_bits"]))
     found = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -13,7 +13,11 @@ def test_shards_get_keys_in_proportion_to_their_weights(spark):
 
 @pytest.mark.parametrize(
     ("after", "side", "shard", "share"),
-    [(5, "to_shard", 4, 1 / 5), ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4), ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4)],
+    [
+        (5, "to_shard", 4, 1 / 5),
+        ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4),
+        ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4),
+    ],
 )
 def test_a_change_moves_only_the_rows_that_it_must(spark, after, side, shard, share):
     moves = dict(plan_moves(spark.range(20_000), "id", 4, after).groupBy(side).count().collect())

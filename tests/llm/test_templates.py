@@ -15,11 +15,15 @@ def article(seed):
 def unnamed_layout(seed, story):
     """Nothing but the repetition over pages tells this made-up layout's parts apart."""
     title, *paragraphs = article(story)
-    remarks = "".join(f'<div class="k"><b>user</b><p>{prose(f"remark {seed} {n}", 25)}</p></div>' for n in range(seed % 6))
+    remarks = "".join(
+        f'<div class="k"><b>user</b><p>{prose(f"remark {seed} {n}", 25)}</p></div>' for n in range(seed % 6)
+    )
     return (
-        f'<div class="a"><a href="/">Home</a> <a href="/x">More</a></div><div class="b"><p>{prose("about us", 200)}</p></div>'
+        '<div class="a"><a href="/">Home</a> <a href="/x">More</a></div>'
+        f'<div class="b"><p>{prose("about us", 200)}</p></div>'
         f'<div class="c"><div class="d"><h1>{title}</h1><p>Thanks for reading us.</p><p>{"<p>".join(paragraphs)}'
-        f'<div class="e">Print this page</div></div><div class="f">{remarks}</div></div><div class="g">{prose(seed, 8)}</div>'
+        f'<div class="e">Print this page</div></div><div class="f">{remarks}</div></div>'
+        f'<div class="g">{prose(seed, 8)}</div>'
     )
 
 
@@ -52,8 +56,12 @@ def test_tokens_with_one_occurrence_vector_form_nested_classes(templates):
 
 def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, templates):
     odd = [(30, None, "<p>No host</p>"), (31, "https://one.example/", None), (None, "https://new.example", ""), ROWS[0]]
-    texts = [*("\n\n".join(article(story)) for story in [*STORIES, *range(4)]), "No host", "", "", "\n\n".join(article(0))]
-    found = extract_main_text(pages(spark, ROWS + odd, ["text", "template"]), templates).select("page_id", "url", "text")
+    texts = [
+        *("\n\n".join(article(story)) for story in [*STORIES, *range(4)]), "No host", "", "", "\n\n".join(article(0))
+    ]
+    found = extract_main_text(
+        pages(spark, ROWS + odd, ["text", "template"]), templates
+    ).select("page_id", "url", "text")
     assert in_any_order(found.collect()) == in_any_order((*row[:2], text) for row, text in zip(ROWS + odd, texts))
     assert all(Page(html).main_text([]) != text for (_, _, html), text in zip(ROWS, texts))
 
@@ -68,7 +76,7 @@ def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, t
         (
             "<header><h1>Site</h1></header><article><header><h1>Title</h1>By us</header><p>Text <a href=x>link</a>"
             '<span hidden>secret</span></p><div class="ad-slot">Buy</div><ul><li>a<li>b</ul><form>Mail<input></form>'
-            '<section id="comments"><article>A comment that is longer than all of the article</article></section></article>',
+            '<section id="comments"><article>A comment longer than all the article</article></section></article>',
             "Title\n\nText link\n\na\n\nb",
         ),
         ('<form><div class="has-sidebar"><h1>Title</h1><p>Inside a form</p></div></form>', "Title\n\nInside a form"),
@@ -81,7 +89,11 @@ def test_a_page_without_a_template_is_judged_by_its_markup(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ p div td li h1 article nav a script ! -- = \" & # ; x".split() + [" "])).map("".join))
+@given(
+    st.lists(
+        st.sampled_from("< > </ p div td li h1 article nav a script ! -- = \" & # ; x".split() + [" "])
+    ).map("".join)
+)
 def test_no_markup_is_too_broken(html):
     page = Page(html)
     assert isinstance(page.main_text([]), str) and list(page.tokens())

@@ -18,7 +18,9 @@ def labelled_urls(seed, count):
     for number in range(count):
         site = chance.choice(["news", "shop", "blog", "wiki", "big-casino", "casino-win"])
         words = chance.sample(["free", "pills", "garden", "books", "travel"], 2)
-        yield f"https://{site}.example.net/{'/'.join(words)}/{number}", "casino" in site or {*words} == {"free", "pills"}
+        yield f"https://{site}.example.net/{'/'.join(words)}/{number}", "casino" in site or {*words} == {
+            "free", "pills"
+        }
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,9 @@ def test_the_longest_listed_rule_comes_before_mined_ones(spark, rules):
     }
     rows = [(None, url, None) for url in cases] * 2
     judged = judge_urls(pages(spark, rows, ["host", "rule", "token"]), LISTED_URL_RULES, rules)
-    assert in_any_order(judged.select("host", "path", "rule", "verdict").collect()) == in_any_order([*cases.values()] * 2)
+    assert in_any_order(
+        judged.select("host", "path", "rule", "verdict").collect()
+    ) == in_any_order([*cases.values()] * 2)
 
 
 def test_a_long_path_that_many_urls_share_is_mined_to_its_end(spark):
