@@ -57,9 +57,9 @@ def write_packages(
     )
     payloads = materialize(
         rows.groupBy("digest").agg(
-            F.max("page_id").alias("original_id"), F.count("*").alias("n_rows"), F.max(
-                F.length("payload")
-            ).alias("size")
+            F.max("page_id").alias("original_id"),
+            F.count("*").alias("n_rows"),
+            F.max(F.length("payload")).alias("size"),
         )
     )
     is_shared = (F.col("n_rows") > 1) & (F.col("size") >= min_revisit_bytes)

@@ -41,12 +41,17 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# It differs from page to page in "post-1234", whereas the number in "col-8" is part of the layout.
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """A block element. Its ``role`` hashes its path from the root, and is the same on pages of one layout."""
+    """A block element. Its ``role`` hashes its path from the root, and is the same on pages of one layout.
+
+    A leaf holds no other element than perhaps a single paragraph.
+    """
 
     parent: int
     tag: str
@@ -151,10 +156,9 @@ class _Reader:
         while self.elements[self._open[-1]].tag in ended:
             self._pop()
         name, is_furniture = _describe(attributes)
-        self.elements[self._open[-1]].is_leaf = False
-        self.elements.append(
-            Element(self._open[-1], tag, name, self._next_place(), is_furniture or tag in FURNITURE_TAGS)
-        )
+        parent = self._open[-1]
+        self.elements[parent].is_leaf = tag == "p" and parent == len(self.elements) - 1
+        self.elements.append(Element(parent, tag, name, self._next_place(), is_furniture or tag in FURNITURE_TAGS))
         self._open.append(len(self.elements) - 1)
         self._n_open[tag] += 1
 
@@ -170,16 +174,14 @@ class _Reader:
 
 
 def _describe(source: str) -> tuple[str, bool]:
-    """Return an element's first class or id without digits, and whether it is hidden or named as furniture."""
+    """Return an element's first class or id, and whether it is hidden or named as furniture."""
     if not source:
         return "", False
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    is_furniture = is_hidden or bool(
-        _HIDING_STYLE.search(attributes.get("style", ""))
-    ) or any(map(_names_furniture, names))
-    return re.sub(r"\d+", "#", names[0]) if names else "", is_furniture
+    is_hidden |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_hidden or any(map(_names_furniture, names))
 
 
 def _names_furniture(name: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from math import sqrt
 
 from foldwise.llm.markup import LAYOUT_TAGS, Block, parse, token_of
 
@@ -74,7 +75,7 @@ class Page:
         kept = [block for block in free if inside[block.element] and not self._is_link_list(block)]
         if kept and all(self._tag(block) != "h1" for block in kept):
             earlier = (block for block in self.blocks if block.place < kept[0].place)
-            kept[:0] = [block for block in earlier if self._is_title(block, inside, fixed)][-1:]
+            kept[:0] = [block for block in earlier if self._is_title(block, main, inside, fixed)][-1:]
         return "\n\n".join(block.text for block in kept)
 
     def _match(self, template: Sequence[dict]) -> tuple[set[int], dict[int, float]]:
@@ -92,7 +93,7 @@ class Page:
                 neighbourhood = order[max(at - 1, 0) : at + 2]
                 if "holder" not in member:
                     chars[member["token"]] += member["chars"]
-                    instances[member["token"]] = max(group["n_occurrences"], group["host_pages"])
+                    instances[member["token"]] = group["n_occurrences"]
                 elif (
                     group["n_pages"] >= MIN_PAGES_IF_OWN_ELEMENT
                     if member["parent"] in tokens
@@ -103,22 +104,24 @@ class Page:
         return fixed, {role: chars[role] / count for role, count in instances.items()}
 
     def _best_slot(self, free: list[Block], slot_chars: dict[int, float]) -> int:
-        """Choose by the text that a slot holds on average, so that a list of comments counts as one of them."""
-        own_chars, headed = Counter(), set()
+        """Choose by the text that a role holds on average, over the host's pages and in this one.
+
+        A list of comments thus counts as one of them, and a short article by what its slot usually holds.
+        """
+        own_chars, role_chars = Counter(), Counter()
         for block in free:
-            own_chars[self.holder[block.element]] += len(block.text) - block.link_chars
-            if self._tag(block) == "h1":
-                headed.add(self.holder[block.element])
-        role_chars = Counter()
-        for number, chars in own_chars.items():
-            role_chars[self.elements[number].role] += chars
+            holder = self.holder[block.element]
+            own_chars[holder] += len(block.text) - block.link_chars
+            role_chars[self.elements[holder].role] += len(block.text) - block.link_chars
+        headed = {self.holder[block.element] for block in free if self._tag(block) == "h1"}
 
         def rating(number: int) -> tuple[float, int]:
             element = self.elements[number]
-            guessed = _UNKNOWN_WEIGHT * role_chars[element.role] / self.n_of_role[element.role]
+            here = role_chars[element.role] / self.n_of_role[element.role]
+            usually = slot_chars.get(element.role, _UNKNOWN_WEIGHT * here)
             is_headed = number in headed or element.parent > 0 and element.parent in headed
             n_marks = is_headed + (self.article[number] is not None or element.tag == "main")
-            return slot_chars.get(element.role, guessed) * _MARKED_WEIGHT**n_marks, own_chars[number]
+            return sqrt(usually * (here + 1)) * _MARKED_WEIGHT**n_marks, own_chars[number]
 
         return max((number for number in sorted(set(self.holder)) if not self.in_furniture[number]), key=rating)
 
@@ -126,11 +129,14 @@ class Page:
         """Go out to the whole article if the slot is one of several sections, or stands amid paragraphs."""
         if self.article[slot] is not None:
             return self.article[slot]
-        paragraphs = {self.holder[block.element] for block in free if self._tag(block) == "p"}
+        chars = Counter()
+        for block in free:
+            chars[self.holder[block.element], self._tag(block)] += len(block.text)
         while slot:
             parent = self.elements[slot].parent
-            is_repeated = self.n_of_role[self.elements[slot].role] > 1
-            if not is_repeated and not (self.holder[parent] and self.holder[parent] in paragraphs):
+            around = self.holder[parent]
+            is_inset = around and not chars[slot, "h1"] and 10 * chars[around, "p"] > chars[slot, "p"]
+            if self.n_of_role[self.elements[slot].role] == 1 and not is_inset:
                 break
             slot = parent
         return slot
@@ -148,12 +154,13 @@ class Page:
 
     def _is_link_list(self, block: Block) -> bool:
         tag = self._tag(block)
-        return 5 * block.link_chars > 4 * len(block.text) and tag != "p" and tag not in _HEADINGS
+        most_links = (0.5 if tag in LAYOUT_TAGS else 0.8) * len(block.text)
+        return block.link_chars > most_links and tag != "p" and tag not in _HEADINGS
 
-    def _is_title(self, block: Block, inside: list[bool], fixed: set[int]) -> bool:
+    def _is_title(self, block: Block, main: int, inside: list[bool], fixed: set[int]) -> bool:
         """The headline may stand in the article's own header, or just outside the slot."""
-        is_visible = inside[block.element] and self.article[block.element] or not self.in_furniture[block.element]
-        return self._tag(block) == "h1" and bool(is_visible) and self._token(block) not in fixed
+        is_near = main > 0 and inside[block.element] or not self.in_furniture[block.element]
+        return self._tag(block) == "h1" and is_near and self._token(block) not in fixed
 
     def _tag(self, block: Block) -> str:
         return self.elements[block.element].tag

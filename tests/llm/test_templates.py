@@ -81,6 +81,8 @@ def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, t
         ),
         ('<form><div class="has-sidebar"><h1>Title</h1><p>Inside a form</p></div></form>', "Title\n\nInside a form"),
         ("<main><section><p>First part</p></section><section><p>Second</p></section></main>", "First part\n\nSecond"),
+        ("<div class=text><div><p>Each in</p></div><div><p>a wrapper</p></div></div>", "Each in\n\na wrapper"),
+        ("<div class=col-4><h3>Aside</h3></div><div class=col-8><h2>Title</h2><p>Text</div>", "Title\n\nText"),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000 + '<a href="', "deep", id="deeply nested"),
     ],
 )
