@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.checks import require_integer
@@ -23,7 +23,9 @@ from foldwise.llm.counts import Buckets, Counted, CountTable, map_answered_block
 from foldwise.llm.documents import Blocks, count_blocks, texts_of
 from foldwise.llm.exchange import BOUNDARY, cluster_units
 from foldwise.llm.words import BETWEEN_SPACES, Words
+from foldwise.sources import files
 from foldwise.sources.tables import spread
+from foldwise.sources.workspace import store
 
 ENDING_BYTES = 3
 _ENDING_BITS = 11
@@ -94,6 +96,23 @@ class ClassModel:
         classes, pairs = cluster_units(bigrams, _unit_counts(vocabulary, units), n_classes, n_rounds)
         return cls(vocabulary, n_tokens, n_types, units, classes, pairs)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ClassModel:
+        saved = files.read_json(spark, f"{folder}/model.json")
+        if not saved:
+            raise FileNotFoundError(f"The model in {folder} was not saved completely")
+        vocabulary = CountTable(spark.read.parquet(f"{folder}/vocabulary"), Buckets(saved["span"]))
+        units, classes, pairs = Units(np.array(saved["frequent"], np.int64)), saved["classes"], saved["pairs"]
+        return cls(vocabulary, saved["n_tokens"], saved["n_types"], units, np.array(classes), np.array(pairs))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model in place of an earlier one. Its description is blank until the counts are written."""
+        files.write_json(spark, f"{folder}/model.json", {})
+        store(self.vocabulary.runs, f"{folder}/vocabulary")
+        sizes = {"span": self.vocabulary.buckets.span, "n_tokens": self.n_tokens, "n_types": self.n_types}
+        arrays = {"frequent": self.units.frequent, "classes": self.classes, "pairs": self.pairs}
+        files.write_json(spark, f"{folder}/model.json", sizes | {name: arrays[name].tolist() for name in arrays})
+
     def classes_of(self, words: list[str]) -> np.ndarray:
         """Return the class of each of some single words."""
         return self.classes[self.units.of(token_keys(pa.array([" ".join(words)]))[0][:-1])]

@@ -46,7 +46,8 @@ def test_counts_and_probabilities_follow_from_all_training_tokens(model):
 
 
 @pytest.mark.usefixtures("small_parts")
-def test_scores_equal_sums_over_single_tokens(spark, model):
+def test_scores_of_a_reloaded_model_equal_sums_over_single_tokens(spark, model, out):
+    model.save(spark, out)
     backwards = " ".join(reversed(sentences("new").split()))
     rows = [
         (1, sentences("new")), (2, backwards), (3, "Article1 unseen words"), (4, sentences("long", 5000)), *ODD_ROWS
@@ -60,7 +61,8 @@ def test_scores_equal_sums_over_single_tokens(spark, model):
         score = sum(log10(transitions[step] * max(count, 1) / totals[step[1]]) for step, count in zip(steps, own))
         return doc_id, len(own), sum(map(bool, own)), pytest.approx(base), pytest.approx(score)
 
-    scored = sorted(model.score(documents(spark, rows, ["score", "block"])).collect(), key=lambda row: repr(row[:2]))
+    scored = ClassModel.load(spark, out).score(documents(spark, rows, ["score", "block"])).collect()
+    scored.sort(key=lambda row: repr(row[:2]))
     assert [row[:5] for row in scored] == sorted((expected(*row) for row in rows), key=lambda row: repr(row[:2]))
     assert scored[0].perplexity < 8 and scored[1].perplexity > 100
 
