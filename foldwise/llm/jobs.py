@@ -71,14 +71,14 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list the pieces with a checksum of their ids."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_file).drop("ids")
 
 
-def packing_manifest(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """List the packed pieces of ``documents``. The default tokenizer lies in the folder ``$TOKENIZER_DIR``."""
+def packed_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Return the packed pieces with their ids. The default tokenizer lies in the folder ``$TOKENIZER_DIR``."""
     pieces = pack_documents(documents, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
