@@ -17,6 +17,7 @@ from foldwise.plans.model_imputation import (
     impute_test_with_saved_imputer,
     impute_train_and_test,
 )
+from foldwise.plans.profiling import compare_imputation_correlations
 from foldwise.sources.pairs import Pair, read_passengers
 from foldwise.sources.tables import small_table
 from tests.support import assert_same_rows, by_key, records, write_tables
@@ -179,3 +180,11 @@ def test_fold_means_clip_their_fills_but_no_known_value(spark, tmp_path, out):
     impute_by_fold_means(spark, write_tables(tmp_path, {"passengers_train": rows, "passengers_test": rows}), out)
     written = Pair.read(spark, f"{out}/filled_by_fold_means").train.orderBy("row_id")
     assert [row.spa for row in written.collect()] == [-5.0, -1.0, -3.0, 0.0]
+
+
+def test_a_median_fill_weakens_a_perfect_correlation(spark, tmp_path):
+    values = [(20.0, 0.0), (30.0, 10.0), (40.0, 20.0), (70.0, None)]
+    rows = [{"row_id": i, "age": age, "spa": spa} for i, (age, spa) in enumerate(values)]
+    data_dir = write_tables(tmp_path, {"passengers_train": rows, "passengers_test": rows})
+    found = by_key(compare_imputation_correlations(spark, data_dir), "split", "column_name", "other_column")
+    assert list(found["train", "age", "spa"].values())[3:] == pytest.approx([3, 1, 4, 7**-0.5])
