@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -55,10 +56,10 @@ def map_concurrently(
 ) -> list[Result]:
     """Call ``function`` on each item from its own thread, so that their Spark jobs share the cluster.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The threads inherit the caller's scratch scope, job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS.of(spark)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(function), item) for item in items]
         return [future.result() for future in futures]
 
 

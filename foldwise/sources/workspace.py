@@ -11,8 +11,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -25,6 +26,7 @@ _WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_|\.")
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +43,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _scratch_path(spark: SparkSession) -> str:
-    """Return an unused path in this application's own scratch folder, which goes when it ends."""
+    """Return an unused path in the current scope's folder, or else in one that goes when the application ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _scratch_roots:
             _scratch_roots[owner] = files.make_temporary_folder(spark, shared)
-    return f"{_scratch_roots[owner]}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or _scratch_roots[owner]}/{uuid.uuid4().hex}"
 
 
 def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -85,6 +87,24 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a ``with`` block all tables that were materialized in it."""
+    with temporary_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it materialized on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return store(compute(), path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like ``materialize``, for readers that depend on the partitioning and the order of rows."""
     context = df.sparkSession.sparkContext

@@ -11,7 +11,14 @@ from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.pairs import Pair
 from foldwise.sources.stages import StageChain
 from foldwise.sources.tables import small_table
-from foldwise.sources.workspace import materialize, output_folder, shared_folder, store, temporary_folder
+from foldwise.sources.workspace import (
+    materialize,
+    materialize_result,
+    output_folder,
+    shared_folder,
+    store,
+    temporary_folder,
+)
 
 COLUMNS = "k string, v int"
 
@@ -39,6 +46,18 @@ def test_intermediate_tables_and_default_outputs_go_to_the_shared_folder(spark):
     assert not files.exists(spark, folder) and files.exists(spark, shared)
 
 
+def test_only_the_result_outlives_a_scope(spark):
+    inner = []
+
+    def compute():
+        pair = Pair(spark.range(2), spark.range(3)).materialized()
+        inner.extend(pair.stacked().inputFiles())
+        return pair.stacked()
+
+    assert materialize_result(spark, compute).count() == 5
+    assert inner and not any(files.exists(spark, path) for path in inner)
+
+
 def test_only_a_table_is_ever_replaced(spark, tmp_path):
     own_file = tmp_path / "train.csv"
     own_file.write_text("id\n1\n")
