@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,22 @@ from foldwise.session import get_session
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Return the public functions of a module that need only ``spark`` and ``data_dir``."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+        if function.__module__ == module.__name__ and name[0] != "_" and required == ["spark", "data_dir"]:
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
-    """Return the public functions of the job packages that need only ``spark`` and ``data_dir``."""
+    """Return the jobs of the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-                if function.__module__ == found.name and name[0] != "_" and required == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -87,8 +95,8 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
