@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.lookup import lookup
 from foldwise.session import Limit
-from foldwise.sources.workspace import materialize
+from foldwise.sources.workspace import materialize, temporary_table
 
 # The most edges that one task contracts in memory.
 TASK_EDGES = Limit("spark.foldwise.llm.taskEdges", 500_000)
@@ -24,9 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest nodes. Large-star and small-star rounds (Kiveris et al., 2014) then merge the stars of different
     tasks. A hub's neighbours never have to meet in one task.
     """
-    stars = materialize(_contract(_oriented(edges, *edges.columns)))
+    stars = _contract(_oriented(edges, *edges.columns))
     while not _is_star_forest(stars):
-        stars = materialize(_contract(_small_star(materialize(_large_star(stars)))))
+        with temporary_table(_large_star(stars)) as widened:
+            stars = _contract(_small_star(widened))
     return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
 
 
@@ -67,7 +69,10 @@ def _contract(edges: DataFrame) -> DataFrame:
         if held:
             yield stars(held)
 
-    return edges.mapInArrow(contract, "high bigint, low bigint")
+    # The more edges a task sees together, the fewer rounds are left, so tasks are filled up to the limit.
+    with temporary_table(edges) as counted:
+        n_tasks = ceil(counted.count() / limit) or 1
+        return materialize(counted.coalesce(n_tasks).mapInArrow(contract, "high bigint, low bigint"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
