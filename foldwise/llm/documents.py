@@ -76,6 +76,9 @@ def with_decisions(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     ``decisions`` has each ``ROW_KEY`` at most once. Inside the struct no name can clash with its columns.
     """
     rows = documents.select(
-        F.struct("*").alias("document"), F.col("doc_id").cast("bigint"), text_hash().alias("text_hash")
+        F.struct("*").alias("document"),
+        F.col("doc_id").cast("bigint"),
+        text_hash().alias("text_hash"),
+        F.spark_partition_id().alias("part"),
     )
-    return lookup(rows, materialize(decisions), ROW_KEY, spread_by="document")
+    return lookup(rows, materialize(decisions), ROW_KEY, spread_by="part").drop("part")
