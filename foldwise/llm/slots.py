@@ -28,8 +28,9 @@ class Page:
         self.n_of_role = Counter(element.role for element in self.elements)
         self._unmask_wrappers()
         self.holder, self.in_furniture, self.article = [0], [False], [None]
+        n_children = Counter(element.parent for element in self.elements)
         for number, element in enumerate(self.elements[1:], 1):
-            is_paragraph = element.is_leaf and self.n_of_role[element.role] > 1
+            is_paragraph = element.is_leaf and (self.n_of_role[element.role] > 1 or n_children[element.parent] == 1)
             self.holder.append(
                 number if element.tag in LAYOUT_TAGS and not is_paragraph else self.holder[element.parent]
             )
@@ -66,28 +67,37 @@ class Page:
 
     def main_text(self, template: Sequence[dict]) -> str:
         """Join the blocks of the best slot that are neither template nor furniture. ``template`` may be empty."""
-        fixed, slot_chars = self._match(template)
+        fixed, slot_chars, records = self._match(template)
         free = [block for block in self.prose if self._tag(block) == "h1" or self._token(block) not in fixed]
-        main = self._widen(self._best_slot(free, slot_chars), free)
-        inside = [False] * len(self.elements)
-        for number in range(main, len(self.elements)):
-            inside[number] = number == main or inside[self.elements[number].parent]
+        slot = self._best_slot(free, slot_chars)
+        main, inside = self._widen(slot, free), [False] * len(self.elements)
+        while slot:
+            records.discard(self.elements[slot].role)
+            slot = self.elements[slot].parent
+        for number, element in enumerate(self.elements[main:], main):
+            inside[number] = number == main or inside[element.parent] and element.role not in records
         kept = [block for block in free if inside[block.element] and not self._is_link_list(block)]
         if kept and all(self._tag(block) != "h1" for block in kept):
             earlier = (block for block in self.blocks if block.place < kept[0].place)
             kept[:0] = [block for block in earlier if self._is_title(block, main, inside, fixed)][-1:]
         return "\n\n".join(block.text for block in kept)
 
-    def _match(self, template: Sequence[dict]) -> tuple[set[int], dict[int, float]]:
-        """Walk the nested classes that this page has. Return their texts, and the mean free text of their roles."""
+    def _match(self, template: Sequence[dict]) -> tuple[set[int], dict[int, float], set[int]]:
+        """Walk the nested classes that this page has.
+
+        Returns their texts, the mean free text of their roles, and the roles of records, such as comments.
+        """
         places = {self._token(block): block.place for block in reversed(self.prose)}
         places |= {element.role: element.place for element in reversed(self.elements)}
-        matched, fixed, chars, instances = {None}, set(), Counter(), {}
+        matched, fixed, records, chars, instances = {None}, set(), set(), Counter(), {}
+        tags = {element.role: element.tag for element in self.elements}
         for group in template:
             members = group["members"]
             if group.get("parent_class") not in matched or any(member["token"] not in places for member in members):
                 continue
             matched.add(group["class_id"])
+            if group["n_occurrences"] > group["n_pages"] and _is_record([tags.get(each["token"]) for each in members]):
+                records.add(group["class_id"])
             order, tokens = [places[member["token"]] for member in members], {member["token"] for member in members}
             for at, member in enumerate(members):
                 neighbourhood = order[max(at - 1, 0) : at + 2]
@@ -101,7 +111,7 @@ class Page:
                 ):
                     fixed.add(member["token"])
                     chars[member["holder"]] -= member["chars"]
-        return fixed, {role: chars[role] / count for role, count in instances.items()}
+        return fixed, {role: chars[role] / count for role, count in instances.items()}, records
 
     def _best_slot(self, free: list[Block], slot_chars: dict[int, float]) -> int:
         """Choose by the text that a role holds on average, over the host's pages and in this one.
@@ -135,22 +145,25 @@ class Page:
         while slot:
             parent = self.elements[slot].parent
             around = self.holder[parent]
-            is_inset = around and not chars[slot, "h1"] and 10 * chars[around, "p"] > chars[slot, "p"]
-            if self.n_of_role[self.elements[slot].role] == 1 and not is_inset:
+            is_inset = around and 10 * chars[around, "p"] > chars[slot, "p"]
+            is_whole = chars[slot, "h1"] and self.elements[slot].tag != "section"
+            if is_whole or self.n_of_role[self.elements[slot].role] == 1 and not is_inset:
                 break
             slot = parent
         return slot
 
     def _unmask_wrappers(self) -> None:
-        """An element that has the headline and most of the text wraps the page, whatever it is called."""
+        """A container with the headline and most of the text wraps the page, and so does a form with nearly all."""
         chars, has_main = [0] * len(self.elements), [element.tag in ("h1", "main") for element in self.elements]
         for block in self.blocks:
             chars[block.element] += len(block.text)
         for number in range(len(self.elements) - 1, 0, -1):
             chars[self.elements[number].parent] += chars[number]
             has_main[self.elements[number].parent] |= has_main[number]
-        for element, own, is_wrapper in zip(self.elements, chars, has_main):
-            element.is_furniture &= not (is_wrapper and 2 * own > chars[0])
+        for element, own, is_headed in zip(self.elements, chars, has_main):
+            if element.tag in LAYOUT_TAGS or element.tag == "form":
+                is_page_form = element.tag == "form" and not element.is_leaf and own > 0.9 * chars[0]
+                element.is_furniture &= not (is_page_form or is_headed and 2 * own > chars[0])
 
     def _is_link_list(self, block: Block) -> bool:
         tag = self._tag(block)
@@ -167,3 +180,8 @@ class Page:
 
     def _token(self, block: Block) -> int:
         return token_of(self.elements[block.element].role, block.text)
+
+
+def _is_record(tags: Sequence[str | None]) -> bool:
+    """Tell whether a repeating class is a box with several fields, rather than a list item or a titled section."""
+    return len(tags) >= 3 and tags[0] in ("div", "article", "li") and not {"h1", "h2", "h3"} & {*tags}

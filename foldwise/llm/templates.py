@@ -31,7 +31,7 @@ _TOKENS = (
 )
 
 
-def deduce_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Return the valid equivalence classes of each host, from all its pages.
 
     A class is valid if it has an element, occurs in ``min_share`` of the host's pages, does so around different

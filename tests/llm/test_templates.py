@@ -33,11 +33,18 @@ def table_layout(seed):
     return f"<table><tr><td>{'<td>'.join(cells)}</table>"
 
 
+def nested_remarks_layout(seed):
+    title, *paragraphs = article(seed)
+    remarks = "".join(f"<div class=m><div class=n>user {n}</div><p>{prose(seed + n, 9)}</div>" for n in range(seed))
+    return f"<article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}{remarks}</article>"
+
+
 # A third of the first host's pages show the same article.
 STORIES = [0, 0, 0, 0, *range(1, 9)]
 ROWS = [
     *((seed, f"https://One.example/{seed}", unnamed_layout(seed, story)) for seed, story in enumerate(STORIES)),
     *((20 + seed, f"https://two.example/{seed}", table_layout(seed)) for seed in range(4)),
+    *((25 + seed, f"https://three.example/{seed}", nested_remarks_layout(seed)) for seed in range(4)),
 ]
 
 
@@ -57,7 +64,9 @@ def test_tokens_with_one_occurrence_vector_form_nested_classes(templates):
 def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, templates):
     odd = [(30, None, "<p>No host</p>"), (31, "https://one.example/", None), (None, "https://new.example", ""), ROWS[0]]
     texts = [
-        *("\n\n".join(article(story)) for story in [*STORIES, *range(4)]), "No host", "", "", "\n\n".join(article(0))
+        *(
+            "\n\n".join(article(story)) for story in [*STORIES, *range(4), *range(4)]
+        ), "No host", "", "", "\n\n".join(article(0))
     ]
     found = extract_main_text(
         pages(spark, ROWS + odd, ["text", "template"]), templates
@@ -83,6 +92,7 @@ def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, t
         ("<main><section><p>First part</p></section><section><p>Second</p></section></main>", "First part\n\nSecond"),
         ("<div class=text><div><p>Each in</p></div><div><p>a wrapper</p></div></div>", "Each in\n\na wrapper"),
         ("<div class=col-4><h3>Aside</h3></div><div class=col-8><h2>Title</h2><p>Text</div>", "Title\n\nText"),
+        ("<div class=box><h1>Title</h1><p>Text</div><div class=box><h3>More</h3><p>Other</div>", "Title\n\nText"),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000 + '<a href="', "deep", id="deeply nested"),
     ],
 )
