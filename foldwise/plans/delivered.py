@@ -113,8 +113,7 @@ def _record_with_preparation(run_store: RunStore, data_dir: str, preparation: Pr
     saved = run_store.folder_of(run_id)
     if not files.exists(spark, f"{saved}/{_PREPARATION}"):
         FittedImputer.load(spark, f"{folder}/imputer").save(spark, f"{saved}/imputer")
-        MixedEncoder(preparation.encoders, KEY, LABEL).load(
-            spark, f"{folder}/encoded/{MIXED}/encoder"
-        ).save(f"{saved}/encoder")
+        encoder = MixedEncoder(preparation.encoders, KEY, LABEL)
+        encoder.load(spark, f"{folder}/encoded/{MIXED}/encoder").save(f"{saved}/encoder")
         files.write_json(spark, f"{saved}/{_PREPARATION}", preparation.encoders)
     return baseline_name(learner.name, MIXED)
