@@ -35,7 +35,7 @@ def table_layout(seed):
 
 def nested_remarks_layout(seed):
     title, *paragraphs = article(seed)
-    remarks = "".join(f"<div class=m><div class=n>user {n}</div><p>{prose(seed + n, 9)}</div>" for n in range(seed))
+    remarks = "".join(f"<div class=m><div class=n>user {n}</div><p>{prose(seed + n, 9)}</div>" for n in range(seed + 1))
     return f"<article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}{remarks}</article>"
 
 
