@@ -183,12 +183,13 @@ def study_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_scores_by_parameter(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
     """Show each study's mean and best score along every parameter, to narrow the next search."""
-    return study_analysis.parameter_slices(read_table(spark, data_dir, "tuning_trials"), n_slices)
+    return study_analysis.parameter_slices(read_table(spark, data_dir, "tuning_trials"), n_slices).drop("mean_square")
 
 
 def rank_parameter_importance(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
     """Rate the parameters of each study by how much the score depends on them."""
-    return study_analysis.parameter_importance(slice_scores_by_parameter(spark, data_dir, n_slices=n_slices))
+    slices = study_analysis.parameter_slices(read_table(spark, data_dir, "tuning_trials"), n_slices)
+    return study_analysis.parameter_importance(slices)
 
 
 def slice_scores_by_parameter_pair(spark: SparkSession, data_dir: str, *, n_slices: int = 5) -> DataFrame:
