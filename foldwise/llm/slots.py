@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from math import sqrt
 
@@ -96,8 +96,8 @@ class Page:
             if group.get("parent_class") not in matched or any(member["token"] not in places for member in members):
                 continue
             matched.add(group["class_id"])
-            if group["n_occurrences"] > group["n_pages"] and _is_record([tags.get(each["token"]) for each in members]):
-                records.add(group["class_id"])
+            if group["n_occurrences"] > group["n_pages"]:
+                records |= _records(members, tags)
             order, tokens = [places[member["token"]] for member in members], {member["token"] for member in members}
             for at, member in enumerate(members):
                 neighbourhood = order[max(at - 1, 0) : at + 2]
@@ -182,6 +182,17 @@ class Page:
         return token_of(self.elements[block.element].role, block.text)
 
 
-def _is_record(tags: Sequence[str | None]) -> bool:
-    """Tell whether a repeating class is a box with several fields, rather than a list item or a titled section."""
-    return len(tags) >= 3 and tags[0] in ("div", "article", "li") and not {"h1", "h2", "h3"} & {*tags}
+def _records(members: Sequence[dict], tags: dict[int, str]) -> set[int]:
+    """Return the roles in a repeating class that are boxes with several fields, not list items or titled sections.
+
+    Unrelated parts can share a vector by chance, so each tree within the class is judged on its own.
+    """
+    root_of, trees = {}, defaultdict(list)
+    for member in members:
+        root = root_of[member["token"]] = root_of.get(member.get("parent"), member["token"])
+        trees[root].append(tags.get(member["token"]))
+    return {
+        root
+        for root, own in trees.items()
+        if len(own) >= 3 and own[0] in ("div", "article", "li") and not {"h1", "h2", "h3"} & {*own}
+    }
