@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.checks import require_known
+from foldwise.checks import require_integer, require_known
 from foldwise.llm.documents import text_or_empty
 from foldwise.llm.urls import host_of, path_of, query_of
 from foldwise.operators.lookup import lookup
@@ -24,9 +24,8 @@ from foldwise.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth visits every subset of a frequent basket. A long URL is therefore mined as overlapping baskets of
-# its site's tokens and this many neighbouring words, which keeps the work linear in its length.
-BASKET_WORDS = 8
+# FP-growth visits every subset of a frequent basket, so a URL with more tokens than this is mined as several.
+BASKET_TOKENS = 9
 _RULES = "tokens array<string>, anchor string, support bigint, confidence double"
 
 
@@ -47,23 +46,29 @@ class RuleMiner:
     min_confidence: float = 0.9
     max_tokens: int = 3
 
+    def __post_init__(self) -> None:
+        require_integer("number of tokens in a rule", self.max_tokens, 1)
+
     def mine(self, labelled: DataFrame) -> DataFrame:
         """Return the rules of all rows of ``url`` and ``blocked``. Null labels are left out, and copies count once.
 
         A rule has its sorted ``tokens``, the rarest of them as ``anchor``, its ``support`` in blocked URLs, and its
-        ``confidence``. It is dropped if a part of its tokens makes a rule already.
+        ``confidence``. It is dropped if a part of its tokens makes a rule already. All rules are found, however
+        far apart their tokens stand in a URL.
         """
         known = labelled.select(text_or_empty("url").alias("url"), "blocked").dropna().distinct()
         examples = materialize(known.withColumn("url_tokens", url_tokens()))
         n_blocked = examples.filter("blocked").count()
         least = max(self.min_count, ceil(self.min_support * n_blocked), 1)
-        if n_blocked < least:
+        tokens = materialize(_count_tokens(examples).filter(F.col("support") >= least))
+        baskets = materialize(self._baskets(examples.filter("blocked"), tokens))
+        n_baskets = baskets.count()
+        if not n_baskets:
             return small_table(labelled.sparkSession, [], _RULES)
 
-        baskets = materialize(examples.filter("blocked").select(F.explode(_baskets()).alias("items")))
-        frequent = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
+        frequent = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
         proposed = frequent.filter(F.size("items") <= self.max_tokens).select(F.sort_array("items").alias("tokens"))
-        measured = _matches(examples, _anchored(proposed, examples)).groupBy("rule.tokens", "rule.anchor").agg(
+        measured = _matches(examples, _anchored(proposed, tokens)).groupBy("rule.tokens", "rule.anchor").agg(
             F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
         )
         strong = materialize(
@@ -73,6 +78,27 @@ class RuleMiner:
         implied = _matches(as_urls, strong).filter(F.size("rule.tokens") < F.size("url_tokens"))
         return materialize(strong.join(implied.select(F.col("url_tokens").alias("tokens")), "tokens", "left_anti"))
 
+    def _baskets(self, blocked: DataFrame, frequent_tokens: DataFrame) -> DataFrame:
+        """Return baskets of ``items`` such that any tokens of a URL that could form a rule meet in one of them.
+
+        Rare tokens are in no rule, and one that is a rule alone is in no longer one, so it gets its own basket.
+        The others are cut into chunks, and every choice of ``max_tokens`` chunks is a basket. For most URLs that
+        is a single one. Where baskets overlap, FP-growth counts too high, which proposes more but loses nothing.
+        """
+        cells = blocked.select("url", F.explode("url_tokens").alias("token"))
+        cells = lookup(cells, frequent_tokens, ["token"], spread_by="url").dropna(subset="support")
+        rule_alone = F.when(F.col("support") / F.col("count") >= self.min_confidence, F.col("token"))
+        baskets = cells.groupBy("url", rule_alone).agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+
+        width = max(BASKET_TOKENS // self.max_tokens, 1)
+        n_left_out = F.greatest(F.ceil(F.size("tokens") / width).cast("int") - self.max_tokens, F.lit(0))
+        baskets = baskets.select("tokens", F.lit(-1).alias("chunk"), F.array().cast("array<string>").alias("items"))
+        for n_chosen in range(self.max_tokens):
+            baskets = baskets.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, n_left_out + n_chosen)))
+            chunk = F.slice("tokens", F.col("chunk") * width + 1, width)
+            baskets = baskets.withColumn("items", F.concat("items", chunk))
+        return baskets.select("items")
+
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """Give each row the verdict of the longest listed rule that fits, else block it if a mined rule matches.
@@ -120,16 +146,12 @@ def _word_tokens() -> Column:
     return F.array_distinct(F.concat(words("host", name), words("path", path_of()), words("query", query_of())))
 
 
-def _baskets() -> Column:
-    words, step = F.slice("url_tokens", 3, F.size("url_tokens")), BASKET_WORDS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - step, F.lit(1)), F.lit(step))
-    return F.transform(
-        starts, lambda start: F.concat(F.slice("url_tokens", 1, 2), F.slice("url_tokens", start + 2, BASKET_WORDS))
-    )
+def _count_tokens(examples: DataFrame) -> DataFrame:
+    cells = examples.select("blocked", F.explode("url_tokens").alias("token"))
+    return cells.groupBy("token").agg(F.count("*").alias("count"), F.count_if("blocked").alias("support"))
 
 
-def _anchored(proposed: DataFrame, examples: DataFrame) -> DataFrame:
-    counts = materialize(examples.select(F.explode("url_tokens").alias("token")).groupBy("token").count())
+def _anchored(proposed: DataFrame, counts: DataFrame) -> DataFrame:
     members = lookup(
         materialize(proposed).withColumn("token", F.explode("tokens")), counts, ["token"], spread_by="tokens"
     )

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -34,16 +34,33 @@ def rules(labelled):
     return MINER.mine(labelled)
 
 
-def test_rules_equal_those_of_counting_every_combination(labelled, rules):
+def rules_by_counting(labelled):
     seen, blocked = Counter(), Counter()
     for tokens, is_blocked in labelled.dropna().distinct().select(url_tokens(), "blocked").collect():
         subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)]
         seen.update(subsets)
         blocked.update(subsets * is_blocked)
     strong = [tokens for tokens, count in blocked.items() if count >= 8 and count >= 0.95 * seen[tokens]]
-    minimal = {tokens: blocked[tokens] for tokens in strong if not any({*other} < {*tokens} for other in strong)}
-    assert {tuple(rule.tokens): rule.support for rule in rules.collect()} == minimal
-    assert {("host:casino",), ("path:free", "path:pills")} <= minimal.keys()
+    return {tokens: blocked[tokens] for tokens in strong if not any({*other} < {*tokens} for other in strong)}
+
+
+def test_rules_equal_those_of_counting_every_combination(labelled, rules):
+    expected = rules_by_counting(labelled)
+    assert {tuple(rule.tokens): rule.support for rule in rules.collect()} == expected
+    assert {("host:casino",), ("path:free", "path:pills")} <= expected.keys()
+
+
+def test_tokens_form_a_rule_however_far_apart_they_stand(spark):
+    # Made-up URLs that are blocked only if their first, middle and last word come together.
+    first, second = "/".join("bcdefghijk"), "/".join("opqrstuvwx")
+    rows = [
+        (f"https://example.com/{start}/{first}/{middle}/{second}/{end}/{number}", start + middle + end == "amz")
+        for start, middle, end in product(["a", "aa"], ["m", "mm"], ["z", "zz"])
+        for number in range(8)
+    ]
+    labelled = small_table(spark, rows, "url string, blocked boolean")
+    found = {tuple(rule.tokens): rule.support for rule in MINER.mine(labelled).collect()}
+    assert found == rules_by_counting(labelled) == {("path:a", "path:m", "path:z"): 8}
 
 
 def test_held_out_urls_are_judged_rightly(spark, rules):
@@ -72,7 +89,7 @@ def test_the_longest_listed_rule_comes_before_mined_ones(spark, rules):
 
 
 def test_a_long_path_that_many_urls_share_is_mined_to_its_end(spark):
-    words = prose("long", 60).split()
+    words = prose("long", 600).split()
     rows = [(f"https://spam.example.com/{'/'.join(words)}/{number}", True) for number in range(10)]
     found = MINER.mine(small_table(spark, rows, "url string, blocked boolean")).collect()
     assert {f"path:{word}" for word in words} < {token for rule in found for token in rule.tokens}
