@@ -61,6 +61,13 @@ _VERSIONED = (
     ("cecill", "cecill", f"cecill (?:free software )?{_LICENSE}", "cecill", "2.0 2.1"),
 )
 
+# The licences whose notices say whether later versions may be used too, and the ways of saying so.
+_WITH_LATER_VERSIONS = ("gpl", "lgpl", "agpl", "gfdl")
+_VERSION_SCOPES = (
+    ("or-later", "later|newer|higher", "or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"),
+    ("only", "only", "only"),
+)
+
 # The terms of the Creative Commons licences, as they are abbreviated and spelled out.
 _COMMONS_TERMS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s"}
 _COMMONS_KINDS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
@@ -97,6 +104,61 @@ _NAMES = (
     ("elastic", "elastic", f"elastic {_LICENSE}"),
     ("polyform", "polyform", "polyform (?:noncommercial|shield|small business|strict|perimeter)"),
     ("commons-clause", "commons clause", f"commons clause {_LICENSE} condition"),
+    ("apsl", "apple", f"apple public source {_LICENSE}"),
+    ("cpal", "attribution common", f"common public attribution {_LICENSE}"),
+    ("ipl", "ibm", f"ibm public {_LICENSE}"),
+    ("npl", "netscape", f"netscape public {_LICENSE}"),
+    ("spl", f"sun {_LICENSE_WORD}", f"sun public {_LICENSE}"),
+    ("sissl", "standards sun", f"sun industry standards source {_LICENSE}"),
+    ("lpl", "lucent", f"lucent public {_LICENSE}"),
+    ("rpsl", "realnetworks", f"realnetworks public source {_LICENSE}"),
+    ("rpl", "reciprocal", f"reciprocal public {_LICENSE}"),
+    ("erlpl", "erlang", f"erlang public {_LICENSE}"),
+    ("watcom", "watcom", f"(?:sybase )?open watcom public {_LICENSE}"),
+    ("nasa", "nasa", "nasa open source agreement"),
+    ("efl", "eiffel", f"eiffel forum {_LICENSE}"),
+    ("oldap", "openldap", f"openldap public {_LICENSE}"),
+    ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}"),
+    ("sleepycat", "sleepycat", f"sleepycat (?:public )?{_LICENSE}"),
+    ("imagemagick", "imagemagick", f"imagemagick {_LICENSE}"),
+    ("vim", "vim", f"vim {_LICENSE}|same terms as vim(?: itself)?"),
+    ("wxwindows", "wxwindows", f"wxwindows (?:library )?{_LICENSE}"),
+    ("hpnd", "historical disclaimer", "historical permission notice and disclaimer"),
+    ("bsd-3-clause", "eclipse", f"eclipse distribution {_LICENSE}"),
+    ("bsd-3-clause-clear", "bsd clear", f"clear bsd {_LICENSE}|bsd 3 clause clear(?: {_LICENSE})?"),
+    ("bsd-2-clause-patent", "bsd patent", f"bsd 2 clause (?:plus )?patent(?: {_LICENSE})?"),
+    ("cecill-b", "cecill", f"cecill b(?: {_LICENSE})?"),
+    ("cecill-c", "cecill", f"cecill c(?: {_LICENSE})?"),
+    ("cal", "autonomy", f"cryptographic autonomy {_LICENSE}"),
+    ("cern-ohl", "cern", f"cern (?:ohl|open hardware {_LICENSE})"),
+    ("tapr-ohl", "tapr", f"tapr open hardware {_LICENSE}"),
+    ("shl", "solderpad", f"solderpad (?:hardware )?{_LICENSE}"),
+    ("ipa", "ipa font", f"ipa font {_LICENSE}"),
+    ("ubuntu-font", "ubuntu font", f"ubuntu font {_LICENSE}"),
+    ("hippocratic", "hippocratic", f"hippocratic {_LICENSE}"),
+    ("parity", "parity", f"parity public {_LICENSE}"),
+    ("prosperity", "prosperity", f"prosperity public {_LICENSE}"),
+    ("fsl", "functional", f"functional source {_LICENSE}"),
+    ("confluent", "confluent", f"confluent community {_LICENSE}"),
+    ("rsal", "redis", f"redis source available {_LICENSE}"),
+    ("ms-rsl", "microsoft", f"microsoft reference source {_LICENSE}"),
+    ("llama", "llama", f"llama(?: [0-9]){{0,2}} community {_LICENSE}"),
+    ("gemma", "gemma", "gemma terms of use"),
+    ("opubl", "publication", f"open publication {_LICENSE}"),
+    ("open-game", "game|gaming", f"open gam(?:e|ing) {_LICENSE}"),
+    ("c-uda", "computational agreement", "computational use of data agreement"),
+    ("o-uda", "agreement open", "open use of data agreement"),
+    ("ogl-canada", "canada government", f"open government {_LICENSE} canada"),
+    ("opl-uk", "parliament", f"open parliament {_LICENSE}"),
+    ("nlod", "norwegian", f"norwegian {_LICENSE} for open government data"),
+    ("iodl", "italian", f"italian open data {_LICENSE}"),
+    ("kogl", "korea", f"korea open government {_LICENSE}"),
+    ("classpath-exception", "classpath", "classpath exception"),
+    ("gcc-exception", "gcc", "gcc (?:runtime library )?exception"),
+    ("llvm-exception", "llvm", "llvm exceptions?"),
+    ("autoconf-exception", "autoconf", "autoconf (?:configure script )?exception"),
+    ("linux-syscall-note", "syscall", "linux syscall note"),
+    ("universal-foss-exception", "foss", "universal foss exception"),
     ("openrail", "openrail|rail", "openrail(?: m)?|open rail m"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("unlicense", "unlicense", "the unlicense|unlicense org"),
@@ -129,6 +191,18 @@ _NAMES = (
     ("reserved", "reservados", "todos os direitos reservados"),
     ("reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("reserved", "drets", "tots els drets reservats"),
+    ("reserved", "wszelkie", "wszelkie prawa zastrze[żŻz]one"),
+    ("reserved", "vyhrazena", "v[šŠs]echna pr[áÁa]va vyhrazena"),
+    ("reserved", "fenntartva", "minden jog fenntartva"),
+    ("reserved", "drepturile", "toate drepturile (?:sunt )?rezervate"),
+    ("reserved", "rettigheder", "alle rettigheder forbehold(?:es|t)"),
+    ("reserved", "rettigheter", "alle rettigheter (?:forbeholdt|reservert)"),
+    ("reserved", "rättigheter|rÄttigheter", "alla r[äÄ]ttigheter f[öÖ]rbeh[åÅ]ll(?:na|s)"),
+    ("reserved", "oikeudet", "kaikki oikeudet pid[äÄ]tet[äÄ]{2}n"),
+    ("reserved", "hakları|haklari", "t[üÜu]m haklar[ıi] sakl[ıi]d[ıi]r"),
+    ("reserved", "cipta", "hak cipta dilindungi"),
+    ("reserved", "защищены|ЗАЩИЩЕНЫ", "[Вв]се права защищены|ВСЕ ПРАВА ЗАЩИЩЕНЫ"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", f"agreement {_LICENSE_WORD}", f"end user {_LICENSE} agreement"),
     (
@@ -168,6 +242,29 @@ _WORDINGS = (
     ("cc0", "waived", "waived all copyright and related or neighbou?ring rights"),
     ("ofl", "font", "neither the font software nor any of its individual components"),
     ("gfdl", "invariant", "with no invariant sections no front cover texts"),
+    ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor"),
+    ("mpl-2.0", "mozilla", "mozilla org mpl 2 0"),
+    ("epl-1.0", "eclipse", "eclipse org legal epl v10"),
+    ("bsl-1.0", "boost", "boost org license 1 0 txt"),
+    ("cddl", "cddl", "include this cddl header in each file"),
+    ("mit", "opensource", "opensource org licenses? mit"),
+    ("ofl", "sil", "scripts sil org ofl"),
+    ("odbl", "opendatacommons", "opendatacommons org licenses odbl"),
+    ("odc-by", "opendatacommons", "opendatacommons org licenses by"),
+    ("pddl", "opendatacommons", "opendatacommons org licenses pddl"),
+    ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
+    ("openssl", "openssl", "includes software developed by the openssl project"),
+    ("php", "php", "this product includes php software"),
+    ("blessing", "blessing", "in place of a legal notice here is a blessing"),
+    ("fsful", "unlimited", "gives unlimited permission to copy (?:and or distribute|distribute and modify) it"),
+    ("latex2e", "verbatim", "permission is granted to make and distribute verbatim copies of this manual"),
+    ("ietf-trust", "ietf", "subject to bcp 78 and the ietf trust"),
+    ("gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
+    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium provided"),
+    ("public-domain", "restrictions copyright", "no known copyright restrictions"),
+    ("reserved", "nachdruck", "nachdruck(?: auch auszugsweise)? (?:verboten|nur mit(?: [^ ]+){0,2} genehmigung)"),
+    ("reserved", "interdite", "toute reproduction(?: [^ ]+){0,8} interdite"),
+    ("reserved", "prohibida", "prohibida (?:la|su) reproducci[óÓo]n total o parcial"),
     ("us-government", "government", "work of the (?:united states|u s|us) (?:federal )?government"),
     ("reserved", "reproduced", "no part of this (?:publication|book|work|document|website) may be reproduced"),
     ("reserved", "rewritten", "may not be published broadcast rewritten or redistributed"),
@@ -192,9 +289,13 @@ def _versioned() -> Iterator[Signature]:
         for number in versions.split():
             version, major = _version(number), number[0]
             spelled = f"{name}(?: {short}| as published by the free software foundation(?: either)?)? {version}"
-            yield Signature(f"{label}-{number}", keywords, f"{spelled}|(?=v){version} of the {name}", VERSION)
             joined = "|".join(f"{short}{ending}" for ending in ("", "v", "version", major, f"v{major}"))
-            yield Signature(f"{label}-{number}", joined, f"(?:gnu )?{short} ?{version}", VERSION)
+            forms = {keywords: f"{spelled}|(?=v){version} of the {name}", joined: f"(?:gnu )?{short} ?{version}"}
+            for gate, form in forms.items():
+                yield Signature(f"{label}-{number}", gate, form, VERSION)
+                for scope, scope_word, wording in _VERSION_SCOPES if label in _WITH_LATER_VERSIONS else ():
+                    scoped = f"(?:{form})(?: of the {_LICENSE})? {wording}"
+                    yield Signature(f"{label}-{number}-{scope}", f"{gate} {scope_word}", scoped, VERSION)
 
 
 def _creative_commons() -> Iterator[Signature]:

@@ -18,6 +18,16 @@ NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
     "under the 3-clause BSD license": ["bsd-3-clause"],
     "TOUS DROITS RÉSERVÉS": ["reserved"],
+    "© Все права защищены. Wszelkie prawa zastrzeżone. TÜM HAKLARI SAKLIDIR": ["reserved"] * 3,
+    "GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+    "(at your option) any later version.": ["gpl-3.0-or-later"],
+    "GPL-2.0-only WITH Linux-syscall-note, or LGPL-2.1-or-later": [
+        "gpl-2.0-only", "linux-syscall-note", "lgpl-2.1-or-later"
+    ],
+    "Apache License v2.0 with LLVM Exceptions": ["apache-2.0", "llvm-exception"],
+    "The Clear BSD License and BSD-2-Clause-Patent": ["bsd-3-clause-clear", "bsd-2-clause-patent"],
+    "Open Government Licence - Canada; Open Government Licence v3.0": ["ogl-canada", "ogl-uk-3.0"],
+    "Toute reproduction, même partielle, est interdite.": ["reserved"],
     "Mit freundlichen Grüßen from the general public, who hold an Apache helicopter licence": [],
     "acc by the bcc byway": [],
 }
