@@ -29,11 +29,15 @@ def trial_counts() -> list[Column]:
     return [F.count("*").alias("n_trials"), F.count_if(F.col("score").isNull()).alias("n_failed")]
 
 
+def best_entry(details: Sequence[str] = ()) -> Column:
+    """Aggregate to a struct that describes the best trial. Of several such structs the smallest is the best."""
+    score = F.col("score")
+    return F.min(F.when(score.isNotNull(), F.struct(as_loss(score).alias("loss"), *_FINISHING_ORDER, score, *details)))
+
+
 def best_trial(details: Sequence[str] = ()) -> list[Column]:
     """Aggregate to the id, the score and the ``details`` of the best trial; ties go to the first finished."""
-    score = F.col("score")
-    entry = F.struct(as_loss(score).alias("loss"), *_FINISHING_ORDER, score, *details)
-    best = F.min(F.when(score.isNotNull(), entry))
+    best = best_entry(details)
     names = {"trial_id": "best_trial_id", "score": "best_score"} | {name: name for name in details}
     return [best[field].alias(name) for field, name in names.items()]
 

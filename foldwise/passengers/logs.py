@@ -14,10 +14,7 @@ RUN_FOLD = ["run_id", "fold"]
 RUN_ROW = ["run_id", KEY]
 
 
-def counted_predictions(log: DataFrame) -> DataFrame:
-    """Return each logged prediction that has a probability once, as a tally. This works on a stream too."""
-    return to_tallies(log.filter(F.isnotnull("probability")).dropDuplicates(RUN_ROW), LABEL)
-
-
 def logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counted_predictions(read_table(spark, data_dir, "fold_predictions"))
+    """Return each logged prediction that has a probability once, as a tally."""
+    log = read_table(spark, data_dir, "fold_predictions")
+    return to_tallies(log.filter(F.isnotnull("probability")).dropDuplicates(RUN_ROW), LABEL)

@@ -12,7 +12,7 @@ from foldwise.sources.batch_tables import BatchTable
 from foldwise.sources.pairs import Pair
 from foldwise.sources.tables import SCHEMAS, small_table
 from foldwise.sources.workspace import output_folder, store, temporary_table
-from foldwise.streaming.runner import Pace, run_stream, stream_table, thin_out_copies
+from foldwise.streaming.runner import Pace, run_distinct_stream, stream_table
 
 
 class DeliveryTables:
@@ -74,7 +74,7 @@ def stream_ingest_manifests(
     """
     folder = f"{output_folder(spark, output_dir)}/streams/deliveries"
     tables = DeliveryTables(spark, folder, passenger_format())
-    lines = thin_out_copies(stream_table(spark, data_dir, "manifest_lines", pace).drop("sent_at"))
-    run_stream(lines.dropDuplicates(manifests.LINE), tables.load, folder, pace)
+    lines = stream_table(spark, data_dir, "manifest_lines", pace).drop("sent_at")
+    run_distinct_stream(lines, manifests.LINE, tables.load, folder, pace)
     store(tables.not_loaded(), f"{folder}/not_loaded")
     return tables.accepted().stacked().drop("split")

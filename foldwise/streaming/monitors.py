@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.scores import HARD_VOTE_QUORUM
-from foldwise.operators.metrics import OUTCOMES, count_metrics, outcome_counts
-from foldwise.operators.trials import CONTEST, best_trial, trial_counts
+from foldwise.operators.metrics import OUTCOMES, count_metrics, outcome_counts, to_tallies
+from foldwise.operators.trials import CONTEST, best_entry, trial_counts
 from foldwise.operators.voting import standing_votes, tally_votes
-from foldwise.passengers.logs import RUN_FOLD, RUN_ROW, counted_predictions
+from foldwise.passengers.columns import LABEL
+from foldwise.passengers.logs import RUN_FOLD, RUN_ROW
 from foldwise.sources.batch_tables import KeyedTable
 from foldwise.sources.workspace import output_folder
-from foldwise.streaming.runner import Pace, run_stream, stream_table, thin_out_copies, upsert_stream
+from foldwise.streaming.runner import Pace, Totals, run_stream, stream_table, total_distinct_stream
 
 # The tables of votes grow with the passengers, so they are rewritten as a whole only rarely.
 _BATCHES_PER_MERGE = 256
@@ -25,19 +26,23 @@ def stream_fold_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the outcome counts and the accuracy of each fold current in ``streams/fold_confusion``."""
-    predictions = counted_predictions(thin_out_copies(stream_table(spark, data_dir, "fold_predictions", pace)))
-    counts = predictions.groupBy(RUN_FOLD).agg(*outcome_counts(), F.max("scored_at").alias("last_scored_at"))
-    folds = counts.select(*RUN_FOLD, *OUTCOMES, count_metrics()["accuracy"].alias("accuracy"), "last_scored_at")
-    return upsert_stream(folds, RUN_FOLD, f"{output_folder(spark, output_dir)}/streams/fold_confusion", pace)
+    folder = f"{output_folder(spark, output_dir)}/streams/fold_confusion"
+    tallies = to_tallies(stream_table(spark, data_dir, "fold_predictions", pace).dropna(subset="probability"), LABEL)
+    totals = Totals(sums=outcome_counts(), maxima=[F.max("scored_at").alias("last_scored_at")])
+    counts = total_distinct_stream(tallies, RUN_ROW, RUN_FOLD, totals, folder, pace)
+    return counts.select(*RUN_FOLD, *OUTCOMES, count_metrics()["accuracy"].alias("accuracy"), "last_scored_at")
 
 
 def stream_best_trial(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the best trial of each study and metric current in ``streams/best_trials``."""
+    folder = f"{output_folder(spark, output_dir)}/streams/best_trials"
     log = stream_table(spark, data_dir, "tuning_trials", pace).select(*CONTEST, "trial_id", "score", "finished_at")
-    contests = thin_out_copies(log).dropDuplicates(["trial_id"]).groupBy(CONTEST).agg(*trial_counts(), *best_trial())
-    return upsert_stream(contests, CONTEST, f"{output_folder(spark, output_dir)}/streams/best_trials", pace)
+    totals = Totals(sums=trial_counts(), minima=[best_entry().alias("best")])
+    contests = total_distinct_stream(log, ["trial_id"], CONTEST, totals, folder, pace)
+    best = {"best_trial_id": F.col("best.trial_id"), "best_score": F.col("best.score")}
+    return contests.withColumns(best).drop("best")
 
 
 def stream_vote_tally(

@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.sources.batch_tables import BatchTable, KeyedTable
 from foldwise.sources.tables import SCHEMAS, small_table, table_path
@@ -18,6 +18,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_IS_NEW = "_is_new"
 _starting = threading.Lock()
 
 
@@ -33,6 +34,15 @@ class Pace:
     interval: str | None = None
 
 
+@dataclass(frozen=True)
+class Totals:
+    """Named aggregates, by how their results for two micro-batches are merged."""
+
+    sums: Sequence[Column] = ()
+    minima: Sequence[Column] = ()
+    maxima: Sequence[Column] = ()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """Read the files of a table, as they appear, under its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
@@ -42,19 +52,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def thin_out_copies(stream: DataFrame) -> DataFrame:
-    """Drop the repeated rows within each Arrow batch, ahead of a ``dropDuplicates``.
-
-    On a stream, that one does not aggregate before it shuffles, so all copies of a row would go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
 def run_stream(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace, mode: str = "append") -> None:
     """Hand each micro-batch with its number to ``handle``; after a restart the last may come again.
 
@@ -68,6 +65,45 @@ def run_stream(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace,
     _run(stream, handle_computed, folder, pace, mode)
 
 
+def run_distinct_stream(stream: DataFrame, key: Sequence[str], handle: BatchHandler, folder: str, pace: Pace) -> None:
+    """Like ``run_stream``, but hand on a row only once, when it first comes. Rows with one ``key`` are copies.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies would go to one task. Aggregations
+    merge them before the shuffle. The state holds just each key with the times of the first and the last
+    micro-batch that brought it. A micro-batch has one time, also when it is repeated, so equal times mean new.
+    """
+    arrivals = stream.select(*key, F.current_timestamp().alias("_batch_time")).groupBy(*key)
+    new_keys = arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias(_IS_NEW)).filter(_IS_NEW)
+
+    def handle_new(rows_and_keys: DataFrame, batch: int) -> None:
+        values = (F.first(name, ignorenulls=True).alias(name) for name in rows_and_keys.columns if name not in key)
+        with temporary_table(rows_and_keys.groupBy(*key).agg(*values).filter(_IS_NEW).select(stream.columns)) as rows:
+            handle(rows, batch)
+
+    _run(stream.unionByName(new_keys, allowMissingColumns=True), handle_new, folder, pace, "update")
+
+
+def total_distinct_stream(
+    stream: DataFrame, key: Sequence[str], groups: Sequence[str], totals: Totals, folder: str, pace: Pace
+) -> DataFrame:
+    """Keep ``totals`` of the distinct rows in a table with a row per group, and return that table.
+
+    A micro-batch reads only the buckets of the groups for which it brings new rows, and upserts only those groups.
+    """
+    spark, measures = stream.sparkSession, [*totals.sums, *totals.minima, *totals.maxima]
+    schema = stream.groupBy(*groups).agg(*measures).schema
+    merges = [F.sum] * len(totals.sums) + [F.min] * len(totals.minima) + [F.max] * len(totals.maxima)
+    merged = [merge(name).alias(name) for merge, name in zip(merges, schema.names[len(groups) :])]
+    table = KeyedTable(spark, folder, schema, groups, bucket_by=groups)
+
+    def add(rows: DataFrame, batch: int) -> None:
+        earlier = table.read_matching(rows.select(*groups), before=batch)
+        table.upsert(rows.groupBy(*groups).agg(*measures).unionByName(earlier).groupBy(*groups).agg(*merged), batch)
+
+    run_distinct_stream(stream, key, add, folder, pace)
+    return table.read()
+
+
 def append_stream(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
     """Append what ``transform`` makes of each batch of a stateless stream exactly once; return the table."""
     spark = stream.sparkSession

@@ -46,6 +46,15 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_late_files(spark, odd_table
     assert_same_rows(job(spark, data_dir, out, pace=pace), run_sql(STREAMS[job], data_dir))
 
 
+@pytest.mark.parametrize("job", [monitors.stream_fold_confusion, monitors.stream_best_trial])
+def test_floods_of_copies_count_once_within_and_across_batches(spark, odd_tables, tmp_path, out, job):
+    name = STREAMED_TABLES[job]
+    rows = odd_tables[name]
+    for part, arriving in enumerate([rows[::2] + rows[:1] * 5000, rows + rows[1:2] * 5000, rows]):
+        data_dir = write_tables(tmp_path / "data", {name: arriving}, part)
+    assert_same_rows(job(spark, data_dir, out, pace=Pace(files_per_batch=1)), run_sql(STREAMS[job], data_dir))
+
+
 def test_lines_wait_for_their_header(spark, odd_tables, tmp_path, out):
     lines = odd_tables["manifest_lines"]
     data_dir = write_tables(tmp_path / "data", {"manifest_lines": [line for line in lines if line["line_no"] != 1]})
