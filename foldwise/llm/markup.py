@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -19,6 +20,7 @@ TEXT_TAGS = frozenset(
     "fieldset table caption tr th".split()
 )
 RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _SILENT_INLINE_TAGS = frozenset("button label svg canvas object audio video".split())
 _VOID_TAGS = frozenset("area base col embed img input link meta source track wbr html head body".split())
@@ -34,7 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 # A name with one of these describes the page around an element, as in "has-sidebar" or "tag-social".
-_STATE_WORDS = frozenset("has no with without tag category".split())
+_STATE_WORDS = frozenset("has no with without tag category open closed enabled disabled".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.DOTALL
@@ -44,13 +46,24 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # It differs from page to page in "post-1234", whereas the number in "col-8" is part of the layout.
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond all code points already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
+
+class _Description(NamedTuple):
+    """What attributes tell: an element's first class or id, and the words by which they name it as furniture."""
+
+    name: str = ""
+    furniture_words: frozenset[str] = frozenset()
+    is_hidden: bool = False
+    is_main: bool = False
 
 
 @dataclass(slots=True)
 class Element:
     """A block element. Its ``role`` hashes its path from the root, and is the same on pages of one layout.
 
-    A leaf holds no other element than perhaps a single paragraph.
+    A leaf holds no other element than perhaps a single paragraph. A header is furniture for no other reason.
     """
 
     parent: int
@@ -58,6 +71,8 @@ class Element:
     name: str
     place: int
     is_furniture: bool
+    is_header: bool = False
+    is_main: bool = False
     is_leaf: bool = True
     role: int = ROOT_ROLE
 
@@ -92,7 +107,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
             reader.close(tag)
         elif tag not in RAW_TAGS:
             reader.open(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not _closes_itself(attributes):
             end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
     reader.add_text(html[at:])
@@ -110,7 +125,7 @@ class _Reader:
 
     def add_text(self, source: str) -> None:
         if not self._silent_depth:
-            text = unescape(source)
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source) if "&#" in source else source)
             self._parts.append(text)
             self._link_chars += len(text.strip()) * self._in_link
             self._after_break = self._after_break and text.isspace()
@@ -133,7 +148,7 @@ class _Reader:
             self._after_break = True
         elif self._silent_depth:
             self._silent_depth += tag == self._silent_tag
-        elif (tag in _SILENT_INLINE_TAGS or _describe(attributes)[1]) and not attributes.endswith("/"):
+        elif self._is_silent(tag, attributes) and not _closes_itself(attributes):
             self._silent_tag, self._silent_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -150,15 +165,26 @@ class _Reader:
         elif tag == "p":
             self.end_block()
 
+    def _is_silent(self, tag: str, attributes: str) -> bool:
+        """A name marks no furniture in a listing, where it colours code, nor on a link or stress amid a sentence."""
+        described = _describe(tag, attributes)
+        if tag in _SILENT_INLINE_TAGS or described.is_hidden:
+            return True
+        if not described.furniture_words or self._n_open["pre"]:
+            return False
+        return tag in ("span", "ins") or not any(map(str.strip, self._parts))
+
     def _open_element(self, tag: str, attributes: str) -> None:
         self.end_block()
         ended = ["p", *_IMPLIED_ENDS.get(tag, "").split()]
         while self.elements[self._open[-1]].tag in ended:
             self._pop()
-        name, is_furniture = _describe(attributes)
-        parent = self._open[-1]
+        name, reasons, is_hidden, is_main = _describe(tag, attributes)
+        reasons |= FURNITURE_TAGS & {tag}
+        parent, place = self._open[-1], self._next_place()
+        is_furniture, is_header = is_hidden or bool(reasons), not is_hidden and reasons == {"header"}
         self.elements[parent].is_leaf = tag == "p" and parent == len(self.elements) - 1
-        self.elements.append(Element(parent, tag, name, self._next_place(), is_furniture or tag in FURNITURE_TAGS))
+        self.elements.append(Element(parent, tag, name, place, is_furniture, is_header, is_main or tag == "main"))
         self._open.append(len(self.elements) - 1)
         self._n_open[tag] += 1
 
@@ -173,22 +199,32 @@ class _Reader:
         return len(self.elements) + len(self.blocks)
 
 
-def _describe(source: str) -> tuple[str, bool]:
-    """Return an element's first class or id, and whether it is hidden or named as furniture."""
+def _closes_itself(attributes: str) -> bool:
+    """A slash that ends an unquoted value, as in ``src=//host/``, belongs to that value."""
+    return attributes.endswith("/") and attributes[-2:-1] in "\"' \t\r\n"
+
+
+def _describe(tag: str, source: str) -> _Description:
     if not source:
-        return "", False
+        return _Description()
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    # The id of a heading spells out its text, as in "social-media".
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(name, "") for name in naming).split()
+    words = frozenset().union(*map(_furniture_words, names), _FURNITURE_WORDS & {attributes.get("id")})
+    if tag in HEADINGS or tag in ("tr", "th"):
+        words -= {"header"}
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     is_hidden |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_hidden or any(map(_names_furniture, names))
+    name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
+    return _Description(name, words, is_hidden, attributes.get("role") == "main")
 
 
-def _names_furniture(name: str) -> bool:
+def _furniture_words(name: str) -> set[str]:
     # Letters between digits belong to a generated name, such as "c3ad9", and mean nothing.
     parts = (part.rstrip("0123456789") for part in re.split("[-_]", name))
     words = {word.lower() for part in parts if part.isalpha() for word in _NAME_WORD.findall(part)}
-    return not words.isdisjoint(_FURNITURE_WORDS) and words.isdisjoint(_STATE_WORDS)
+    return words & _FURNITURE_WORDS if words.isdisjoint(_STATE_WORDS) else set()
 
 
 def _assign_roles(elements: list[Element]) -> None:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from math import sqrt
 
-from foldwise.llm.markup import LAYOUT_TAGS, Block, parse, token_of
+from foldwise.llm.markup import HEADINGS, LAYOUT_TAGS, Block, parse, token_of
 
 # A text is part of the template if its element always holds it and this many pages show that. If it only
 # occurs wherever some other elements do, chance is harder to rule out.
@@ -17,7 +17,6 @@ MIN_PAGES_OTHERWISE = 8
 _MARKED_WEIGHT = 3
 # How much less a slot counts that the template does not know.
 _UNKNOWN_WEIGHT = 0.25
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Page:
@@ -74,9 +73,17 @@ class Page:
         while slot:
             records.discard(self.elements[slot].role)
             slot = self.elements[slot].parent
+        if self.elements[main].tag == "article":
+            # By the HTML standard, articles within an article are related ones, such as comments.
+            records |= {element.role for element in self.elements if element.tag == "article"}
         for number, element in enumerate(self.elements[main:], main):
             inside[number] = number == main or inside[element.parent] and element.role not in records
         kept = [block for block in free if inside[block.element] and not self._is_link_list(block)]
+        if kept:
+            kept += [block for block in self._header_titles() if inside[block.element]]
+            kept.sort(key=lambda block: block.place)
+        while len(kept) > 1 and self._heads_what_is_left_out(kept[-1], kept[-2], main):
+            kept.pop()
         if kept and all(self._tag(block) != "h1" for block in kept):
             earlier = (block for block in self.blocks if block.place < kept[0].place)
             kept[:0] = [block for block in earlier if self._is_title(block, main, inside, fixed)][-1:]
@@ -130,7 +137,7 @@ class Page:
             here = role_chars[element.role] / self.n_of_role[element.role]
             usually = slot_chars.get(element.role, _UNKNOWN_WEIGHT * here)
             is_headed = number in headed or element.parent > 0 and element.parent in headed
-            n_marks = is_headed + (self.article[number] is not None or element.tag == "main")
+            n_marks = is_headed + (self.article[number] is not None or element.is_main)
             return sqrt(usually * (here + 1)) * _MARKED_WEIGHT**n_marks, own_chars[number]
 
         return max((number for number in sorted(set(self.holder)) if not self.in_furniture[number]), key=rating)
@@ -153,22 +160,53 @@ class Page:
         return slot
 
     def _unmask_wrappers(self) -> None:
-        """A container with the headline and most of the text wraps the page, and so does a form with nearly all."""
-        chars, has_main = [0] * len(self.elements), [element.tag in ("h1", "main") for element in self.elements]
+        """Find the containers that wrap the page, whatever their names.
+
+        They hold the main element, or the headline and most of the text. A form also does if it holds nearly all
+        the text, or other furniture while nothing but furniture stands outside.
+        """
+        chars, holds_furniture = [0] * len(self.elements), [False] * len(self.elements)
+        has_main = [element.is_main for element in self.elements]
+        has_headline = [element.tag == "h1" for element in self.elements]
         for block in self.blocks:
             chars[block.element] += len(block.text)
+        has_prose = [count > 0 for count in chars]
         for number in range(len(self.elements) - 1, 0, -1):
-            chars[self.elements[number].parent] += chars[number]
-            has_main[self.elements[number].parent] |= has_main[number]
-        for element, own, is_headed in zip(self.elements, chars, has_main):
-            if element.tag in LAYOUT_TAGS or element.tag == "form":
-                is_page_form = element.tag == "form" and not element.is_leaf and own > 0.9 * chars[0]
-                element.is_furniture &= not (is_page_form or is_headed and 2 * own > chars[0])
+            element = self.elements[number]
+            chars[element.parent] += chars[number]
+            has_main[element.parent] |= has_main[number]
+            has_headline[element.parent] |= has_headline[number]
+            has_prose[element.parent] |= has_prose[number] and not element.is_furniture
+            holds_furniture[element.parent] |= holds_furniture[number] or element.is_furniture
+        for number, element in enumerate(self.elements):
+            if element.is_furniture and (element.tag in LAYOUT_TAGS or element.tag == "form"):
+                wraps = has_main[number] or has_headline[number] and 2 * chars[number] > chars[0]
+                if element.tag == "form" and not element.is_leaf:
+                    wraps |= chars[number] > 0.9 * chars[0] or holds_furniture[number] and not has_prose[0]
+                element.is_furniture = not wraps
+
+    def _header_titles(self) -> list[Block]:
+        """Return the highest heading of each header within an article. Bylines and the like stay furniture."""
+        header_of, headings = {}, defaultdict(list)
+        for number, element in enumerate(self.elements[1:], 1):
+            if not element.is_furniture:
+                header_of[number] = header_of.get(element.parent)
+            elif element.is_header and self.article[number] and not self.in_furniture[element.parent]:
+                header_of[number] = number
+        for block in self.blocks:
+            if header_of.get(block.element) and self._tag(block) in HEADINGS:
+                headings[header_of[block.element]].append(block)
+        return [min(blocks, key=self._tag) for blocks in headings.values()]
+
+    def _heads_what_is_left_out(self, last: Block, previous: Block, main: int) -> bool:
+        """Tell whether the last block is the heading of a box of its own, of which nothing else was kept."""
+        box = self.elements[last.element].parent
+        return self._tag(last) in HEADINGS - {"h1"} and box != main and self.elements[box].place > previous.place
 
     def _is_link_list(self, block: Block) -> bool:
         tag = self._tag(block)
         most_links = (0.5 if tag in LAYOUT_TAGS else 0.8) * len(block.text)
-        return block.link_chars > most_links and tag != "p" and tag not in _HEADINGS
+        return block.link_chars > most_links and tag != "p" and tag not in HEADINGS
 
     def _is_title(self, block: Block, main: int, inside: list[bool], fixed: set[int]) -> bool:
         """The headline may stand in the article's own header, or just outside the slot."""

@@ -93,6 +93,24 @@ def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, t
         ("<div class=text><div><p>Each in</p></div><div><p>a wrapper</p></div></div>", "Each in\n\na wrapper"),
         ("<div class=col-4><h3>Aside</h3></div><div class=col-8><h2>Title</h2><p>Text</div>", "Title\n\nText"),
         ("<div class=box><h1>Title</h1><p>Text</div><div class=box><h3>More</h3><p>Other</div>", "Title\n\nText"),
+        ('<p>See <a class="related" href=x>this</a> <span class="ad">Buy</span> too', "See this too"),
+        ('<pre><code>x = 1 <span class="code-comment"># why</span></code></pre>', "x = 1 # why"),
+        ('<h2 id="social-media">Social media</h2><table><tr class="header"><th>Name</table>', "Social media\n\nName"),
+        (
+            "<header><h1>Site</h1></header><article><header><h4>Sport</h4><h2>Title</h2></header><p>Text</p>"
+            "<section><header><h3>Part</h3></header><p>More</p></section></article>",
+            "Title\n\nText\n\nPart\n\nMore",
+        ),
+        (
+            "<article><h1>Title</h1><p>Some text</p><section><h2>Thoughts</h2><article><p>Remark</article></section>",
+            "Title\n\nSome text",
+        ),
+        ("<form><div id=menu>Home</div><div><p>Text</div></form><footer>A long footer</footer>", "Text"),
+        ('<div class="content-sidebar"><main><p>Text</main></div><footer>A long footer</footer>', "Text"),
+        ('<article class="post comments-open"><p>Text</article>', "Text"),
+        ("<div role=main><h2>Title</h2><p>Text</div><div class=x><h2>Other</h2><p>Longer</div>", "Title\n\nText"),
+        ('<script src=//example.com/>code()</script><script src="a.js"/><p>Text', "Text"),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER} A", id="endless references"),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000 + '<a href="', "deep", id="deeply nested"),
     ],
 )
