@@ -16,7 +16,7 @@ from foldwise.checks import require_free_names, require_integer
 from foldwise.functions.cells import quotient, row_sum
 from foldwise.functions.seeded import DEFAULT_SEED, portable_order, random_bits
 from foldwise.operators.lookup import lookup
-from foldwise.operators.running import with_position, with_running_totals
+from foldwise.operators.running import with_position, with_random_position, with_running_totals
 from foldwise.sources.workspace import materialize
 
 FIT = "fit"
@@ -38,8 +38,7 @@ def with_contiguous_folds(df: DataFrame, key: str, n_folds: int = 5) -> DataFram
 def with_shuffled_folds(df: DataFrame, key: str, n_folds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a random ``fold``; the sizes of the folds differ by at most one."""
     require_integer("number of folds", n_folds, at_least=2)
-    shuffled = with_position(df, [random_bits(seed, key), key])
-    return _assign(shuffled, fold=_dealt(F.col("position"), n_folds))
+    return _assign(_shuffle_within_classes(df, key, None, seed), fold=_dealt(F.col("position"), n_folds))
 
 
 def stable_fold(key: str, n_folds: int = 10, seed: int = DEFAULT_SEED) -> Column:
@@ -76,7 +75,9 @@ def with_nested_folds(
 ) -> DataFrame:
     """Add ``outer_fold`` and ``inner_fold``, two stratified splits that cross each other evenly."""
     require_integer("number of folds", n_folds, at_least=2)
-    shuffled = with_position(df.withColumn("_order", portable_order(seed, key)), ["_order", key], [label])
+    hashed = df.withColumn("_order", portable_order(seed, key))
+    share = F.conv(F.substring("_order", 1, 8), 16, 10).cast("bigint") / float(1 << 32)
+    shuffled = with_random_position(hashed, ["_order", key], share, label, per_class=True)
     position = F.col("position")
     outer_fold, inner_fold = _dealt(position, n_folds), _dealt(quotient(position, n_folds), n_folds)
     return _assign(shuffled.drop("_order"), outer_fold=outer_fold, inner_fold=inner_fold)
@@ -114,8 +115,9 @@ def with_sample_ladder(
     return _assign(_shuffle_within_classes(df, key, label, seed), first_rung=first_rung)
 
 
-def _shuffle_within_classes(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
-    return with_position(df, [label, random_bits(seed, key), key])
+def _shuffle_within_classes(df: DataFrame, key: str, label: str | None, seed: int) -> DataFrame:
+    lot = random_bits(seed, key)
+    return with_random_position(df, [lot, key], F.shiftright(lot, 32) / float(1 << 32) + 0.5, label)
 
 
 def _assign(positioned: DataFrame, **columns: Column) -> DataFrame:

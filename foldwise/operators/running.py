@@ -9,10 +9,11 @@ how even the slices are, never the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from foldwise.checks import require_free_names
 from foldwise.functions.cells import constant_array
@@ -41,13 +42,25 @@ def with_position(df: DataFrame, order: Order, groups: Sequence[str] = ()) -> Da
         columns = {"position": F.coalesce("_rows_before", F.lit(0)), "group_rows": F.col("_rows_total")}
         return counted.withColumns(columns).drop("_rows_before", "_rows_total")
 
-    sliced = _with_slices(df, order, df.count())
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order)) - 1
-    position = constant_array(starts, "bigint")[F.col(_SLICE)] + in_slice
-    columns = {"position": position, "group_rows": F.lit(starts[-1]).cast("bigint")}
-    return sliced.withColumns(columns).drop(_SLICE)
+    return _numbered(_with_slices(df, order, df.count()), order)
+
+
+def with_random_position(
+    df: DataFrame, order: Order, share: Column, label: str | None = None, *, per_class: bool = False
+) -> DataFrame:
+    """Like ``with_position``, for an order by a hash, which cuts evenly without a count or a sample.
+
+    ``share`` is uniform in [0, 1) and never decreases along ``order``. The classes of a ``label`` follow one
+    another, or with ``per_class`` are groups of their own. Only those of a boolean label are known beforehand,
+    so for any other the cut points are sampled after all.
+    """
+    if label and not isinstance(df.schema[label].dataType, BooleanType):
+        return with_position(df, order, [label]) if per_class else with_position(df, [label, *order])
+    require_free_names(df, ["position", "group_rows"])
+    n_slices = _most_slices(df.sparkSession)
+    class_number = F.coalesce(F.col(label).cast("int") + 1, F.lit(0)) if label else F.lit(0)
+    sliced = df.withColumn(_SLICE, class_number * n_slices + F.floor(share * n_slices).cast("int"))
+    return _numbered(sliced, order, n_slices if per_class else None)
 
 
 def with_running_totals(
@@ -62,8 +75,8 @@ def with_running_totals(
     ``combine`` is ``sum``, ``min`` or ``max``. Before the first row of a group it gives null. The other
     arguments are as for ``with_position``. If all groups are counted to be small, a plain window does.
     """
-    n_rows, limit = df.count(), WINDOW_ROWS.of(df.sparkSession)
-    if n_rows > limit and not df.groupBy(*groups).count().filter(F.col("count") > limit).isEmpty():
+    n_rows, largest_group = df.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    if n_rows and largest_group > WINDOW_ROWS.of(df.sparkSession):
         sliced = _with_slices(df, [F.xxhash64(*groups), *order] if groups else order, n_rows)
         return _carry_across_slices(sliced, order, groups, measures, combine)
 
@@ -74,6 +87,19 @@ def with_running_totals(
     return df.withColumns(before | totals)
 
 
+def _numbered(sliced: DataFrame, order: Order, slices_per_group: int | None = None) -> DataFrame:
+    """Number the rows of each slice on from the earlier slices of its group. By default all slices are one group."""
+    counts = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+    starts, totals = [], []
+    for group in batched(sizes, slices_per_group or len(sizes)):
+        starts += accumulate(group[:-1], initial=0)
+        totals += [sum(group)] * len(group)
+    start, total = (constant_array(values, "bigint")[F.col(_SLICE)] for values in (starts, totals))
+    in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order)) - 1
+    return sliced.withColumns({"position": start + in_slice, "group_rows": total}).drop(_SLICE)
+
+
 def _carry_across_slices(
     sliced: DataFrame,
     order: Order,
@@ -124,9 +150,8 @@ def _with_slices(df: DataFrame, order: Order, n_rows: int) -> DataFrame:
 def _cut_points(keyed: DataFrame, n_rows: int) -> tuple[Column, int]:
     """Pick evenly spaced keys from a sample whose size depends on the number of slices only."""
     spark = keyed.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     worthwhile = 1 + SLICES_PER_TASK * n_rows // WINDOW_ROWS.of(spark)
-    n_slices = min(worthwhile, SLICES_PER_TASK * tasks, MAX_SLICES)
+    n_slices = min(worthwhile, _most_slices(spark))
 
     sample = keyed.sample(min(1.0, n_slices * SAMPLED_KEYS_PER_SLICE / max(n_rows, 1)), seed=0)
     step = max(1, min(SAMPLED_KEYS_PER_SLICE, n_rows // n_slices))
@@ -134,3 +159,8 @@ def _cut_points(keyed: DataFrame, n_rows: int) -> tuple[Column, int]:
     cuts = sample.agg(spaced.alias("cuts"))
     text, n_cuts = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
     return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), n_cuts
+
+
+def _most_slices(spark: SparkSession) -> int:
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(SLICES_PER_TASK * tasks, MAX_SLICES)

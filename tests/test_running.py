@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.running import with_position, with_running_totals
+from foldwise.operators.running import with_position, with_random_position, with_running_totals
 from tests.support import assert_same_rows, physical_plan, session_conf
 
 ORDER = ["x", "moment", "id"]
@@ -27,6 +27,16 @@ def test_positions_equal_a_plain_window(rows, groups):
     assert_same_rows(with_position(rows, ORDER, groups), rows.withColumns(expected))
 
 
+@pytest.mark.parametrize(("label", "per_class"), [(None, False), ("flag", False), ("flag", True), ("g", True)])
+def test_positions_in_a_hashed_order_equal_a_plain_window(rows, label, per_class):
+    drawn = rows.withColumns({"share": F.pmod(F.xxhash64("id"), F.lit(100)) / 100, "flag": F.col("x") > 0})
+    classes, order = [label] if label else [], ["share", "id"]
+    group = Window.partitionBy(classes if per_class else [])
+    position = F.row_number().over(group.orderBy(*classes, *order)) - 1
+    expected = drawn.withColumns({"position": position, "group_rows": F.count("*").over(group)})
+    assert_same_rows(with_random_position(drawn, order, F.col("share"), label, per_class=per_class), expected)
+
+
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("combine", [F.sum, F.min])
 def test_running_totals_equal_a_plain_window(rows, combine):
