@@ -54,6 +54,14 @@ def test_the_trees_of_a_forest_differ_even_if_all_see_every_feature(training):
     assert len({tuple(tree.featureImportances) for tree in model.trees}) == 4
 
 
+def test_rows_that_merge_well_are_dealt_to_fewer_partitions(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.training_set.ROWS_PER_PARTITION", 100)
+    rows = spark.range(800).selectExpr("id", "string(id % 5) AS c", "id % 2 = 0 AS y")
+    training = FoldedTable.split(rows, "id", "y", n_folds=2).training_set()
+    assert (training.n_merged, training.rows_by_fold) == (10, [400, 400])
+    assert training.merged.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_equal_rows_are_merged(training):
     assert training.n_rows == 900 > training.merged.count()
 
