@@ -89,6 +89,7 @@ def total_distinct_stream(
     """Keep ``totals`` of the distinct rows in a table with a row per group, and return that table.
 
     A micro-batch reads only the buckets of the groups for which it brings new rows, and upserts only those groups.
+    The columns ``groups`` must not hold nulls.
     """
     spark, measures = stream.sparkSession, [*totals.sums, *totals.minima, *totals.maxima]
     schema = stream.groupBy(*groups).agg(*measures).schema
