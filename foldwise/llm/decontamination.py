@@ -2,7 +2,9 @@
 
 Of the k-grams in every stretch of ``window`` words, the one with the smallest hash is a fingerprint. A stretch
 that a document shares with an item thus has the same fingerprint at the same place in both. Fingerprints are
-joined, and each hit is extended word by word to see whether a whole window matches, so the result is exact.
+joined, and each hit is extended to the windows around it, which are compared by their words, so the result is exact.
+
+Every join is many-to-one. A stock phrase of many items and many documents thus never pairs them all.
 """
 
 from __future__ import annotations
@@ -18,20 +20,15 @@ from foldwise.checks import require_integer
 from foldwise.llm.arrays import run_bounds, text_slices
 from foldwise.llm.documents import ROW_KEY, text_hash, text_or_empty, texts_of, with_decisions
 from foldwise.llm.words import BETWEEN_PUNCTUATION, Words, gram_hashes
-from foldwise.operators.lookup import lookup, measure_bytes
-from foldwise.session import BROADCAST_BYTES
+from foldwise.operators.lookup import lookup
+from foldwise.session import run_concurrently
 from foldwise.sources.tables import spread
 from foldwise.sources.workspace import materialize
 
 # The bit filter that spares hopeless fingerprints the join has at most this many 64-bit words (16 MB).
 _MAX_FILTER_WORDS = 1 << 21
-_FINGERPRINTS = (
-    "n_words bigint, "
-    "fingerprints array<struct<reach: bigint, hash: bigint, at: bigint, before: string, gram: string, after: string>>"
-)
-_FINGERPRINT_TYPE = pa.struct(
-    {"reach": "int64", "hash": "int64", "at": "int64", "before": "string", "gram": "string", "after": "string"}
-)
+_FINGERPRINTS = "n_words bigint, fingerprints array<struct<reach: int, hash: bigint, first: bigint, context: string>>"
+_FINGERPRINT_TYPE = pa.struct({"reach": "int32", "hash": "int64", "first": "int64", "context": "string"})
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
@@ -48,25 +45,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     require_integer("window", window, 1)
     items = materialize(_item_fingerprints(benchmark, window))
-    scanned = materialize(_document_fingerprints(documents, items, window))
-
-    # With a benchmark too large to broadcast, adaptive execution splits the partitions of hot fingerprints.
-    seeds = scanned.filter(F.size("fingerprints") > 0).select(*ROW_KEY, F.inline("fingerprints")).drop("hash")
-    item_seeds = items.drop("hash").withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    is_small = measure_bytes(item_seeds) <= BROADCAST_BYTES.of(documents.sparkSession)
-    hits = seeds.join(F.broadcast(item_seeds) if is_small else item_seeds.hint("merge"), ["reach", "gram"])
-
-    start = F.col("at") - _common_words(F.reverse(_words("before")), F.reverse(_words("item_before")))
-    end = F.col("at") + F.size(_words("gram")) + _common_words(_words("after"), _words("item_after"))
-    matches = hits.withColumn("span", F.struct(start.alias("start"), end.alias("end")))
-    matches = matches.filter(F.col("span.end") - F.col("span.start") >= F.col("needed"))
-    found = matches.groupBy(*ROW_KEY).agg(
-        _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    scanned, fingerprints, (passages, owners) = run_concurrently(
+        documents.sparkSession,
+        lambda: materialize(_document_fingerprints(documents, items, window)),
+        lambda: materialize(items.groupBy("reach", "hash").agg(F.collect_set("length").alias("lengths"))),
+        lambda: _item_passages(items),
+    )
+
+    seeds = scanned.select("row", F.inline("fingerprints"))
+    hits = lookup(seeds, fingerprints, ["reach", "hash"], spread_by="row").withColumn("length", F.explode("lengths"))
+    matches = lookup(_extended(hits, "row"), passages, ["passage"], spread_by="row").dropna(subset="owners")
+    by_owners = matches.groupBy("row", "owners").agg(F.collect_set("span").alias("spans"))
+    matched = F.flatten(F.collect_list("spans"))
+    found = lookup(by_owners, owners, ["owners"], spread_by="row").groupBy("row").agg(
+        F.sort_array(matched["start"]).alias("starts"),
+        F.sort_array(matched["end"]).alias("ends"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
 
-    rows = lookup(scanned.drop("fingerprints"), materialize(found), ROW_KEY, spread_by="row")
-    spans = F.coalesce("spans", F.array())
+    rows = lookup(scanned.drop("fingerprints"), materialize(found), ["row"], spread_by="row")
+    spans = F.coalesce(_merged("starts", "ends"), F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return rows.select(
         *ROW_KEY,
@@ -114,8 +112,19 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     listed = items.mapInArrow(fingerprint, f"item_id string, own bigint, {_FINGERPRINTS}")
-    rows = listed.select("item_id", "own", F.least("n_words", F.lit(window)).alias("needed"), F.inline("fingerprints"))
-    return rows.filter(F.col("reach") == F.col("own")).drop("own", "at").distinct()
+    length = F.least("n_words", F.lit(window)).cast("int")
+    rows = listed.select("item_id", "own", length.alias("length"), F.inline("fingerprints"))
+    return rows.filter(F.col("reach") == F.col("own")).drop("own")
+
+
+def _item_passages(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return each ``passage`` with a digest of its ``owners``, and each such digest with the ``item_ids``.
+
+    Neighbouring windows mostly have the same owners, so a document fetches their list only once.
+    """
+    listed = _extended(items, "item_id").groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    passages = materialize(listed.withColumn("owners", F.unhex(F.sha1(F.to_json("item_ids")))))
+    return passages.drop("item_ids"), materialize(passages.drop("passage").distinct())
 
 
 def _document_fingerprints(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
@@ -141,11 +150,11 @@ def _document_fingerprints(documents: DataFrame, items: DataFrame, window: int)
 
 
 def _fingerprints(words: Words, reaches: Sequence[int], window: int, bit_filter: np.ndarray | None) -> pa.Array:
-    """List each text's fingerprints, with as many words around them as a window could cover."""
+    """List each text's fingerprints with their ``context``: the words, from ``first`` on, that a match could cover."""
     word_hashes, lengths = words.hashes(), words.per_text
     text_ends, found = np.repeat(words.bounds[1:], lengths), [[] for _ in lengths]
     for reach in reaches:
-        k = reach // 2 + 1
+        k, longest = reach // 2 + 1, min(2 * reach - 1, window)
         grams = gram_hashes(word_hashes, k).view(np.int64)
         chosen = winnow(grams, reach - k + 1)
         chosen = chosen[np.arange(len(chosen)) + reach <= text_ends[: len(chosen)]]
@@ -155,29 +164,27 @@ def _fingerprints(words: Words, reaches: Sequence[int], window: int, bit_filter:
             bits = (1 << (hashes & 63)) | (1 << (hashes >> 6 & 63))
             chosen = chosen[bit_filter[hashes >> 12 & (len(bit_filter) - 1)] & bits == bits]
         for at, text, gram in zip(chosen.tolist(), words.text_of(chosen).tolist(), grams[chosen].tolist()):
-            first, end = words.bounds[text : text + 2].tolist()
-            before, after = words.phrase(max(first, at + k - window), at), words.phrase(at + k, min(end, at + window))
-            found[text].append((reach, gram, at - first, before, words.phrase(at, at + k), after))
+            start, end = words.bounds[text : text + 2].tolist()
+            first = max(start, at + k - longest)
+            found[text].append((reach, gram, first - start, words.phrase(first, min(end, at + longest))))
     return pa.array(found, pa.list_(_FINGERPRINT_TYPE))
 
 
-def _words(phrase: str) -> Column:
-    return F.array_remove(F.split(phrase, " "), "")
-
-
-def _common_words(left: Column, right: Column) -> Column:
-    """Count the words with which two lists both begin."""
-    equal = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(equal, False), False) - 1
-
-
-def _merged(spans: Column) -> Column:
-    """Merge sorted spans that touch or overlap."""
+def _extended(fingerprints: DataFrame, owner: str) -> DataFrame:
+    """Return ``owner``, ``passage`` and ``span`` for all runs of ``length`` words in each fingerprint's context."""
+    length = F.col("length")
+    around = fingerprints.withColumn("words", F.split("context", " ")).filter(F.size("words") >= length)
+    shifted = around.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
+    start = F.col("first") + F.col("shift")
+    return shifted.select(
+        owner,
+        F.array_join(F.slice("words", F.col("shift") + 1, length), " ").alias("passage"),
+        F.struct(start.alias("start"), (start + length).alias("end")).alias("span"),
+    )
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        extended = F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.concat(merged, F.array(span)))
 
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+def _merged(starts: str, ends: str) -> Column:
+    """Merge spans that touch or overlap. With starts and ends each sorted, a gap is an end before the next start."""
+    opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

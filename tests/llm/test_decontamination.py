@@ -64,3 +64,19 @@ def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(rows, benchmark(spark, [(1, QUESTION)])).collect()
     assert in_any_order(kept) == in_any_order((*row, "contaminated") for row in ODD_ROWS)
     assert drop_contaminated(rows, benchmark(spark, [])).count() == len(ODD_ROWS) + 2
+
+
+def test_a_stock_phrase_of_many_items_and_documents_hits_only_where_it_goes_on_alike(spark):
+    opening = prose("stock phrase", 12)
+    items = [(number, f"{opening} item{number}") for number in range(20_000)]
+    rows = [(number, f"{opening} {'other' if number % 1000 else 'item'}{number}") for number in range(20_000)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).filter("n_hit > 0")
+    expected = [(number, 13, [str(number)]) for number in range(0, 20_000, 1000)]
+    assert in_any_order(found.select("doc_id", "n_hit", "item_ids").collect()) == in_any_order(expected)
+
+
+def test_spans_merge_where_they_touch_or_nest_however_many_a_text_has(spark):
+    items = [(1, "a b c"), (2, "b"), (3, "d")]
+    found = find_contamination(documents(spark, [(1, "a b c d gap " * 50_000)]), benchmark(spark, items)).first()
+    assert list(map(tuple, found.spans)) == [(start, start + 4) for start in range(0, 250_000, 5)]
+    assert (found.n_hit, found.item_ids) == (200_000, ["1", "2", "3"])
