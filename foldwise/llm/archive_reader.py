@@ -15,10 +15,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.rows import map_rows
+from foldwise.llm.rows import deal_work, map_rows
 from foldwise.llm.zip_files import DEFLATED, STORED, open_for_ranges, read_directory
 from foldwise.operators.lookup import lookup
 from foldwise.session import Limit
@@ -75,7 +75,7 @@ def read_index(members: DataFrame) -> DataFrame:
                     yield {"package": part["package"], "url": entry.get("url"), **place}
 
     schema = "package string, url string, offset bigint, length bigint"
-    return map_rows(_dealt(parts, F.col("start")), entries, schema)
+    return map_rows(deal_work(parts, "package", "start"), entries, schema)
 
 
 def read_records(entries: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def read_records(entries: DataFrame) -> DataFrame:
                         yield {"url": entry["url"], "headers": headers, "payload": payload}
 
     ranged = entries.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES.of(entries.sparkSession)))
-    ordered = _dealt(ranged, F.col("range")).sortWithinPartitions("package", "offset")
+    ordered = deal_work(ranged, "package", "range").sortWithinPartitions("package", "offset")
     return map_rows(ordered, records, "url string, headers map<string, string>, payload binary").select(
         "url",
         F.col("headers")["warc-type"].alias("record_type"),
@@ -135,13 +135,6 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:length].partition(_BLANK_LINE)[2] if is_http else rest[:length]
 
 
-def _dealt(rows: DataFrame, part: Column) -> DataFrame:
-    """Deal small rows that each stand for much reading, which adaptive execution would merge into one task."""
-    spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, "package", part)
-
-
 def _index_lines(file: pa.NativeFile, part: dict, step: int) -> list[bytes]:
     """Return the lines that begin in a range of a plain index, or all lines of a compressed one."""
     if not part["is_plain"]:

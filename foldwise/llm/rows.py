@@ -26,3 +26,10 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]]
             yield pa.RecordBatch.from_pylist(list(made), arrow_schema)
 
     return df.mapInArrow(apply, struct)
+
+
+def deal_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each stand for much work, which adaptive execution would merge into one task."""
+    spark = rows.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys)

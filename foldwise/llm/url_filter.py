@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwise.checks import require_integer, require_known
 from foldwise.llm.documents import text_or_empty
+from foldwise.llm.rows import deal_work
 from foldwise.llm.urls import host_of, path_of, query_of
 from foldwise.operators.lookup import lookup
 from foldwise.sources.tables import small_table
@@ -61,7 +62,7 @@ class RuleMiner:
         n_blocked = examples.filter("blocked").count()
         least = max(self.min_count, ceil(self.min_support * n_blocked), 1)
         tokens = materialize(_count_tokens(examples).filter(F.col("support") >= least))
-        baskets = materialize(self._baskets(examples.filter("blocked"), tokens))
+        baskets = materialize(self._baskets(examples.filter("blocked"), tokens, least))
         n_baskets = baskets.count()
         if not n_baskets:
             return small_table(labelled.sparkSession, [], _RULES)
@@ -78,26 +79,33 @@ class RuleMiner:
         implied = _matches(as_urls, strong).filter(F.size("rule.tokens") < F.size("url_tokens"))
         return materialize(strong.join(implied.select(F.col("url_tokens").alias("tokens")), "tokens", "left_anti"))
 
-    def _baskets(self, blocked: DataFrame, frequent_tokens: DataFrame) -> DataFrame:
+    def _baskets(self, blocked: DataFrame, frequent_tokens: DataFrame, least: int) -> DataFrame:
         """Return baskets of ``items`` such that any tokens of a URL that could form a rule meet in one of them.
 
         Rare tokens are in no rule, and one that is a rule alone is in no longer one, so it gets its own basket.
         The others are cut into chunks, and every choice of ``max_tokens`` chunks is a basket. For most URLs that
         is a single one. Where baskets overlap, FP-growth counts too high, which proposes more but loses nothing.
+
+        URLs with the same tokens are cut up only once, and the choices of a long one are dealt over all tasks.
+        ``least`` copies of a basket already make all its subsets frequent, so more would propose nothing new.
         """
         cells = blocked.select("url", F.explode("url_tokens").alias("token"))
         cells = lookup(cells, frequent_tokens, ["token"], spread_by="url").dropna(subset="support")
         rule_alone = F.when(F.col("support") / F.col("count") >= self.min_confidence, F.col("token"))
-        baskets = cells.groupBy("url", rule_alone).agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        per_url = cells.groupBy("url", rule_alone).agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        nothing_chosen = {"chunk": F.lit(-1), "items": F.array().cast("array<string>")}
+        baskets = per_url.groupBy("tokens").count().withColumns(nothing_chosen)
 
         width = max(BASKET_TOKENS // self.max_tokens, 1)
         n_left_out = F.greatest(F.ceil(F.size("tokens") / width).cast("int") - self.max_tokens, F.lit(0))
-        baskets = baskets.select("tokens", F.lit(-1).alias("chunk"), F.array().cast("array<string>").alias("items"))
         for n_chosen in range(self.max_tokens):
+            if n_chosen == 1:
+                baskets = deal_work(baskets, "tokens", "chunk")
             baskets = baskets.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, n_left_out + n_chosen)))
             chunk = F.slice("tokens", F.col("chunk") * width + 1, width)
             baskets = baskets.withColumn("items", F.concat("items", chunk))
-        return baskets.select("items")
+        copies = F.sequence(F.lit(1), F.least("count", F.lit(least)))
+        return baskets.select("items", F.explode(copies)).select("items")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:

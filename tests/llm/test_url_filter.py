@@ -18,9 +18,8 @@ def labelled_urls(seed, count):
     for number in range(count):
         site = chance.choice(["news", "shop", "blog", "wiki", "big-casino", "casino-win"])
         words = chance.sample(["free", "pills", "garden", "books", "travel"], 2)
-        yield f"https://{site}.example.net/{'/'.join(words)}/{number}", "casino" in site or {*words} == {
-            "free", "pills"
-        }
+        is_blocked = "casino" in site or {*words} == {"free", "pills"}
+        yield f"https://{site}.example.net/{'/'.join(words)}/{number}", is_blocked
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +82,16 @@ def test_the_longest_listed_rule_comes_before_mined_ones(spark, rules):
     }
     rows = [(None, url, None) for url in cases] * 2
     judged = judge_urls(pages(spark, rows, ["host", "rule", "token"]), LISTED_URL_RULES, rules)
-    assert in_any_order(
-        judged.select("host", "path", "rule", "verdict").collect()
-    ) == in_any_order([*cases.values()] * 2)
+    verdicts = judged.select("host", "path", "rule", "verdict").collect()
+    assert in_any_order(verdicts) == in_any_order([*cases.values()] * 2)
+
+
+def test_a_flood_of_urls_with_the_same_tokens_counts_in_full(spark, labelled):
+    flood = [(f"https://shop.example.net/free/pills/{number}", True) for number in range(1000, 3000)]
+    flooded = labelled.union(small_table(spark, flood, labelled.schema))
+    found = {tuple(rule.tokens): rule.support for rule in MINER.mine(flooded).collect()}
+    assert found == rules_by_counting(flooded)
+    assert max(found.values()) >= len(flood)
 
 
 def test_a_long_path_that_many_urls_share_is_mined_to_its_end(spark):
