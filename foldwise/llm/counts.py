@@ -3,27 +3,37 @@
 Keys are summed inside the task first, so that even the most frequent one is sent only once per task. They
 then travel as packed runs, one for each bucket of neighbouring keys. A block of documents learns the counts
 of its keys by sending them to their buckets, which answer in the same order. Nothing is broadcast.
+
+With very many blocks a run would hold a single key, and the bucket of a common key would hear from every block.
+Relays then merge the questions on their way, so that a group has runs from only the square root of the blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from foldwise.llm.arrays import from_binary, run_bounds, tally, to_binary
 from foldwise.llm.documents import Blocks
+from foldwise.session import Limit
 from foldwise.sources.workspace import materialize
 
 Counted = tuple[np.ndarray, np.ndarray]
 KeysOf = Callable[[pa.Table], np.ndarray]
 
+# The most blocks that ask the buckets without relays. The counts are the same either way.
+DIRECT_BLOCKS = Limit("spark.foldwise.llm.directBlocks", 16_384)
+
 # A task sends on what it has counted once it holds this many keys.
 _HELD_KEYS = 2_000_000
 _RUNS = "bucket bigint, keys binary, counts binary"
+_QUESTIONS = f"{_RUNS}, block bigint"
 _ANSWERS = "block bigint, bucket bigint, counts binary"
 
 
@@ -91,13 +101,12 @@ class CountTable:
 
     def answer(self, blocks: Blocks, keys_of: KeysOf) -> DataFrame:
         """Tell each block this table's counts of its keys, 0 for unknown ones. See ``map_answered_blocks``."""
-        buckets = self.buckets
+        buckets, by_bucket = self.buckets, self.runs.groupBy("bucket")
 
         def reply(asked: pa.Table, stored: pa.Table) -> pa.Table:
             return _reply(asked, buckets.unpack(asked)[0], *buckets.unpack(stored))
 
-        questions = _ask(blocks, keys_of, buckets).groupBy("bucket")
-        return questions.cogroup(self.runs.groupBy("bucket")).applyInArrow(reply, _ANSWERS)
+        return _route(blocks, keys_of, buckets, lambda asked: asked.cogroup(by_bucket).applyInArrow(reply, _ANSWERS))
 
 
 def each_bucket(batches: Iterable[pa.RecordBatch], buckets: Buckets) -> Iterator[Counted]:
@@ -114,7 +123,7 @@ def count_across_blocks(blocks: Blocks, keys_of: KeysOf, buckets: Buckets) -> Da
         counted = buckets.unpack(asked)
         return _reply(asked, counted[0], *_summed([counted]))
 
-    return _ask(blocks, keys_of, buckets).groupBy("bucket").applyInArrow(reply, _ANSWERS)
+    return _route(blocks, keys_of, buckets, lambda asked: asked.applyInArrow(reply, _ANSWERS))
 
 
 def map_answered_blocks(
@@ -123,7 +132,7 @@ def map_answered_blocks(
     """Call ``function`` with each block and the counts of its distinct keys, in the order of the keys."""
 
     def apply(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return function(block, from_binary(answered.sort_by("bucket")["counts"], np.int64)[0])
+        return function(block, _in_key_order(answered))
 
     return blocks.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
@@ -136,12 +145,44 @@ def _summed(parts: list[Counted]) -> Counted:
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
+def _route(blocks: Blocks, keys_of: KeysOf, buckets: Buckets, answer: Callable[[GroupedData], DataFrame]) -> DataFrame:
+    """Bring the blocks' questions to ``answer``, grouped by bucket, and its answers back to the blocks.
+
+    A relay serves one lane of the blocks for as many buckets as there are lanes, so it holds about as many keys
+    as a bucket does. Towards the buckets it acts as a block.
+    """
+    if blocks.count <= DIRECT_BLOCKS.of(blocks.rows.sparkSession):
+        return answer(_ask(blocks, keys_of, buckets).groupBy("bucket"))
+    n_lanes = ceil(sqrt(blocks.count))
+    wide = Buckets(min(n_lanes * buckets.span, np.iinfo(np.int64).max))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        return _questions(asked["relay"][0], _summed([wide.unpack(asked)]), buckets)
+
+    def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        keys = wide.unpack(asked)[0]
+        return _reply(asked, keys, tally(keys)[0], _in_key_order(answered))
+
+    relay = F.col("bucket") * n_lanes + F.col("block") % n_lanes
+    relays = materialize(_ask(blocks, keys_of, wide).withColumn("relay", relay)).groupBy("relay")
+    answers = answer(relays.applyInArrow(pass_on, _QUESTIONS).groupBy("bucket"))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
 def _ask(blocks: Blocks, keys_of: KeysOf, buckets: Buckets) -> DataFrame:
     def ask(block: pa.Table) -> pa.Table:
-        runs = buckets.pack(*tally(keys_of(block)))
-        return runs.append_column("block", pa.repeat(block["block"][0], len(runs)))
+        return _questions(block["block"][0], tally(keys_of(block)), buckets)
+
+    return blocks.rows.groupBy("block").applyInArrow(ask, _QUESTIONS)
+
+
+def _questions(asker: pa.Scalar, counted: Counted, buckets: Buckets) -> pa.Table:
+    runs = buckets.pack(*counted)
+    return runs.append_column("block", pa.repeat(asker, len(runs)))
+
 
-    return blocks.rows.groupBy("block").applyInArrow(ask, f"{_RUNS}, block bigint")
+def _in_key_order(answered: pa.Table) -> np.ndarray:
+    return from_binary(answered.sort_by("bucket")["counts"], np.int64)[0]
 
 
 def _reply(asked: pa.Table, asked_keys: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
