@@ -122,7 +122,8 @@ def _item_passages(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Neighbouring windows mostly have the same owners, so a document fetches their list only once.
     """
-    listed = _extended(items, "item_id").groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    listed = _extended(items, "item_id").groupBy("passage").agg(item_ids)
     passages = materialize(listed.withColumn("owners", F.unhex(F.sha1(F.to_json("item_ids")))))
     return passages.drop("item_ids"), materialize(passages.drop("passage").distinct())
 
@@ -150,7 +151,7 @@ def _document_fingerprints(documents: DataFrame, items: DataFrame, window: int)
 
 
 def _fingerprints(words: Words, reaches: Sequence[int], window: int, bit_filter: np.ndarray | None) -> pa.Array:
-    """List each text's fingerprints with their ``context``: the words, from ``first`` on, that a match could cover."""
+    """List each text's fingerprints with their ``context``: the words from ``first`` on that a match could cover."""
     word_hashes, lengths = words.hashes(), words.per_text
     text_ends, found = np.repeat(words.bounds[1:], lengths), [[] for _ in lengths]
     for reach in reaches:

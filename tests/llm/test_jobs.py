@@ -74,9 +74,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, small_
     assert dict(clean).keys() == {row.doc_id for row in jobs.judge_quality(spark, small_dir).filter("kept").collect()}
     assert dict(unique).keys() == {first for _, _, first, _ in groups_by_all_pairs(clean)}
     assert dict(unseen).keys() == {row[0] for row in contamination_by_every_window(unique, items) if not row[-1]}
-    assert in_any_order(
-        results[-1].filter("start = 0").select("doc_id").collect()
-    ) == in_any_order(row[:1] for row in unseen)
+    packed = results[-1].filter("start = 0").select("doc_id").collect()
+    assert in_any_order(packed) == in_any_order(row[:1] for row in unseen)
 
 
 @pytest.mark.parametrize(
