@@ -17,9 +17,8 @@ from pyspark.sql.types import BooleanType
 
 from foldwise.checks import require_free_names
 from foldwise.functions.cells import constant_array
-from foldwise.session import WINDOW_ROWS
+from foldwise.session import MAX_SLICES, WINDOW_ROWS
 
-MAX_SLICES = 16_384
 # Slices are hashed to tasks, so each task needs several for the load to even out.
 SLICES_PER_TASK = 16
 SAMPLED_KEYS_PER_SLICE = 16
@@ -163,4 +162,4 @@ def _cut_points(keyed: DataFrame, n_rows: int) -> tuple[Column, int]:
 
 def _most_slices(spark: SparkSession) -> int:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_TASK * tasks, MAX_SLICES)
+    return min(SLICES_PER_TASK * tasks, MAX_SLICES.of(spark))

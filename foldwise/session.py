@@ -39,6 +39,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.foldwise.broadcastBytes", 32 << 20)
 # The largest group that one task orders on its own; larger groups are cut into slices.
 WINDOW_ROWS = Limit("spark.foldwise.windowRows", 50_000)
+# The most slices into which a sort order is cut. More make each smaller, but the plan larger and slower to build.
+MAX_SLICES = Limit("spark.foldwise.maxSlices", 16_384)
 # How many independent jobs, such as fold fits, are submitted at once.
 CONCURRENT_JOBS = Limit("spark.foldwise.concurrentJobs", 10)
 # The memory that the cached rows of concurrent fits may take across the cluster. One fit always runs.
