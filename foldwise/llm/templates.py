@@ -17,25 +17,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import text_or_empty
-from foldwise.llm.markup import ROOT_ROLE
+from foldwise.llm.markup import ROOT_ROLE, token_of
 from foldwise.llm.rows import map_rows
 from foldwise.llm.slots import Page
 from foldwise.llm.urls import host_of
 from foldwise.operators.lookup import lookup
+from foldwise.session import Limit
 from foldwise.sources.tables import spread
 from foldwise.sources.workspace import materialize
 
+# The most members of a template that is sent whole with every page of its host. The texts are the same either way.
+WHOLE_TEMPLATE_MEMBERS = Limit("spark.foldwise.llm.wholeTemplateMembers", 512)
+
+_NO_HEADLINE = token_of(0, "")
 _TOKENS = (
     "host string, page bigint, story bigint, headline bigint, token bigint, parent bigint, holder bigint, "
     "place bigint, n bigint, chars bigint"
 )
 
 
-def deduce_templates(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
+def deduce_templates(pages: DataFrame) -> DataFrame:
     """Return the valid equivalence classes of each host, from all its pages.
 
-    A class is valid if it has an element, occurs in ``min_share`` of the host's pages, does so around different
-    articles, and lies within another valid class or is the root. Pages without a host have no template.
+    A class is valid if it has an element, occurs around at least two different articles, and lies within another
+    valid class or is the root. Its share of the host's pages does not matter, so a rare layout has its classes
+    too. Pages without a host have no template.
 
     Returns:
         ``host``, ``host_pages``, ``class_id``, ``parent_class``, ``n_pages``, ``n_occurrences``, and the
@@ -60,11 +66,12 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.05) -> DataFrame:
         F.min("holder").alias("holder"),
         (F.min("story") != F.max("story")).alias("is_varied"),
         (F.min("headline") != F.max("headline")).alias("spans_headlines"),
+        F.bool_or(F.col("headline") == _NO_HEADLINE).alias("lacks_headline"),
     )
     recurring = materialize(vectors.filter("is_varied"))
     hosts = recurring.filter(F.col("token") == ROOT_ROLE).select("host", "n_pages", "spans_headlines")
     frequent = lookup(recurring, hosts.toDF("host", "host_pages", "has_headlines"), ["host"], spread_by="token").filter(
-        (F.col("n_pages") >= min_share * F.col("host_pages")) & (F.col("spans_headlines") | ~F.col("has_headlines"))
+        F.col("spans_headlines") | F.col("lacks_headline") | ~F.col("has_headlines")
     )
 
     members = F.sort_array(F.collect_list(F.struct("place", "token", "parent", "holder", "chars")))
@@ -80,21 +87,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     page that is alone on its host, or has a null URL, is judged by its own markup. ``templates`` are those of
     ``deduce_templates``, by default from ``pages`` themselves.
     """
-    classes = deduce_templates(pages) if templates is None else templates
-    # A class occurs in no more pages than the one around it, and later in them, so this puts parents first.
-    order = [(-F.col("n_pages")).alias("rarity"), F.col("members")[0]["place"].alias("place")]
-    in_order = F.sort_array(F.collect_list(F.struct(*order, *classes.drop("host").columns)))
-    by_host = materialize(
-        classes.groupBy("host").agg(F.to_json(in_order, {"ignoreNullFields": "true"}).alias("template"))
-    )
+    classes = materialize(deduce_templates(pages)) if templates is None else templates
 
     def extract(rows: Iterator[dict]) -> Iterator[dict]:
         load = lru_cache(256)(json.loads)
         for row in rows:
             template = load(row["template"] or "[]")
-            yield row | {"text": Page(row["html"]).main_text(template), "n_classes": len(template)}
+            yield row | {"text": Page(row["html"]).main_text(template), "n_classes": row["n_classes"] or 0}
 
-    joined = lookup(_with_hosts(pages), by_host, ["host"], spread_by="page_id")
+    joined = _with_templates(_with_hosts(pages), classes)
     return map_rows(joined, extract, "page_id bigint, url string, text string, n_classes bigint")
 
 
@@ -103,6 +104,40 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return spread(rows, "page_id")
 
 
+def _with_templates(pages: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the ``n_classes`` of each page's host, and a ``template`` with all of them that can match the page.
+
+    The template of a host grows with its layouts. Where it is large, a page gets just the classes whose first
+    element it has, so that neither a row nor a task holds them all.
+    """
+    is_large = F.sum(F.size("members")) > WHOLE_TEMPLATE_MEMBERS.of(pages.sparkSession)
+    hosts = materialize(classes.groupBy("host").agg(F.count("*").alias("n_classes"), is_large.alias("is_large")))
+    # A class occurs in no more pages than the one around it, and later in them, so this puts parents first.
+    order = [(-F.col("n_pages")).alias("rarity"), F.col("members")[0]["place"].alias("place")]
+    role = F.filter("members", lambda member: member["holder"].isNull())[0]["token"]
+    entries = classes.select("host", role.alias("role"), F.struct(*order, *classes.drop("host").columns).alias("entry"))
+    entries = lookup(entries, hosts, ["host"], spread_by="role")
+    in_order = F.to_json(F.sort_array(F.collect_list("entry")), {"ignoreNullFields": "true"})
+
+    whole = entries.filter(~F.col("is_large")).groupBy("host").agg(in_order.alias("template"))
+    joined = lookup(pages, materialize(hosts.join(whole, "host", "left")), ["host"], spread_by="page_id")
+    if hosts.filter("is_large").isEmpty():
+        return joined
+
+    def list_roles(rows: Iterator[dict]) -> Iterator[dict]:
+        return (row | {"roles": list(Page(row["html"]).n_of_role)} for row in rows)
+
+    joined = joined.withColumn("page", F.xxhash64("page_id", "html"))
+    asking = joined.filter("is_large").select("host", "page", "html")
+    roles = map_rows(asking, list_roles, "host string, page bigint, roles array<bigint>")
+    roles = roles.distinct().select("host", "page", F.explode("roles").alias("role"))
+    index = materialize(entries.filter("is_large").select("host", "role", "entry"))
+    found = lookup(roles, index, ["host", "role"], spread_by="page")
+    by_page = materialize(found.groupBy("host", "page").agg(in_order.alias("own_template")))
+    joined = lookup(joined, by_page, ["host", "page"], spread_by="url")
+    return joined.withColumn("template", F.coalesce("template", "own_template")).drop("own_template")
+
+
 def _nested(classes: DataFrame) -> DataFrame:
     """Place each class inside the one that has the parent of its first member."""
     owners = classes.select("host", F.explode("members.token").alias("parent"), F.col("class_id").alias("parent_class"))

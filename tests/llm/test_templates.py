@@ -6,6 +6,7 @@ from foldwise.llm.slots import Page
 from foldwise.llm.templates import deduce_templates, extract_main_text
 from foldwise.sources.workspace import materialize
 from tests.llm.samples import in_any_order, pages, prose
+from tests.support import session_conf
 
 
 def article(seed):
@@ -75,6 +76,24 @@ def test_the_template_finds_articles_that_single_pages_do_not_give_away(spark, t
     assert all(Page(html).main_text([]) != text for (_, _, html), text in zip(ROWS, texts))
 
 
+@pytest.mark.parametrize("conf", [{}, {"spark.foldwise.llm.wholeTemplateMembers": "16"}], ids=["whole", "by page"])
+def test_layouts_of_a_hundredth_of_their_host_have_their_templates(spark, conf):
+    def common_layout(seed):
+        title, *paragraphs = article(seed)
+        return f"<main><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</main>"
+
+    shown = [
+        *(("big", unnamed_layout(seed, story), story) for seed, story in enumerate(STORIES)),
+        *(("big", table_layout(story), story) for story in range(20, 32)),
+        *(("big", common_layout(story), story) for story in range(100, 1276)),
+        *(("small", table_layout(story), story) for story in range(4)),
+    ]
+    rows = [(number, f"https://{host}.example/{number}", html) for number, (host, html, _) in enumerate(shown)]
+    with session_conf(spark, conf):
+        found = extract_main_text(pages(spark, rows)).select("page_id", "text").collect()
+    assert [row.text for row in sorted(found)] == ["\n\n".join(article(story)) for *_, story in shown]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
