@@ -1,14 +1,14 @@
 """A class-based bigram language model (Brown et al., 1992) for scoring documents by perplexity.
 
 ``P(word | previous) = P(class of word | class of previous) * P(word | class of word)``. Every training word has
-its own emission count, in a table that is never broadcast. Frequent words are clustered one by one. Rare words
-have too few neighbours for that, so those with the same ending move between classes together, as one unit,
-which also gives unseen words a class.
+its own emission count and its class, in a table that is never broadcast. Words are clustered one by one, however
+many there are. Those seen only a few times have too few neighbours for that, so those with the same ending move
+between classes together, as one unit, which also gives unseen words a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.checks import require_integer
-from foldwise.llm.arrays import tally, text_slices
-from foldwise.llm.counts import Buckets, Counted, CountTable, map_answered_blocks
+from foldwise.llm.arrays import bounds_of, tally, text_slices
+from foldwise.llm.counts import RUNS, Buckets, CompressedBuckets, Counted, CountTable, each_bucket, map_answered_blocks
 from foldwise.llm.documents import Blocks, count_blocks, texts_of
-from foldwise.llm.exchange import BOUNDARY, cluster_units
+from foldwise.llm.exchange import BOUNDARY, Clustering, as_runs, can_broadcast, cluster_units
 from foldwise.llm.words import BETWEEN_SPACES, Words
 from foldwise.sources import files
 from foldwise.sources.tables import spread
-from foldwise.sources.workspace import store
+from foldwise.sources.workspace import materialize, store
 
 ENDING_BYTES = 3
 _ENDING_BITS = 11
@@ -36,41 +36,64 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 @dataclass(frozen=True)
 class Units:
-    """Numbers what is clustered: the boundary, then the groups of endings, then the sorted ``frequent`` keys."""
+    """Numbers what is clustered: the boundary, the groups of endings, and each word from ``min_count`` on.
 
-    frequent: np.ndarray
+    Words are numbered in the order of their keys, and ``bounds`` has how many come before each bucket of the
+    vocabulary. The groups have many neighbours, so they stand evenly among the words, not in one shard.
+    """
+
+    min_count: int
+    span: int
+    bounds: np.ndarray
+
+    @classmethod
+    def count(cls, vocabulary: CountTable, min_count: int) -> Units:
+        span = vocabulary.buckets.span
+
+        def count(keys: np.ndarray, counts: np.ndarray) -> dict:
+            return {"bucket": keys[:1] // span, "n": [_is_single(keys, counts, min_count).sum()]}
+
+        buckets, sizes = vocabulary.map_buckets(count, "bucket bigint, n bigint").toArrow()
+        return cls(min_count, span, bounds_of(np.bincount(buckets.to_numpy(), sizes.to_numpy())))
+
+    @property
+    def stride(self) -> int:
+        """The distance between two groups. It is odd, so that they do not all move at the same time."""
+        return 3 + int(self.bounds[-1]) // (1 + _N_ENDINGS) // 2 * 2
 
     def __len__(self) -> int:
-        return 1 + _N_ENDINGS + len(self.frequent)
+        return (1 + _N_ENDINGS) * self.stride
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.frequent, keys)
-        units = 1 + np.where(np.append(self.frequent, -1)[places] == keys, _N_ENDINGS + places, keys % _N_ENDINGS)
-        return np.where(keys == _END_KEY, BOUNDARY, units)
+    def of_bucket(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Return the unit of each word in a whole bucket of the vocabulary."""
+        is_single = _is_single(keys, counts, self.min_count)
+        places = self.bounds[keys[0] // self.span] + np.cumsum(is_single) - 1
+        return self.or_group(keys, is_single * (1 + places + places // (self.stride - 1)))
+
+    def or_group(self, keys: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Fill in the unit of a key's group where ``units`` is 0."""
+        return np.where(units > 0, units, _groups(keys) * self.stride)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Counts of ``n_tokens`` training tokens of ``n_types`` kinds, the class of each unit, and class bigram counts.
+    """Counts of ``n_tokens`` training tokens of ``n_types`` kinds, their classes, and class bigram counts.
 
-    Tokens are the words between white space, with A-Z lower-cased, and one end after each text.
+    Tokens are the words between white space, with A-Z lower-cased, and one end after each text. The ``vocabulary``
+    has ``count * n_classes + class`` for each kind. Unseen words take one of the ``group_classes`` by their ending.
     """
 
     vocabulary: CountTable
     n_tokens: int
     n_types: int
-    units: Units
-    classes: np.ndarray
+    group_classes: np.ndarray
     pairs: np.ndarray
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, n_classes: int = 64, n_rounds: int = 8, min_share: float = 2e-5, min_count: int = 10
-    ) -> ClassModel:
+    def fit(cls, documents: DataFrame, n_classes: int = 64, n_rounds: int = 8, min_count: int = 10) -> ClassModel:
         """Learn from all tokens of all rows. Without any rows, every token is unknown to the model.
 
-        A word is a unit of its own from ``min_count`` occurrences and ``min_share`` of the tokens on, so the
-        classes of at most ``1 / min_share`` words are held outside the tables.
+        A word is a unit of its own from ``min_count`` occurrences on, whatever the size of the corpus.
         """
         require_integer("number of classes", n_classes, 2)
         texts, n_buckets = spread(texts_of(documents), "doc_id").select("text"), ceil(count_blocks(documents) / 2)
@@ -83,18 +106,11 @@ class ClassModel:
             lambda keys, counts: {"n": [counts.sum()], "v": [len(keys)]}, "n bigint, v bigint"
         )
         n_tokens, n_types = (total or 0 for total in sizes.groupBy().sum().first())
-        least = max(min_count, min_share * n_tokens)
-        frequent = vocabulary.map_buckets(lambda keys, counts: {"key": keys[counts >= least]}, "key bigint")
-        units = Units(np.setdiff1d(frequent.toArrow()["key"].to_numpy(), [_END_KEY]))
-
-        def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Counted]:
-            for batch in text_slices(batches):
-                second = units.of(token_keys(batch["text"])[0])
-                yield tally(np.roll(second, 1) * len(units) + second)
-
-        bigrams = CountTable.build(texts, count_bigrams, Buckets(ceil(len(units) ** 2 / n_buckets)))
-        classes, pairs = cluster_units(bigrams, _unit_counts(vocabulary, units), n_classes, n_rounds)
-        return cls(vocabulary, n_tokens, n_types, units, classes, pairs)
+        units = Units.count(vocabulary, min_count)
+        bigrams = _count_bigrams(documents, vocabulary, units, n_buckets)
+        clustering, pairs = cluster_units(bigrams, len(units), n_tokens, n_classes, n_rounds)
+        classified = _with_classes(vocabulary, units, clustering)
+        return cls(classified, n_tokens, n_types, _group_classes(units, clustering), pairs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClassModel:
@@ -102,20 +118,28 @@ class ClassModel:
         if not saved:
             raise FileNotFoundError(f"The model in {folder} was not saved completely")
         vocabulary = CountTable(spark.read.parquet(f"{folder}/vocabulary"), Buckets(saved["span"]))
-        units, classes, pairs = Units(np.array(saved["frequent"], np.int64)), saved["classes"], saved["pairs"]
-        return cls(vocabulary, saved["n_tokens"], saved["n_types"], units, np.array(classes), np.array(pairs))
+        group_classes, pairs = np.array(saved["group_classes"]), np.array(saved["pairs"])
+        return cls(vocabulary, saved["n_tokens"], saved["n_types"], group_classes, pairs)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model in place of an earlier one. Its description is blank until the counts are written."""
         files.write_json(spark, f"{folder}/model.json", {})
         store(self.vocabulary.runs, f"{folder}/vocabulary")
         sizes = {"span": self.vocabulary.buckets.span, "n_tokens": self.n_tokens, "n_types": self.n_types}
-        arrays = {"frequent": self.units.frequent, "classes": self.classes, "pairs": self.pairs}
+        arrays = {"group_classes": self.group_classes, "pairs": self.pairs}
         files.write_json(spark, f"{folder}/model.json", sizes | {name: arrays[name].tolist() for name in arrays})
 
     def classes_of(self, words: list[str]) -> np.ndarray:
         """Return the class of each of some single words."""
-        return self.classes[self.units.of(token_keys(pa.array([" ".join(words)]))[0][:-1])]
+        keys, table = token_keys(pa.array([" ".join(words)]))[0][:-1], self.vocabulary
+
+        def pick(stored: np.ndarray, entries: np.ndarray) -> dict:
+            is_asked = np.isin(stored, keys)
+            return {"key": stored[is_asked], "entry": entries[is_asked]}
+
+        runs = table.runs.filter(F.col("bucket").isin(np.unique(keys // table.buckets.span).tolist()))
+        found = _collect_sorted(CountTable(runs, table.buckets).map_buckets(pick, "key bigint, entry bigint"))
+        return _counts_and_classes(keys, _values_of(keys, *found), self.group_classes, len(self.pairs))[1]
 
     def smoothed(self) -> tuple[np.ndarray, np.ndarray]:
         """Return the transition probabilities, and for each class the total that its words' counts are divided by.
@@ -124,7 +148,7 @@ class ClassModel:
         up by as many pseudo-counts as there are classes, in proportion to those totals.
         """
         n_classes = len(self.pairs)
-        totals = self.pairs.sum(axis=0) + np.isin(np.arange(n_classes), self.classes[1 : 1 + _N_ENDINGS])
+        totals = self.pairs.sum(axis=0) + np.isin(np.arange(n_classes), self.group_classes[1:])
         totals[BOUNDARY] = max(totals[BOUNDARY], 1)
         transitions = self.pairs + n_classes * totals / totals.sum()
         return transitions / transitions.sum(axis=1, keepdims=True), totals
@@ -136,14 +160,15 @@ class ClassModel:
             For each row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` (log10
             probability by add-one word counts), ``score`` (by this model), and the latter's ``perplexity``.
         """
-        units, classes, base_total = self.units, self.classes, self.n_tokens + self.n_types + 1
+        group_classes, n_classes, base_total = self.group_classes, len(self.pairs), self.n_tokens + self.n_types + 1
         transitions, totals = self.smoothed()
         log_steps = np.log10(transitions / np.maximum(totals, 1), out=np.zeros_like(transitions), where=transitions > 0)
 
-        def score_block(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        def score_block(block: pa.Table, entries: np.ndarray) -> pa.Table:
             keys, bounds = token_keys(block["text"])
             distinct, kinds = np.unique(keys, return_inverse=True)
-            token_classes = classes[units.of(distinct)][kinds]
+            counts, classes = _counts_and_classes(distinct, entries, group_classes, n_classes)
+            token_classes = classes[kinds]
             per_token = {
                 "n_known": np.sign(counts)[kinds],
                 "base_score": np.log10((counts + 1) / base_total)[kinds],
@@ -165,10 +190,78 @@ def token_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.insert(keys.view(np.int64), words.bounds[1:], _END_KEY), words.bounds + np.arange(len(words.bounds))
 
 
-def _unit_counts(vocabulary: CountTable, units: Units) -> np.ndarray:
-    def count(keys: np.ndarray, counts: np.ndarray) -> dict:
-        totals = np.bincount(units.of(keys), counts)
-        return {"unit": np.flatnonzero(totals), "total": totals[totals > 0]}
+def _is_single(keys: np.ndarray, counts: np.ndarray, min_count: int) -> np.ndarray:
+    return (counts >= min_count) & (keys != _END_KEY)
+
+
+def _groups(keys: np.ndarray) -> np.ndarray:
+    return np.where(keys == _END_KEY, BOUNDARY, 1 + keys % _N_ENDINGS)
+
+
+def _collect_sorted(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().sort_by("key")]
+
+
+def _values_of(asked: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(keys, asked)
+    return np.where(np.append(keys, -1)[at] == asked, np.append(values, 0)[at], 0)
+
+
+def _counts_and_classes(
+    keys: np.ndarray, entries: np.ndarray, group_classes: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    counts, classes = np.divmod(entries, n_classes)
+    return counts, np.where(counts > 0, classes, group_classes[_groups(keys)])
+
+
+def _count_bigrams(documents: DataFrame, vocabulary: CountTable, units: Units, n_buckets: int) -> CountTable:
+    """Count ``first * len(units) + second`` over all neighbouring tokens."""
+    words, buckets = vocabulary.buckets, CompressedBuckets(ceil(len(units) ** 2 / n_buckets))
+
+    def count(texts: pa.Array | pa.ChunkedArray, units_of: Callable[[np.ndarray], np.ndarray]) -> Counted:
+        distinct, kinds = np.unique(token_keys(texts)[0], return_inverse=True)
+        second = units.or_group(distinct, units_of(distinct))[kinds]
+        return tally(np.roll(second, 1) * len(units) + second)
+
+    def list_singles(keys: np.ndarray, counts: np.ndarray) -> dict:
+        is_single = _is_single(keys, counts, units.min_count)
+        return {"key": keys[is_single], "unit": units.of_bucket(keys, counts)[is_single]}
+
+    if can_broadcast(documents.sparkSession, len(units)):
+        singles = _collect_sorted(vocabulary.map_buckets(list_singles, "key bigint, unit bigint"))
+
+        def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Counted]:
+            return (count(batch["text"], lambda keys: _values_of(keys, *singles)) for batch in text_slices(batches))
+
+        return CountTable.build(spread(texts_of(documents), "doc_id").select("text"), count_slices, buckets)
+
+    def count_block(block: pa.Table, answered: np.ndarray) -> pa.Table:
+        return buckets.pack(*count(block["text"], lambda keys: answered))
+
+    numbers = vocabulary.map_buckets(lambda keys, counts: as_runs(words, keys, units.of_bucket(keys, counts)), RUNS)
+    blocks = Blocks.deal(documents)
+    answers = CountTable(numbers, words).answer(blocks, lambda block: token_keys(block["text"])[0])
+    runs = map_answered_blocks(blocks, answers, count_block, RUNS)
+    return CountTable.build(runs, lambda batches: each_bucket(batches, buckets), buckets)
+
+
+def _with_classes(vocabulary: CountTable, units: Units, clustering: Clustering) -> CountTable:
+    buckets, n_classes = vocabulary.buckets, clustering.n_classes
+
+    def classify(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> dict:
+        return as_runs(buckets, keys, counts * n_classes + classes[units.of_bucket(keys, counts)])
+
+    return CountTable(materialize(clustering.map_buckets(vocabulary, units.of_bucket, classify, RUNS)), buckets)
+
+
+def _group_classes(units: Units, clustering: Clustering) -> np.ndarray:
+    """Return the class of the boundary and of each group of endings. Groups without any word are dealt evenly."""
+
+    def pick(numbers: np.ndarray, classes: np.ndarray) -> dict:
+        groups, rest = np.divmod(numbers, units.stride)
+        return {"key": groups[rest == 0], "class": classes[rest == 0]}
 
-    found, totals = vocabulary.map_buckets(count, "unit bigint, total double").groupBy("unit").sum("total").toArrow()
-    return np.bincount(found.to_numpy(), totals.to_numpy(), len(units))
+    groups, found = _collect_sorted(clustering.table.map_buckets(pick, "key bigint, class bigint"))
+    classes = np.append(BOUNDARY, 1 + np.arange(_N_ENDINGS) % (clustering.n_classes - 1))
+    classes[groups] = found
+    return classes

@@ -10,8 +10,10 @@ Relays then merge the questions on their way, so that a group has runs from only
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, sqrt
 
 import numpy as np
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from foldwise.llm.arrays import from_binary, run_bounds, tally, to_binary
+from foldwise.llm.arrays import bounds_of, from_binary, run_bounds, tally, to_binary
 from foldwise.llm.documents import Blocks
 from foldwise.session import Limit
 from foldwise.sources.workspace import materialize
@@ -32,9 +34,11 @@ DIRECT_BLOCKS = Limit("spark.foldwise.llm.directBlocks", 16_384)
 
 # A task sends on what it has counted once it holds this many keys.
 _HELD_KEYS = 2_000_000
-_RUNS = "bucket bigint, keys binary, counts binary"
-_QUESTIONS = f"{_RUNS}, block bigint"
+RUNS = "bucket bigint, keys binary, counts binary"
+_QUESTIONS = f"{RUNS}, block bigint"
 _ANSWERS = "block bigint, bucket bigint, counts binary"
+# How many numbers a compressed run holds, and the bytes of each.
+_HEADER = "<qB"
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,24 @@ class Buckets:
         return keys, from_binary(runs["counts"], np.int64)[0]
 
 
+@dataclass(frozen=True)
+class CompressedBuckets(Buckets):
+    """Packs close keys with mostly small counts, such as bigrams, tightly. Their table cannot ``answer`` blocks."""
+
+    def pack(self, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        bounds = run_bounds(keys // self.span)
+        buckets, runs = keys[bounds[:-1]] // self.span, [slice(*ends) for ends in pairwise(bounds)]
+        gaps = (np.diff(keys[run], prepend=bucket * self.span) for bucket, run in zip(buckets, runs))
+        return pa.table({"bucket": buckets, "keys": _compress(gaps), "counts": _compress(counts[run] for run in runs)})
+
+    def unpack(self, runs: pa.Table | pa.RecordBatch) -> Counted:
+        keys, bounds = _decompress(runs["keys"])
+        for bucket, (start, end) in zip(runs["bucket"].to_pylist(), pairwise(bounds)):
+            keys[start] += bucket * self.span
+            np.cumsum(keys[start:end], out=keys[start:end])
+        return keys, _decompress(runs["counts"])[0]
+
+
 @dataclass(frozen=True)
 class CountTable:
     """A written table of counts, with one packed row per bucket."""
@@ -87,7 +109,7 @@ class CountTable:
         def gather(runs: pa.Table) -> pa.Table:
             return buckets.pack(*_summed([buckets.unpack(runs)]))
 
-        return cls(materialize(rows.mapInArrow(send, _RUNS).groupBy("bucket").applyInArrow(gather, _RUNS)), buckets)
+        return cls(materialize(rows.mapInArrow(send, RUNS).groupBy("bucket").applyInArrow(gather, RUNS)), buckets)
 
     def map_buckets(self, function: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
         """Return the columns that ``function`` makes of each bucket's sorted keys and counts."""
@@ -137,6 +159,23 @@ def map_answered_blocks(
     return blocks.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
+def _compress(runs: Iterable[np.ndarray]) -> pa.Array:
+    packed = []
+    for run in runs:
+        narrow = run.astype(np.min_scalar_type(run.max()))
+        packed.append(struct.pack(_HEADER, len(run), narrow.itemsize) + pa.compress(narrow, "zstd", asbytes=True))
+    return pa.array(packed, pa.binary())
+
+
+def _decompress(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    runs = []
+    for packed in column.to_pylist():
+        length, width = struct.unpack_from(_HEADER, packed)
+        plain = pa.decompress(packed[struct.calcsize(_HEADER) :], length * width, "zstd", asbytes=True)
+        runs.append(np.frombuffer(plain, f"u{width}"))
+    return np.concatenate([np.empty(0, np.int64), *runs], dtype=np.int64), bounds_of([len(run) for run in runs])
+
+
 def _summed(parts: list[Counted]) -> Counted:
     keys, counts = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(keys)

@@ -6,12 +6,22 @@ so for its own units in turn, taking those of other tasks to stay where the last
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldwise.llm.arrays import run_bounds
-from foldwise.llm.counts import Buckets, CountTable, each_bucket
+from foldwise.llm.arrays import run_bounds, tally
+from foldwise.llm.counts import RUNS, Buckets, CompressedBuckets, CountTable, each_bucket, map_answered_blocks
+from foldwise.llm.documents import Blocks
+from foldwise.session import BROADCAST_BYTES
+from foldwise.sources.workspace import materialize
 
 # The unit, and the class that it has to itself, which stands before and after every text.
 BOUNDARY = 0
@@ -20,24 +30,73 @@ _MIN_SHARDS = 4
 _CELLS_PER_SHARD = 2_000_000
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """A written ``table`` that has the class of every unit that occurs in place of a count."""
+
+    table: CountTable
+    n_units: int
+    n_classes: int
+
+    def map_buckets(self, other: CountTable, units_of: Callable, function: Callable, schema: str) -> DataFrame:
+        """Call ``function`` with the keys and counts of each bucket of ``other``, and the classes by unit.
+
+        Only the classes of ``units_of(keys, counts)`` may be read, as a large clustering is asked for just those.
+        """
+        n_units, dtype, buckets = self.n_units, np.min_scalar_type(self.n_classes), other.buckets
+
+        def by_unit(units: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            found = np.zeros(n_units, dtype)
+            found[units] = classes
+            return found
+
+        if can_broadcast(other.runs.sparkSession, n_units):
+            whole = by_unit(*self._collected)
+            return other.map_buckets(lambda keys, counts: function(keys, counts, whole), schema)
+
+        def asked(block: pa.Table) -> np.ndarray:
+            return units_of(*buckets.unpack(block))
+
+        def apply(block: pa.Table, classes: np.ndarray) -> pa.Table:
+            return pa.table(function(*buckets.unpack(block), by_unit(tally(asked(block))[0], classes)))
+
+        blocks = Blocks(other.runs.withColumn("block", F.col("bucket")), other.runs.count())
+        return map_answered_blocks(blocks, self.table.answer(blocks, asked), apply, schema)
+
+    @cached_property
+    def _collected(self) -> list[np.ndarray]:
+        def narrow(units: np.ndarray, classes: np.ndarray) -> dict:
+            return {"unit": units.astype(np.int32), "class": classes.astype(np.int32)}
+
+        return [column.to_numpy() for column in self.table.map_buckets(narrow, "unit int, class int").toArrow()]
+
+
+def can_broadcast(spark: SparkSession, n_units: int) -> bool:
+    """Tell whether two numbers for each unit may be sent to every task. The model is the same either way."""
+    return 16 * n_units <= BROADCAST_BYTES.of(spark)
+
+
+def as_runs(buckets: Buckets, keys: np.ndarray, values: np.ndarray) -> dict:
+    """Pack the sorted keys of one bucket and their values, as ``map_buckets`` takes them."""
+    (runs,) = buckets.pack(keys, values.astype(np.int64)).to_batches()
+    return dict(zip(runs.column_names, runs.columns))
+
+
 def cluster_units(
-    bigrams: CountTable, unit_counts: np.ndarray, n_classes: int, n_rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
+    bigrams: CountTable, n_units: int, n_tokens: int, n_classes: int, n_rounds: int
+) -> tuple[Clustering, np.ndarray]:
     """Return each unit's class and the class bigram counts, given those of the keys ``first * n_units + second``.
 
     Half of the units may move in a round, which keeps tasks from undoing each other's gains. The most likely
     of all rounds' clusterings is returned, so the result is never worse than the start.
     """
-    n_units = len(unit_counts)
-    neighbours = _by_unit(bigrams, n_units, int(unit_counts.sum()))
-    classes = np.empty(n_units, np.int64)
-    classes[np.argsort(-unit_counts, kind="stable")] = 1 + np.arange(n_units) % (n_classes - 1)
-    classes[BOUNDARY] = BOUNDARY
-    pairs = _class_pairs(neighbours, classes, n_classes)
+    neighbours = _by_unit(bigrams, n_units, n_tokens)
+    classes = _dealt_by_count(neighbours, n_units, n_classes)
+    pairs = _class_pairs(neighbours, classes)
     best, best_pairs = classes, pairs
     for round_no in range(n_rounds):
         classes = _exchange(neighbours, classes, pairs, round_no % 2)
-        pairs = _class_pairs(neighbours, classes, n_classes)
+        pairs = _class_pairs(neighbours, classes)
         if log_likelihood(pairs) > log_likelihood(best_pairs):
             best, best_pairs = classes, pairs
     return best, best_pairs
@@ -63,42 +122,65 @@ def _by_unit(bigrams: CountTable, n_units: int, n_tokens: int) -> CountTable:
             yield (2 * second + 1) * n_units + first, counts
 
     n_shards = max(_MIN_SHARDS, ceil(2 * min(n_units**2, n_tokens) / _CELLS_PER_SHARD))
-    return CountTable.build(bigrams.runs, mirror, Buckets(2 * n_units * ceil(n_units / n_shards)))
+    return CountTable.build(bigrams.runs, mirror, CompressedBuckets(2 * n_units * ceil(n_units / n_shards)))
+
+
+def _dealt_by_count(neighbours: CountTable, n_units: int, n_classes: int) -> Clustering:
+    """Deal each shard's units over the classes, the most frequent first. Shards begin at different classes."""
+    shards = Buckets(neighbours.buckets.span // (2 * n_units))
 
+    def deal(keys: np.ndarray, counts: np.ndarray) -> dict:
+        owners = keys // (2 * n_units)
+        firsts = run_bounds(owners)[:-1]
+        ranks = np.argsort(np.argsort(-np.add.reduceat(counts, firsts), kind="stable"))
+        classes = 1 + (ranks + owners[0] * (n_classes - 1) // n_units) % (n_classes - 1)
+        return as_runs(shards, owners[firsts], np.where(owners[firsts] == BOUNDARY, BOUNDARY, classes))
 
-def _class_pairs(neighbours: CountTable, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    return Clustering(CountTable(materialize(neighbours.map_buckets(deal, RUNS)), shards), n_units, n_classes)
+
+
+def _map_shards(neighbours: CountTable, clustering: Clustering, function: Callable, schema: str) -> DataFrame:
+    n_units = clustering.n_units
+    return clustering.map_buckets(
+        neighbours, lambda keys, counts: np.concatenate([keys // (2 * n_units), keys % n_units]), function, schema
+    )
+
+
+def _class_pairs(neighbours: CountTable, clustering: Clustering) -> np.ndarray:
     """Count how often each class follows each other."""
+    n_units, n_classes = clustering.n_units, clustering.n_classes
 
-    def count(keys: np.ndarray, counts: np.ndarray) -> dict:
-        line, other = np.divmod(keys, len(classes))
-        totals = np.bincount(classes[line >> 1] * n_classes + classes[other], counts * (1 - (line & 1)))
+    def count(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> dict:
+        line, other = np.divmod(keys, n_units)
+        totals = np.bincount(classes[line >> 1] * np.int64(n_classes) + classes[other], counts * (1 - (line & 1)))
         cells = np.flatnonzero(totals)
         return {"cell": cells, "total": totals[cells].astype(np.int64)}
 
-    cells, totals = neighbours.map_buckets(count, "cell bigint, total bigint").groupBy("cell").sum("total").toArrow()
+    parts = _map_shards(neighbours, clustering, count, "cell bigint, total bigint")
+    cells, totals = parts.groupBy("cell").sum("total").toArrow()
     return np.bincount(cells.to_numpy(), totals.to_numpy(), n_classes**2).reshape(n_classes, -1).astype(float)
 
 
-def _exchange(neighbours: CountTable, classes: np.ndarray, pairs: np.ndarray, parity: int) -> np.ndarray:
-    def move(keys: np.ndarray, counts: np.ndarray) -> dict:
-        own_classes, own_pairs, n_classes = classes.copy(), pairs.copy(), len(pairs)
-        line, other = np.divmod(keys, len(classes))
-        bounds = run_bounds(line >> 1)
-        for unit, start, end in zip(line[bounds[:-1]] >> 1, bounds, bounds[1:]):
+def _exchange(neighbours: CountTable, clustering: Clustering, pairs: np.ndarray, parity: int) -> Clustering:
+    n_units, n_classes, shards = clustering.n_units, clustering.n_classes, clustering.table.buckets
+
+    def move(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> dict:
+        own_classes, own_pairs = classes.copy(), pairs.copy()
+        owners, others = np.divmod(keys, n_units)
+        sides = (owners & 1) * n_classes
+        owners >>= 1
+        bounds = run_bounds(owners)
+        units, times = owners[bounds[:-1]], np.where(owners == others, 0.0, counts)
+        doubles = (np.add.reduceat(counts, bounds[:-1]) - np.add.reduceat(times, bounds[:-1])) / 2
+        for unit, doubled, (start, end) in zip(units.tolist(), doubles.tolist(), pairwise(bounds.tolist())):
             if unit != BOUNDARY and unit % 2 == parity:
-                is_second, others, times = line[start:end] & 1, other[start:end], counts[start:end]
-                cells = is_second * n_classes + own_classes[others]
-                after, before = np.bincount(cells, times * (others != unit), 2 * n_classes).reshape(2, -1)
-                own_classes[unit] = _move_unit(
-                    own_pairs, own_classes[unit], after, before, times[others == unit].sum() / 2
-                )
-        moved = np.flatnonzero(own_classes != classes)
-        return {"unit": moved, "class": own_classes[moved]}
+                cells = sides[start:end] + own_classes.take(others[start:end])
+                around = np.bincount(cells, times[start:end], 2 * n_classes)
+                after, before = around[:n_classes], around[n_classes:]
+                own_classes[unit] = _move_unit(own_pairs, int(own_classes[unit]), after, before, doubled)
+        return as_runs(shards, units, own_classes[units])
 
-    units, targets = neighbours.map_buckets(move, "unit bigint, class bigint").toArrow()
-    moved = classes.copy()
-    moved[units.to_numpy()] = targets.to_numpy()
-    return moved
+    return replace(clustering, table=CountTable(materialize(_map_shards(neighbours, clustering, move, RUNS)), shards))
 
 
 def _move_unit(pairs: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
@@ -109,11 +191,16 @@ def _move_unit(pairs: np.ndarray, current: int, after: np.ndarray, before: np.nd
         pairs[:, target] += sign * before
         pairs[target, target] += sign * doubled
 
+    def gain(lines: np.ndarray, added: np.ndarray) -> np.ndarray:
+        met = added.nonzero()[0]
+        cells = lines[met]
+        return (_x_log_x(cells + added[met, None]) - _x_log_x(cells)).sum(axis=0)
+
     add(current, -1)
-    without, sizes, diagonal = _x_log_x(pairs), pairs.sum(axis=1), pairs.diagonal()
-    gains = (_x_log_x(pairs + after) - without).sum(axis=1) + (_x_log_x(pairs + before[:, None]) - without).sum(axis=0)
+    sizes, diagonal = pairs.sum(axis=1), pairs.diagonal()
+    gains = gain(pairs.T, after) + gain(pairs, before)
     # The cell on the diagonal gets both additions at once, not each on its own.
-    gains += _x_log_x(diagonal + after + before + doubled) + without.diagonal()
+    gains += _x_log_x(diagonal + after + before + doubled) + _x_log_x(diagonal)
     gains -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
     gains -= 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
     gains[BOUNDARY] = -np.inf

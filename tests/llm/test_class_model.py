@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from foldwise.llm.class_model import ClassModel
-from tests.llm.samples import ODD_ROWS, SMALL_PARTS, documents, lowered, spaced_words
-from tests.support import session_conf
+from tests.llm.samples import ODD_ROWS, SMALL_PARTS, documents, in_any_order, lowered, spaced_words
+from tests.support import TIGHT_LIMITS, session_conf
 
 PARTS_OF_SPEECH = [[f"{kind}{number}" for number in range(6)] for kind in ("article", "adjective", "noun", "verb")]
 
@@ -36,6 +36,28 @@ def test_exchange_parts_the_parts_of_speech(model):
     assert sum(map(len, classes)) == len(set().union(*classes))
 
 
+def test_a_word_is_clustered_by_its_own_neighbours_however_small_its_share(spark):
+    # Each of these has the same ending, and 12 of over a million tokens.
+    scarce = [f"{words[0]}ing" for words in PARTS_OF_SPEECH]
+    rows = [(seed, sentences(seed, 2500)) for seed in range(100)]
+    for place, word in enumerate(scarce):
+        for seed in range(12):
+            words = sentences(f"{word} {seed}", 3).split()
+            words[len(PARTS_OF_SPEECH) + place] = word
+            rows.append((len(rows), " ".join(words)))
+    model = ClassModel.fit(documents(spark, rows), n_classes=9, n_rounds=6)
+    classes = [set(model.classes_of([*words, word]).tolist()) for words, word in zip(PARTS_OF_SPEECH, scarce)]
+    assert sum(map(len, classes)) == len(set().union(*classes))
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, model):
+    rows = documents(spark, TRAINING)
+    with session_conf(spark, SMALL_PARTS | TIGHT_LIMITS):
+        shuffled = ClassModel.fit(rows, n_classes=9, n_rounds=6)
+    assert np.array_equal(shuffled.pairs, model.pairs) and np.array_equal(shuffled.group_classes, model.group_classes)
+    assert in_any_order(shuffled.score(rows).collect()) == in_any_order(model.score(rows).collect())
+
+
 def test_counts_and_probabilities_follow_from_all_training_tokens(model):
     pairs = Counter(pair for _, text in TRAINING for pair in pairwise([0, *model.classes_of(tokens(text)[:-1]), 0]))
     assert {cell: count for cell, count in np.ndenumerate(model.pairs) if count} == pairs

@@ -63,3 +63,10 @@ def test_relays_change_no_score(spark):
         direct = model.score(rows).collect()
     with session_conf(spark, RELAYED):
         assert in_any_order(model.score(rows).collect()) == in_any_order(direct)
+
+
+@pytest.mark.parametrize("keys", [[], [0], [3, 4, 300, 1 << 40, (1 << 61) + 1, (1 << 63) - 1]])
+def test_compressed_runs_keep_every_key_and_count(keys):
+    buckets, times = counts.CompressedBuckets(1 << 60), keys[::-1]
+    unpacked = buckets.unpack(buckets.pack(np.array(keys, np.int64), np.array(times, np.int64)))
+    assert [values.tolist() for values in unpacked] == [keys, times]
