@@ -1,7 +1,8 @@
 """Judges URLs by listed rules and, where none fits, by association rules mined from labelled URLs.
 
-A mined rule says that a URL with all of a few tokens is to be blocked. FP-growth proposes the combinations that
-are frequent among blocked URLs, and those that are confident enough over all labelled URLs stay.
+A mined rule says that a URL with all of some tokens is to be blocked. FP-growth proposes the short combinations
+that are frequent among blocked URLs, and those that are confident enough over all labelled URLs stay. The others
+are extended a token at a time, for as long as any could still become a rule.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.checks import require_integer, require_known
+from foldwise.checks import require_known
 from foldwise.llm.documents import text_or_empty
 from foldwise.llm.rows import deal_work
 from foldwise.llm.urls import host_of, path_of, query_of
@@ -27,6 +28,8 @@ ALLOW, BLOCK = "allow", "block"
 
 # FP-growth visits every subset of a frequent basket, so a URL with more tokens than this is mined as several.
 BASKET_TOKENS = 9
+# Any this many tokens of a URL meet in a basket. Longer combinations are grown from those.
+_SEED_TOKENS = 3
 _RULES = "tokens array<string>, anchor string, support bigint, confidence double"
 
 
@@ -45,17 +48,13 @@ class RuleMiner:
     min_support: float = 0.001
     min_count: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 3
-
-    def __post_init__(self) -> None:
-        require_integer("number of tokens in a rule", self.max_tokens, 1)
 
     def mine(self, labelled: DataFrame) -> DataFrame:
         """Return the rules of all rows of ``url`` and ``blocked``. Null labels are left out, and copies count once.
 
         A rule has its sorted ``tokens``, the rarest of them as ``anchor``, its ``support`` in blocked URLs, and its
         ``confidence``. It is dropped if a part of its tokens makes a rule already. All rules are found, however
-        far apart their tokens stand in a URL.
+        many tokens they have and however far apart those stand in a URL.
         """
         known = labelled.select(text_or_empty("url").alias("url"), "blocked").dropna().distinct()
         examples = materialize(known.withColumn("url_tokens", url_tokens()))
@@ -67,23 +66,32 @@ class RuleMiner:
         if not n_baskets:
             return small_table(labelled.sparkSession, [], _RULES)
 
+        def measure(proposed: DataFrame) -> DataFrame:
+            counted = _matches(examples, _anchored(proposed, tokens)).groupBy("rule.tokens", "rule.anchor").agg(
+                F.count_if("blocked").alias("support"),
+                F.avg(F.col("blocked").cast("int")).alias("confidence"),
+                F.count_if(~F.col("blocked")).alias("n_allowed"),
+            )
+            return materialize(counted.filter(F.col("support") >= least))
+
         frequent = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
-        proposed = frequent.filter(F.size("items") <= self.max_tokens).select(F.sort_array("items").alias("tokens"))
-        measured = _matches(examples, _anchored(proposed, tokens)).groupBy("rule.tokens", "rule.anchor").agg(
-            F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
-        )
-        strong = materialize(
-            measured.filter((F.col("support") >= least) & (F.col("confidence") >= self.min_confidence))
-        )
+        seeds = frequent.filter(F.size("items") <= _SEED_TOKENS).select(F.sort_array("items").alias("tokens"))
+        measured, is_weak = measure(seeds), F.col("confidence") < self.min_confidence
+        shorter = measured.filter(is_weak & (F.size("tokens") == _SEED_TOKENS - 1))
+        longest = measured.filter(F.size("tokens") == _SEED_TOKENS)
+        while not (growing := _worth_extending(longest.filter(is_weak), shorter)).isEmpty():
+            shorter, longest = growing, measure(_extended(growing))
+            measured = measured.unionByName(longest)
+        strong = materialize(measured.filter(~is_weak).drop("n_allowed"))
         as_urls = strong.select(F.array_join("tokens", " ").alias("url"), F.col("tokens").alias("url_tokens"))
         implied = _matches(as_urls, strong).filter(F.size("rule.tokens") < F.size("url_tokens"))
         return materialize(strong.join(implied.select(F.col("url_tokens").alias("tokens")), "tokens", "left_anti"))
 
     def _baskets(self, blocked: DataFrame, frequent_tokens: DataFrame, least: int) -> DataFrame:
-        """Return baskets of ``items`` such that any tokens of a URL that could form a rule meet in one of them.
+        """Return baskets of ``items`` such that any three tokens of a URL that could be in a rule meet in one.
 
         Rare tokens are in no rule, and one that is a rule alone is in no longer one, so it gets its own basket.
-        The others are cut into chunks, and every choice of ``max_tokens`` chunks is a basket. For most URLs that
+        The others are cut into chunks, and every choice of three chunks is a basket. For most URLs that
         is a single one. Where baskets overlap, FP-growth counts too high, which proposes more but loses nothing.
 
         URLs with the same tokens are cut up only once, and the choices of a long one are dealt over all tasks.
@@ -96,9 +104,9 @@ class RuleMiner:
         nothing_chosen = {"chunk": F.lit(-1), "items": F.array().cast("array<string>")}
         baskets = per_url.groupBy("tokens").count().withColumns(nothing_chosen)
 
-        width = max(BASKET_TOKENS // self.max_tokens, 1)
-        n_left_out = F.greatest(F.ceil(F.size("tokens") / width).cast("int") - self.max_tokens, F.lit(0))
-        for n_chosen in range(self.max_tokens):
+        width = BASKET_TOKENS // _SEED_TOKENS
+        n_left_out = F.greatest(F.ceil(F.size("tokens") / width).cast("int") - _SEED_TOKENS, F.lit(0))
+        for n_chosen in range(_SEED_TOKENS):
             if n_chosen == 1:
                 baskets = deal_work(baskets, "tokens", "chunk")
             baskets = baskets.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, n_left_out + n_chosen)))
@@ -159,6 +167,31 @@ def _count_tokens(examples: DataFrame) -> DataFrame:
     return cells.groupBy("token").agg(F.count("*").alias("count"), F.count_if("blocked").alias("support"))
 
 
+def _worth_extending(weak: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Keep the sets whose parts are all in ``shorter``, and each match more allowed URLs than the whole does.
+
+    A token that shuts out no allowed URL can be left out of any longer rule, which is then no less confident.
+    """
+    narrowed = _with_parts(weak, shorter).filter(F.col("part_allowed") > F.col("n_allowed"))
+    return materialize(narrowed.groupBy("tokens", "n_allowed").count().filter(F.col("count") == F.size("tokens")))
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """Return the sets of one more token whose parts are all among ``sets``."""
+    split = sets.select(F.slice("tokens", 1, F.size("tokens") - 1), F.element_at("tokens", -1))
+    paired = split.toDF("head", "first").join(split.toDF("head", "second"), "head").filter("first < second")
+    longer = paired.select(F.concat("head", F.array("first", "second")).alias("tokens"))
+    found = _with_parts(longer, sets).dropna(subset="part_allowed").groupBy("tokens").count()
+    return found.filter(F.col("count") == F.size("tokens")).select("tokens")
+
+
+def _with_parts(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Leave each token out of each set in turn, and add as ``part_allowed`` what ``shorter`` has for the rest."""
+    parts = shorter.select(F.col("tokens").alias("part"), F.col("n_allowed").alias("part_allowed"))
+    rest = F.array_remove("tokens", F.col("left_out"))
+    return lookup(sets.withColumn("left_out", F.explode("tokens")), parts, {"part": rest}, spread_by="left_out")
+
+
 def _anchored(proposed: DataFrame, counts: DataFrame) -> DataFrame:
     members = lookup(
         materialize(proposed).withColumn("token", F.explode("tokens")), counts, ["token"], spread_by="tokens"

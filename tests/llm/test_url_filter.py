@@ -62,6 +62,22 @@ def test_tokens_form_a_rule_however_far_apart_they_stand(spark):
     assert found == rules_by_counting(labelled) == {("path:a", "path:m", "path:z"): 8}
 
 
+def test_a_rule_has_as_many_tokens_as_it_needs(spark):
+    # Made-up URLs with every choice of seven words, blocked if they have all of the first four or the last five.
+    planted = ["abcd", "cdefg"]
+    rows = [
+        (f"https://example.com/{'/'.join(words)}/{number}", any({*rule} <= {*words} for rule in planted))
+        for size in range(8)
+        for words in combinations("abcdefg", size)
+        for number in range(2)
+    ]
+    mined = MINER.mine(small_table(spark, rows, "url string, blocked boolean"))
+    found = {"".join(token.removeprefix("path:") for token in rule.tokens): rule.support for rule in mined.collect()}
+    assert found == {"abcd": 16, "cdefg": 8}
+    judged = judge_urls(pages(spark, [(number, url, "") for number, (url, _) in enumerate(rows)]), [], mined)
+    assert [row.verdict == "block" for row in judged.orderBy("page_id").collect()] == [row[1] for row in rows]
+
+
 def test_held_out_urls_are_judged_rightly(spark, rules):
     urls, blocked = zip(*labelled_urls("held out", 200))
     judged = judge_urls(pages(spark, [(number, url, "") for number, url in enumerate(urls)]), [], rules)
