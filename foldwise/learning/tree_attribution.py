@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.matrices import as_vector, map_matrix
-from foldwise.learning.fold_models import FoldModels, model_path
+from foldwise.learning.fold_models import FoldModels, model_path, trees_path
 from foldwise.learning.learners import BOOSTED_TREES, DECISION_TREE
+from foldwise.learning.level_trees import list_nodes
 from foldwise.operators.lookup import row_bytes
 from foldwise.session import BROADCAST_BYTES
 from foldwise.sources.workspace import materialize, temporary_folder
@@ -54,6 +55,8 @@ def explain_trees(models: FoldModels, levels: DataFrame) -> DataFrame:
 def save_as_table(spark: SparkSession, models: FoldModels, folder: str) -> DataFrame:
     """Return the ``nodes`` of each ``fold`` and ``tree``. Spark ML shows them only in the tables that it saves."""
     models.save(spark, folder)
+    if models.are_level_trees:
+        return list_nodes(spark.read.parquet(trees_path(folder)), models.learner.name == BOOSTED_TREES)
     saved = spark.read.parquet(*(f"{model_path(folder, fold)}/data" for fold in range(len(models.models))))
     is_single = models.learner.name == DECISION_TREE
     tree, node = (F.lit(0), F.struct("*")) if is_single else (F.col("treeID"), F.col("nodeData"))
