@@ -56,6 +56,22 @@ def test_experts_hold_the_sums_of_the_other_folds(spark):
             assert list(found) == [len(seen), x.sum(), x @ x, y.sum(), y @ y, x @ y, counts.max(), counts.argmax()]
 
 
+def test_pairs_are_tallied_without_repeating_rows(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.experts._BLOCK_CELLS", 3)
+    rows = spark.range(0, 25_000, 1, 1).selectExpr(
+        "int(id % 3) AS fold",
+        "array(int(1 + id % 5000), int(1 + id % 7), int(1 + id % 2)) AS _levels",
+        "array(0D, 0D, double(id)) AS _numbers",
+        "array(id % 5 = 0, false, id < 10000) AS _missing",
+    )
+    tallies = tally_pairs(rows, n_features=3, n_categorical=2)
+    assert "Generate" not in tallies._jdf.queryExecution().optimizedPlan().toString()
+    totals = tallies.groupBy("target", "feature").sum("n", "y").collect()
+    expected = [(20_000, 0), (25_000, 0), (15_000, sum(range(10_000, 25_000)))]
+    assert sorted(totals) == [(target, feature, *expected[target]) for target in range(3) for feature in range(3)]
+    assert tallies.filter("target = 0 AND feature = 1").select("category").distinct().count() == 4000
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_fills_are_the_same_when_the_experts_are_too_many_to_broadcast(masked, imputation):
     assert_same_rows(TWO_ROUNDS.fit(masked, "id", []).imputed, imputation.imputed)
