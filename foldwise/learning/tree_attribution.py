@@ -9,7 +9,7 @@ Trees are broadcast in shards of a measured size, and their values are added up
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.matrices import as_vector, map_matrix
+from foldwise.functions.matrices import RowFunction, as_vector, map_matrix_prepared
 from foldwise.learning.fold_models import FoldModels, model_path, trees_path
 from foldwise.learning.learners import BOOSTED_TREES, DECISION_TREE
 from foldwise.learning.level_trees import list_nodes
@@ -25,6 +25,11 @@ from foldwise.operators.lookup import row_bytes
 from foldwise.session import BROADCAST_BYTES
 from foldwise.sources.workspace import materialize, temporary_folder
 
+# A tree that tells no more kinds of rows apart than this is explained once for each kind, in a table.
+_MOST_KINDS = 10_000
+# The memory that a task gives to those tables. Further trees are explained row by row.
+TABLE_BYTES = 48 << 20
+
 # For each tested feature's place: the levels that follow the path, and the share of rows that did.
 _Conditions = Mapping[int, tuple[np.ndarray, float]]
 _Leaf = tuple[float, _Conditions]
@@ -76,17 +81,59 @@ def _explain_shard(models: FoldModels, trees: Broadcast[pa.Table]) -> Column:
             return 2 * weights[fold][tree] * leaf["prediction"]
         return leaf["impurityStats"][1] / sum(leaf["impurityStats"]) / len(weights[fold])
 
-    def explain(rows: np.ndarray) -> np.ndarray:
-        folds, row_levels = rows[:, 0].astype(np.intp), rows[:, 1:].astype(np.intp)
-        explained = np.zeros((len(rows), 2 + len(n_levels)))
-        for number in np.flatnonzero(np.isin(trees.value["fold"], folds)):
-            fold, tree, nodes = trees.value.slice(number, 1).to_pylist()[0].values()
-            nodes = {node["id"]: node for node in nodes}
-            leaves = [(value(leaf, fold, tree), path) for leaf, path in _paths(nodes, nodes[0], {}, n_levels, boosted)]
-            explained[folds == fold] += _explain_rows(leaves, row_levels[folds == fold])
-        return explained
-
-    return map_matrix(explain, as_vector(["fold", *models.binning.features]))
+    def leaves_of(number: int) -> list[_Leaf]:
+        fold, tree, nodes = trees.value.slice(number, 1).to_pylist()[0].values()
+        nodes = {node["id"]: node for node in nodes}
+        return [(value(leaf, fold, tree), path) for leaf, path in _paths(nodes, nodes[0], {}, n_levels, boosted)]
+
+    def prepare() -> RowFunction:
+        explainer, tree_folds = TreeExplainer(leaves_of), trees.value["fold"].to_numpy()
+
+        def explain(rows: np.ndarray) -> np.ndarray:
+            explained = np.zeros((len(rows), 2 + len(n_levels)))
+            for fold in np.unique(rows[:, 0]):
+                own, numbers = rows[:, 0] == fold, np.flatnonzero(tree_folds == fold)
+                levels = rows[own, 1:].astype(np.intp, order="F")
+                explained[own] = sum(explainer.explain(number, levels) for number in numbers)
+            return explained
+
+        return explain
+
+    return map_matrix_prepared(prepare, as_vector(["fold", *models.binning.features]))
+
+
+class TreeExplainer:
+    """Explains batch after batch within a task. Rows that meet the same conditions of a tree share their values."""
+
+    def __init__(self, leaves_of: Callable[[int], Sequence[_Leaf]]) -> None:
+        self._leaves_of, self._tables, self._spare_bytes = leaves_of, {}, TABLE_BYTES
+
+    def explain(self, number: int, levels: np.ndarray) -> np.ndarray:
+        """Return for each row a tree's output and its base value, followed by the Shapley value of each feature."""
+        if number not in self._tables:
+            self._tables[number] = self._tabulate(self._leaves_of(number), levels.shape[1])
+        if self._tables[number] is None:
+            return _explain_rows(self._leaves_of(number), levels)
+        offsets, table = self._tables[number]
+        return table.take(sum(own.take(levels[:, place]) for place, own in offsets.items()), axis=0)
+
+    def _tabulate(self, leaves: Sequence[_Leaf], n_features: int) -> tuple[dict[int, np.ndarray], np.ndarray] | None:
+        """Return what each tested level adds to a row's place in the table, and the table; None if it is too large."""
+        offsets, examples = {}, np.zeros((1, n_features), np.intp)
+        most_kinds = min(_MOST_KINDS, self._spare_bytes // (8 * (2 + n_features)))
+        for place in sorted({place for _, path in leaves for place in path}):
+            admitted = np.array([path[place][0] for _, path in leaves if place in path])
+            _, firsts, kinds = np.unique(admitted, axis=1, return_index=True, return_inverse=True)
+            if len(examples) * len(firsts) > most_kinds:
+                return None
+            offsets[place], own = kinds.ravel() * len(examples), firsts.repeat(len(examples))
+            examples = np.tile(examples, (len(firsts), 1))
+            examples[:, place] = own
+        if not offsets:
+            return None
+        table = np.ascontiguousarray(_explain_rows(leaves, examples))
+        self._spare_bytes -= table.nbytes + sum(own.nbytes for own in offsets.values())
+        return offsets, table
 
 
 def _paths(
