@@ -53,14 +53,18 @@ def run_halving(
     )
     params = [json.dumps(learner.settings) for learner in learners]
     sign = -1 if search.direction == MAXIMIZE else 1
+    held_out = ladder.for_folds([0])
 
     def best_first(scores: Mapping[int, float]) -> list[int]:
         return sorted(scores, key=lambda trial: (sign * scores[trial], trial))
 
     def score_rung(rung: int, trials: Sequence[int]) -> dict[int, float]:
+        folds = range(1, rung + 2)
+        sample = ladder.for_folds(folds) if len(trials) > 1 else ladder
+
         def score(trial: int) -> float:
-            model = FoldModels.fit_on(ladder, learners[trial], [range(1, rung + 2)], search.seed)
-            return score_merged_rows(model, ladder, [search.objective]).final_score(search.objective)
+            model = FoldModels.fit_on(sample, learners[trial], [folds], search.seed)
+            return score_merged_rows(model, held_out, [search.objective]).final_score(search.objective)
 
         return dict(zip(trials, map_concurrently(spark, score, trials)))
 
