@@ -13,6 +13,7 @@ from foldwise.functions.seeded import DEFAULT_SEED
 from foldwise.learning.attribution import by_feature, explain_levels
 from foldwise.learning.fold_models import FoldModels
 from foldwise.learning.learners import WEIGHT, Learner
+from foldwise.learning.packed_set import PackedSet
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.contributions import CRITERIA, contribution_report, fold_contributions, weakest_features
 from foldwise.sources.tables import small_table
@@ -37,7 +38,11 @@ class Elimination:
 
 
 def eliminate_features(
-    training: TrainingSet, learner: Learner, criterion: str = "error", min_features: int = 1, seed: int = DEFAULT_SEED
+    training: TrainingSet | PackedSet,
+    learner: Learner,
+    criterion: str = "error",
+    min_features: int = 1,
+    seed: int = DEFAULT_SEED,
 ) -> Elimination:
     """Cross-validate and drop the weakest feature, until a model of ``min_features`` has been scored.
 
@@ -45,7 +50,7 @@ def eliminate_features(
     """
     require_known("criterion", criterion, CRITERIA)
     require_integer("smallest number of features", min_features, at_least=1)
-    spark = training.merged.sparkSession
+    spark = training.spark
     features = list(training.binning.features)
     steps, contributions = [], []
     for step in range(len(features) - min_features + 1):
@@ -60,7 +65,9 @@ def eliminate_features(
     return Elimination(small_table(spark, steps, _STEPS), small_table(spark, contributions, f"step int, {_REPORT}"))
 
 
-def _contributions(training: TrainingSet, learner: Learner, seed: int) -> DataFrame:
-    explained = explain_levels(FoldModels.fit(training, learner, seed), training.by_fold(), WEIGHT)
+def _contributions(training: TrainingSet | PackedSet, learner: Learner, seed: int) -> DataFrame:
+    models = FoldModels.fit(training, learner, seed)
+    held_out = training.packed().held_out(models.models) if models.are_level_trees else training.by_fold()
+    explained = explain_levels(models, held_out, WEIGHT)
     cells = by_feature(explained, training.binning.features, keep=["fold", training.label, WEIGHT, "probability"])
     return contribution_report(fold_contributions(cells, [], training.label, WEIGHT), [])

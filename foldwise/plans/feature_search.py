@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.learning.annealing import Annealing, anneal, best_subset
 from foldwise.learning.elimination import eliminate_features
 from foldwise.learning.learners import DECISION_TREE, Learner
-from foldwise.learning.training_set import FoldedTable, TrainingSet
+from foldwise.learning.training_set import FoldedTable
 from foldwise.passengers.columns import FEATURES, KEY, LABEL
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import output_folder, store
 
 
-def _raw_features(spark: SparkSession, data_dir: str, label: str, learner: Learner) -> TrainingSet:
+def _raw_features(spark: SparkSession, data_dir: str, label: str) -> FoldedTable:
     features = [name for name in FEATURES if name != label]
-    table = FoldedTable.split(read_table(spark, data_dir, "passengers_train"), KEY, label, features)
-    return table.training_set(learner.max_bins)
+    return FoldedTable.split(read_table(spark, data_dir, "passengers_train"), KEY, label, features)
 
 
 def eliminate_features_recursively(
@@ -35,7 +34,8 @@ def eliminate_features_recursively(
     ``elimination``, and returns the steps.
     """
     folder = f"{output_folder(spark, output_dir)}/elimination"
-    result = eliminate_features(_raw_features(spark, data_dir, label, learner), learner, criterion, min_features)
+    training = _raw_features(spark, data_dir, label).prepared_for(learner)
+    result = eliminate_features(training, learner, criterion, min_features)
     store(result.contributions, f"{folder}/contributions")
     store(result.best_step(), f"{folder}/best_step")
     return store(result.steps, f"{folder}/steps")
@@ -55,6 +55,7 @@ def anneal_feature_subset(
     Writes the ``log`` and the ``best_subset`` to ``annealing``, and returns the log.
     """
     folder = f"{output_folder(spark, output_dir)}/annealing"
-    search_log = store(anneal(_raw_features(spark, data_dir, label, learner), learner, annealing), f"{folder}/log")
+    training = _raw_features(spark, data_dir, label).training_set(learner.max_bins)
+    search_log = store(anneal(training, learner, annealing), f"{folder}/log")
     store(best_subset(search_log), f"{folder}/best_subset")
     return search_log
