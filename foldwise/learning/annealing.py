@@ -15,6 +15,7 @@ from foldwise.checks import require_integer, require_known
 from foldwise.functions.seeded import DEFAULT_SEED
 from foldwise.learning.cross_validation import cross_validate, is_better
 from foldwise.learning.learners import Learner
+from foldwise.learning.packed_set import PackedSet
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.metrics import DIRECTIONS
 from foldwise.sources.tables import small_table
@@ -95,14 +96,14 @@ class Annealing:
         return chance.choice(chance.choice(kinds)) if kinds else None
 
 
-def anneal(training: TrainingSet, learner: Learner, settings: Annealing) -> DataFrame:
+def anneal(training: TrainingSet | PackedSet, learner: Learner, settings: Annealing) -> DataFrame:
     """Return the log of a search, one row per iteration. Every subset is scored on the same folds."""
 
     def score(subset: Subset) -> float:
         result = cross_validate(training.restricted(sorted(subset)), learner, [settings.metric], settings.seed)
         return result.final_score(settings.metric)
 
-    return walk(training.merged.sparkSession, training.binning.features, score, settings)
+    return walk(training.spark, training.binning.features, score, settings)
 
 
 def walk(
