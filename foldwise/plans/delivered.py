@@ -35,8 +35,9 @@ def export_delivered_pair(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir)
     last = F.max_by(F.struct("*"), F.struct("delivery_id", "line_no")).alias("last")
+    # Spark sorts for this aggregate, and quickly only if the first key seldom ties.
     kept = materialize(
-        ingest_manifest_csv(spark, data_dir, folder).groupBy("file_name", KEY).agg(last).select("last.*")
+        ingest_manifest_csv(spark, data_dir, folder).groupBy(KEY, "file_name").agg(last).select("last.*")
     )
     train, test = (kept.filter(F.col("file_name") == name).drop(*LINE) for name in (TRAIN_FILE, TEST_FILE))
     Pair(train, test.drop(LABEL)).write_csv(f"{folder}/delivered")
